@@ -64,6 +64,23 @@ def label_final(
     return _attach_templates(patterns, assigned, by).select(*keep, "template")
 
 
+def label_known(
+    lines: DataFrame,
+    saved: DataFrame,
+    column: str = "raw",
+    keep: Sequence[str] | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Return the columns in ``keep`` and the narrowest covering ``cluster_id`` and ``template`` of a saved catalogue.
+
+    Both are null for a line that no template covers, and for one without tokens.
+    """
+    keep = lines.columns if keep is None else keep
+    patterns = with_pattern(lines, column, settings).select(*keep, F.nullif("pattern", F.lit("")).alias("pattern"))
+    matcher = narrowest_first(saved.select("cluster_id", "template"), "cluster_id", settings)
+    return matcher.match(patterns).drop("pattern")
+
+
 def extend_catalogue(
     catalogue: DataFrame | None, lines: DataFrame, order: Sequence[str] = LINE_ORDER, settings: Settings = DEFAULTS
 ) -> Extension:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.events import parse_events
 from logloom.operators.mining import catalogue, online
-from logloom.operators.mining.matching import narrowest_first
 from logloom.operators.mining.parameters import with_parameters
-from logloom.operators.patterns import with_pattern
 from logloom.operators.summaries import top_templates
 from logloom.plans.mining import run_catalogue_update
 from logloom.plans.structured_rows import load_processed_rows
@@ -68,7 +66,7 @@ def update_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_known_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the narrowest saved template that covers it, if there is one."""
-    return _matched(spark, data_dir, "line_id").select("line_id", "cluster_id", "template")
+    return _matched(spark, data_dir, "line_id")
 
 
 KNOWN_TEMPLATES_SQL = f"""
@@ -98,5 +96,4 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    matcher = narrowest_first(read_table(spark, data_dir, "template_snapshot").drop("line_count"), "cluster_id")
-    return matcher.match(with_pattern(_lines(spark, data_dir)).select(*keep, "pattern"))
+    return catalogue.label_known(_lines(spark, data_dir), read_table(spark, data_dir, "template_snapshot"), keep=keep)

@@ -1,7 +1,9 @@
-"""Compare Spark results with DuckDB SQL."""
+"""Compare Spark results with expected rows or with DuckDB SQL."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,13 @@ def assert_equals_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after ``collect`` it includes the choices of adaptive execution."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _sort_key(value) -> str:
     if isinstance(value, float):
         return f"{value:.6g}"
