@@ -198,8 +198,6 @@ def _greedy_pass(rows: list[tuple], settings: Settings) -> list[Template]:
     bucket, templates = Bucket(settings), []
     for serial, row in enumerate(rows):
         tokens = (row[0] or "").split(" ")
-        template = bucket.best(tokens) if row[1] is None else None
-        if template:
-            bucket.widen(template, tokens)
+        template = bucket.absorb(tokens) if row[1] is None else None
         templates.append(template or bucket.start(tokens, serial))
     return templates

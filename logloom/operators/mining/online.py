@@ -57,8 +57,7 @@ class OnlineMiner:
                 head = self._shared_head
         bucket = buckets[head]
 
-        if template := bucket.best(tokens):
-            bucket.widen(template, tokens)
+        if template := bucket.absorb(tokens):
             self._recent.move_to_end(template)
             return template.text
         self._recent[bucket.start(tokens, self.started)] = head

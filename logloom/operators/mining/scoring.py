@@ -1,6 +1,7 @@
 """The step that runs inside a task: find a line's most similar template, and widen it to cover the line."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 from operator import eq
 
 from logloom.settings import Settings
@@ -9,7 +10,7 @@ _TEMPLATES_WITHOUT_INDEX = 8
 
 
 class Template:
-    """``tokens`` holds None for a wildcard; ``features`` are what the similarity compares."""
+    """``tokens`` holds None for a wildcard; ``features`` are its constants, with their places if those matter."""
 
     __slots__ = ("serial", "tokens", "wildcards", "features", "text")
 
@@ -22,57 +23,65 @@ class Bucket:
     """Templates of one token count. A lower serial marks an older template."""
 
     def __init__(self, settings: Settings):
-        self._settings = settings
+        self._threshold = settings.threshold
         self._wildcard = settings.wildcard
         self._by_position = settings.similarity == "position"
         self._templates = set()
         self._index = None
 
-    def best(self, tokens: list[str]) -> Template | None:
-        """The most similar template at or above the threshold; ties go to more wildcards, then to the older."""
-        features = set(enumerate(tokens)) if self._by_position else set(tokens)
-        winner, winning = None, (self._settings.threshold, -1, 0)
-        for template in self._candidates(features):
-            shared = len(features & template.features)
-            compared = len(features) if self._by_position else len(features) + len(template.features) - shared
-            standing = (shared / compared, template.wildcards, -template.serial)
-            if standing > winning:
-                winner, winning = template, standing
+    def absorb(self, tokens: list[str]) -> Template | None:
+        """Widen the most similar template to cover ``tokens`` and return it, if it reaches the threshold.
+
+        Ties go to the template with more wildcards, then to the older one.
+        """
+        distinct = None if self._by_position else set(tokens)
+        winner, winning = None, (self._threshold, -1, 0)
+        for best_possible, candidates in self._candidates(tokens) if self._index else ((1, self._templates),):
+            if best_possible < winning[0]:
+                break
+            for template in candidates:
+                if distinct is None:
+                    score = sum(map(eq, template.tokens, tokens)) / len(tokens)
+                else:
+                    shared = len(distinct & template.features)
+                    score = shared / (len(distinct) + len(template.features) - shared)
+                if score >= winning[0] and (standing := (score, template.wildcards, -template.serial)) > winning:
+                    winner, winning = template, standing
+        if winner and sum(map(eq, winner.tokens, tokens)) + winner.wildcards < len(tokens):
+            self._rewrite(winner, [own if own == token else None for own, token in zip(winner.tokens, tokens)])
         return winner
 
     def start(self, tokens: list[str], serial: int) -> Template:
         template = Template(serial)
-        self._templates.add(template)
         self._rewrite(template, [None if token == self._wildcard else token for token in tokens])
+        self._templates.add(template)
+        if self._index is None and len(self._templates) > _TEMPLATES_WITHOUT_INDEX:
+            self._index = defaultdict(set)
+            for member in self._templates:
+                member.features = set()
+                self._rewrite(member, member.tokens)
         return template
 
-    def widen(self, template: Template, tokens: list[str]) -> None:
-        """Put wildcards where ``tokens`` differ from the template."""
-        if sum(map(eq, template.tokens, tokens)) + template.wildcards < len(tokens):
-            self._rewrite(template, [own if own == token else None for own, token in zip(template.tokens, tokens)])
-
     def forget(self, template: Template) -> None:
         self._templates.remove(template)
         self._set_features(template, set())
 
-    def _candidates(self, features: set) -> set[Template]:
-        """A template that shares k features with the line shares one outside the k - 1 commonest."""
-        if len(self._templates) <= _TEMPLATES_WITHOUT_INDEX:
-            return self._templates
-        if self._index is None:
-            self._index = defaultdict(set)
-            for template in self._templates:
-                for feature in template.features:
-                    self._index[feature].add(template)
-        holders = sorted(filter(None, map(self._index.get, features)), key=len, reverse=True)
-        return set().union(*holders[self._settings.tokens_needed(len(features)) - 1 :])
+    def _candidates(self, tokens: list[str]) -> Iterator[tuple[float, Iterator[Template]]]:
+        """The holders of each of the line's features, rarest first, with the best score that a new one can have."""
+        features = list(enumerate(tokens)) if self._by_position else set(tokens)
+        holders, seen = sorted(filter(None, map(self._index.get, features)), key=len), set()
+        for missed, group in enumerate(holders):
+            yield (len(holders) - missed) / len(features), (template for template in group if template not in seen)
+            seen |= group
 
     def _rewrite(self, template: Template, tokens: list[str | None]) -> None:
         template.tokens = tokens
         template.wildcards = tokens.count(None)
         template.text = " ".join([self._wildcard if token is None else token for token in tokens])
-        constants = {entry for entry in enumerate(tokens) if entry[1] is not None}
-        self._set_features(template, constants if self._by_position else {token for _, token in constants})
+        if not self._by_position:
+            self._set_features(template, set(tokens) - {None})
+        elif self._index is not None:
+            self._set_features(template, {entry for entry in enumerate(tokens) if entry[1] is not None})
 
     def _set_features(self, template: Template, features: set) -> None:
         if self._index is not None:

@@ -22,15 +22,17 @@ class MaskRule:
 
 _START = "(?<![A-Za-z0-9])"
 _END = "(?![A-Za-z0-9])"
+# The same test as _START, placed after a match's first character so that it runs far less often.
+_STARTED = "(?<![A-Za-z0-9].)"
 _LOWER_WORD = "[0-9a-f]{6,}+" + _END
 _UPPER_WORD = "(?:[0-9A-F]{4})++" + _END
 
-# The variable values that are masked by default. Unbounded repeats are possessive: a backtracking repeat
+# The variable values that are masked by default. Repeated groups are possessive: a backtracking repeat
 # takes minutes on a hex dump that nearly matches, and overflows the JVM's stack on a long one.
 STANDARD_RULES = {
     # Four or more colon-separated groups of lower-case hex digits.
     "id": MaskRule("ID", _START + "[0-9a-f]{2,}+(?::[0-9a-f]{2,}+" + _END + "){3,}+", ":[0-9a-f]++:[0-9a-f]++:"),
-    "ip": MaskRule("IP", _START + r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _END, r"\.[0-9]++\.[0-9]"),
+    "ip": MaskRule("IP", "[0-9]" + _STARTED + r"[0-9]{0,2}(?:\.[0-9]{1,3}){3}" + _END, r"\.[0-9]++\.[0-9]"),
     # Three or more runs of at least six lower-case hex digits, each optionally followed by a space.
     "lower_hex_sequence": MaskRule(
         "SEQ",
@@ -44,7 +46,8 @@ STANDARD_RULES = {
         "[0-9A-F][0-9A-F ]{15}",
     ),
     "hex": MaskRule("HEX", _START + "0x[0-9a-fA-F]++" + _END, "0x"),
-    "number": MaskRule("NUM", _START + "[-+]?[0-9]++" + _END),
+    # An optional sign and one or more digits.
+    "number": MaskRule("NUM", "[-+0123456789]" + _STARTED + "[0-9]*(?<![-+])" + _END),
     "command": MaskRule("CMD", r'(?<=executed cmd )"[^\n]+?"', "executed cmd "),
 }
 
