@@ -18,7 +18,7 @@ from logloom.session import get_session
 from logloom.settings import load_settings
 from logloom.sources.log_files import read_summary_files
 from logloom.sources.streams import read_stream
-from logloom.streaming import alerts, counts, error_feed, landing, resends, sessions
+from logloom.streaming import alerts, counts, error_feed, landing, resends, sessions, volume
 from logloom.streaming import mining as continuous_mining
 
 Arguments = argparse.Namespace
@@ -175,6 +175,12 @@ def _stream_mining(spark: SparkSession, args: Arguments) -> None:
     _run_stream(continuous_mining.start_online_mining, read_stream(spark, args.input), args, settings=settings)
 
 
+@_command("stream-volume", *_STREAM)
+def _stream_volume(spark: SparkSession, args: Arguments) -> None:
+    """Measure what each sender delivers per landing interval."""
+    _run_stream(volume.start_arrival_volume, read_stream(spark, args.input), args)
+
+
 @_command("stream-drop-resends", *_STREAM)
 def _stream_drop_resends(spark: SparkSession, args: Arguments) -> None:
     """Store the record stream without resent records."""

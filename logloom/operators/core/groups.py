@@ -25,11 +25,13 @@ def map_sorted_groups(
     order: Sequence[str | Column],
     work: Callable[[Iterator[tuple]], Iterable[tuple]],
     schema: str | StructType,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``work`` once per group with an iterator over its rows in ``order``, and return the rows it yields.
 
     Spark sorts and spills; unlike ``applyInPandas``, Python holds one Arrow batch at a time, and
-    millions of tiny groups cost no more than a few large ones.
+    millions of tiny groups cost no more than a few large ones. Give ``tasks`` if the work is heavy for its
+    size in bytes, by which Spark would otherwise choose their number.
     """
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -41,4 +43,5 @@ def map_sorted_groups(
         for chunk in batched(outgoing, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    grouped = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return grouped.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.operators.core.joins import join_on, sized_for_join
-from logloom.session import materialize
+from logloom.session import materialize_measured
 
 HOT_GROUP_ROWS = 50_000
 _SIGHTINGS_OF_HOT_GROUP = 50
@@ -44,7 +44,7 @@ def look_back(
     if not keys:
         return _accumulate_by_range(rows, keys, order, accumulate, list(totals), list(latest))
     per_group = Window.partitionBy(*keys).orderBy(*order)
-    hot, hot_count = _hot_keys(rows, keys, hot_rows)
+    hot, hot_count = hot_keys(rows, keys, hot_rows)
     if not hot_count:
         return accumulate(rows, per_group)
     small, large = (join_on(rows, hot, keys, how) for how in ("left_anti", "left_semi"))
@@ -87,8 +87,8 @@ def exact_quantiles(
     return join_on(ranked, sizes, keys).groupBy(*keys, "size").agg(*picks)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[DataFrame, int]:
-    """The keys with roughly ``hot_rows`` rows or more. The estimate only chooses between two exact plans."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, int]:
+    """The keys with roughly ``hot_rows`` rows or more, and their number. Use it only to choose between exact plans."""
     share = min(1.0, _SIGHTINGS_OF_HOT_GROUP / hot_rows)
     sightings = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
     return sized_for_join(sightings.where(F.col("_seen") >= share * hot_rows).select(*keys))
@@ -103,19 +103,25 @@ def _accumulate_by_range(
     latest: list[str],
 ) -> DataFrame:
     # Spark picks the range bounds at random, so they must be frozen before two branches read them.
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged, measured = materialize_measured(
+        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), cuts=F.max("_range")
+    )
+    within = accumulate(ranged, Window.partitionBy("_range", *keys).orderBy(*order))
+    if not measured["cuts"]:
+        return within.drop("_range")
+
     summaries = ranged.groupBy("_range", *keys).agg(
         *(F.sum(name).alias(name) for name in totals),
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in latest),
     )
-    # A range continues at most one group, so there are fewer carried rows than shuffle partitions.
+    # A group has one summary per range, and a range continues at most one group. So both this window and the
+    # broadcast below are bounded by the number of shuffle partitions.
     across = Window.partitionBy(F.col("_range") >= 0, *keys).orderBy("_range")
     carried = (
         accumulate(summaries.withColumn("_continues", F.row_number().over(across) > 1), across)
         .where("_continues")
         .select("_range", *keys, F.struct(*totals, *latest).alias("_carried"))
     )
-    within = accumulate(ranged, Window.partitionBy("_range", *keys).orderBy(*order))
     carry = F.col("_carried")
     return (
         join_on(within, F.broadcast(carried), ["_range", *keys], "left")

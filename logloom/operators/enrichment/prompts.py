@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.core.ordering import number_rows
-from logloom.session import materialize
 
 BATCH_SIZE = 5
 
@@ -40,7 +39,7 @@ INSTRUCTIONS = {
 
 def make_batches(items: DataFrame, order: Sequence[str | Column], size: int = BATCH_SIZE) -> DataFrame:
     """Cut rows, taken in ``order``, into batches: ``batch_id`` from 0 and the rows as ``sent``. Only the last is short."""
-    numbered = number_rows(materialize(items), order, "_place")
+    numbered = number_rows(items, order, "_place")
     in_order = F.sort_array(F.collect_list(F.struct("_place", F.struct(*items.columns).alias("item"))))
     batch_id = F.call_function("div", F.col("_place") - 1, F.lit(size))
     return numbered.groupBy(batch_id.alias("batch_id")).agg(in_order["item"].alias("sent"))

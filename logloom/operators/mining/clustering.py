@@ -23,11 +23,12 @@ from logloom.functions.tokens import fingerprint
 from logloom.operators.core.groups import map_sorted_groups
 from logloom.operators.core.joins import join_on, sized_for_join
 from logloom.operators.mining.scoring import Bucket, Template
-from logloom.session import materialize, materialize_counted
+from logloom.session import materialize, materialize_counted, materialize_measured
 from logloom.settings import DEFAULTS, Settings
 
 BYTES_PER_GROUP = 16 << 20
 _OVERHEAD_PER_TOKEN = 16
+_MOST_TASKS = 100_000
 
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -62,20 +63,28 @@ class Clusterer:
         return fold(self._level(items, by_overlap=False, fold=fold))
 
     def _level(self, items: DataFrame, by_overlap: bool, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        sizes = items.groupBy(*self._bucket).agg(F.count("*").alias("_size"), self._shards(_weight()).alias("_shards"))
-        oversize, oversize_count = sized_for_join(sizes.where(F.col("_shards") > 1))
-        if not oversize_count:
-            return self._mine(items.withColumn("_group", F.lit(0)))
-
-        sized = join_on(items, oversize.drop("_size"), self._bucket, "left").fillna({"_shards": 1})
-        mined = materialize(fold(self._mine_overlaps(sized) if by_overlap else self._mine_shards(sized)))
+        """Mine every bucket that fits one task to the end, shrink the others, and finish those on the next level."""
+        is_oversize = F.col("_bytes") > self.bytes_per_group
+        sizes, measured = materialize_measured(
+            items.groupBy(*self._bucket).agg(F.count("*").alias("_items"), F.sum(_weight()).alias("_bytes")),
+            groups=self._shards(F.col("_bytes")),
+            oversize_items=F.sum(F.when(is_oversize, F.col("_items"))),
+        )
+        tasks = max(items.sparkSession.sparkContext.defaultParallelism, min(measured["groups"] or 0, _MOST_TASKS))
+        if not measured["oversize_items"]:
+            return self._mine(items.withColumn("_group", F.lit(0)), tasks)
+
+        shards = F.ceil(F.col("_bytes") / self.bytes_per_group).alias("_shards")
+        oversize, _ = sized_for_join(sizes.where(is_oversize).select(*self._bucket, shards))
+        sized = join_on(items, oversize, self._bucket, "left").fillna({"_shards": 1})
+        mined = materialize(fold(self._mine_overlaps(sized, tasks) if by_overlap else self._mine_shards(sized, tasks)))
         identity = [*self._bucket, "template", "cluster"]
         still_open = mined.where("_open").select(*identity).distinct().toDF(*self._bucket, "pattern", "seed")
         survivors, survivor_count = materialize_counted(still_open)
         if not survivor_count:
             return mined.drop("_open")
 
-        stalled = by_overlap or 2 * survivor_count > oversize.agg(F.sum("_size")).first()[0]
+        stalled = by_overlap or 2 * survivor_count > measured["oversize_items"]
         above = self._level(survivors, stalled, lambda rows: rows)
         finished, _ = sized_for_join(
             above.select(*survivors.columns, "template", "cluster").toDF(*identity, "_template", "_cluster")
@@ -86,11 +95,11 @@ class Clusterer:
             .drop("_open", "_template", "_cluster")
         )
 
-    def _mine_shards(self, sized: DataFrame) -> DataFrame:
+    def _mine_shards(self, sized: DataFrame, tasks: int) -> DataFrame:
         shard = F.pmod(F.xxhash64("pattern", "seed"), F.col("_shards"))
-        return self._mine(sized.withColumns({"_group": shard, "_open": F.col("_shards") > 1}).drop("_shards"))
+        return self._mine(sized.withColumns({"_group": shard, "_open": F.col("_shards") > 1}).drop("_shards"), tasks)
 
-    def _mine_overlaps(self, sized: DataFrame) -> DataFrame:
+    def _mine_overlaps(self, sized: DataFrame, tasks: int) -> DataFrame:
         """Put each item into the largest cluster proposed for it; any part of a proposal is a valid cluster."""
         large = sized.where(F.col("_shards") > 1).withColumn(
             "_item", fingerprint(F.to_json(F.struct(*self._bucket, "pattern", "seed")))
@@ -104,8 +113,8 @@ class Clusterer:
         )
         alone = chosen.where(F.col("_group").isNull()).drop("_group")
         return (
-            self._mine_shards(sized.where(F.col("_shards") <= 1))
-            .unionByName(self._mine(chosen.where(F.col("_group").isNotNull())))
+            self._mine_shards(sized.where(F.col("_shards") <= 1), tasks)
+            .unionByName(self._mine(chosen.where(F.col("_group").isNotNull()), tasks))
             .unionByName(alone.withColumns({"template": F.col("pattern"), "cluster": F.col("seed")}))
         )
 
@@ -167,7 +176,7 @@ class Clusterer:
             .withColumn("_block", F.explode(blocks.otherwise(F.slice("_shared", 1, spare + 1))))
         )
 
-    def _mine(self, grouped: DataFrame) -> DataFrame:
+    def _mine(self, grouped: DataFrame, tasks: int) -> DataFrame:
         """One greedy pass per bucket and ``_group``; the callers bound the size of a group."""
         settings = self.settings
         ordered = grouped.select("pattern", "seed", *grouped.drop("pattern", "seed").columns)
@@ -178,7 +187,7 @@ class Clusterer:
                 yield *row, None if row[0] is None else template.text, group[template.serial][1]
 
         schema = StructType([*ordered.schema, StructField("template", StringType()), StructField("cluster", LongType())])
-        return map_sorted_groups(ordered, ["_group", *self._bucket], _seeds_first(), mine, schema).drop("_group")
+        return map_sorted_groups(ordered, ["_group", *self._bucket], _seeds_first(), mine, schema, tasks).drop("_group")
 
     def _shards(self, weight: Column) -> Column:
         return F.ceil(F.sum(weight) / self.bytes_per_group)

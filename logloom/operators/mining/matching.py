@@ -103,6 +103,11 @@ def narrowest_first(catalogue: DataFrame, tie_break: str, settings: Settings = D
     return TemplateMatcher(catalogue, ["fewest_wildcards", tie_break], settings)
 
 
+def widest_first(catalogue: DataFrame, settings: Settings = DEFAULTS) -> TemplateMatcher:
+    """A matcher that picks the most general template, then the smallest text."""
+    return TemplateMatcher(catalogue, ["most_wildcards", "template"], settings)
+
+
 def _features(texts: DataFrame, column: str, wildcard: str) -> DataFrame:
     """Per ``digest``, a hash of every constant token with its place and the token count, and one of the count alone."""
     tokens = F.split(column, " ")

@@ -10,7 +10,7 @@ import zlib
 from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from logloom.functions.tokens import head_of, split_tokens
 from logloom.operators.core.groups import map_sorted_groups, python_values
+from logloom.operators.core.joins import join_on
+from logloom.operators.core.ordering import HOT_GROUP_ROWS, hot_keys
 from logloom.operators.mining.buckets import shared_head
 from logloom.operators.mining.scoring import Bucket
 from logloom.operators.patterns import with_pattern
@@ -26,6 +28,7 @@ from logloom.session import materialize
 from logloom.settings import DEFAULTS, Settings
 
 _LINES_PER_TALLY = 20_000
+_ALL_TRIALS = -1
 
 
 class OnlineMiner:
@@ -161,28 +164,35 @@ def sweep_settings(
     scope: str = "file_path",
     order: Sequence[str] = ("line_id",),
     settings: Settings = DEFAULTS,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Compare thresholds and template limits by the templates they start, forget and hand out.
 
-    Lines are masked and shuffled once, however many settings are tried.
+    Lines are masked once. Most are also shuffled once and meet all settings in one task; a very long file
+    gets a task per setting instead.
     """
     trials = [(percent, limit) for percent in threshold_percents for limit in template_limits]
 
     def mine(rows: Iterator[tuple]) -> Iterator[tuple]:
-        miners = [OnlineMiner(replace(settings, threshold=pct / 100, max_templates=limit)) for pct, limit in trials]
-        for chunk in batched(rows, _LINES_PER_TALLY):
-            for trial, miner in zip(trials, miners):
+        first = next(rows)
+        miners = {
+            (percent, limit): OnlineMiner(replace(settings, threshold=percent / 100, max_templates=limit))
+            for percent, limit in (trials if first[2] == _ALL_TRIALS else [trials[first[2]]])
+        }
+        for chunk in batched(chain([first], rows), _LINES_PER_TALLY):
+            for trial, miner in miners.items():
                 received = Counter(miner.add(row[0], row[1]) for row in chunk)
                 yield from ((*trial, template, count, 0, 0) for template, count in received.items())
-        for trial, miner in zip(trials, miners):
+        for trial, miner in miners.items():
             yield *trial, None, 0, miner.started, miner.forgotten
 
+    long_files = hot_keys(lines, [scope], hot_rows)[0].withColumn("trials", F.lit(list(range(len(trials)))))
+    trial = F.explode(F.coalesce("trials", F.lit([_ALL_TRIALS]))).alias("trial")
+    patterns = join_on(_with_pattern_and_head(lines, "raw", settings), long_files, [scope], "left")
     schema = "threshold_pct int, max_templates int, template string, lines bigint, started bigint, forgotten bigint"
-    patterns = _with_pattern_and_head(lines, "raw", settings).select("pattern", "head", scope, *order)
-    untried = lines.sparkSession.range(1).select(
-        F.inline(F.array(*(F.struct(*map(F.lit, (*trial, None, 0, 0, 0))) for trial in trials)))
-    )
-    tallies = map_sorted_groups(patterns, [scope], order, mine, schema).union(untried)
+    mined = map_sorted_groups(patterns.select("pattern", "head", trial, scope, *order), [scope, "trial"], order, mine, schema)
+    nothing_yet = F.array(*(F.struct(*map(F.lit, (*each, None, 0, 0, 0))) for each in trials))
+    tallies = mined.union(lines.sparkSession.range(0, 1, 1, 1).select(F.inline(nothing_yet)))
     tokens = split_tokens(F.col("template"))
     size, constants = F.array_size(tokens), F.array_size(F.array_remove(tokens, settings.wildcard))
     return tallies.groupBy("threshold_pct", "max_templates").agg(

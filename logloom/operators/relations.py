@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.tokens import fingerprint, split_tokens
 from logloom.operators.core.components import connected_components
-from logloom.operators.core.joins import join_on, tiled_join, with_group_totals
-from logloom.operators.mining.matching import TemplateMatcher
+from logloom.operators.core.joins import join_on, sized_for_join, tiled_join, with_group_totals
+from logloom.operators.mining.matching import widest_first
 from logloom.session import materialize, materialize_measured
 from logloom.settings import DEFAULTS, Settings
 
@@ -18,12 +18,30 @@ _ROUNDING = 1e-9
 
 def consolidate(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fold every template into the widest one that covers it, and add up the counts of each such group."""
-    generals = TemplateMatcher(counts.select("template"), ["most_wildcards", "template"], settings)
+    generals = widest_first(counts.select("template"), settings)
     covered = generals.match(counts.select(F.col("template").alias("pattern"), "count"))
     folded = covered.toDF("template", "count", "general_template")
     return with_group_totals(folded, ["general_template"], general_count=_total_count()).drop("count")
 
 
+def follow_widened_templates(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Re-key log rows to the widest ``template_text`` in the table that covers their own, and to its smallest id.
+
+    A template gets a new id whenever it gains a wildcard. Statistics taken after this step keep its history
+    in one piece, instead of reporting it as new and rare. Rows without an id or a text stay as they are.
+    """
+    keyed = rows.where(F.col("template_id").isNotNull() & (F.col("template_text") != ""))
+    pairs = keyed.select(F.col("template_text").alias("template"), "template_id").distinct()
+    texts = materialize(pairs.groupBy("template").agg(F.min("template_id").alias("widest_id")))
+    widest = widest_first(texts, settings).match(texts.select(F.col("template").alias("template_text")), "template_text")
+    moves = F.col("template_id").isNotNull() & F.col("template").isNotNull()
+    new_keys = {
+        "template_id": F.when(moves, F.col("widest_id")).otherwise(F.col("template_id")),
+        "template_text": F.when(moves, F.col("template")).otherwise(F.col("template_text")),
+    }
+    return join_on(rows, sized_for_join(widest)[0], ["template_text"], "left").withColumns(new_keys).select(*rows.columns)
+
+
 def families(counts: DataFrame, min_tokens: int = 4) -> DataFrame:
     """Group templates linked by chains of single-token differences; a family is named by its smallest template.
 

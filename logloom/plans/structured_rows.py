@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_date
 from logloom.functions.tokens import template_id
+from logloom.operators.core.joins import sized_for_join
 from logloom.operators.core.ordering import look_back
 from logloom.operators.events import parse_events
 from logloom.operators.mining.buckets import LINE_ORDER
 from logloom.operators.mining.catalogue import label_final
+from logloom.operators.mining.matching import widest_first
 from logloom.operators.mining.parameters import with_parameters
+from logloom.operators.patterns import with_pattern
 from logloom.session import materialize
 from logloom.settings import DEFAULTS, Settings
 from logloom.sources.log_files import read_logs, with_position
@@ -35,10 +38,20 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     return look_back(lines, ["file_path"], ["position"], totals={"line_id": F.lit(1)}).drop("position")
 
 
-def structure_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Parse each line, mine all messages together, and split each message into its template and parameters."""
+def structure_lines(lines: DataFrame, known: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Parse each line, mine all messages together, and split each message into its template and parameters.
+
+    A message that a ``template`` of ``known`` covers takes the widest such one, so that ids last from load to load.
+    """
     envelope = ["ts", "service", "level", "message"]
-    labelled = label_final(parse_events(lines, envelope), "message", keep=[*LINE_ORDER, *envelope], settings=settings)
+    events = parse_events(lines, envelope).select(*LINE_ORDER, *envelope)
+    if known is None:
+        labelled = label_final(events, "message", settings=settings)
+    else:
+        patterns = with_pattern(events, "message", settings).withColumn("pattern", F.nullif("pattern", F.lit("")))
+        matched = materialize(widest_first(known, settings).match(patterns).drop("pattern"))
+        unknown = matched.where(F.col("template").isNull()).drop("template")
+        labelled = matched.dropna(subset="template").unionByName(label_final(unknown, "message", settings=settings))
     event_date = utc_date(F.col("ts"))
     return (
         with_parameters(labelled, "message", settings=settings)
@@ -50,9 +63,11 @@ def structure_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def load_processed_rows(lines: DataFrame, path: str, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the lines that the table lacks, known by ``file_path`` and ``line_id``, and register it for SQL."""
-    table = processed_rows_table(lines.sparkSession, path)
+    table, known = processed_rows_table(lines.sparkSession, path), None
     if table.exists():
-        lines = lines.join(table.read(), list(LINE_ORDER), "left_anti")
-    table.append(structure_lines(lines, settings).withColumn("run_at", F.lit(run_at)))
+        same_files = table.read().join(sized_for_join(lines.select("file_path").distinct())[0], "file_path", "left_semi")
+        lines = lines.join(same_files, list(LINE_ORDER), "left_anti")
+        known = table.read().select(F.col("template_text").alias("template")).distinct()
+    table.append(structure_lines(lines, known, settings).withColumn("run_at", F.lit(run_at)))
     table.register(TABLE_NAME)
     return table.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.events import parse_events
 from logloom.operators.mining import catalogue, online
+from logloom.operators.mining.evaluation import agreement_with_known
 from logloom.operators.mining.parameters import with_parameters
 from logloom.operators.summaries import top_templates
 from logloom.plans.mining import run_catalogue_update
@@ -58,6 +59,11 @@ def mine_messages_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return mined.withColumnRenamed("line_id", "example_line_id")
 
 
+def mining_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the messages of the structured log table afresh, and see how well each known template is recovered."""
+    return agreement_with_known(read_text_table(spark, data_dir, "past_rows"))
+
+
 def update_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved catalogue after taking in the raw lines, with what became of each template."""
     saved = read_table(spark, data_dir, "template_snapshot")

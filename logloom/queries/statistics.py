@@ -4,7 +4,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import trends
+from logloom.operators import statistics, trends
+from logloom.operators.relations import follow_widened_templates
 from logloom.plans.statistics import backfill_stats, run_daily_stats
 from logloom.queries import REPORT_DAY
 from logloom.queries import sql_parts as sql
@@ -47,6 +48,41 @@ def template_stats_job(spark: SparkSession, data_dir: str, day: date = REPORT_DA
 DAILY_STATS_SQL = f"SELECT * FROM ({ALL_STATS_SQL}) WHERE date = '{REPORT_DAY}'"
 
 
+def stats_for_triage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """What the daily triage is shown: one date of the stored statistics, with each template's services merged."""
+    return statistics.stats_for_date(template_stats_job(spark, data_dir, day), day)
+
+
+TRIAGE_STATS_SQL = f"""
+    SELECT template_id, min(template_text) AS template_text, sum(cnt_24h)::BIGINT AS cnt_24h,
+        sum(cnt_7d)::BIGINT AS cnt_7d, 1 - sum(cnt_7d) / sum(sum(cnt_7d)) OVER () AS rarity
+    FROM ({DAILY_STATS_SQL}) GROUP BY template_id
+"""
+
+
+def consolidated_template_stats(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """The day's statistics with every template counted under its widest form, so that widening keeps its history."""
+    return statistics.stats_of_day(follow_widened_templates(_rows(spark, data_dir)), day)
+
+
+CONSOLIDATED_STATS_SQL = f"""
+    WITH texts AS (
+        SELECT template_text, string_split(template_text, ' ') AS parts, min(template_id) AS id FROM past_rows
+        WHERE template_id IS NOT NULL AND template_text <> '' GROUP BY template_text
+    ), widest AS (
+        SELECT narrow.template_text, wide.template_text AS wide_text, wide.id AS wide_id
+        FROM texts narrow JOIN texts wide ON {sql.covers("wide.parts", "narrow.parts")}
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY narrow.template_text ORDER BY {sql.wildcards("wide.parts")} DESC, wide_text)
+    ), rekeyed_rows AS (
+        SELECT coalesce(wide_id, template_id) AS template_id, coalesce(wide_text, template_text) AS template_text,
+            ts, service
+        FROM past_rows LEFT JOIN widest USING (template_text) WHERE past_rows.template_id IS NOT NULL
+    )
+    {DAILY_STATS_SQL.replace("past_rows", "rekeyed_rows")}
+"""
+
+
 def template_novelty(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The templates that are new, have come back or have fallen silent on the day."""
     return trends.novelty(_rows(spark, data_dir), day)

@@ -2,7 +2,6 @@
 
 import configparser
 import json
-import math
 from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
@@ -87,10 +86,6 @@ class Settings:
         """The template token that stands for any one token."""
         return self.placeholder("*")
 
-    def tokens_needed(self, token_count: int) -> int:
-        """How many of ``token_count`` tokens must agree to reach the threshold."""
-        return math.ceil(self.threshold * token_count - 1e-9)
-
 
 DEFAULTS = Settings()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.sources.folders import Location
-from logloom.sources.staging import stage_and_publish
+from logloom.sources.staging import appending, stage_and_publish
 
 
 class PartitionedTable:
@@ -36,7 +36,7 @@ class PartitionedTable:
         return self.read().where(partition.isin([name for (name,) in rows.select(*self.by).distinct().select(partition).collect()]))
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._clustered(rows)).mode("append").save(self.path)
+        appending(self._writer(self._clustered(rows))).save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and keep all others."""

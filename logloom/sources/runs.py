@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logloom.sources.folders import Location
+from logloom.sources.staging import appending
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -31,8 +32,11 @@ class Run:
 
     def write(self, kind: str, rows: DataFrame) -> None:
         """Append ``rows`` to the run's folder, unless an earlier attempt at this run has completed that folder."""
-        if not self.has(kind):
-            rows.write.mode("append").json(self.folder(kind))
+        if self.has(kind):
+            return
+        if Location(self.spark, self.folder(kind)).glob("part-*"):
+            raise FileExistsError(f"{self.folder(kind)} was left half committed; start a run with a new time")
+        appending(rows.write).json(self.folder(kind))
 
     def read(self, kind: str, schema: str | StructType | None = None) -> DataFrame:
         """The folder's rows; with a schema, a folder that was never written reads as empty."""

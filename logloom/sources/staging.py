@@ -3,9 +3,16 @@
 import uuid
 from collections.abc import Callable
 
+from pyspark.sql import DataFrameWriter
+
 from logloom.sources.folders import Location, OwnFolder
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append under a new attempt number; otherwise the commit would also pick up the task files of a killed run."""
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
 def stage_and_publish(
     journal: Location, step: str, stage: Callable[[str], None], publish: Callable[[Location], None]
 ) -> bool:

@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,10 +19,16 @@ BUFFER_INTERVAL = f"{BUFFER_SECONDS} seconds"
 TEXT_BYTES_PER_FILE = 128 << 20
 
 
+def failure_of(payload: Column, max_length: int = MAX_RECORD_LENGTH) -> Column:
+    """Why a record is set apart: blank or oversize; null for a good record."""
+    is_blank = payload.isNull() | payload.rlike(r"^[ \t\r\n]*+\z")
+    return F.when(is_blank, "blank").when(F.length(payload) > max_length, "oversize")
+
+
 def route_records(records: DataFrame, max_length: int = MAX_RECORD_LENGTH, require_json: bool = False) -> DataFrame:
     """Give each record its ``folder``, and its ``text`` with LF between its lines and no line end."""
     payload = F.coalesce("payload", F.lit(""))
-    failure = F.when(payload.rlike(r"^[ \t\r\n]*+\z"), "blank").when(F.length(payload) > max_length, "oversize")
+    failure = failure_of(payload, max_length)
     if require_json:
         records, failure = parse_events(records, [], column="payload"), failure.when(~F.col("is_event"), "invalid-json")
     error_folder = F.concat(F.lit(f"{ERRORS_FOLDER}/"), failure)
@@ -40,6 +46,7 @@ def start_landing(
     progress: str,
     interval: str | None = BUFFER_INTERVAL,
     file_bytes: int = TEXT_BYTES_PER_FILE,
+    max_length: int = MAX_RECORD_LENGTH,
     require_json: bool = False,
 ) -> StreamingQuery:
     """Write records under ``yyyy/MM/dd``, and failed ones under ``errors/<type>/yyyy/MM/dd``.
@@ -62,7 +69,7 @@ def start_landing(
             file.move_to(root / f"{folder}/{staging.name.rpartition('.')[0]}-{part}.gz")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_records(batch, require_json=require_json)
+        routed = route_records(batch, max_length, require_json)
         stage_and_publish(root / "_landing", step_name(batch, batch_id), lambda staging: write_files(routed, staging), move_files)
 
     return start_batches(records, handle, progress, interval)

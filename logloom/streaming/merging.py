@@ -20,6 +20,7 @@ def start_merging(
     summarize: Transform,
     combine: Transform,
     reach: Transform = lambda summary: summary,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """``summarize`` each batch, and ``combine`` the summary with the stored rows of the partitions within its ``reach``."""
 
@@ -30,6 +31,9 @@ def start_merging(
         return combine(table.read_partitions_of(reach(summary)).select(*summary.columns).union(summary))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge_once(step_name(batch, batch_id), lambda: merged_partitions(batch))
+        merged = table.merge_once(step_name(batch, batch_id), lambda: merged_partitions(batch))
+        if not merged and output_mode == "update":
+            # An aggregating stream saves its state only when the batch is run.
+            batch.write.format("noop").mode("append").save()
 
-    return start_batches(stream, handle, progress, interval)
+    return start_batches(stream, handle, progress, interval, output_mode)

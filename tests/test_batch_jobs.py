@@ -136,10 +136,12 @@ def test_incremental_analysis_asks_about_each_template_once(spark, tmp_path, mon
 def test_loading_lines_again_adds_only_new_ones(spark, landed, tmp_path):
     path, total = str(tmp_path / "table"), sum(map(len, FILES.values()))
     structured_rows.load_processed_rows(structured_rows.numbered_lines(spark, landed), path, STARTED_AT)
-    write_lines(tmp_path / "raw zone", {"new.gz": ['{"ts": "2026-03-01T02:00:00+05:30", "event": "took 5 ms"}']})
+    write_lines(tmp_path / "raw zone", {"new.gz": ['{"ts": "2026-03-01T02:00:00+05:30", "event": "job k done by me"}']})
     assert structured_rows.load_processed_rows(structured_rows.numbered_lines(spark, landed), path, STARTED_AT).count() == total + 1
     days = spark.sql("SELECT year, month, day, count(*) FROM processed_rows GROUP BY ALL")
     assert_same_rows(days, [(None, None, None, total), ("2026", "02", "28", 1)])
+    newest = spark.sql("SELECT template_text, parameters FROM processed_rows WHERE year = '2026'")
+    assert_same_rows(newest, [("job <:*:> done <:*:> <:*:>", ["k", "by", "me"])])
 
 
 def test_statistics_and_triage_replace_only_their_own_date(spark, awkward_data, tmp_path):

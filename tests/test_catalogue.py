@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from logloom.operators.mining.catalogue import extend_catalogue, label_final, mine_templates, update_catalogue
+from logloom.operators.mining.evaluation import agreement_with_known
 from logloom.queries import lines as line_queries
 from logloom.queries import mining
 from logloom.settings import Settings
@@ -107,6 +108,23 @@ def test_services_and_levels_are_mined_apart(spark, request, tables):
     assert_same_rows(mining.mine_messages_by_service(spark, data_dir), expected)
 
 
+def test_agreement_tells_recovered_split_and_merged_templates_apart(spark):
+    messages = {"whole": ["up a b", "up a c"], "split": ["one", "one", "two x"], "m1": ["disk is full"] * 3, "m2": ["disk is ok"]}
+    rows = [(key, text) for key, texts in messages.items() for text in texts] + [(None, "one"), ("whole", None)]
+    expected = [
+        ("whole", 2, 1, "up a <:*:>", 1.0, 1.0),
+        ("split", 3, 2, "one", 2 / 3, 1.0),
+        ("m1", 3, 1, "disk is <:*:>", 1.0, 0.75),
+        ("m2", 1, 1, "disk is <:*:>", 1.0, 0.25),
+    ]
+    assert_same_rows(agreement_with_known(spark.createDataFrame(rows, "template_id string, message string")), expected)
+
+
+def test_most_known_templates_are_recovered_from_their_messages(spark, medium_data):
+    rows = mining.mining_agreement(spark, medium_data).collect()
+    assert sum(row.completeness == row.purity == 1 for row in rows) > len(rows) / 2
+
+
 def test_most_frequent_messages_come_first(spark, small_data):
     counts = [row["count"] for row in mining.most_frequent_messages(spark, small_data).collect()]
     everything = [row["count"] for row in mining.most_frequent_messages(spark, small_data, limit=10**6).collect()]

@@ -7,9 +7,10 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from logloom.operators.mining.online import OnlineMiner, label_online
+from logloom.operators.mining.online import OnlineMiner, label_online, sweep_settings
 from logloom.queries import mining
 from logloom.settings import Settings
+from logloom.sources.tables import read_table
 from tests.awkward_tables import read_rows
 from tests.brute_force import WILDCARD, SequentialMiner, head, mine_each_file, split, tokenize
 from tests.comparing import assert_same_rows
@@ -86,3 +87,5 @@ def test_sweep_equals_six_sequential_runs(spark, request, tables):
             share = tokens[WILDCARD] / tokens.total() if tokens else None
             expected.append((percent, limit, started, started - kept, len(set(templates.values())), share))
     assert_same_rows(mining.miner_settings_sweep(spark, data_dir), expected)
+    lines = read_table(spark, data_dir, "raw_lines")
+    assert_same_rows(sweep_settings(lines, (40, 60, 80), (64, 1024), hot_rows=100), expected)

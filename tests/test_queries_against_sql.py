@@ -50,6 +50,8 @@ SQL_OF = {
     verdicts.noise_filter: verdicts.NOISE_SAVINGS_SQL,
     statistics.template_stats_backfill: statistics.ALL_STATS_SQL,
     statistics.template_stats_job: statistics.DAILY_STATS_SQL,
+    statistics.stats_for_triage: statistics.TRIAGE_STATS_SQL,
+    statistics.consolidated_template_stats: statistics.CONSOLIDATED_STATS_SQL,
     statistics.template_novelty: statistics.NOVELTY_SQL,
     statistics.rarest_templates: statistics.RAREST_SQL,
     statistics.noisiest_templates: statistics.NOISIEST_SQL,
@@ -77,6 +79,7 @@ WITHOUT_SQL = [
     mining.most_frequent_messages,
     mining.label_lines_final,
     mining.mine_messages_by_service,
+    mining.mining_agreement,
     mining.update_catalogue,
     mining.extract_parameters,
     mining.processed_rows_job,

@@ -1,3 +1,4 @@
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,9 @@ import pytest
 from logloom.session import new_workspace, shared_folder
 from logloom.sources.folders import Location, OwnFolder
 from logloom.sources.partitioned import PartitionedTable
+from logloom.sources.runs import Run
 from logloom.sources.snapshots import Snapshots
+from tests.files import write_lines
 
 
 def test_workspaces_lie_in_the_configured_folder(spark):
@@ -34,6 +37,16 @@ def test_snapshots_skip_unfinished_versions_and_prune_only_their_own(spark, tmp_
     assert sorted(int(path.name.split("-")[1]) for path in tmp_path.iterdir()) == [0, 3, 4, 5, 99]
 
 
+def test_a_resumed_run_neither_adopts_nor_doubles_leftovers(spark, tmp_path):
+    run, stamp = Run(spark, str(tmp_path), datetime(2026, 3, 19)), "2026/03/19/2026-03-19T00-00-00"
+    leftovers = [f"{stamp}-killed/_temporary/0/task_1_0001_m_000000/part-0.json", f"{stamp}-torn/part-0.json"]
+    write_lines(tmp_path, dict.fromkeys(leftovers, ['{"id": 0}']))
+    run.write("killed", spark.range(3))
+    assert run.read("killed").count() == 3
+    with pytest.raises(FileExistsError):
+        run.write("torn", spark.range(3))
+
+
 def test_registering_never_replaces_a_managed_table(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="managed"):

@@ -12,7 +12,7 @@ from logloom.plans.chain import run_chain
 from logloom.sources.folders import Location
 from logloom.sources.partitioned import PartitionedTable
 from logloom.sources.streams import read_stream
-from logloom.streaming import alerts, counts, error_feed, landing, mining, resends, sessions
+from logloom.streaming import alerts, counts, error_feed, landing, mining, resends, sessions, volume
 from tests.awkward_tables import read_rows, write_table
 from tests.brute_force import SequentialMiner
 from tests.comparing import assert_same_rows
@@ -96,6 +96,12 @@ def test_landing_cuts_files_by_size_and_survives_a_stop_while_moving_them(rig, m
     assert_same_rows(landing.read_landed(rig.spark, rig.output), expected)
 
 
+def test_arrival_volume_adds_up_a_window_across_batches(rig):
+    waves = [(1, at(-1), "h", "é"), (2, at(0), "h", "ab")], [(3, at(299), "h", None), (4, at(9000), None, "c")]
+    expected = [(at(-300), "h", 1, 2, 0), (at(0), "h", 2, 2, 1), (at(9000), None, 1, 1, 0)]
+    assert_same_rows(volume.volume_table(*rig.feed(volume.start_arrival_volume, *waves)).read().drop("arrival_date"), expected)
+
+
 def test_late_events_are_counted_in_their_own_window(rig):
     first = [(1, at(0), "h", event(-1)), (2, at(0), "h", event(0)), (3, at(301), "h", "plain 7"), (4, at(0), "h", "__")]
     table = counts.pattern_counts_table(*rig.feed(counts.start_pattern_counts, first, [(5, at(10**6), "h", event(-300))]))
