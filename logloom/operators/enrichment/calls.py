@@ -46,7 +46,7 @@ class CallResult(NamedTuple):
 
 
 def call_with_backoff(call: Callable[[], str], policy: CallPolicy) -> CallResult:
-    """Make one call and report how it went. Every throttled attempt is followed by a pause twice as long as the last."""
+    """Make one call and report how it went. The pause after a throttled attempt doubles each time."""
     pauses: list[int] = []
     while True:
         try:
@@ -108,7 +108,8 @@ class Caller:
             for batch in batches:
                 done = [call_with_backoff(partial(model, prompt), policy) for prompt in python_values(batch["prompt"])]
                 for place, field in enumerate(result_fields):
-                    batch = batch.append_column(field, pa.array([_storable(result[place]) for result in done], field.type))
+                    values = [_storable(result[place]) for result in done]
+                    batch = batch.append_column(field, pa.array(values, field.type))
                 yield batch.drop_columns("prompt")
 
         schema = StructType([*prompts.drop("prompt").schema, *results])
@@ -133,7 +134,8 @@ def replay_recorded(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> Data
         outcome = result.outcome if attempts == result.attempts else "pending"
         yield batch_id, outcome, attempts, call_id, result.backoff_seconds
 
-    first = top_per_group(calls.select("batch_id", "call_id", "error_text"), ["batch_id"], ["call_id"], policy.max_attempts)
+    outcomes = calls.select("batch_id", "call_id", "error_text")
+    first = top_per_group(outcomes, ["batch_id"], ["call_id"], policy.max_attempts)
     schema = "batch_id bigint, outcome string, attempts int, last_call_id bigint, backoff_seconds int"
     return map_sorted_groups(first, ["batch_id"], ["call_id"], replay, schema)
 

@@ -38,7 +38,7 @@ INSTRUCTIONS = {
 
 
 def make_batches(items: DataFrame, order: Sequence[str | Column], size: int = BATCH_SIZE) -> DataFrame:
-    """Cut rows, taken in ``order``, into batches: ``batch_id`` from 0 and the rows as ``sent``. Only the last is short."""
+    """Cut rows in ``order`` into batches: ``batch_id`` from 0 and the rows as ``sent``. Only the last is short."""
     numbered = number_rows(items, order, "_place")
     in_order = F.sort_array(F.collect_list(F.struct("_place", F.struct(*items.columns).alias("item"))))
     batch_id = F.call_function("div", F.col("_place") - 1, F.lit(size))

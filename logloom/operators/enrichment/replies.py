@@ -107,12 +107,14 @@ def count_invented(examples: Column) -> Column:
 
 
 def validate_analyses(calls: DataFrame) -> DataFrame:
-    """For every template sent or answered in a usable analysis call, its number of answers and its first ``problem``."""
+    """For every template sent or answered in a usable analysis call: its number of answers, and any ``problem``."""
     usable = with_answers(calls, "analysis").where(F.col("reason").isNull())
     templates = usable.withColumn("template", F.explode(F.array_union("sent.template", "answers.template")))
-    about_it = templates.withColumns(
-        {name: F.filter(name, lambda item: item["template"].eqNullSafe(F.col("template"))) for name in ("sent", "answers")}
-    )
+
+    def is_about_it(item: Column) -> Column:
+        return item["template"].eqNullSafe(F.col("template"))
+
+    about_it = templates.withColumns({name: F.filter(name, is_about_it) for name in ("sent", "answers")})
     answer, answer_count = F.get("answers", 0), F.array_size("answers")
     problem = (
         F.when(F.array_size("sent") == 0, "invented")

@@ -44,7 +44,7 @@ def analyze(batches: DataFrame, caller: Caller) -> Stage:
     """Rate each ``template``. Its text and ``count`` come from the data, never from the model's echo."""
     context = F.concat(F.lit(_PATTERNS_LEAD), F.to_json("patterns")) if "patterns" in batches.columns else None
     calls = caller.ask(with_prompt(batches, "analysis", context).drop("patterns"))
-    answered, unanswered = _accept(calls, "analysis", "template", lambda answer: answer["level"].isin(*SEVERITIES))
+    answered, unanswered = _accept_analyses(calls)
     verdict = [f"answer.{name}" for name in ("level", "patternName", "possibleRootCause", "impact", "relationships")]
     return Stage(answered.select("batch_id", "item.template", "item.count", *verdict), unanswered)
 
@@ -65,7 +65,8 @@ def plan_actions(batches: DataFrame, caller: Caller) -> Stage:
     """Plan the remediation of each analysis, which must have at least ``template`` and ``level``."""
     calls = caller.ask(with_prompt(batches, "actions"))
     answered, unanswered = _accept(calls, "actions", "template", lambda answer: answer["priority"].try_cast("int") > 0)
-    plan = [f"answer.{name}" for name in ("patternName", "immediateActions", "longTermFixes", "resources", "successCriteria")]
+    free_text = ("patternName", "immediateActions", "longTermFixes", "resources", "successCriteria")
+    plan = [f"answer.{name}" for name in free_text]
     priority = F.col("answer.priority").cast("int").alias("priority")
     return Stage(answered.select("item.template", "item.level", priority, *plan), unanswered)
 
@@ -79,10 +80,14 @@ def triage(batches: DataFrame, caller: Caller) -> Stage:
 
 def accepted_levels(calls: DataFrame) -> DataFrame:
     """``template`` and ``level`` of every valid answer in stored analysis calls."""
-    answered, _ = _accept(calls, "analysis", "template", lambda answer: answer["level"].isin(*SEVERITIES))
+    answered, _ = _accept_analyses(calls)
     return answered.select("item.template", "answer.level")
 
 
+def _accept_analyses(calls: DataFrame) -> Stage:
+    return _accept(calls, "analysis", "template", lambda answer: answer["level"].isin(*SEVERITIES))
+
+
 def _accept(calls: DataFrame, task: str, key: str, is_valid: Callable[[Column], Column]) -> Stage:
     """Pair each ``item`` sent with the first valid ``answer`` about it; answers about anything else are ignored."""
     about_item = F.filter("answers", lambda answer: (answer[key] == F.col("item")[key]) & is_valid(answer))

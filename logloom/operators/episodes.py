@@ -70,7 +70,8 @@ def cooccurring_errors(rows: DataFrame, min_lift: float = 2.0) -> DataFrame:
         .agg(F.count("*").alias("off_peak"))
     )
     for side in "ab":
-        pairs = join_on(pairs, templates.toDF(f"template_{side}", f"minutes_{side}", f"peak_{side}"), [f"template_{side}"])
+        of_side = templates.toDF(f"template_{side}", f"minutes_{side}", f"peak_{side}")
+        pairs = join_on(pairs, of_side, [f"template_{side}"])
 
     # Neither template is active in a minute above its own peak, so only the lower peak can be shared.
     lookup = {

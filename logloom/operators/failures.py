@@ -79,13 +79,15 @@ def alert_context(lines: DataFrame, lookback_seconds: int = 600, hot_rows: int =
         .where(F.col("ts").isNotNull() & (is_error | is_alert))
         .select("line_id", *fields, "value", "threshold")
     )
+    # At equal times the mark of a period's end (-1) comes before the errors (0), and that of its start (1) after.
     age = -F.unix_micros("ts")
     errors = events.where(is_error).select(
         "service", age.alias("age"), F.lit(0).alias("side"), "line_id", F.struct("ts", "message").alias("error")
     )
     marks = (
         events.where(is_alert)
-        .select(F.col("target_service").alias("service"), "line_id", "ts", "metric", F.explode(F.lit([-1, 1])).alias("side"))
+        .select(F.col("target_service").alias("service"), "line_id", "ts", "metric")
+        .withColumn("side", F.explode(F.lit([-1, 1])))
         .withColumn("age", age + F.when(F.col("side") > 0, lookback_seconds * MICROS).otherwise(0))
     )
     walked = look_back(
@@ -101,5 +103,9 @@ def alert_context(lines: DataFrame, lookback_seconds: int = 600, hot_rows: int =
     return (
         walked.where(F.col("side") != 0)
         .groupBy("line_id", "ts", "metric", F.col("service").alias("target_service"))
-        .agg(error_count.alias("error_count"), first["ts"].alias("first_error_at"), first["message"].alias("first_error_message"))
+        .agg(
+            error_count.alias("error_count"),
+            first["ts"].alias("first_error_at"),
+            first["message"].alias("first_error_message"),
+        )
     )

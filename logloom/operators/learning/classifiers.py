@@ -21,7 +21,8 @@ _MIN_TEMPLATES_PER_TERM = 3
 def with_split(rows: DataFrame, key: str) -> DataFrame:
     """Add ``split``: a quarter of the labelled rows are held out as test, by a hash of ``key`` alone."""
     held_out = F.substring(F.sha2(key, 256), 1, 1) <= "3"
-    return rows.withColumn("split", F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train"))
+    split = F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    return rows.withColumn("split", split)
 
 
 def text_terms(text: Column) -> Column:
@@ -33,15 +34,17 @@ def text_terms(text: Column) -> Column:
 
 def severity_examples(templates: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``template``, ``label``, ``split`` and ``terms`` of every template in either input."""
-    labelled = templates.select("template").join(verdicts.select("template", F.col("level").alias("label")), "template", "full")
+    labels = verdicts.select("template", F.col("level").alias("label"))
+    labelled = templates.select("template").join(labels, "template", "full")
     return with_split(labelled, "template").withColumn("terms", text_terms(F.col("template")))
 
 
 def triage_terms(rows: DataFrame) -> DataFrame:
     """``terms`` for each ``template_id`` of the log table: its wording, its usual level and its order of magnitude."""
+    level = F.coalesce(rank_in(LOG_LEVELS, F.col("level")), F.lit(0))
     per_level = (
         rows.where(F.col("template_id").isNotNull())
-        .groupBy("template_id", "template_text", F.coalesce(rank_in(LOG_LEVELS, F.col("level")), F.lit(0)).alias("level"))
+        .groupBy("template_id", "template_text", level.alias("level"))
         .count()
     )
     templates = per_level.groupBy("template_id").agg(
@@ -77,7 +80,8 @@ def train(examples: DataFrame) -> PipelineModel | None:
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     vectors = vectorizer.transform(examples).withColumn("class", rank_in(classes, F.col("label")) - 1)
     classifier = NaiveBayes(labelCol="class", smoothing=0.3).fit(vectors)
-    return PipelineModel([vectorizer, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)])
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
+    return PipelineModel([vectorizer, classifier, namer])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

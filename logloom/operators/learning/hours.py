@@ -30,7 +30,9 @@ def score_hours(rows: DataFrame, components: int = 3, hours_in_one_pass: int = H
     """``hour_start``, ``line_count`` and ``score``: the squared residual of the hour's centred log counts."""
     cells = materialize(timed_rows(rows).groupBy("template_id", time_slot(F.col("ts"), HOUR).alias("hour")).count())
     value = F.log1p("count")
-    per_hour = materialize(cells.groupBy("hour").agg(F.sum("count").alias("line_count"), F.sum(value * value).alias("square")))
+    per_hour = materialize(
+        cells.groupBy("hour").agg(F.sum("count").alias("line_count"), F.sum(value * value).alias("square"))
+    )
     hours = np.sort(per_hour.select("hour").toArrow()["hour"].to_numpy())
     explained = np.zeros(len(hours))
     if len(hours):
@@ -42,7 +44,8 @@ def score_hours(rows: DataFrame, components: int = 3, hours_in_one_pass: int = H
 
     fit = rows.sparkSession.createDataFrame(pa.table({"hour": hours, "explained": explained}))
     score = F.greatest(F.col("square") - F.col("explained"), F.lit(0.0))
-    return per_hour.join(fit, "hour").select(slot_start(F.col("hour"), HOUR).alias("hour_start"), "line_count", score.alias("score"))
+    hour_start = slot_start(F.col("hour"), HOUR).alias("hour_start")
+    return per_hour.join(fit, "hour").select(hour_start, "line_count", score.alias("score"))
 
 
 def _explained(gram_times: Callable[[np.ndarray], np.ndarray], start: np.ndarray, components: int) -> np.ndarray:
@@ -85,6 +88,7 @@ def _gram_times(series: DataFrame, hours: np.ndarray, block: np.ndarray) -> np.n
         yield pa.record_batch({"row": np.arange(len(hours)), "sums": list(product)})
 
     total = vector_to_array(Summarizer.sum(array_to_vector("sums")))
-    summed = series.mapInArrow(multiply, "row bigint, sums array<double>").groupBy("row").agg(total.alias("sums")).toArrow()
+    per_task = series.mapInArrow(multiply, "row bigint, sums array<double>")
+    summed = per_task.groupBy("row").agg(total.alias("sums")).toArrow()
     shared.unpersist()
     return np.stack(summed.sort_by("row")["sums"].to_numpy())

@@ -22,9 +22,8 @@ def cluster_topics(templates: DataFrame, topics: int = 16, unsettled: float = 0.
     Stops once all but an ``unsettled`` share of the templates are nearest to the centre of their own topic.
     """
     words = F.array_sort(F.array_distinct(words_of(F.col("template"), shortest=3)))
-    worded = materialize(
-        templates.select("template", words.alias("words")).withColumn("word_set", fingerprint(F.array_join("words", " ")))
-    )
+    word_set = fingerprint(F.array_join("words", " "))
+    worded = materialize(templates.select("template", words.alias("words")).withColumn("word_set", word_set))
     sets = materialize(
         worded.where(F.array_size("words") > 0)
         .groupBy("word_set", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
@@ -47,7 +46,9 @@ def cluster_topics(templates: DataFrame, topics: int = 16, unsettled: float = 0.
 
 
 def _sizes(column: str, topics: int) -> Column:
-    return F.expr(f"array({', '.join(f'coalesce(sum(if({column} = {topic}, weight, 0)), 0)' for topic in range(topics))})")
+    """The number of templates in each topic."""
+    each = (f"coalesce(sum(if({column} = {topic}, weight, 0)), 0)" for topic in range(topics))
+    return F.array(*map(F.expr, each))
 
 
 def _seed_empty_topics(sets: DataFrame, sizes: list[int]) -> tuple[DataFrame, list[int]]:

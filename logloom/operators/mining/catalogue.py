@@ -42,7 +42,8 @@ def mine_templates(
     """
     examples = [example] if example else []
     smallest = [F.min(name).alias(name) for name in examples]
-    items = _bucketed(_distinct_patterns(with_pattern(lines, column, settings), by, order, settings, *smallest), by, settings)
+    patterns = with_pattern(lines, column, settings)
+    items = _bucketed(_distinct_patterns(patterns, by, order, settings, *smallest), by, settings)
     totals = {"line_count": F.sum} | dict.fromkeys(examples, F.min)
     return Clusterer(by, settings, bytes_per_group).summarize(items, totals).select(*by, "template", *totals)
 
@@ -58,7 +59,8 @@ def label_final(
 ) -> DataFrame:
     """Return the columns in ``keep`` (all by default) and the finished ``template`` of each line's cluster."""
     keep = lines.columns if keep is None else keep
-    patterns = materialize(with_pattern(lines, column, settings).select(*dict.fromkeys([*keep, *by, *order, "pattern"])))
+    needed = dict.fromkeys([*keep, *by, *order, "pattern"])
+    patterns = materialize(with_pattern(lines, column, settings).select(*needed))
     items = _bucketed(_distinct_patterns(patterns, by, order, settings), by, settings).drop("line_count")
     assigned = Clusterer(by, settings, bytes_per_group).assign(items)
     return _attach_templates(patterns, assigned, by).select(*keep, "template")
@@ -116,7 +118,8 @@ def update_catalogue(
     ``old_template``, ``template``, the lines ``added`` and the new ``line_count``.
     """
     seeds = with_route(saved.select(F.col("cluster_id").alias("seed"), F.col("template").alias("pattern")), settings)
-    fresh = with_route(with_pattern(lines, "raw", settings).groupBy("pattern").agg(F.count("*").alias("added")), settings)
+    counted = with_pattern(lines, "raw", settings).groupBy("pattern").agg(F.count("*").alias("added"))
+    fresh = with_route(counted, settings)
 
     # With the head as an extra, constant token, a template covers only lines of its own bucket.
     headed = F.concat(F.lit("head="), F.translate("head", " ", "\t"), F.lit(" "), "pattern")
@@ -145,7 +148,9 @@ def _distinct_patterns(
 ) -> DataFrame:
     """Repeated lines collapse before the shuffle, so a flood of copies reaches the miner as one item."""
     first_line = F.min(F.struct(*order)) if order else F.lit(0)
-    counted = patterns.groupBy(*by, "pattern").agg(F.count("*").alias("line_count"), first_line.alias("first_line"), *extra)
+    counted = patterns.groupBy(*by, "pattern").agg(
+        F.count("*").alias("line_count"), first_line.alias("first_line"), *extra
+    )
     return with_route(counted, settings).withColumn("seed", F.lit(None).cast("bigint"))
 
 

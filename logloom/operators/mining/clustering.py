@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from logloom.functions.tokens import fingerprint
 from logloom.operators.core.groups import map_sorted_groups
@@ -136,7 +136,8 @@ class Clusterer:
         down = F.transform(F.sequence(zero, block["rows"] - 1), lambda i: F.xxhash64(block["feature"], i, own_column))
         along = F.transform(F.sequence(zero, block["columns"] - 1), lambda j: F.xxhash64(block["feature"], own_row, j))
         tile_ids = F.when(F.col("seed").isNull(), F.array_union(down, along)).otherwise(down)
-        tiled = self._blocks(large).select("pattern", "seed", "_item", F.explode(tile_ids).alias("_tile"), *self._bucket)
+        copies = self._blocks(large).withColumn("_tile", F.explode(tile_ids))
+        tiled = copies.select("pattern", "seed", "_item", "_tile", *self._bucket)
         schema = "_item binary, members int, tile bigint, serial int"
         return map_sorted_groups(tiled, ["_tile", *self._bucket], _seeds_first(), trial, schema)
 
@@ -186,7 +187,7 @@ class Clusterer:
             for row, template in zip(group, _greedy_pass(group, settings)):
                 yield *row, None if row[0] is None else template.text, group[template.serial][1]
 
-        schema = StructType([*ordered.schema, StructField("template", StringType()), StructField("cluster", LongType())])
+        schema = StructType([*ordered.schema, *StructType.fromDDL("template string, cluster bigint")])
         return map_sorted_groups(ordered, ["_group", *self._bucket], _seeds_first(), mine, schema, tasks).drop("_group")
 
     def _shards(self, weight: Column) -> Column:

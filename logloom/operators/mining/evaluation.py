@@ -16,8 +16,9 @@ def agreement_with_known(rows: DataFrame, settings: Settings = DEFAULTS) -> Data
     template was recovered, which is the grouping accuracy of Zhu et al. (ICSE-SEIP 2019).
     """
     known = rows.select("template_id", "message").dropna()
-    overlaps = label_final(known, "message", order=(), keep=["template_id"], settings=settings).groupBy("template_id", "template")
-    sized = with_group_totals(overlaps.agg(F.count("*").alias("lines")), ["template"], cluster_lines=F.sum("lines"))
+    labelled = label_final(known, "message", order=(), keep=["template_id"], settings=settings)
+    overlaps = labelled.groupBy("template_id", "template").agg(F.count("*").alias("lines"))
+    sized = with_group_totals(overlaps, ["template"], cluster_lines=F.sum("lines"))
     main = F.max(F.struct("lines", "template", "cluster_lines"))
     return sized.groupBy("template_id").agg(
         F.sum("lines").alias("line_count"),

@@ -39,8 +39,9 @@ class TemplateMatcher:
         self._wildcard = settings.wildcard
         tokens = F.split("template", " ")
         wildcards = F.array_size(tokens) - F.array_size(F.array_remove(tokens, self._wildcard))
+        orders = {"fewest_wildcards": wildcards, "most_wildcards": -wildcards}
         self._catalogue, measured = materialize_measured(
-            catalogue.dropna(subset="template").withColumns({"fewest_wildcards": wildcards, "most_wildcards": -wildcards}),
+            catalogue.dropna(subset="template").withColumns(orders),
             size=F.sum(F.octet_length("template") + _OVERHEAD_PER_TEMPLATE),
         )
         self._ranked = self._anchors = None
@@ -85,15 +86,17 @@ class TemplateMatcher:
         rows = materialize(rows.withColumn("digest", fingerprint(F.col(column))))
         patterns = rows.select("digest", column).distinct()
         shapes = join_on(_features(patterns, column, self._wildcard), self._anchors, ["anchor"])
-        blanked = F.zip_with(F.split(column, " "), "shape", lambda token, free: F.when(free, self._wildcard).otherwise(token))
+        blanked = F.zip_with(
+            F.split(column, " "), "shape", lambda token, free: F.when(free, self._wildcard).otherwise(token)
+        )
         tries = (
             shapes.select("digest", "shape")
             .distinct()
             .join(patterns, "digest")
             .select("digest", F.array_join(blanked, " ").alias("template"))
         )
-        entry, standing = F.struct(*self._fields.names), F.struct(*self._prefer)
-        per_text = self._catalogue.groupBy("template").agg(F.min(F.struct(standing, entry.alias("entry"))).alias("_best"))
+        ranked_entry = F.struct(F.struct(*self._prefer), F.struct(*self._fields.names).alias("entry"))
+        per_text = self._catalogue.groupBy("template").agg(F.min(ranked_entry).alias("_best"))
         best = join_on(tries, per_text, ["template"]).groupBy("digest").agg(F.min("_best").alias("_best"))
         return join_on(rows, best, ["digest"], "left").select(*rows.drop("digest").columns, "_best.entry.*")
 

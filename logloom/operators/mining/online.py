@@ -174,10 +174,10 @@ def sweep_settings(
     trials = [(percent, limit) for percent in threshold_percents for limit in template_limits]
 
     def mine(rows: Iterator[tuple]) -> Iterator[tuple]:
-        first = next(rows)
+        _, _, own_trial, *_ = first = next(rows)
         miners = {
             (percent, limit): OnlineMiner(replace(settings, threshold=percent / 100, max_templates=limit))
-            for percent, limit in (trials if first[2] == _ALL_TRIALS else [trials[first[2]]])
+            for percent, limit in (trials if own_trial == _ALL_TRIALS else [trials[own_trial]])
         }
         for chunk in batched(chain([first], rows), _LINES_PER_TALLY):
             for trial, miner in miners.items():
@@ -190,7 +190,8 @@ def sweep_settings(
     trial = F.explode(F.coalesce("trials", F.lit([_ALL_TRIALS]))).alias("trial")
     patterns = join_on(_with_pattern_and_head(lines, "raw", settings), long_files, [scope], "left")
     schema = "threshold_pct int, max_templates int, template string, lines bigint, started bigint, forgotten bigint"
-    mined = map_sorted_groups(patterns.select("pattern", "head", trial, scope, *order), [scope, "trial"], order, mine, schema)
+    dealt = patterns.select("pattern", "head", trial, scope, *order)
+    mined = map_sorted_groups(dealt, [scope, "trial"], order, mine, schema)
     nothing_yet = F.array(*(F.struct(*map(F.lit, (*each, None, 0, 0, 0))) for each in trials))
     tallies = mined.union(lines.sparkSession.range(0, 1, 1, 1).select(F.inline(nothing_yet)))
     tokens = split_tokens(F.col("template"))

@@ -23,7 +23,9 @@ def with_masked(rows: DataFrame, column: str = "raw", settings: Settings = DEFAU
     rows, text = rows.withColumn("masked", F.col(column)), F.col("masked")
     for rule in settings.rules:
         replaced = _replace(text, rule, settings)
-        rows = rows.withColumn("masked", F.when(text.rlike(rule.hint), replaced).otherwise(text) if rule.hint else replaced)
+        if rule.hint:
+            replaced = F.when(text.rlike(rule.hint), replaced).otherwise(text)
+        rows = rows.withColumn("masked", replaced)
     return rows
 
 

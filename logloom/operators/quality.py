@@ -73,7 +73,8 @@ def field_census(lines: DataFrame) -> DataFrame:
         )
     )
     totals = counts.groupBy("service").agg(F.sum("opened").alias("events"))
-    conflicts = counts.groupBy("service", "field").agg((F.count_if(F.col("json_type") != "null") > 1).alias("conflicting"))
+    types = F.count_if(F.col("json_type") != "null")
+    conflicts = counts.groupBy("service", "field").agg((types > 1).alias("conflicting"))
     described = join_on(join_on(counts.dropna(subset="field"), conflicts, ["service", "field"]), totals, ["service"])
     share = (F.col("line_count") / F.col("events")).alias("share")
     return described.select("service", "field", "json_type", "line_count", share, "conflicting")

@@ -33,13 +33,14 @@ def follow_widened_templates(rows: DataFrame, settings: Settings = DEFAULTS) ->
     keyed = rows.where(F.col("template_id").isNotNull() & (F.col("template_text") != ""))
     pairs = keyed.select(F.col("template_text").alias("template"), "template_id").distinct()
     texts = materialize(pairs.groupBy("template").agg(F.min("template_id").alias("widest_id")))
-    widest = widest_first(texts, settings).match(texts.select(F.col("template").alias("template_text")), "template_text")
+    own_texts = texts.select(F.col("template").alias("template_text"))
+    widest, _ = sized_for_join(widest_first(texts, settings).match(own_texts, "template_text"))
     moves = F.col("template_id").isNotNull() & F.col("template").isNotNull()
     new_keys = {
         "template_id": F.when(moves, F.col("widest_id")).otherwise(F.col("template_id")),
         "template_text": F.when(moves, F.col("template")).otherwise(F.col("template_text")),
     }
-    return join_on(rows, sized_for_join(widest)[0], ["template_text"], "left").withColumns(new_keys).select(*rows.columns)
+    return join_on(rows, widest, ["template_text"], "left").withColumns(new_keys).select(*rows.columns)
 
 
 def families(counts: DataFrame, min_tokens: int = 4) -> DataFrame:
@@ -61,14 +62,15 @@ def families(counts: DataFrame, min_tokens: int = 4) -> DataFrame:
 def similar_pairs(
     templates: DataFrame, threshold: float = 0.8, settings: Settings = DEFAULTS, crowded: int = CROWDED_BLOCK
 ) -> DataFrame:
-    """Every pair of distinct templates whose sets of constant tokens have a Jaccard similarity of ``threshold`` or more.
+    """Every pair of templates whose sets of constant tokens have a Jaccard similarity of ``threshold`` or more.
 
     This is an exact prefix-filter join (Xiao, Wang, Lin and Yu, WWW 2008). With tokens sorted rarest first,
     similar sets meet within their first few tokens, so only holders of the same early token are compared.
     Where more than ``crowded`` templates hold it, the block is divided by the next token they share.
     """
     tokens = F.array_remove(F.array_distinct(split_tokens(F.col("template"))), settings.wildcard)
-    texts = materialize(templates.select("template", fingerprint(F.col("template")).alias("id"), tokens.alias("tokens")))
+    digest = fingerprint(F.col("template"))
+    texts = materialize(templates.select("template", digest.alias("id"), tokens.alias("tokens")))
     members = _blocks_by_rare_tokens(_rarest_first(texts), threshold, crowded)
 
     smaller = members.where("leads").select("block", "tiles", F.struct("size", "id", "skipped", "ranked").alias("a"))

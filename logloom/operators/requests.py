@@ -49,16 +49,16 @@ def event_transitions(lines: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataF
 
 def request_surprise(lines: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Score each request under a first-order Markov chain of all requests, its start and its end included."""
-    steps = materialize(
-        _named_steps(lines, hot_rows).select("request_id", "ts", "line_id", F.col("previous.event").alias("origin"), "event")
-    )
+    origin = F.col("previous.event").alias("origin")
+    steps = materialize(_named_steps(lines, hot_rows).select("request_id", "ts", "line_id", origin, "event"))
     # A null origin is the start of a request. An event ends a request as often as no other event follows it.
     moves = materialize(steps.groupBy("origin", "event").agg(F.count("*").alias("moves")))
     visits = F.array(
         F.struct(F.col("event").alias("state"), F.col("moves").alias("entered"), F.lit(0).alias("left")),
         F.struct(F.col("origin").alias("state"), F.lit(0).alias("entered"), F.col("moves").alias("left")),
     )
-    states = moves.select(F.inline(visits)).groupBy("state").agg(*(F.sum(name).alias(name) for name in ("entered", "left")))
+    totals = (F.sum(name).alias(name) for name in ("entered", "left"))
+    states = moves.select(F.inline(visits)).groupBy("state").agg(*totals)
     origins = states.select(F.col("state").alias("origin"), F.greatest("entered", "left").alias("departures"))
     ending = F.log(F.try_divide("entered", F.col("entered") - F.col("left")))
     endings = states.select(F.col("state").alias("event"), ending.alias("surprise_of_end"))
@@ -82,7 +82,8 @@ def request_surprise(lines: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFr
 def _request_events(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     fields = ["request_id", "ts", "event", *extra_fields]
     events = parse_events(lines.where(may_hold_key(F.col("raw"), "request_id")), fields)
-    return events.dropna(subset=["request_id", "ts"]).select(fingerprint(F.col("raw")).alias("digest"), "line_id", *fields)
+    digest = fingerprint(F.col("raw")).alias("digest")
+    return events.dropna(subset=["request_id", "ts"]).select(digest, "line_id", *fields)
 
 
 def _named_steps(lines: DataFrame, hot_rows: int) -> DataFrame:

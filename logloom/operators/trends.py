@@ -80,8 +80,11 @@ def spikes(
     """
     hourly = timed_rows(rows).groupBy("template_id", time_slot(F.col("ts"), HOUR).alias("hour")).count()
     count = F.col("count").cast("decimal(14, 0)")
+    # An hour is judged at its own time, enters the baseline an hour later, and leaves it when it is too old.
     moments = [(0, 0), (1, 1), (baseline_hours + 1, -1)]
-    enter_and_leave = F.array(*(F.struct((F.col("hour") + wait).alias("at"), F.lit(sign).alias("sign")) for wait, sign in moments))
+    enter_and_leave = F.array(
+        *(F.struct((F.col("hour") + wait).alias("at"), F.lit(sign).alias("sign")) for wait, sign in moments)
+    )
     so_far = Window.partitionBy("template_id").orderBy("at")
     baselines = (
         hourly.select("*", F.inline(enter_and_leave))

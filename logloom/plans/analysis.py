@@ -27,7 +27,9 @@ _LOGGED_ANALYSIS_SCHEMA = (
 )
 
 
-def run_analysis(spark: SparkSession, input_root: str, output_root: str, started_at: datetime, caller: Caller) -> DataFrame:
+def run_analysis(
+    spark: SparkSession, input_root: str, output_root: str, started_at: datetime, caller: Caller
+) -> DataFrame:
     """Rate every template of the summaries under ``input_root``, and return the run's ``-log-analysis`` folder.
 
     Bad summary lines go to ``-quarantine``, templates without a valid answer to ``-unanswered``, and
@@ -42,7 +44,9 @@ def run_analysis(spark: SparkSession, input_root: str, output_root: str, started
     return run.read("log-analysis", stages.ANALYSIS_SCHEMA)
 
 
-def run_staged_enrichment(summary_lines: DataFrame, output_root: str, started_at: datetime, caller: Caller) -> DataFrame:
+def run_staged_enrichment(
+    summary_lines: DataFrame, output_root: str, started_at: datetime, caller: Caller
+) -> DataFrame:
     """Find patterns, analyse with their help, then plan actions; returns the run's ``-actions`` folder.
 
     A batch whose stage fails goes no further, and is listed in ``-unanswered``.
@@ -60,7 +64,8 @@ def run_staged_enrichment(summary_lines: DataFrame, output_root: str, started_at
 
 
 def verdict_table(spark: SparkSession, state: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{state}/verdicts", "template string, level string, line_count bigint, origin string", ["level"])
+    schema = "template string, level string, line_count bigint, origin string"
+    return PartitionedTable(spark, f"{state}/verdicts", schema, ["level"])
 
 
 def run_incremental_analysis(

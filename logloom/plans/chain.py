@@ -11,6 +11,7 @@ from logloom.plans.mining import run_mining
 from logloom.settings import DEFAULTS, Settings
 from logloom.sources.folders import Location
 from logloom.sources.runs import Run
+from logloom.sources.tables import empty_table
 from logloom.streaming.landing import start_landing
 
 
@@ -29,5 +30,5 @@ def run_chain(
         if Location(spark, raw).exists():
             run_mining(spark, raw, processed, started_at, settings)
     if not mining.has("template-summary"):
-        return spark.createDataFrame([], ANALYSIS_SCHEMA)
+        return empty_table(spark, ANALYSIS_SCHEMA)
     return run_analysis(spark, processed, enriched, started_at, caller)

@@ -76,7 +76,8 @@ def label_files(lines: DataFrame, settings: Settings = DEFAULTS, in_place_bytes:
     label = partial(label_online, keep=["raw"], settings=settings)
     if in_place_bytes is None and not fills_cluster(lines):
         return label(spread(with_position(lines)), order=["position"])
-    in_place = F.col("file_path").endswith(".gz") & (F.col("file_size") <= (in_place_bytes or LARGEST_FILE_MINED_IN_PLACE))
+    moderate = F.col("file_size") <= (in_place_bytes or LARGEST_FILE_MINED_IN_PLACE)
+    in_place = F.col("file_path").endswith(".gz") & moderate
     others = with_position(lines.where(~in_place)).repartition("file_path", "position")
     return label(lines.where(in_place), order=None).unionByName(label(others, order=["position"]))
 

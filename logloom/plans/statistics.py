@@ -10,6 +10,7 @@ from logloom.operators.core.joins import join_on
 from logloom.operators.statistics import STATS_COLUMNS, daily_counts, daily_counts_in, stats_of_day, trailing_stats
 from logloom.session import materialize
 from logloom.sources.partitioned import PartitionedTable
+from logloom.sources.tables import empty_table
 
 TABLE_NAME = "template_stats"
 
@@ -17,6 +18,10 @@ _SCHEMA = (
     "date string, template_id string, service string, template_text string, cnt_24h bigint, cnt_7d bigint,"
     " rarity double, first_seen timestamp, last_seen timestamp"
 )
+_CHANGES_SCHEMA = (
+    "date string, template_id string, service string, change string, cnt_24h bigint, cnt_7d bigint,"
+    " cnt_7d_before bigint"
+)
 _KEY, _VALUES = STATS_COLUMNS[:3], STATS_COLUMNS[3:]
 
 
@@ -41,27 +46,23 @@ def merge_late_rows(rows: DataFrame, path: str, run_at: datetime, stored_through
     stored statistics. Dates that come out the same are not rewritten. Returns the rows that were inserted
     or whose ``cnt_7d`` changed, which is none if the run was merged before.
     """
-    table = stats_table(rows.sparkSession, path)
-    newly_opened = (F.col("run_at") < run_at) & (F.col("ts") >= end_of(stored_through))
-    unmerged = rows.where((F.col("run_at") == run_at) | newly_opened)
-    compared = _compare(table.read().limit(0), table.read())
+    table, step = stats_table(rows.sparkSession, path), f"run-{run_at.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+    if table.has_merged(step):
+        return empty_table(rows.sparkSession, _CHANGES_SCHEMA)
 
-    def changed_dates() -> DataFrame:
-        nonlocal compared
-        stored = table.read()
-        compared = materialize(_compare(trailing_stats(daily_counts_in(stored).unionByName(daily_counts(unmerged)), through), stored))
-        differing = compared.where(~F.struct(*_VALUES).eqNullSafe(F.col("before"))).select("date").distinct()
-        return compared.join(differing, "date", "left_semi").drop("before")
-
-    table.merge_once(f"run-{run_at.astimezone(UTC):%Y%m%dT%H%M%S%f}", changed_dates)
+    newly_opened = (F.col("run_at") < run_at) & (F.col("ts") >= end_of(stored_through))
+    unmerged = daily_counts(rows.where((F.col("run_at") == run_at) | newly_opened))
+    stored = table.read()
+    merged = trailing_stats(daily_counts_in(stored).unionByName(unmerged), through)
+    compared = materialize(join_on(merged, stored.select(*_KEY, F.struct(*_VALUES).alias("before")), _KEY, "left"))
+    changed_dates = compared.where(~F.struct(*_VALUES).eqNullSafe(F.col("before"))).select("date").distinct()
+    table.merge_once(step, lambda: compared.join(changed_dates, "date", "left_semi"))
     table.register(TABLE_NAME)
+
     before = F.col("before.cnt_7d")
     change = F.when(before.isNull(), "inserted").otherwise("updated").alias("change")
-    return compared.where(~F.col("cnt_7d").eqNullSafe(before)).select(*_KEY, change, "cnt_24h", "cnt_7d", before.alias("cnt_7d_before"))
-
-
-def _compare(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    return join_on(merged, stored.select(*_KEY, F.struct(*_VALUES).alias("before")), _KEY, "left")
+    recounted = compared.where(~F.col("cnt_7d").eqNullSafe(before))
+    return recounted.select(*_KEY, change, "cnt_24h", "cnt_7d", before.alias("cnt_7d_before"))
 
 
 def _store(stats: DataFrame, path: str) -> DataFrame:

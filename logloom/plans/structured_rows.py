@@ -22,14 +22,16 @@ from logloom.sources.partitioned import PartitionedTable
 
 TABLE_NAME = "processed_rows"
 
+_PARTITIONS = {"year": "yyyy", "month": "MM", "day": "dd"}
 _SCHEMA = (
     "line_id bigint, template_id string, template_text string, ts timestamp, service string, level string,"
-    " message string, parameters array<string>, file_path string, run_at timestamp, year string, month string, day string"
+    " message string, parameters array<string>, file_path string, run_at timestamp,"
+    " year string, month string, day string"
 )
 
 
 def processed_rows_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _SCHEMA, ["year", "month", "day"])
+    return PartitionedTable(spark, path, _SCHEMA, list(_PARTITIONS))
 
 
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +59,7 @@ def structure_lines(lines: DataFrame, known: DataFrame | None = None, settings:
         with_parameters(labelled, "message", settings=settings)
         .withColumn("template_id", template_id(F.col("template")))
         .withColumnRenamed("template", "template_text")
-        .withColumns({name: F.date_format(event_date, form) for name, form in (("year", "yyyy"), ("month", "MM"), ("day", "dd"))})
+        .withColumns({name: F.date_format(event_date, form) for name, form in _PARTITIONS.items()})
     )
 
 
@@ -65,7 +67,8 @@ def load_processed_rows(lines: DataFrame, path: str, run_at: datetime, settings:
     """Add the lines that the table lacks, known by ``file_path`` and ``line_id``, and register it for SQL."""
     table, known = processed_rows_table(lines.sparkSession, path), None
     if table.exists():
-        same_files = table.read().join(sized_for_join(lines.select("file_path").distinct())[0], "file_path", "left_semi")
+        files, _ = sized_for_join(lines.select("file_path").distinct())
+        same_files = table.read().join(files, "file_path", "left_semi")
         lines = lines.join(same_files, list(LINE_ORDER), "left_anti")
         known = table.read().select(F.col("template_text").alias("template")).distinct()
     table.append(structure_lines(lines, known, settings).withColumn("run_at", F.lit(run_at)))

@@ -23,7 +23,8 @@ def run_triage(spark: SparkSession, stats_path: str, output_root: str, day: date
     """
     stats = stats_for_date(stats_table(spark, stats_path).read(), day)
     labels, unanswered = triage(make_batches(stats, ["template_id"], TRIAGE_BATCH_SIZE), caller)
-    table = PartitionedTable(spark, f"{output_root}/interesting", "date string, template_id string, label string", ["date"], "json")
+    schema = "date string, template_id string, label string"
+    table = PartitionedTable(spark, f"{output_root}/interesting", schema, ["date"], "json")
     table.replace_partitions(labels.withColumn("date", F.lit(day.isoformat())))
     if not unanswered.isEmpty():
         logging.getLogger(__name__).warning("Some templates got no label for %s", day)

@@ -58,11 +58,13 @@ def staged_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict table after rating the templates that had no verdict, and refreshing the counts of the others."""
     lines = read_text_table(spark, data_dir, "summary_lines")
-    return run_incremental_analysis(lines, new_workspace(spark, "verdicts"), _OFFLINE, current_verdicts(spark, data_dir))
+    state = new_workspace(spark, "verdicts")
+    return run_incremental_analysis(lines, state, _OFFLINE, current_verdicts(spark, data_dir))
 
 
 MERGED_VERDICTS_SQL = f"""
-    SELECT template, coalesce(level, {sql.keyword_level("template")}) AS level, coalesce(count, line_count) AS line_count,
+    SELECT template, coalesce(level, {sql.keyword_level("template")}) AS level,
+        coalesce(count, line_count) AS line_count,
         CASE WHEN verdict_count IS NULL THEN 'added' WHEN run_count IS NULL THEN 'kept' ELSE 'refreshed' END AS origin
     FROM ({CURRENT_VERDICTS_SQL}) FULL JOIN ({DISTINCT_TEMPLATES_SQL}) USING (template)
 """

@@ -147,7 +147,8 @@ SPIKES_SQL = f"""
 
 def sample_rows_per_template(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 1) -> DataFrame:
     """A few random rows of every template, so that rare ones are seen as well as common ones."""
-    return trends.sample_per_template(_rows(spark, data_dir).select("template_id", "ts", "service", "message"), size, seed)
+    rows = _rows(spark, data_dir).select("template_id", "ts", "service", "message")
+    return trends.sample_per_template(rows, size, seed)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ TEMPLATE_FAMILIES_SQL = f"""
         SELECT template AS origin, template FROM templates
         UNION SELECT origin, other FROM reached JOIN neighbours USING (template)
     )
-    SELECT template, family, count(*) OVER kin AS family_size, (sum(coalesce(count, 0)) OVER kin)::BIGINT AS family_count
+    SELECT template, family, count(*) OVER kin AS family_size,
+        (sum(coalesce(count, 0)) OVER kin)::BIGINT AS family_count
     FROM (SELECT template, min(origin) AS family FROM reached GROUP BY template) JOIN templates USING (template)
     WINDOW kin AS (PARTITION BY family)
 """

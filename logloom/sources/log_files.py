@@ -10,7 +10,7 @@ ERRORS_FOLDER = "errors"
 
 
 def read_logs(spark: SparkSession, root: str, include_errors: bool = True) -> DataFrame:
-    """Every line at any depth under ``root`` as ``raw``, with ``file_path`` (relative), ``file_size`` and ``split_start``.
+    """Each line under ``root``, at any depth: ``raw``, relative ``file_path``, ``file_size`` and ``split_start``.
 
     Files that a filter on ``file_path`` or ``file_size`` rules out are never opened.
     """

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.sources.folders import Location
-from logloom.sources.staging import appending, stage_and_publish
+from logloom.sources.staging import appending, recover, stage_and_publish
+from logloom.sources.tables import empty_table
 
 
 class PartitionedTable:
@@ -25,7 +26,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         if not self.exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.load(self.path, self.file_format, self.schema).select(*self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ class PartitionedTable:
         if not self.exists():
             return self.read()
         partition = F.to_json(F.struct(*self.by))
-        return self.read().where(partition.isin([name for (name,) in rows.select(*self.by).distinct().select(partition).collect()]))
+        touched = rows.select(*self.by).distinct().select(partition).collect()
+        return self.read().where(partition.isin([name for (name,) in touched]))
 
     def append(self, rows: DataFrame) -> None:
         appending(self._writer(self._clustered(rows))).save(self.path)
@@ -47,12 +49,15 @@ class PartitionedTable:
 
         Returns False, and counts nothing twice, if the step was merged or begun before.
         """
-        return stage_and_publish(
-            Location(self.spark, self.path) / "_merges",
-            step,
-            stage=lambda folder: self._clustered(merged_partitions()).write.parquet(folder),
-            publish=lambda folder: self._replace(self.spark.read.schema(self.schema).parquet(str(folder))),
-        )
+
+        def stage(folder: str) -> None:
+            self._clustered(merged_partitions()).write.parquet(folder)
+
+        return stage_and_publish(self._journal(), step, stage, self._publish)
+
+    def has_merged(self, step: str) -> bool:
+        """Complete any merge that was interrupted, and tell whether ``step`` is in the table."""
+        return recover(self._journal(), step, self._publish)
 
     def register(self, name: str) -> None:
         """Make the table available to SQL as the external table ``name``; a managed table is never replaced."""
@@ -69,6 +74,12 @@ class PartitionedTable:
         )
         catalog.recoverPartitions(name)
 
+    def _journal(self) -> Location:
+        return Location(self.spark, self.path) / "_merges"
+
+    def _publish(self, staged: Location) -> None:
+        self._replace(self.spark.read.schema(self.schema).parquet(str(staged)))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, while adaptive execution still splits a large partition over many tasks."""
         return rows.to(self.schema).hint("rebalance", *self.by)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from logloom.sources.folders import Location
 from logloom.sources.staging import appending
+from logloom.sources.tables import empty_table
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -41,5 +42,5 @@ class Run:
     def read(self, kind: str, schema: str | StructType | None = None) -> DataFrame:
         """The folder's rows; with a schema, a folder that was never written reads as empty."""
         if schema is not None and not self.has(kind):
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return read_json_lines(self.spark, self.folder(kind), schema)

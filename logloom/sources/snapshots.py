@@ -6,6 +6,7 @@ from collections import deque
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.sources.folders import Location, OwnFolder
+from logloom.sources.tables import empty_table
 
 _VERSIONS_KEPT = 3
 
@@ -29,7 +30,7 @@ class Snapshots:
     def read(self) -> DataFrame:
         """The newest version; empty if there is none."""
         newest = self.latest()
-        return self._spark.createDataFrame([], self._schema) if newest is None else newest
+        return empty_table(self._spark, self._schema) if newest is None else newest
 
     def save(self, version: int, rows: DataFrame) -> None:
         folder = OwnFolder(self._root, f"version-{version:012d}-{uuid.uuid4().hex}")

@@ -22,9 +22,7 @@ def stage_and_publish(
     is published again instead of being worked out from half-changed files, so ``publish`` must be repeatable.
     Returns False if the step had been staged before. Only one process may use a journal at a time.
     """
-    for marker in journal.glob("pending/*"):
-        _finish(journal, marker.name, publish)
-    if (journal / f"done/{step}").exists():
+    if recover(journal, step, publish):
         return False
     staged = OwnFolder(journal / "staged", f"{step}.{uuid.uuid4().hex}")
     stage(str(staged))
@@ -34,6 +32,13 @@ def stage_and_publish(
     return True
 
 
+def recover(journal: Location, step: str, publish: Callable[[Location], None]) -> bool:
+    """Publish whatever an earlier process had staged before it stopped, and tell whether ``step`` is done."""
+    for marker in journal.glob("pending/*"):
+        _finish(journal, marker.name, publish)
+    return (journal / f"done/{step}").exists()
+
+
 def _finish(journal: Location, attempt: str, publish: Callable[[Location], None]) -> None:
     publish(journal / f"staged/{attempt}")
     step, _, _ = attempt.rpartition(".")

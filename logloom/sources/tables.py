@@ -1,6 +1,7 @@
 """The tables of a log warehouse, kept as ``<name>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "raw_lines": "line_id bigint, file_path string, sender string, raw string",
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose text is about to be masked or parsed."""
     return spread(read_table(spark, data_dir, name))

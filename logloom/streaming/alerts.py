@@ -1,6 +1,7 @@
 """Watch live events for messages that no template explains, and for templates rated critical."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def start_unknown_messages(
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
-    """Store each batch's patterns that no ``template`` of ``known`` covers; a pattern's first sighting is ``announced``."""
+    """Store the patterns that no ``template`` of ``known`` covers; a pattern's first sighting is ``announced``."""
     matcher = TemplateMatcher(known.select("template").distinct(), settings=settings)
     sightings = _sightings(records.sparkSession, output)
 
@@ -49,7 +50,8 @@ def read_announcements(spark: SparkSession, output: str) -> DataFrame:
 def read_unknown_messages(spark: SparkSession, output: str) -> DataFrame:
     """Every unknown pattern with its number of records so far and its earliest record."""
     earliest = (F.min("first")[name].alias(f"first_{name}") for name in ("record_id", "arrived_at", "service"))
-    return _sightings(spark, output).read().groupBy("pattern").agg(F.sum("record_count").alias("record_count"), *earliest)
+    sightings = _sightings(spark, output).read()
+    return sightings.groupBy("pattern").agg(F.sum("record_count").alias("record_count"), *earliest)
 
 
 def alerts_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -84,9 +86,8 @@ def start_critical_alerts(
         return hits.select(F.explode(F.sequence(utc_date(earliest), utc_date(F.col("raised_at")))).alias("raised_on"))
 
     table = alerts_table(records.sparkSession, output)
-    return start_merging(
-        records, table, progress, interval, hits_per_instant, lambda hits: _throttle(hits, quiet_seconds), dates_of_open_alerts
-    )
+    throttle = partial(_throttle, quiet_seconds=quiet_seconds)
+    return start_merging(records, table, progress, interval, hits_per_instant, throttle, dates_of_open_alerts)
 
 
 def _throttle(hits: DataFrame, quiet_seconds: int) -> DataFrame:

@@ -38,7 +38,8 @@ def start_pattern_counts(
         timed = patterns.withColumn("ts", F.coalesce("ts", "arrived_at"))
         return add_up(_in_windows(timed, window, window).withColumn("record_count", F.lit(1)))
 
-    return start_merging(records, pattern_counts_table(records.sparkSession, output), progress, interval, summarize, add_up)
+    table = pattern_counts_table(records.sparkSession, output)
+    return start_merging(records, table, progress, interval, summarize, add_up)
 
 
 def error_rates_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -74,7 +75,8 @@ def start_error_rates(
         ones = {"event_count": F.lit(1), "error_count": F.col("level").eqNullSafe("ERROR").cast("int")}
         return add_up(_in_windows(events.withColumns(ones), "15 minutes", "5 minutes"))
 
-    return start_merging(records, error_rates_table(records.sparkSession, output), progress, interval, summarize, add_up)
+    table = error_rates_table(records.sparkSession, output)
+    return start_merging(records, table, progress, interval, summarize, add_up)
 
 
 def read_flagged_windows(spark: SparkSession, output: str) -> DataFrame:
@@ -105,7 +107,8 @@ def start_daily_counts(rows: DataFrame, output: str, progress: str, interval: st
         single = {"event_date": utc_date(ts), "line_count": F.lit(1), "first_ts": ts, "last_ts": ts}
         return add_up(timed_rows(batch).withColumns(single).withColumnRenamed("run_at", "last_run_at"))
 
-    return start_merging(rows, daily_counts_table(rows.sparkSession, output), progress, interval, summarize, add_up)
+    table = daily_counts_table(rows.sparkSession, output)
+    return start_merging(rows, table, progress, interval, summarize, add_up)
 
 
 def _in_windows(events: DataFrame, length: str, slide: str) -> DataFrame:

@@ -23,7 +23,8 @@ def start_error_feed(
         errors = parse_events(batch, ["level", *fields], column="payload").where(F.col("level") == "ERROR")
         entries, arrivals = errors.select("record_id", "arrived_at", *fields), batch.select("arrived_at")
         if (earlier := feed.latest(before=batch_id)) is not None:
-            entries, arrivals = entries.union(earlier.dropna(subset="record_id")), arrivals.union(earlier.select("arrived_at"))
+            entries = entries.union(earlier.dropna(subset="record_id"))
+            arrivals = arrivals.union(earlier.select("arrived_at"))
         clock = arrivals.agg(F.max("arrived_at").alias("arrived_at"))
         alive = entries.where(F.col("arrived_at") > clock.scalar() - F.make_dt_interval(hours=F.lit(hours)))
         feed.save(batch_id, alive.unionByName(clock, allowMissingColumns=True))

@@ -1,5 +1,6 @@
 """Land the record stream as gzip text files in date folders."""
 
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from logloom.sources.folders import Location
 from logloom.sources.log_files import ERRORS_FOLDER, read_logs
 from logloom.sources.staging import stage_and_publish
 from logloom.sources.streams import start_batches, step_name
+from logloom.sources.tables import empty_table
 
 BUFFER_INTERVAL = f"{BUFFER_SECONDS} seconds"
 TEXT_BYTES_PER_FILE = 128 << 20
@@ -59,7 +61,8 @@ def start_landing(
     def write_files(routed: DataFrame, staging: str) -> None:
         files = F.ceil(F.sum(F.octet_length("text") + 1) / file_bytes).alias("files")
         files_per_folder, _ = sized_for_join(routed.groupBy("folder").agg(files))
-        dealt = routed.join(files_per_folder, "folder").withColumn("part", F.pmod(F.xxhash64("record_id"), F.col("files")))
+        part = F.pmod(F.xxhash64("record_id"), F.col("files"))
+        dealt = routed.join(files_per_folder, "folder").withColumn("part", part)
         ordered = dealt.repartition("folder", "part").sortWithinPartitions("folder", "part", "arrived_at", "record_id")
         ordered.select("folder", "part", "text").write.partitionBy("folder", "part").text(staging, compression="gzip")
 
@@ -70,7 +73,7 @@ def start_landing(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = route_records(batch, max_length, require_json)
-        stage_and_publish(root / "_landing", step_name(batch, batch_id), lambda staging: write_files(routed, staging), move_files)
+        stage_and_publish(root / "_landing", step_name(batch, batch_id), partial(write_files, routed), move_files)
 
     return start_batches(records, handle, progress, interval)
 
@@ -78,5 +81,5 @@ def start_landing(
 def read_landed(spark: SparkSession, output: str) -> DataFrame:
     """``folder`` and ``raw`` of every landed line."""
     if not Location(spark, output).exists():
-        return spark.createDataFrame([], "folder string, raw string")
+        return empty_table(spark, "folder string, raw string")
     return read_logs(spark, output).select(F.regexp_replace("file_path", r"/[^/]*+\z", "").alias("folder"), "raw")

@@ -22,7 +22,7 @@ def start_merging(
     reach: Transform = lambda summary: summary,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """``summarize`` each batch, and ``combine`` the summary with the stored rows of the partitions within its ``reach``."""
+    """``summarize`` each batch, and ``combine`` the summary with the stored partitions within its ``reach``."""
 
     def merged_partitions(batch: DataFrame) -> DataFrame:
         if not table.has_partitions():

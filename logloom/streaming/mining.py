@@ -30,8 +30,8 @@ def start_online_mining(
     miners = Snapshots(records.sparkSession, f"{output}/miners", "sender string, state binary")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        saved = miners.latest(before=batch_id)
-        mined, states = resume_online(batch, saved, "sender", ["arrived_at", "record_id"], "record_id", "payload", settings)
+        saved, order = miners.latest(before=batch_id), ["arrived_at", "record_id"]
+        mined, states = resume_online(batch, saved, "sender", order, "record_id", "payload", settings)
         labelled.replace_partitions(mined.withColumn("batch", F.lit(batch_id)))
         miners.save(batch_id, states)
 
@@ -70,7 +70,8 @@ def start_incremental_mining(
         catalogues.save(batch_id, grown.catalogue)
 
     # In a stream this is the time at which the batch was planned, so a repeated batch writes to the same folders.
-    files = read_log_stream(spark, input_root, bytes_per_batch).withColumn("batch_time", F.unix_seconds(F.current_timestamp()))
+    batch_time = F.unix_seconds(F.current_timestamp())
+    files = read_log_stream(spark, input_root, bytes_per_batch).withColumn("batch_time", batch_time)
     return start_batches(files, handle, f"{state}/progress", interval)
 
 
@@ -80,7 +81,8 @@ def read_catalogue(spark: SparkSession, state: str) -> DataFrame:
 
 
 def _mined_records(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{output}/records", "record_id bigint, sender string, template string, batch bigint", ["batch"])
+    schema = "record_id bigint, sender string, template string, batch bigint"
+    return PartitionedTable(spark, f"{output}/records", schema, ["batch"])
 
 
 def _catalogues(spark: SparkSession, state: str) -> Snapshots:

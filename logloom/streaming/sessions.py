@@ -1,6 +1,7 @@
 """Assemble requests into sessions as their events trickle in out of order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def start_request_sessions(
     """
 
     def summarize(batch: DataFrame) -> DataFrame:
-        events = parse_events(batch, ["ts", "level", "request_id"], column="payload").dropna(subset=["ts", "request_id"])
+        parsed = parse_events(batch, ["ts", "level", "request_id"], column="payload")
+        events = parsed.dropna(subset=["ts", "request_id"])
         ts, is_error = F.col("ts"), F.col("level").eqNullSafe("ERROR")
         single = {
             "period": time_slot(ts, period_seconds),
@@ -45,7 +47,8 @@ def start_request_sessions(
         return events.withColumns(single).groupBy("period", "request_id", slot).agg(*_totals()).drop("slot")
 
     table = PartitionedTable(records.sparkSession, output, _SCHEMA, ["period"])
-    return start_merging(records, table, progress, interval, summarize, lambda spans: _join(spans, ["period", "request_id"]))
+    combine = partial(_join, keys=["period", "request_id"])
+    return start_merging(records, table, progress, interval, summarize, combine)
 
 
 def read_sessions(spark: SparkSession, output: str, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
@@ -54,7 +57,8 @@ def read_sessions(spark: SparkSession, output: str, period_seconds: int = PERIOD
     gap = F.make_dt_interval(secs=F.lit(GAP_SECONDS))
     inside = time_slot(F.col("started_at") - gap, period_seconds) == time_slot(F.col("ended_at") + gap, period_seconds)
     sessions = pieces.where(inside).unionByName(_join(pieces.where(~inside), ["request_id"]))
-    outcome = F.when(F.col("error_count") == 0, "ok").when(F.col("last_event.is_error"), "failed").otherwise("recovered")
+    ends_badly = F.col("last_event.is_error")
+    outcome = F.when(F.col("error_count") == 0, "ok").when(ends_badly, "failed").otherwise("recovered")
     return sessions.withColumn("outcome", outcome).drop("last_event")
 
 

@@ -68,7 +68,15 @@ TEMPLATES = [
     "￮",
 ]
 _TIMES = ["2026-02-30T25:00:00.000Z", "2026-03-09", "2026-03-09T10:00:00", "", "unset", None, 17]
-_STACKS = ["", "at top.Frame(A.java:12)", "Oops", " Bad: a:b\n\t at x.y(Z:10)\n  at q1\nat", "\nat only", ":\r\n\tat r2\r", 5]
+_STACKS = [
+    "",
+    "at top.Frame(A.java:12)",
+    "Oops",
+    " Bad: a:b\n\t at x.y(Z:10)\n  at q1\nat",
+    "\nat only",
+    ":\r\n\tat r2\r",
+    5,
+]
 _GAPS = [0, 0, 1e-6, 1, 59, 299.999999, 300, 300.000001, 600, 600.000001, 899.999999, 900]
 _MIDNIGHT = datetime(2026, 3, 9, tzinfo=UTC)
 
@@ -102,7 +110,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "stream_records": _records(random),
         "past_rows": _past_rows(random, ids),
         "summary_lines": [_summary_line(random) for _ in range(160)],
-        "template_snapshot": [(90 - 4 * number, text, number) for number, text in enumerate(2 * TEMPLATES) if _is_pattern(text)],
+        "template_snapshot": [
+            (90 - 4 * number, text, number) for number, text in enumerate(2 * TEMPLATES) if _is_pattern(text)
+        ],
         "model_calls": [_call(random, call_id) for call_id in range(300)],
         "past_analyses": [
             (
@@ -118,14 +128,30 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for _ in range(120)
         ],
         "triage_labels": [
-            (pick(ids), date(2026, 3, pick([1, 4, 7])), pick(["IMPORTANT", "SUSPICIOUS", "NOISE", "NOISE", "noise", None]))
+            (
+                pick(ids),
+                date(2026, 3, pick([1, 4, 7])),
+                pick(["IMPORTANT", "SUSPICIOUS", "NOISE", "NOISE", "noise", None]),
+            )
             for _ in range(50)
         ],
         "stored_objects": [
-            (f"2026/03/01/run{run}{ending}", store, pick([0, 7]), _MIDNIGHT + timedelta(days=12 - age, seconds=pick([-1, 0])))
+            (
+                f"2026/03/01/run{run}{ending}",
+                store,
+                pick([0, 7]),
+                _MIDNIGHT + timedelta(days=12 - age, seconds=pick([-1, 0])),
+            )
             for run, age in enumerate([-3, 29, 30, 89, 90, 364, 365, 400])
             for store in ("raw", "processed", "enriched")
-            for ending in ("-logs/_SUCCESS", "-logs/p", "-logs/deep/p", "-template-summary/_SUCCESS", "-LOGS/p", "-logs")
+            for ending in (
+                "-logs/_SUCCESS",
+                "-logs/p",
+                "-logs/deep/p",
+                "-template-summary/_SUCCESS",
+                "-LOGS/p",
+                "-logs",
+            )
             if random.random() < 0.6
         ],
         "mask_rules": [(5, "<:N:>", "N"), (3, "[0-9]+", "N"), (-1, "(x|😀)+", "$1\\"), (9, "j(o|a)b", "")],
@@ -154,7 +180,9 @@ def _lines(random: Random, count: int) -> list[str]:
             "event": pick(["a", "b", "c", "", 1, "disk FATAL on shard 3", pick(TEXTS[:-2])]),
             "request_id": pick(["hot", "hot", "", 4, f"r-{random.randrange(30)}"]),
             "user_id": pick([None, None, None, "u1", "u2", ""]),
-            "error": pick([None, "", "plain 12", {"type": pick("AB"), "message": pick(["", "code 7"])}, {"type": 1}, []]),
+            "error": pick(
+                [None, "", "plain 12", {"type": pick("AB"), "message": pick(["", "code 7"])}, {"type": 1}, []]
+            ),
             "stack": pick(_STACKS),
             "target_service": pick(SERVICES),
             "metric": pick(["cpu", "", None]),
@@ -163,9 +191,25 @@ def _lines(random: Random, count: int) -> list[str]:
             "latency_ms": pick([random.randrange(50), 0.5, "12", None]),
             "odd.key 'x'": pick([None, [1], {}]),
         }
-        event = json.dumps({key: value for key, value in fields.items() if random.random() < 0.9}, ensure_ascii=pick([True, False]))
+        event = json.dumps(
+            {key: value for key, value in fields.items() if random.random() < 0.9}, ensure_ascii=pick([True, False])
+        )
         escaped_keys = event.replace('"stack"', '"\\u0073tack"').replace('"request_id"', '"request\\u005fid"')
-        lines.append(pick([event, event, event, event, f"  {event}\t", escaped_keys, event[:-9], pick(TEXTS), pick(lines or TEXTS)]))
+        lines.append(
+            pick(
+                [
+                    event,
+                    event,
+                    event,
+                    event,
+                    f"  {event}\t",
+                    escaped_keys,
+                    event[:-9],
+                    pick(TEXTS),
+                    pick(lines or TEXTS),
+                ]
+            )
+        )
     return lines + TEXTS
 
 
@@ -194,7 +238,18 @@ def _past_rows(random: Random, ids: list[str | None]) -> list[tuple]:
             parameters = pick([None, [], [pick(values), pick(["1", "2", "2", "2", "3"] * 3 + ["77"])]])
             run_at = _MIDNIGHT + timedelta(hours=pick([-46, -22, 2]))
             level = pick(["ERROR", "ERROR", "ERROR", "INFO", "error", None])
-            rows.append((template_id, pick([None, *TEMPLATES]), pick(own), pick(SERVICES), level, pick(messages), parameters, run_at))
+            rows.append(
+                (
+                    template_id,
+                    pick([None, *TEMPLATES]),
+                    pick(own),
+                    pick(SERVICES),
+                    level,
+                    pick(messages),
+                    parameters,
+                    run_at,
+                )
+            )
     twins = [("twin", *row[1:]) for row in rows if row[0] in ("a", "b")]
     return rows + rows[::9] + twins
 
@@ -202,8 +257,18 @@ def _past_rows(random: Random, ids: list[str | None]) -> list[tuple]:
 def _summary_line(random: Random) -> tuple[str, str]:
     pick = random.choice
     run = pick(["2026/03/01/r1", "2026/03/02/r2", "2026/03/03/r3"])
-    ending = pick(["-template-summary/p0.json", "-template-summary-x-template-summary.json", "-logs/p0.json", "-Template-Summary/p"])
-    fields = {"template": pick([*TEMPLATES, None, 5]), "count": pick([0, 1, 1, 7, 3_000_000_000, 2**70, 1.0, "4", None])}
+    ending = pick(
+        [
+            "-template-summary/p0.json",
+            "-template-summary-x-template-summary.json",
+            "-logs/p0.json",
+            "-Template-Summary/p",
+        ]
+    )
+    fields = {
+        "template": pick([*TEMPLATES, None, 5]),
+        "count": pick([0, 1, 1, 7, 3_000_000_000, 2**70, 1.0, "4", None]),
+    }
     line = json.dumps({key: value for key, value in fields.items() if random.random() < 0.95})
     return run + ending, pick([line, line, line, line, line, f" {line} ", line[:-1], f"[{line}]", f"{line} x", ""])
 
@@ -228,10 +293,28 @@ def _call(random: Random, call_id: int) -> tuple:
 
     array = [answer() for _ in range(random.randrange(4))]
     right = json.dumps({task: array} if task in ("patterns", "actions") else array)
-    wrong = [right[:-1], f"Sure! {right}", f"{right} Done.", f"{right},{right}", "", "null", '"[]"', "{}", json.dumps({task: 1})]
+    wrong = [
+        right[:-1],
+        f"Sure! {right}",
+        f"{right} Done.",
+        f"{right},{right}",
+        "",
+        "null",
+        '"[]"',
+        "{}",
+        json.dumps({task: 1}),
+    ]
     reply = pick([right, right, f"\n {right}\n", pick(wrong)])
-    body = json.dumps({"content": [{"text": reply}], "usage": {"input_tokens": pick([5, "5", 1.5]), "output_tokens": 2}})
-    body = pick([body] * 12 + [None, body[:-1], '{"content": []}', '{"content": [{"text": 1}]}', '{"content": {"text": "[]"}}'])
+    body = json.dumps(
+        {"content": [{"text": reply}], "usage": {"input_tokens": pick([5, "5", 1.5]), "output_tokens": 2}}
+    )
+    body = pick(
+        [body] * 12 + [None, body[:-1], '{"content": []}', '{"content": [{"text": 1}]}', '{"content": {"text": "[]"}}']
+    )
     batch_id = random.randrange(70)
-    error = "x ThrottlingException" if batch_id < 12 else pick([None] * 8 + ["", "throttlingexception", "ThrottlingException"])
+    error = (
+        "x ThrottlingException"
+        if batch_id < 12
+        else pick([None] * 8 + ["", "throttlingexception", "ThrottlingException"])
+    )
     return call_id, batch_id, task, _MIDNIGHT - timedelta(seconds=pick([0, 1])), sent, error, body

@@ -71,7 +71,10 @@ def parse_event(line: str) -> dict:
         moment = datetime.fromisoformat(fields.get("ts"))
     except (TypeError, ValueError):
         moment = None
-    texts = {key: fields[key] if isinstance(fields.get(key), str) else None for key in ("service", "target_service", "user_id")}
+    texts = {
+        key: fields[key] if isinstance(fields.get(key), str) else None
+        for key in ("service", "target_service", "user_id")
+    }
     return fields | texts | {"ts": moment if moment and moment.tzinfo else None}
 
 

@@ -56,7 +56,9 @@ def test_mining_writes_both_folders_and_leaves_other_runs_alone(spark, landed, t
     summary = [(line["template"], line["count"]) for line in json_lines_in(output / f"{RUN}-template-summary")]
     assert (report.file_count, report.line_count, len(report.preview)) == (4, len(expected), 20)
     assert_same_rows(read_json_lines(spark, f"{output}/{RUN}-logs"), expected)
-    assert summary == sorted(Counter(template for _, template in expected).items(), key=lambda entry: (-entry[1], entry[0]))
+    assert summary == sorted(
+        Counter(template for _, template in expected).items(), key=lambda entry: (-entry[1], entry[0])
+    )
     assert len(json_lines_in(output / "2026/03/18/2026-03-18T02-00-00-logs")) == len(expected) - 3
     assert earlier.items() <= files_under(output).items()
 
@@ -84,13 +86,18 @@ def test_manifest_and_listing_know_every_file(spark, landed):
 
 def test_analysis_sets_bad_lines_and_failed_batches_aside(spark, tmp_path):
     good = [json.dumps({"template": f"{letter} slow", "count": 3_000_000_000}) for letter in "abcdefg"]
-    source = write_lines(tmp_path / "in-template-summary", {"r1-template-summary/p": [*good, '{"template": "cut'], "r0-template-summary.json": good})
+    source = write_lines(
+        tmp_path / "in-template-summary",
+        {"r1-template-summary/p": [*good, '{"template": "cut'], "r0-template-summary.json": good},
+    )
     # A made-up broken archive: the job must not even open files that are no summaries.
     (tmp_path / "in-template-summary/r1-logs.gz").write_bytes(gzip.compress(b'{"template": "no summary"}')[:-9])
     model = RecordingModel(tmp_path / "prompts", poison="g slow")
 
     analyses = analysis.run_analysis(spark, source, str(tmp_path / "out"), STARTED_AT, impatient(model))
-    assert_same_rows(analyses.select("template", "count", "level"), [(f"{x} slow", 3_000_000_000, "WARNING") for x in "abcde"])
+    assert_same_rows(
+        analyses.select("template", "count", "level"), [(f"{x} slow", 3_000_000_000, "WARNING") for x in "abcde"]
+    )
     assert {len(line) for line in json_lines_in(tmp_path / f"out/{RUN}-log-analysis")} == {7}
     assert [line["reason"] for line in json_lines_in(tmp_path / f"out/{RUN}-unanswered")] == ["call_error"] * 2
     assert [line["problem"] for line in json_lines_in(tmp_path / f"out/{RUN}-quarantine")] == ["malformed"]
@@ -117,7 +124,10 @@ def test_incremental_analysis_asks_about_each_template_once(spark, tmp_path, mon
 
     def run(name, **behaviour):
         model = RecordingModel(tmp_path / name, **behaviour)
-        return analysis.run_incremental_analysis(lines, str(tmp_path / "state"), impatient(model), initial), model.prompts()
+        return (
+            analysis.run_incremental_analysis(lines, str(tmp_path / "state"), impatient(model), initial),
+            model.prompts(),
+        )
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(PartitionedTable, "merge_once", lambda *arguments: 1 / 0)
@@ -125,7 +135,11 @@ def test_incremental_analysis_asks_about_each_template_once(spark, tmp_path, mon
     table, prompts = run("resumed")
     assert len(prompts) == 1 and prompts[0].count("template=") == 1
     expected = [(letter, "INFO", 1, "added") for letter in "abcde"] + [("z fail", "ERROR", 2, "added")]
-    expected += [("known", "ERROR", 9, "refreshed"), ("uncounted", "INFO", 4, "refreshed"), ("old", "CRITICAL", 5, "kept")]
+    expected += [
+        ("known", "ERROR", 9, "refreshed"),
+        ("uncounted", "INFO", 4, "refreshed"),
+        ("old", "CRITICAL", 5, "kept"),
+    ]
     assert_same_rows(table, expected)
 
     table, prompts = run("again")
@@ -137,7 +151,8 @@ def test_loading_lines_again_adds_only_new_ones(spark, landed, tmp_path):
     path, total = str(tmp_path / "table"), sum(map(len, FILES.values()))
     structured_rows.load_processed_rows(structured_rows.numbered_lines(spark, landed), path, STARTED_AT)
     write_lines(tmp_path / "raw zone", {"new.gz": ['{"ts": "2026-03-01T02:00:00+05:30", "event": "job k done by me"}']})
-    assert structured_rows.load_processed_rows(structured_rows.numbered_lines(spark, landed), path, STARTED_AT).count() == total + 1
+    table = structured_rows.load_processed_rows(structured_rows.numbered_lines(spark, landed), path, STARTED_AT)
+    assert table.count() == total + 1
     days = spark.sql("SELECT year, month, day, count(*) FROM processed_rows GROUP BY ALL")
     assert_same_rows(days, [(None, None, None, total), ("2026", "02", "28", 1)])
     newest = spark.sql("SELECT template_text, parameters FROM processed_rows WHERE year = '2026'")
@@ -163,22 +178,31 @@ def test_statistics_and_triage_replace_only_their_own_date(spark, awkward_data,
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
 def test_merging_the_last_run_equals_a_backfill_and_happens_once(spark, request, tmp_path, tables):
     data_dir, path = request.getfixturevalue(tables), tmp_path / "stats"
-    rows, last_run = read_table(spark, data_dir, "past_rows"), max(row["run_at"] for row in read_rows(data_dir, "past_rows"))
-    stored = statistics.backfill_stats(rows.where(F.col("run_at") < last_run), str(path), DAY - timedelta(days=1)).collect()
+    rows, last_run = (
+        read_table(spark, data_dir, "past_rows"),
+        max(row["run_at"] for row in read_rows(data_dir, "past_rows")),
+    )
+    stored = statistics.backfill_stats(
+        rows.where(F.col("run_at") < last_run), str(path), DAY - timedelta(days=1)
+    ).collect()
     before = {folder.name: files_under(folder) for folder in path.glob("date=*")}
 
     for has_changes in (True, False):
         changes = statistics.merge_late_rows(rows, str(path), last_run, DAY - timedelta(days=1), DAY)
         assert changes.isEmpty() != has_changes
         assert_equals_sql(statistics.stats_table(spark, str(path)).read(), ALL_STATS_SQL, data_dir)
-    changed = {f"date={row.date}" for row in set(statistics.stats_table(spark, str(path)).read().collect()) - set(stored)}
+    changed = {
+        f"date={row.date}" for row in set(statistics.stats_table(spark, str(path)).read().collect()) - set(stored)
+    }
     assert {folder.name for folder in path.glob("date=*") if files_under(folder) != before.get(folder.name)} == changed
 
 
 def test_export_treats_parameters_as_data(spark, tmp_path):
     # A made-up injection attempt.
     values = {"text": "x' OR '1'='1", "moment": datetime(2026, 3, 1, 0, 0, 0, 123456, UTC)}
-    exported = export_query(spark, "SELECT :text AS text, :moment AS moment, '' AS empty, string(NULL) AS nothing", values, str(tmp_path))
+    exported = export_query(
+        spark, "SELECT :text AS text, :moment AS moment, '' AS empty, string(NULL) AS nothing", values, str(tmp_path)
+    )
     assert_same_rows(read_export(spark, exported), [(*values.values(), "", None)])
     assert next((tmp_path / "results").glob("*/*.csv")).read_text().startswith("text,moment,empty,nothing\n")
 
@@ -196,7 +220,10 @@ def test_housekeeping_jobs_store_what_they_set_apart(spark, awkward_data, tmp_pa
 
     failed = housekeeping.split_recorded_calls(table("model_calls"), f"{tmp_path}/calls")
     usable = spark.read.parquet(f"{tmp_path}/calls/status=usable")
-    assert_same_rows(failed.select("call_id", "sent").union(usable.select("call_id", "sent")), table("model_calls").select("call_id", "sent"))
+    assert_same_rows(
+        failed.select("call_id", "sent").union(usable.select("call_id", "sent")),
+        table("model_calls").select("call_id", "sent"),
+    )
 
     savings = housekeeping.run_noise_filter(table("past_rows"), table("triage_labels"), f"{tmp_path}/kept")
     kept = spark.read.parquet(f"{tmp_path}/kept")

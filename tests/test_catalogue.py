@@ -33,7 +33,9 @@ def flood(seed, count, length, words):
 
 def assert_lawful_update(saved: dict, texts: list[str], updated: list) -> None:
     assert len({row.cluster_id for row in updated}) == len(updated)
-    assert {row.cluster_id: (row.old_template, row.line_count - row.added) for row in updated if row.cluster_id in saved} == saved
+    assert {
+        row.cluster_id: (row.old_template, row.line_count - row.added) for row in updated if row.cluster_id in saved
+    } == saved
     lines, buckets = defaultdict(list), defaultdict(list)
     for tokens in map(tokenize, texts):
         lines[len(tokens), head(tokens)].append(tokens)
@@ -97,7 +99,9 @@ def test_token_set_similarity_ignores_places(spark):
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
 def test_services_and_levels_are_mined_apart(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    events = line_queries.parse_events(spark, data_dir).join(spark.read.parquet(f"{data_dir}/raw_lines.parquet"), "line_id")
+    events = line_queries.parse_events(spark, data_dir).join(
+        spark.read.parquet(f"{data_dir}/raw_lines.parquet"), "line_id"
+    )
     groups, clusters = defaultdict(list), defaultdict(list)
     for row in label_final(events, "message", by=["service", "level"]).orderBy("file_path", "line_id").collect():
         groups[row.service, row.level].append((row.message, row.template))
@@ -109,7 +113,12 @@ def test_services_and_levels_are_mined_apart(spark, request, tables):
 
 
 def test_agreement_tells_recovered_split_and_merged_templates_apart(spark):
-    messages = {"whole": ["up a b", "up a c"], "split": ["one", "one", "two x"], "m1": ["disk is full"] * 3, "m2": ["disk is ok"]}
+    messages = {
+        "whole": ["up a b", "up a c"],
+        "split": ["one", "one", "two x"],
+        "m1": ["disk is full"] * 3,
+        "m2": ["disk is ok"],
+    }
     rows = [(key, text) for key, texts in messages.items() for text in texts] + [(None, "one"), ("whole", None)]
     expected = [
         ("whole", 2, 1, "up a <:*:>", 1.0, 1.0),
@@ -135,24 +144,38 @@ def test_most_frequent_messages_come_first(spark, small_data):
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
 def test_catalogue_update_is_lawful(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    saved = {row["cluster_id"]: (row["template"], row["line_count"]) for row in read_rows(data_dir, "template_snapshot")}
-    assert_lawful_update(saved, [row["raw"] for row in in_order(data_dir)], mining.update_catalogue(spark, data_dir).collect())
+    saved = {
+        row["cluster_id"]: (row["template"], row["line_count"]) for row in read_rows(data_dir, "template_snapshot")
+    }
+    assert_lawful_update(
+        saved, [row["raw"] for row in in_order(data_dir)], mining.update_catalogue(spark, data_dir).collect()
+    )
 
 
 def test_update_of_a_bucket_with_more_saved_templates_than_fit_a_task(spark, many_partitions):
     saved = {number: (text, 1) for number, text in enumerate(flood(4, 150, 7, 30))}
     texts = flood(5, 150, 7, 30)
-    table = spark.createDataFrame([(key, *rest) for key, rest in saved.items()], "cluster_id bigint, template string, line_count bigint")
+    table = spark.createDataFrame(
+        [(key, *rest) for key, rest in saved.items()], "cluster_id bigint, template string, line_count bigint"
+    )
     assert_lawful_update(saved, texts, update_catalogue(table, frame(spark, texts), bytes_per_group=4000).collect())
 
 
 def test_extending_keeps_heads_and_reports_widened_templates(spark):
     settings = Settings(max_heads=2)
-    first = extend_catalogue(None, frame(spark, ["zed left at noon", "abe left at noon"], first_id=10), settings=settings)
-    second = extend_catalogue(first.catalogue, frame(spark, ["bob left at noon", "zed left at noon"]), settings=settings)
-    assert_same_rows(second.catalogue.select("template", "line_count"), [("zed left at noon", 2), ("<:*:> left at noon", 2)])
+    first = extend_catalogue(
+        None, frame(spark, ["zed left at noon", "abe left at noon"], first_id=10), settings=settings
+    )
+    second = extend_catalogue(
+        first.catalogue, frame(spark, ["bob left at noon", "zed left at noon"]), settings=settings
+    )
+    assert_same_rows(
+        second.catalogue.select("template", "line_count"), [("zed left at noon", 2), ("<:*:> left at noon", 2)]
+    )
     assert_same_rows(second.changes, [("abe left at noon", "<:*:> left at noon")])
-    assert_same_rows(second.labelled.select("line_id", "template"), [(0, "<:*:> left at noon"), (1, "zed left at noon")])
+    assert_same_rows(
+        second.labelled.select("line_id", "template"), [(0, "<:*:> left at noon"), (1, "zed left at noon")]
+    )
     assert_same_rows(second.counts, [("<:*:> left at noon", 1), ("zed left at noon", 1)])
 
 
@@ -163,7 +186,9 @@ def test_structured_rows_are_lawful_and_give_back_their_messages(spark, request,
     envelope = ["line_id", "ts", "service", "level", "message"]
     assert_same_rows(table.select(*envelope), line_queries.parse_events(spark, data_dir).select(*envelope))
     rows = {row["line_id"]: row for row in table.toArrow().to_pylist()}
-    assert_lawful([(rows[line["line_id"]]["message"], rows[line["line_id"]]["template_text"]) for line in in_order(data_dir)])
+    assert_lawful(
+        [(rows[line["line_id"]]["message"], rows[line["line_id"]]["template_text"]) for line in in_order(data_dir)]
+    )
     for row in rows.values():
         assert split(fill_in(row["template_text"], row["parameters"])) == split(row["message"])
         assert [row["year"], row["month"], row["day"]] == (f"{row['ts']:%Y %m %d}".split() if row["ts"] else [None] * 3)

@@ -12,7 +12,9 @@ def run(*arguments):
     assert main(list(map(str, arguments))) == 0
 
 
-@pytest.mark.parametrize("arguments", [[], ["mine"], ["mine", "in"], ["analyze", "in"], ["stats", "in", "out", "yesterday"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["mine"], ["mine", "in"], ["analyze", "in"], ["stats", "in", "out", "yesterday"]]
+)
 def test_missing_or_invalid_arguments_give_exit_code_1(arguments):
     with pytest.raises(SystemExit) as ended:
         main(arguments)

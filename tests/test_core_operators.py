@@ -19,7 +19,10 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def test_look_back_equals_a_plain_loop_whichever_keys_count_as_hot(spark, hot_rows):
     random = Random(1)
     keys = ["hot"] * 300 + [None] * 200 + [f"k{number % 20}" for number in range(60)]
-    rows = [(key, turn, random.choice([None, 1, 5]), random.choice([None] * 70 + ["x", "y"])) for turn, key in enumerate(keys)]
+    rows = [
+        (key, turn, random.choice([None, 1, 5]), random.choice([None] * 70 + ["x", "y"]))
+        for turn, key in enumerate(keys)
+    ]
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), -row[1])), lambda row: row[0]):
         total, latest = 0, None
@@ -28,7 +31,9 @@ def test_look_back_equals_a_plain_loop_whichever_keys_count_as_hot(spark, hot_ro
             total, latest = total + (row[2] or 0), row[3] or latest
 
     frame = spark.createDataFrame(rows, "key string, turn int, amount int, note string")
-    looked = look_back(frame, ["key"], [-F.col("turn")], {"total": F.col("amount")}, {"latest": F.col("note")}, hot_rows)
+    looked = look_back(
+        frame, ["key"], [-F.col("turn")], {"total": F.col("amount")}, {"latest": F.col("note")}, hot_rows
+    )
     assert_same_rows(looked, expected)
 
 
@@ -41,11 +46,15 @@ def test_numbering_has_no_gaps_and_no_single_partition(spark):
 @pytest.mark.parametrize("hot_rows", [1, 10**6])
 def test_exact_quantiles(spark, hot_rows):
     random = Random(2)
-    values = {key: sorted(random.randrange(60) for _ in range(size)) for key, size in {"a": 1, "b": 4, None: 501}.items()}
+    values = {
+        key: sorted(random.randrange(60) for _ in range(size)) for key, size in {"a": 1, "b": 4, None: 501}.items()
+    }
     frame = spark.createDataFrame([(key, value) for key in values for value in values[key]], "key string, value int")
     counts = frame.groupBy("key", "value").agg(F.count("*").alias("occurrences"))
     shares = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "top": Fraction(1)}
-    expected = [(key, len(own), *(own[math.ceil(q * len(own)) - 1] for q in shares.values())) for key, own in values.items()]
+    expected = [
+        (key, len(own), *(own[math.ceil(q * len(own)) - 1] for q in shares.values())) for key, own in values.items()
+    ]
     assert_same_rows(exact_quantiles(counts, ["key"], "value", shares, hot_rows), expected)
 
 

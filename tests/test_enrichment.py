@@ -21,7 +21,9 @@ PRIORITY_SQL = "list_position(['CRITICAL', 'ERROR', 'WARNING', 'INFO'], level) A
 
 
 def batches_of(spark, templates):
-    return make_batches(spark.createDataFrame([(text, 7) for text in templates], "template string, count bigint"), ["template"])
+    return make_batches(
+        spark.createDataFrame([(text, 7) for text in templates], "template string, count bigint"), ["template"]
+    )
 
 
 @pytest.mark.parametrize(
@@ -134,9 +136,14 @@ def test_every_template_passes_through_every_stage_unchanged(spark, request, tab
     data_dir = request.getfixturevalue(tables)
     explained = enrichment.explain_root_causes(spark, data_dir)
     assert_equals_sql(explained.select("template", "count", "level"), RATED_SQL, data_dir)
-    examples = enrichment.discover_issue_patterns(spark, data_dir).selectExpr("explode(examples) AS template", "invented_examples")
+    examples = enrichment.discover_issue_patterns(spark, data_dir).selectExpr(
+        "explode(examples) AS template", "invented_examples"
+    )
     assert_equals_sql(examples, f"SELECT template, 0 AS invented_examples FROM ({RATED_SQL})", data_dir)
-    for query, source in ((enrichment.staged_enrichment_job, RATED_SQL), (enrichment.plan_remediations, CURRENT_VERDICTS_SQL)):
+    for query, source in (
+        (enrichment.staged_enrichment_job, RATED_SQL),
+        (enrichment.plan_remediations, CURRENT_VERDICTS_SQL),
+    ):
         planned = query(spark, data_dir).select("template", "level", "priority")
         assert_equals_sql(planned, f"SELECT template, level, {PRIORITY_SQL} FROM ({source})", data_dir)
 

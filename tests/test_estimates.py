@@ -83,7 +83,9 @@ def test_samples_have_the_right_size_weight_and_spread(spark, data_dir):
 
 def test_copies_are_separate_candidates_and_row_order_does_not_matter(spark):
     turn = F.col("id") % 40
-    rows = spark.range(40_000).select(F.floor(F.col("id") / 40).alias("template_id"), F.when(turn >= 30, turn).alias("message"))
+    rows = spark.range(40_000).select(
+        F.floor(F.col("id") / 40).alias("template_id"), F.when(turn >= 30, turn).alias("message")
+    )
     drawn = sample_per_template(rows)
     copies = [row["count"] for row in drawn.where(F.col("message").isNull()).groupBy("template_id").count().collect()]
     mean = sum(copies) / 1000

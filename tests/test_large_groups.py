@@ -28,16 +28,23 @@ SQL_OF = {
 
 @pytest.mark.parametrize("operator", SQL_OF)
 def test_hot_requests_and_services_are_cut_into_ranges(spark, awkward_data, operator):
-    assert_equals_sql(operator(read_table(spark, awkward_data, "raw_lines"), hot_rows=10), SQL_OF[operator], awkward_data)
+    assert_equals_sql(
+        operator(read_table(spark, awkward_data, "raw_lines"), hot_rows=10), SQL_OF[operator], awkward_data
+    )
 
 
 @pytest.mark.parametrize(("threshold", "crowded"), [(0.8, 1), (0.5, 3), (0.8, 10**6)])
 def test_similar_pairs_are_complete_however_often_blocks_divide(spark, threshold, crowded):
     random = Random(4)
     templates = sorted({" ".join(random.choices("abcdefghijklm", k=random.randint(1, 18))) for _ in range(400)})
-    scored = ((a, b, len(set(a.split()) & set(b.split())) / len({*a.split(), *b.split()})) for a, b in combinations(templates, 2))
+    scored = (
+        (a, b, len(set(a.split()) & set(b.split())) / len({*a.split(), *b.split()}))
+        for a, b in combinations(templates, 2)
+    )
     frame = spark.createDataFrame([(template,) for template in templates], "template string")
-    assert_same_rows(relations.similar_pairs(frame, threshold, crowded=crowded), [pair for pair in scored if pair[2] >= threshold])
+    assert_same_rows(
+        relations.similar_pairs(frame, threshold, crowded=crowded), [pair for pair in scored if pair[2] >= threshold]
+    )
 
 
 def test_an_outage_that_sets_off_every_template_forms_no_pairs(spark):
@@ -51,7 +58,11 @@ def test_an_outage_that_sets_off_every_template_forms_no_pairs(spark):
 def solved_ranks(data_dir, damping):
     graphs = defaultdict(Counter)
     for event in (parse_event(row["raw"]) for row in read_rows(data_dir, "raw_lines")):
-        if str(event.get("lvl")).upper() == "ERROR" and None not in (event["ts"], event["service"], event["target_service"]):
+        if str(event.get("lvl")).upper() == "ERROR" and None not in (
+            event["ts"],
+            event["service"],
+            event["target_service"],
+        ):
             hour = event["ts"].astimezone(UTC).replace(minute=0, second=0, microsecond=0)
             graphs[hour][event["service"], event["target_service"]] += 1
     for hour, edges in graphs.items():
@@ -59,7 +70,9 @@ def solved_ranks(data_dir, damping):
         weights = np.array([[edges[a, b] for b in nodes] for a in nodes], float)
         weights[weights.sum(axis=1) == 0] = 1
         moves = weights / weights.sum(axis=1, keepdims=True)
-        scores = np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, np.full(len(nodes), (1 - damping) / len(nodes)))
+        scores = np.linalg.solve(
+            np.eye(len(nodes)) - damping * moves.T, np.full(len(nodes), (1 - damping) / len(nodes))
+        )
         yield from ((hour, node, score) for node, score in zip(nodes, scores.tolist()))
 
 
@@ -70,5 +83,7 @@ def test_root_cause_scores_solve_the_linear_system(spark, request, tables):
 
 
 def test_large_failure_graphs_are_ranked_by_joins(spark, awkward_data):
-    ranked = service_graph.rank_root_causes(read_table(spark, awkward_data, "raw_lines"), damping=0.3, edges_per_task=12)
+    ranked = service_graph.rank_root_causes(
+        read_table(spark, awkward_data, "raw_lines"), damping=0.3, edges_per_task=12
+    )
     assert_same_rows(ranked, solved_ranks(awkward_data, 0.3))

@@ -22,7 +22,10 @@ CLASSIFIERS = [learning.learn_template_severity, learning.learn_triage_labels]
 @pytest.mark.parametrize("query", CLASSIFIERS)
 def test_held_out_accuracy_beats_the_commonest_label(spark, large_data, query):
     held_out = query(spark, large_data).where(F.col("split") == "test").collect()
-    right, commonest = sum(row.label == row.predicted for row in held_out), max(Counter(row.label for row in held_out).values())
+    right, commonest = (
+        sum(row.label == row.predicted for row in held_out),
+        max(Counter(row.label for row in held_out).values()),
+    )
     assert len(held_out) >= 100
     assert (right - commonest) / len(held_out) >= 0.15
 
@@ -40,7 +43,9 @@ def test_every_awkward_template_gets_a_split_and_a_prediction(spark, awkward_dat
 def test_severity_ignores_test_labels_and_survives_saving(spark, medium_data, tmp_path):
     templates, verdicts = latest_counts(spark, medium_data), current_verdicts(spark, medium_data)
     trained = training.train_severity(templates, verdicts, str(tmp_path / "a"))
-    spoiled = trained.dropna().select("template", F.when(F.col("split") == "test", "ERROR").otherwise(F.col("label")).alias("level"))
+    spoiled = trained.dropna().select(
+        "template", F.when(F.col("split") == "test", "ERROR").otherwise(F.col("label")).alias("level")
+    )
     expected = trained.select("template", "predicted")
     again = training.train_severity(templates, spoiled.repartition(5), str(tmp_path / "b"))
     assert_same_rows(again.select("template", "predicted"), expected)
@@ -56,7 +61,9 @@ def test_a_saved_triage_model_predicts_the_same(spark, medium_data, tmp_path):
 @pytest.mark.parametrize("tables", ["large_data", "awkward_data"])
 def test_templates_are_nearest_to_their_own_topic(spark, request, tables):
     rows = learning.cluster_template_topics(spark, request.getfixturevalue(tables)).collect()
-    word_sets = [frozenset(map(str.lower, re.findall("[A-Za-z]{3,}", re.sub(r"<:[A-Z*]+:>", " ", row.template)))) for row in rows]
+    word_sets = [
+        frozenset(map(str.lower, re.findall("[A-Za-z]{3,}", re.sub(r"<:[A-Z*]+:>", " ", row.template)))) for row in rows
+    ]
     assert all((row.topic is None) == (not words) for row, words in zip(rows, word_sets))
     members = [(words, row.topic) for row, words in zip(rows, word_sets) if words]
     assert len(set(members)) == len(dict(members))

@@ -32,7 +32,7 @@ EXAMPLES = {
     None: None,
 }
 
-PIECES = ["abcdef", "123456", "abc", "1", "12", "ABCD", "1234", "AB", " ", " ", " ", ":", ".", "-", "+", "_", "z", "0x", '"']
+PIECES = ["abcdef", "123456", "abc", "1", "12", "ABCD", "1234", "AB", "0x", *'   :.-+_z"']
 LINES = st.lists(st.sampled_from([*PIECES, "aa:", "1.", "abcdef ", "ABCD ", "executed cmd "]), max_size=16).map("".join)
 
 
@@ -79,7 +79,9 @@ def test_tokens_and_heads(spark):
 
 
 def test_other_affixes_delimiters_and_depth(spark):
-    settings = Settings(rules=(OPTIONAL_RULES["timestamp"],), prefix="${", suffix="}", delimiters=("=", "->"), leading_tokens=3)
+    settings = Settings(
+        rules=(OPTIONAL_RULES["timestamp"],), prefix="${", suffix="}", delimiters=("=", "->"), leading_tokens=3
+    )
     row = with_tokens(frame(spark, ["2026-03-09T10:00:00.5Z a=b7->c_d"]), settings=settings).first()
     assert (row.tokens, row.head) == (["${TS}", "a", "b7", "c_d"], "${TS} a ${*}")
 
@@ -90,11 +92,16 @@ def test_packaged_settings_file_holds_the_defaults():
 
 def test_settings_file_overrides_some_keys(tmp_path):
     path = tmp_path / "own.ini"
-    path.write_text('[A]\nmasking = [\n  "ip",\n  {"regex_pattern": "\\\\d+%", "mask_with": "P"}\n  ]\n[B]\nsim_th = 0.7\ndepth = 5\n')
-    assert load_settings(str(path)) == Settings(rules=(DEFAULTS.rules[1], MaskRule("P", r"\d+%")), threshold=0.7, leading_tokens=2)
+    rules = '[\n  "ip",\n  {"regex_pattern": "\\\\d+%", "mask_with": "P"}\n  ]'
+    path.write_text(f"[A]\nmasking = {rules}\n[B]\nsim_th = 0.7\ndepth = 5\n")
+    assert load_settings(str(path)) == Settings(
+        rules=(DEFAULTS.rules[1], MaskRule("P", r"\d+%")), threshold=0.7, leading_tokens=2
+    )
 
 
-@pytest.mark.parametrize("wrong", [{"threshold": 0}, {"similarity": "cosine"}, {"max_templates": 0}, {"leading_tokens": -1}])
+@pytest.mark.parametrize(
+    "wrong", [{"threshold": 0}, {"similarity": "cosine"}, {"max_templates": 0}, {"leading_tokens": -1}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)

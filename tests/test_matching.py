@@ -19,7 +19,8 @@ def test_matcher_equals_trying_every_template(spark, broadcast_bytes, prefer, si
     def text(tokens):
         return " ".join(random.choices(tokens, k=random.randint(1, 5)))
 
-    catalogue = [(number, text(["a", "b", "c", "", WILDCARD])) for number in range(120)] + [(120, f"{WILDCARD} {WILDCARD}")]
+    catalogue = [(number, text(["a", "b", "c", "", WILDCARD])) for number in range(120)]
+    catalogue.append((120, f"{WILDCARD} {WILDCARD}"))
     patterns = [text(["a", "b", "c", "d", "", WILDCARD]) for _ in range(500)]
     expected = [(None, None, None)]
     for pattern in patterns:
@@ -29,7 +30,9 @@ def test_matcher_equals_trying_every_template(spark, broadcast_bytes, prefer, si
 
     table = spark.createDataFrame([*catalogue, (-1, None)], "number bigint, template string")
     matcher = TemplateMatcher(table, [prefer, "number"], broadcast_bytes=broadcast_bytes)
-    assert_same_rows(matcher.match(spark.createDataFrame([(pattern,) for pattern in [*patterns, None]], "pattern string")), expected)
+    assert_same_rows(
+        matcher.match(spark.createDataFrame([(pattern,) for pattern in [*patterns, None]], "pattern string")), expected
+    )
 
 
 def test_parameters_are_the_original_text(spark):
@@ -60,6 +63,8 @@ def test_every_known_line_can_be_rebuilt(spark, request, tables):
     lines = {row["line_id"]: row["raw"] for row in read_rows(data_dir, "raw_lines")}
     templates = {row["cluster_id"]: row["template"] for row in read_rows(data_dir, "template_snapshot")}
     extracted = mining.extract_parameters(spark, data_dir)
-    assert_same_rows(extracted.drop("parameters"), mining.match_known_templates(spark, data_dir).dropna().drop("template"))
+    assert_same_rows(
+        extracted.drop("parameters"), mining.match_known_templates(spark, data_dir).dropna().drop("template")
+    )
     for row in extracted.collect():
         assert split(fill_in(templates[row.cluster_id], row.parameters)) == split(lines[row.line_id])

@@ -46,7 +46,9 @@ def test_miner_equals_a_plain_one_also_across_saves(seed, words, percent, max_te
     random = Random(seed)
     vocabulary = [*"abcdefghijklmnopqrst"[:words], "v1", WILDCARD]
     similarity = "jaccard" if jaccard else "position"
-    settings = Settings(similarity=similarity, threshold=percent / 100, max_templates=max_templates, max_heads=max_heads)
+    settings = Settings(
+        similarity=similarity, threshold=percent / 100, max_templates=max_templates, max_heads=max_heads
+    )
     fast, plain = OnlineMiner(settings), SequentialMiner(Fraction(percent, 100), max_templates, max_heads, jaccard)
     lines = [" ".join(random.choices(vocabulary, k=random.choice([0, 1, 5, 5, 5, 6]))) for _ in range(120)]
     for line in random.choices(lines, k=250):
@@ -81,7 +83,9 @@ def test_sweep_equals_six_sequential_runs(spark, request, tables):
     expected = []
     for percent in (40, 60, 80):
         for limit in (64, 1024):
-            templates, miners = mine_each_file(read_rows(data_dir, "raw_lines"), threshold=Fraction(percent, 100), max_templates=limit)
+            templates, miners = mine_each_file(
+                read_rows(data_dir, "raw_lines"), threshold=Fraction(percent, 100), max_templates=limit
+            )
             tokens = Counter(token for template in templates.values() for token in split(template))
             started, kept = sum(miner.started for miner in miners), sum(len(miner.templates) for miner in miners)
             share = tokens[WILDCARD] / tokens.total() if tokens else None

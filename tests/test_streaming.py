@@ -74,7 +74,12 @@ def fail_on_call(monkeypatch, owner, method, number):
 
 
 def test_landing_routes_and_splits_records(rig):
-    first = [(1, at(-1), "h", "a\r\n"), (2, at(-1), "h", "no line end"), (3, at(-1), "h", None), (4, at(-1), "h", " \n\n")]
+    first = [
+        (1, at(-1), "h", "a\r\n"),
+        (2, at(-1), "h", "no line end"),
+        (3, at(-1), "h", None),
+        (4, at(-1), "h", " \n\n"),
+    ]
     second = [(5, at(0), "h", "x\ry\n\n"), (6, at(0), "h", "😀" * 4096), (7, at(0), "h", "z" * 4096 + "\n")]
     expected = [("2026/03/19", "a"), ("2026/03/19", "no line end"), ("errors/oversize/2026/03/20", "z" * 4096)]
     expected += [("errors/blank/2026/03/19", line) for line in ("", " ", "")]
@@ -90,7 +95,9 @@ def test_landing_cuts_files_by_size_and_survives_a_stop_while_moving_them(rig, m
         rig.feed(start, records)
     rig.run(start)
 
-    files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in rig.root.glob("output/2026/03/20/*.gz")]
+    files = [
+        gzip.decompress(path.read_bytes()).decode().splitlines() for path in rig.root.glob("output/2026/03/20/*.gz")
+    ]
     assert len(files) == 4 and all(lines == sorted(lines) for lines in files)
     expected = [("2026/03/20", row[3]) for row in records[:-1]] + [("errors/invalid-json/2026/03/20", "text")]
     assert_same_rows(landing.read_landed(rig.spark, rig.output), expected)
@@ -99,13 +106,21 @@ def test_landing_cuts_files_by_size_and_survives_a_stop_while_moving_them(rig, m
 def test_arrival_volume_adds_up_a_window_across_batches(rig):
     waves = [(1, at(-1), "h", "é"), (2, at(0), "h", "ab")], [(3, at(299), "h", None), (4, at(9000), None, "c")]
     expected = [(at(-300), "h", 1, 2, 0), (at(0), "h", 2, 2, 1), (at(9000), None, 1, 1, 0)]
-    assert_same_rows(volume.volume_table(*rig.feed(volume.start_arrival_volume, *waves)).read().drop("arrival_date"), expected)
+    assert_same_rows(
+        volume.volume_table(*rig.feed(volume.start_arrival_volume, *waves)).read().drop("arrival_date"), expected
+    )
 
 
 def test_late_events_are_counted_in_their_own_window(rig):
     first = [(1, at(0), "h", event(-1)), (2, at(0), "h", event(0)), (3, at(301), "h", "plain 7"), (4, at(0), "h", "__")]
-    table = counts.pattern_counts_table(*rig.feed(counts.start_pattern_counts, first, [(5, at(10**6), "h", event(-300))]))
-    expected = [(at(-300), "pay", "step <:NUM:>", 2), (at(0), "pay", "step <:NUM:>", 1), (at(300), None, "plain <:NUM:>", 1)]
+    table = counts.pattern_counts_table(
+        *rig.feed(counts.start_pattern_counts, first, [(5, at(10**6), "h", event(-300))])
+    )
+    expected = [
+        (at(-300), "pay", "step <:NUM:>", 2),
+        (at(0), "pay", "step <:NUM:>", 1),
+        (at(300), None, "plain <:NUM:>", 1),
+    ]
     assert_same_rows(table.read().drop("event_date"), expected)
 
 
@@ -113,7 +128,9 @@ def test_late_events_can_withdraw_a_flag(rig):
     errors = [(number, at(0), "h", event(0, "ERROR")) for number in range(3)]
     assert counts.read_flagged_windows(*rig.feed(counts.start_error_rates, errors)).count() == 3
     routine = [(number, at(9000), "h", event(-1, "odd")) for number in range(3, 13)]
-    assert_same_rows(counts.read_flagged_windows(*rig.feed(counts.start_error_rates, routine)), [(at(0), "pay", 3, 3, 1.0)])
+    assert_same_rows(
+        counts.read_flagged_windows(*rig.feed(counts.start_error_rates, routine)), [(at(0), "pay", 3, 3, 1.0)]
+    )
 
 
 def test_daily_counts_touch_only_their_dates_and_survive_a_stop_mid_merge(rig, monkeypatch):
@@ -127,7 +144,10 @@ def test_daily_counts_touch_only_their_dates_and_survive_a_stop_mid_merge(rig, m
         rig.feed(counts.start_daily_counts, [row(-9, 2)], table="past_rows")
     rig.run(counts.start_daily_counts, "past_rows")
 
-    expected = [(date(2026, 3, 19), "t", None, 2, at(-9), at(-5), at(2)), (date(2026, 3, 20), "t", None, 1, at(5), at(5), at(1))]
+    expected = [
+        (date(2026, 3, 19), "t", None, 2, at(-9), at(-5), at(2)),
+        (date(2026, 3, 20), "t", None, 1, at(5), at(5), at(1)),
+    ]
     assert_same_rows(counts.daily_counts_table(rig.spark, rig.output).read(), expected)
     assert untouched and files_under(rig.root / "output/event_date=2026-03-20") == untouched
 
@@ -136,7 +156,12 @@ def test_a_late_event_joins_two_sessions_across_midnight(rig):
     def record(number, request, seconds, level="INFO"):
         return number, at(0), "h", event(seconds, level, request_id=request)
 
-    first = [record(1, "a", -400, "ERROR"), record(2, "a", 200), record(3, "a", 500.000001), record(5, "b", 4000, "ERROR")]
+    first = [
+        record(1, "a", -400, "ERROR"),
+        record(2, "a", 200),
+        record(3, "a", 500.000001),
+        record(5, "b", 4000, "ERROR"),
+    ]
     stored = rig.feed(sessions.start_request_sessions, first, [record(6, "a", -100), record(4, "b", 4000)])
     expected = [
         ("a", at(-400), at(200), 3, 1, "recovered"),
@@ -147,7 +172,13 @@ def test_a_late_event_joins_two_sessions_across_midnight(rig):
 
 
 def test_a_resend_prolongs_the_period(rig):
-    first = [(2, at(0), "h", "x"), (1, at(0), "h", "x"), (3, at(1), "other", "x"), (4, at(2), None, None), (5, at(500), "h", "x")]
+    first = [
+        (2, at(0), "h", "x"),
+        (1, at(0), "h", "x"),
+        (3, at(1), "other", "x"),
+        (4, at(2), None, None),
+        (5, at(500), "h", "x"),
+    ]
     second = [(6, at(602), None, None), (7, at(1100), "h", "x"), (8, at(1700.000001), "h", "x")]
     kept = resends.read_kept_records(*rig.feed(resends.start_dropping_resends, first, second))
     assert_same_rows(kept, [row for row in first + second if row[0] in (1, 3, 4, 8)])
@@ -156,28 +187,42 @@ def test_a_resend_prolongs_the_period(rig):
 def test_errors_expire_by_the_arrival_of_any_record(rig):
     first = [(1, at(0), "h", event(0, "ERROR")), (2, at(1), "h", event(0, "error"))]
     assert error_feed.read_error_feed(*rig.feed(error_feed.start_error_feed, first)).count() == 2
-    stored = rig.feed(error_feed.start_error_feed, [(3, at(6 * 3600), "h", None)], [(4, at(-1), "h", event(0, "ERROR"))])
+    stored = rig.feed(
+        error_feed.start_error_feed, [(3, at(6 * 3600), "h", None)], [(4, at(-1), "h", event(0, "ERROR"))]
+    )
     assert_same_rows(error_feed.read_error_feed(*stored), [(2, at(1), at(0), "pay", None, "step 1")])
 
 
 def test_an_unknown_pattern_is_announced_once(rig):
-    start = partial(alerts.start_unknown_messages, known=rig.spark.createDataFrame([("step <:*:>",), (None,)], "template string"))
+    start = partial(
+        alerts.start_unknown_messages, known=rig.spark.createDataFrame([("step <:*:>",), (None,)], "template string")
+    )
     first = [(1, at(5), "h", event()), (2, at(5), "h", event(event="new 1")), (3, at(5), "h", "not an event")]
-    stored = rig.feed(start, first, [(4, at(4), "h", event(event="new_2", service=None)), (5, at(6), "h", event(event="other"))])
+    stored = rig.feed(
+        start, first, [(4, at(4), "h", event(event="new_2", service=None)), (5, at(6), "h", event(event="other"))]
+    )
     assert_same_rows(alerts.read_announcements(*stored).select("batch", "pattern"), [(0, "new <:NUM:>"), (1, "other")])
-    assert_same_rows(alerts.read_unknown_messages(*stored), [("new <:NUM:>", 2, 4, at(4), None), ("other", 1, 5, at(6), "pay")])
+    assert_same_rows(
+        alerts.read_unknown_messages(*stored), [("new <:NUM:>", 2, 4, at(4), None), ("other", 1, 5, at(6), "pay")]
+    )
 
 
 def test_hits_join_an_open_alert_across_batches_and_dates(rig):
-    verdicts = rig.spark.createDataFrame([("step <:*:>", "CRITICAL"), ("fine", "ERROR")], "template string, level string")
+    verdicts = rig.spark.createDataFrame(
+        [("step <:*:>", "CRITICAL"), ("fine", "ERROR")], "template string, level string"
+    )
     first = [(2, at(-100), "h", event()), (1, at(-100), "h", event()), (3, at(-50), "h", event(event="fine"))]
     second = [(4, at(799.999999), "h", event()), (5, at(800), "h", event()), (6, at(800), "h", event(service=None))]
     table = alerts.alerts_table(*rig.feed(partial(alerts.start_critical_alerts, verdicts=verdicts), first, second))
-    assert_same_rows(table.read().drop("raised_on"), [(1, "pay", at(-100), 3), (5, "pay", at(800), 1), (6, None, at(800), 1)])
+    assert_same_rows(
+        table.read().drop("raised_on"), [(1, "pay", at(-100), 3), (5, "pay", at(800), 1), (6, None, at(800), 1)]
+    )
 
 
 def test_miners_carry_on_where_they_stopped(rig, awkward_data):
-    records = sorted((tuple(row.values()) for row in read_rows(awkward_data, "stream_records")), key=lambda row: (row[1], row[0]))
+    records = sorted(
+        (tuple(row.values()) for row in read_rows(awkward_data, "stream_records")), key=lambda row: (row[1], row[0])
+    )
     miners = {sender: SequentialMiner() for _, _, sender, _ in records}
     expected = [(record_id, sender, miners[sender].add(payload)) for record_id, _, sender, payload in records]
     stored = rig.feed(mining.start_online_mining, records[:300], records[300:301], records[301:])
@@ -186,7 +231,9 @@ def test_miners_carry_on_where_they_stopped(rig, awkward_data):
 
 def test_incremental_mining_reads_each_file_once(spark, tmp_path):
     def run():
-        mining.start_incremental_mining(spark, *(str(tmp_path / name) for name in ("raw", "out", "state"))).awaitTermination()
+        mining.start_incremental_mining(
+            spark, *(str(tmp_path / name) for name in ("raw", "out", "state"))
+        ).awaitTermination()
         return mining.read_catalogue(spark, str(tmp_path / "state"))
 
     def written(kind):
@@ -205,11 +252,15 @@ def test_incremental_mining_reads_each_file_once(spark, tmp_path):
 
 def test_the_chain_skips_finished_stages(spark, tmp_path):
     payloads = ["job a failed\n", "job b failed\njob c failed\n", None]
-    write_table(tmp_path / "input/1.parquet", "stream_records", [(n, at(n), "h", text) for n, text in enumerate(payloads)])
+    write_table(
+        tmp_path / "input/1.parquet", "stream_records", [(n, at(n), "h", text) for n, text in enumerate(payloads)]
+    )
     model = RecordingModel(tmp_path / "prompts")
 
     def run():
-        return run_chain(read_stream(spark, str(tmp_path / "input")), str(tmp_path / "zones"), MIDNIGHT, impatient(model))
+        return run_chain(
+            read_stream(spark, str(tmp_path / "input")), str(tmp_path / "zones"), MIDNIGHT, impatient(model)
+        )
 
     run()
     written = files_under(tmp_path / "zones")
