@@ -12,7 +12,8 @@ from logloom.settings import DEFAULTS, MaskRule, Settings
 def apply_rule(text: Column, rule: MaskRule, settings: Settings = DEFAULTS) -> Column:
     """Replace the matches of one rule; its name is literal text, also where it holds ``$`` or a backslash."""
     replacement = re.sub(r"[\\$]", r"\\\g<0>", settings.placeholder(rule.name))
-    return F.regexp_replace(text, rule.pattern, replacement)
+    # With (?d) only LF ends a line, so "." means the same here as in Python, where parameters are extracted.
+    return F.regexp_replace(text, f"(?d){rule.pattern}", replacement)
 
 
 def mask(text: Column, settings: Settings = DEFAULTS) -> Column:

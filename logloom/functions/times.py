@@ -11,11 +11,13 @@ HOUR = 3600
 DAY = 86400
 
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d(?::?\d\d)?)\z"
+_MISSING_SECONDS = r"(?<=T\d\d:\d\d)(?=[-+Z])"
 
 
 def parse_instant(text: Column) -> Column:
     """A valid ISO-8601 date and time with ``Z`` or an offset, otherwise null."""
-    return F.regexp_extract(text, _ISO_INSTANT, 0).try_cast("timestamp")
+    respelt = F.regexp_replace(F.translate(text, ",", "."), _MISSING_SECONDS, ":00")
+    return F.coalesce(*(F.regexp_extract(form, _ISO_INSTANT, 0).try_cast("timestamp") for form in (text, respelt)))
 
 
 def time_slot(ts: Column, seconds: int) -> Column:

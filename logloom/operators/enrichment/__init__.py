@@ -1 +1 @@
-"""Have a language model judge templates: batch them, call the model from executors, and check what it says."""
+"""Have a language model rate templates: batch them, call the model from executors, and check what it says."""

@@ -1,4 +1,4 @@
-"""Judge masks and miner settings against rows whose templates are already known."""
+"""Measure masks and miner settings against rows whose templates are already known."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

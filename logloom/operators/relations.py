@@ -13,7 +13,7 @@ from logloom.settings import DEFAULTS, Settings
 CROWDED_BLOCK = 256
 _MOST_TOKENS_PER_KEY = 4
 _PAIRS_PER_TILE = 1_000_000
-_ROUNDING = 1e-9
+_FLOAT_SLACK = 1e-9
 
 
 def consolidate(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,7 +76,7 @@ def similar_pairs(
     smaller = members.where("leads").select("block", "tiles", F.struct("size", "id", "skipped", "ranked").alias("a"))
     larger = members.select("block", "tiles", F.struct("size", "id", "skipped", "ranked").alias("b"))
     a, b = F.col("a"), F.col("b")
-    needed = (a["size"] + b["size"]) * (threshold / (1 + threshold)) - _ROUNDING
+    needed = (a["size"] + b["size"]) * (threshold / (1 + threshold)) - _FLOAT_SLACK
     pairs = (
         tiled_join(smaller, larger, "block", F.col("tiles"), a["id"])
         .where(F.struct(a["size"], a["id"]) < F.struct(b["size"], b["id"]))
@@ -131,7 +131,7 @@ def _blocks_by_rare_tokens(sets: DataFrame, threshold: float, crowded: int) -> D
     """Rows of a set in a ``block``, having ``skipped`` some tokens; it ``leads`` if it can be a pair's smaller set."""
 
     def spare(share: float) -> Column:
-        return (F.col("size") - F.ceil(F.col("size") * share - _ROUNDING)).cast("int")
+        return (F.col("size") - F.ceil(F.col("size") * share - _FLOAT_SLACK)).cast("int")
 
     undivided = sets.withColumns({"block": F.lit(0).cast("bigint"), "skipped": F.lit(0)})
     settled = None

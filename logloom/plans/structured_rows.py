@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_date
 from logloom.functions.tokens import template_id
 from logloom.operators.core.joins import sized_for_join
-from logloom.operators.core.ordering import look_back
 from logloom.operators.events import parse_events
 from logloom.operators.mining.buckets import LINE_ORDER
 from logloom.operators.mining.catalogue import label_final
@@ -35,9 +34,14 @@ def processed_rows_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the files under ``root``, with their number within the file as ``line_id``."""
+    """The lines of the files under ``root``, numbered within each file as ``line_id``, without sorting them."""
     lines = materialize(with_position(read_logs(spark, root)))
-    return look_back(lines, ["file_path"], ["position"], totals={"line_id": F.lit(1)}).drop("position")
+    lines = lines.select("file_path", "position.*", "raw")
+    splits = lines.groupBy("file_path", "split_start").agg(F.count("*").alias("size"), F.max("turn").alias("last_turn"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts, _ = sized_for_join(splits.withColumn("shift", lines_so_far - F.col("last_turn")))
+    line_id = (F.col("turn") + F.col("shift")).alias("line_id")
+    return lines.join(shifts, ["file_path", "split_start"]).select("file_path", line_id, "raw")
 
 
 def structure_lines(lines: DataFrame, known: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,7 +14,11 @@ def get_session(name: str = "logloom", settings: dict[str, str] | None = None) -
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # The jobs run many short plans, the same ones in every micro-batch. These three keep planning and
+        # code generation from costing more than the work.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 

@@ -26,26 +26,33 @@ _STARTED = "(?<![A-Za-z0-9].)"
 _LOWER_WORD = "[0-9a-f]{6,}+" + _END
 _UPPER_WORD = "(?:[0-9A-F]{4})++" + _END
 
-# The variable values that are masked by default. Repeated groups are possessive: a backtracking repeat
+# The variable values that are masked by default, in order. The first six match only where no ASCII letter or
+# digit stands directly before or after them.
+#
+#   ID   ([0-9a-f]{2,}:){3,}[0-9a-f]{2,}
+#   IP   [0-9]{1,3}(\.[0-9]{1,3}){3}
+#   SEQ  ([0-9a-f]{6,} ?){3,}
+#   SEQ  ([0-9A-F]{4} ?){4,}
+#   HEX  0x[0-9a-fA-F]+
+#   NUM  [-+]?[0-9]+
+#   CMD  ".+?" directly after "executed cmd "
+#
+# The rules below match exactly the same text, but their repeated groups are possessive: a backtracking repeat
 # takes minutes on a hex dump that nearly matches, and overflows the JVM's stack on a long one.
 STANDARD_RULES = {
-    # Four or more colon-separated groups of lower-case hex digits.
     "id": MaskRule("ID", _START + "[0-9a-f]{2,}+(?::[0-9a-f]{2,}+" + _END + "){3,}+", ":[0-9a-f]++:[0-9a-f]++:"),
     "ip": MaskRule("IP", "[0-9]" + _STARTED + r"[0-9]{0,2}(?:\.[0-9]{1,3}){3}" + _END, r"\.[0-9]++\.[0-9]"),
-    # Three or more runs of at least six lower-case hex digits, each optionally followed by a space.
     "lower_hex_sequence": MaskRule(
         "SEQ",
         _START + "(?:[0-9a-f]{6}(?:[0-9a-f]*+ )??){2}" + f"{_LOWER_WORD}(?: {_LOWER_WORD})*+(?: {_END})?",
         "[0-9a-f][0-9a-f ]{17}",
     ),
-    # Four or more groups of four upper-case hex digits, each optionally followed by a space.
     "upper_hex_sequence": MaskRule(
         "SEQ",
         _START + "(?:[0-9A-F]{4} ?){3}" + f"{_UPPER_WORD}(?: {_UPPER_WORD})*+(?: {_END})?",
         "[0-9A-F][0-9A-F ]{15}",
     ),
     "hex": MaskRule("HEX", _START + "0x[0-9a-fA-F]++" + _END, "0x"),
-    # An optional sign and one or more digits.
     "number": MaskRule("NUM", "[-+0123456789]" + _STARTED + "[0-9]*(?<![-+])" + _END),
     "command": MaskRule("CMD", r'(?<=executed cmd )"[^\n]+?"', "executed cmd "),
 }

@@ -2,6 +2,7 @@ import gzip
 import json
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,8 @@ def test_mining_writes_both_folders_and_leaves_other_runs_alone(spark, landed, t
 def test_mining_inside_the_scan_and_across_file_splits_keeps_line_order(spark, landed, configure):
     configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"})
     assert_same_rows(mining.label_files(read_logs(spark, landed), in_place_bytes=10**6), sequentially_labelled())
+    numbered = [(name, *line) for name, lines in FILES.items() for line in enumerate(lines, start=1)]
+    assert_same_rows(structured_rows.numbered_lines(spark, landed), numbered)
 
 
 def test_an_input_without_lines_writes_nothing(spark, tmp_path):
@@ -207,6 +210,13 @@ def test_export_treats_parameters_as_data(spark, tmp_path):
     assert next((tmp_path / "results").glob("*/*.csv")).read_text().startswith("text,moment,empty,nothing\n")
 
 
+def test_every_mix_of_awkward_characters_survives_an_export(spark, tmp_path):
+    texts = ["".join(parts) for parts in product(["", "a", *'"\\,\n\r \0#'], repeat=3)]
+    rows = [(text, text[::-1]) for text in texts] + [(None, None)]
+    spark.createDataFrame(rows, "first string, last string").createOrReplaceTempView("texts")
+    assert_same_rows(read_export(spark, export_query(spark, "SELECT * FROM texts", {}, str(tmp_path))), rows)
+
+
 def test_housekeeping_jobs_store_what_they_set_apart(spark, awkward_data, tmp_path):
     def table(name):
         return read_table(spark, awkward_data, name)

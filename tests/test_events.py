@@ -23,6 +23,8 @@ def test_times_need_a_zone_and_must_exist(spark):
         "2026-03-09T12:00:00Z": noon,
         "2026-03-09T17:30:00.000+05:30": noon,
         "2026-03-09T04:00:00.000001-0800": noon.replace(microsecond=1),
+        "2026-03-09T13:00+01": noon,
+        "2026-03-09T12:00:00,5Z": noon.replace(microsecond=500_000),
         "2026-03-09T12:00:00": None,
         "2026-02-30T12:00:00Z": None,
         "2026-03-09T25:00:00Z": None,
