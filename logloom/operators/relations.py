@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logloom.functions.tokens import fingerprint, split_tokens
 from logloom.operators.core.components import connected_components
 from logloom.operators.core.joins import join_on, sized_for_join, tiled_join, with_group_totals
+from logloom.operators.core.projection import with_columns_once
 from logloom.operators.mining.matching import widest_first
 from logloom.session import materialize, materialize_measured
 from logloom.settings import DEFAULTS, Settings
@@ -69,30 +70,30 @@ def similar_pairs(
     Where more than ``crowded`` templates hold it, the block is divided by the next token they share.
     """
     tokens = F.array_remove(F.array_distinct(split_tokens(F.col("template"))), settings.wildcard)
-    digest = fingerprint(F.col("template"))
-    texts = materialize(templates.select("template", digest.alias("id"), tokens.alias("tokens")))
-    members = _blocks_by_rare_tokens(_rarest_first(texts), threshold, crowded)
+    texts = materialize(templates.select("template", fingerprint(F.col("template")).alias("id")))
+    members = _blocks_by_rare_tokens(_rarest_first(texts.withColumn("tokens", tokens)), threshold, crowded)
 
-    smaller = members.where("leads").select("block", "tiles", F.struct("size", "id", "skipped", "ranked").alias("a"))
-    larger = members.select("block", "tiles", F.struct("size", "id", "skipped", "ranked").alias("b"))
-    a, b = F.col("a"), F.col("b")
+    member = F.struct("size", "id", "skipped", "ranked")
+    smaller = members.where("leads").select("block", "tiles", member.alias("a"))
+    larger = members.select("block", "tiles", member.alias("b"))
+    a, b, shared = F.col("a"), F.col("b"), F.col("shared")
     needed = (a["size"] + b["size"]) * (threshold / (1 + threshold)) - _FLOAT_SLACK
-    pairs = (
+    candidates = (
         tiled_join(smaller, larger, "block", F.col("tiles"), a["id"])
         .where(F.struct(a["size"], a["id"]) < F.struct(b["size"], b["id"]))
         .where(F.least(a["size"] - a["skipped"], b["size"] - b["skipped"]) >= needed)
-        .where(F.array_size(F.array_intersect(a["ranked"], b["ranked"])) >= needed)
-        .select(a["id"].alias("id_a"), b["id"].alias("id_b"))
+    )
+    similarity = shared / (a["size"] + b["size"] - shared)
+    pairs = (
+        with_columns_once(candidates, {"shared": F.array_size(F.array_intersect(a["ranked"], b["ranked"]))})
+        .where(similarity >= threshold)
+        .select(a["id"].alias("id_a"), b["id"].alias("id_b"), similarity.alias("similarity"))
         .distinct()
     )
     for side in "ab":
-        pairs = join_on(pairs, texts.toDF(f"text_{side}", f"id_{side}", f"tokens_{side}"), [f"id_{side}"])
-    shared, either = (F.array_size(combine("tokens_a", "tokens_b")) for combine in (F.array_intersect, F.array_union))
-    return pairs.select(
-        F.least("text_a", "text_b").alias("template_a"),
-        F.greatest("text_a", "text_b").alias("template_b"),
-        (shared / either).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+        pairs = join_on(pairs, texts.toDF(f"text_{side}", f"id_{side}"), [f"id_{side}"])
+    first, second = F.least("text_a", "text_b"), F.greatest("text_a", "text_b")
+    return pairs.select(first.alias("template_a"), second.alias("template_b"), "similarity")
 
 
 def _total_count() -> Column:

@@ -13,7 +13,7 @@ from logloom.operators.enrichment.prompts import make_batches
 from logloom.operators.summaries import bad_summary_lines, distinct_templates, parse_summaries
 from logloom.session import materialize
 from logloom.sources.folders import Location
-from logloom.sources.log_files import read_summary_files
+from logloom.sources.log_files import SUMMARY_MARKER, list_files, read_summary_files, report_files
 from logloom.sources.partitioned import PartitionedTable
 from logloom.sources.runs import Run
 
@@ -37,6 +37,7 @@ def run_analysis(
     """
     run = Run(spark, output_root, started_at)
     if not run.has("log-analysis"):
+        report_files(list_files(spark, input_root).where(F.col("file_path").contains(SUMMARY_MARKER)))
         batches = _batches_of(read_summary_files(spark, input_root), run)
         analyses = stages.analyze(batches, caller.logging_to(run.folder("analysis-calls")))
         run.write("unanswered", analyses.unanswered)

@@ -13,7 +13,7 @@ from logloom.operators.mining.online import label_online
 from logloom.operators.summaries import template_counts, top_templates
 from logloom.session import materialize_measured
 from logloom.settings import DEFAULTS, Settings
-from logloom.sources.log_files import list_files, read_logs, with_position, without_errors
+from logloom.sources.log_files import list_files, read_logs, report_files, with_position, without_errors
 from logloom.sources.runs import Run
 from logloom.sources.tables import fills_cluster, spread
 
@@ -45,9 +45,7 @@ def run_mining(
     and a line gets the final template of its cluster.
     """
     files = list_files(spark, input_root)
-    files = files if include_errors else without_errors(files)
-    file_count, first, last = files.agg(F.count("*"), F.min("file_path"), F.max("file_path")).first()
-    _log.info("Found %d files, from %s to %s", file_count, first, last)
+    file_count = report_files(files if include_errors else without_errors(files))
     lines = read_logs(spark, input_root, include_errors)
     if lines.isEmpty():
         return MiningReport(file_count, 0, [])

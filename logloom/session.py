@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,17 @@ def get_session(name: str = "logloom", settings: dict[str, str] | None = None) -
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting for a moment. A stream started meanwhile keeps the changed value."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without that setting."""
     context = spark.sparkContext

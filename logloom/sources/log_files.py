@@ -1,5 +1,7 @@
 """Text files in nested folders, plain or compressed, as one row per line."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listing.select(_relative_path(spark, root).alias("file_path"), F.col("length").alias("file_size"))
 
 
+def report_files(files: DataFrame) -> int:
+    """Log how many files a run has found, their size and their range of names; returns their number."""
+    count, size, first, last = files.agg(
+        F.count("*"), F.sum("file_size"), F.min("file_path"), F.max("file_path")
+    ).first()
+    logging.getLogger(__name__).info("Found %d files of %d bytes, from %s to %s", count, size or 0, first, last)
+    return count
+
+
 def without_errors(files: DataFrame) -> DataFrame:
     """Leave out the records that landing set apart."""
     return files.where(~F.col("file_path").startswith(f"{ERRORS_FOLDER}/"))

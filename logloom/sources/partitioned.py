@@ -60,17 +60,22 @@ class PartitionedTable:
         return recover(self._journal(), step, self._publish)
 
     def register(self, name: str) -> None:
-        """Make the table available to SQL as the external table ``name``; a managed table is never replaced."""
-        catalog = self.spark.catalog
+        """Make the table available to SQL as the external table ``name``, with all its partitions.
+
+        An external table of that name elsewhere loses the name but keeps its files. A managed one is never replaced.
+        """
+        catalog, names = self.spark.catalog, {"name": name, "path": str(Location(self.spark, self.path))}
         if catalog.tableExists(name):
-            kind = catalog.getTable(name).tableType
-            if kind != "EXTERNAL":
-                raise ValueError(f"{name} is already a {kind.lower()} table")
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+            described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", names)
+            details = {row.col_name: row.data_type for row in described.collect()}
+            if details.get("Type") != "EXTERNAL":
+                raise ValueError(f"{name} is already a view or a managed table")
+            if details["Location"].replace(":///", ":/") != names["path"]:
+                self.spark.sql("DROP TABLE IDENTIFIER(:name)", names)
         self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING {self.file_format}"
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING {self.file_format}"
             f" PARTITIONED BY ({', '.join(self.by)}) LOCATION :path",
-            {"name": name, "path": str(Location(self.spark, self.path))},
+            names,
         )
         catalog.recoverPartitions(name)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.times import utc_date
+from logloom.session import temporary_setting
 from logloom.sources.partitioned import PartitionedTable
 from logloom.streaming.landing import BUFFER_INTERVAL, failure_of
 from logloom.streaming.merging import start_merging
@@ -19,12 +20,18 @@ def volume_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def start_arrival_volume(
-    records: DataFrame, output: str, progress: str, interval: str | None = None, disorder: str = "1 hour"
+    records: DataFrame,
+    output: str,
+    progress: str,
+    interval: str | None = None,
+    disorder: str = "1 hour",
+    state_partitions: int = 4,
 ) -> StreamingQuery:
     """Keep records, bytes and failures per sender and window of arrival.
 
     The stream stamps arrival times itself, so unlike event times they are in order, give or take ``disorder``
-    between its partitions. Here a watermark loses nothing, and lets Spark hold only the open windows.
+    between its partitions. Here a watermark loses nothing, and lets Spark hold only the open windows. Those
+    are one small row per sender, and every batch saves every state partition, so a few partitions are best.
     """
     measures = {
         "record_count": F.count("*"),
@@ -44,4 +51,5 @@ def start_arrival_volume(
         return versions.groupBy("arrival_date", "window_start", "sender").agg(*grown)
 
     table = volume_table(records.sparkSession, output)
-    return start_merging(windows, table, progress, interval, lambda updates: updates, newest, output_mode="update")
+    with temporary_setting(records.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return start_merging(windows, table, progress, interval, lambda updates: updates, newest, output_mode="update")
