@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
-    edges, size = materialize_counted(edges.where(F.col("a") != F.col("b")))
+    edges, size = materialize_counted(edges.where(F.col("a") != F.col("b")), in_loop=step > 0)
     if size <= edges_per_task:
         return edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
 

@@ -35,9 +35,13 @@ def cluster_topics(templates: DataFrame, topics: int = 16, unsettled: float = 0.
             sets, sizes = _seed_empty_topics(sets, sizes)
         stays = F.col("nearest").eqNullSafe(F.col("topic"))
         judged, measured = materialize_measured(
-            _with_nearest(sets, sizes), sizes=_sizes("nearest", topics), moving=F.sum(F.when(~stays, F.col("weight")))
+            _with_nearest(sets, sizes),
+            in_loop=True,
+            sizes=_sizes("nearest", topics),
+            moving=F.sum(F.when(~stays, F.col("weight"))),
         )
-        if (measured["moving"] or 0) <= unsettled * sum(measured["sizes"]) and sum(sizes) == sum(measured["sizes"]):
+        all_placed = sum(sizes) == sum(measured["sizes"])
+        if all_placed and (measured["moving"] or 0) <= unsettled * sum(sizes):
             break
         sets, sizes = judged.drop("topic").withColumnRenamed("nearest", "topic"), measured["sizes"]
     else:

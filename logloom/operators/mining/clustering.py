@@ -80,7 +80,7 @@ class Clusterer:
         mined = materialize(fold(self._mine_overlaps(sized, tasks) if by_overlap else self._mine_shards(sized, tasks)))
         identity = [*self._bucket, "template", "cluster"]
         still_open = mined.where("_open").select(*identity).distinct().toDF(*self._bucket, "pattern", "seed")
-        survivors, survivor_count = materialize_counted(still_open)
+        survivors, survivor_count = materialize_counted(still_open, in_loop=True)
         if not survivor_count:
             return mined.drop("_open")
 

@@ -107,6 +107,7 @@ def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFr
             join_on(scores.join(received, node, "left"), undirected, ["hour"]).select(
                 *node, "nodes", F.abs(score - F.col("score")).alias("moved"), score.alias("score")
             ),
+            in_loop=True,
             moved=F.sum("moved"),
         )
         if measured["moved"] < tolerance:
