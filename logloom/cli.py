@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.enrichment.calls import Caller, CallPolicy
+from logloom.operators.enrichment.calls import Caller, CallPolicy, caller_for
 from logloom.operators.enrichment.models import MODEL_SETTING, load_model
 from logloom.operators.verdicts import current_verdicts
 from logloom.plans import analysis, chain, export, housekeeping, mining, statistics, structured_rows, triage
@@ -232,7 +232,7 @@ def _stream_critical_alerts(spark: SparkSession, args: Arguments) -> None:
 
 
 def _caller(spark: SparkSession, args: Arguments) -> Caller:
-    return Caller(load_model(spark, args.model), CallPolicy(concurrency=args.concurrency))
+    return caller_for(load_model(spark, args.model), CallPolicy(concurrency=args.concurrency))
 
 
 def _run_stream(start: Callable, stream: DataFrame, args: Arguments, **extra: object) -> None:

@@ -1,6 +1,7 @@
 """Call a model from the executors: in parallel, with backoff, and without paying twice for an answer."""
 
 import math
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from logloom.functions.tokens import fingerprint
 from logloom.operators.core.groups import map_sorted_groups, python_values
 from logloom.operators.core.ordering import top_per_group
-from logloom.operators.enrichment.models import Model
+from logloom.operators.enrichment.models import Model, keyword_model
 from logloom.operators.enrichment.replies import THROTTLED, with_elements
 from logloom.session import materialize, materialize_counted
 from logloom.sources.folders import Location
@@ -26,12 +27,16 @@ _RESULT_SCHEMA = "outcome string, attempts int, backoff_seconds int, reply strin
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to press the service. ``concurrency`` is the number of calls in flight across the cluster."""
+    """How hard to press the service.
+
+    ``concurrency`` is the number of calls in flight across the cluster. Replies are logged after about every
+    ``calls_per_save`` calls, which is the most that a stopped job has to pay for again.
+    """
 
     max_attempts: int = 5
     first_pause_seconds: int = 2
     concurrency: int = 8
-    calls_per_save: int = 10_000
+    calls_per_save: int = 200
     pause: Callable[[float], None] = time.sleep
 
 
@@ -116,6 +121,11 @@ class Caller:
         return prompts.repartition(policy.concurrency, "prompt").mapInArrow(complete, schema)
 
 
+def caller_for(model: Model, policy: CallPolicy = CallPolicy()) -> Caller:
+    """A caller under ``policy``, except that the offline model's replies cost nothing and are saved in one go."""
+    return Caller(model, replace(policy, calls_per_save=sys.maxsize) if model is keyword_model else policy)
+
+
 def replay_recorded(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """Run the retry policy against recorded calls, without waiting; a batch whose record runs out is ``pending``."""
     policy = replace(policy, pause=lambda seconds: None)

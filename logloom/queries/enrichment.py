@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.enrichment import stages
-from logloom.operators.enrichment.calls import Caller
+from logloom.operators.enrichment.calls import caller_for
 from logloom.operators.enrichment.models import keyword_model, load_model
 from logloom.operators.enrichment.prompts import make_batches, with_prompt
 from logloom.plans.analysis import run_incremental_analysis, run_staged_enrichment
@@ -24,7 +24,7 @@ from logloom.queries.verdicts import CURRENT_VERDICTS_SQL, current_verdicts
 from logloom.session import new_workspace
 from logloom.sources.tables import read_table, read_text_table
 
-_OFFLINE = Caller(keyword_model)
+_OFFLINE = caller_for(keyword_model)
 
 
 def render_prompt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,18 +35,18 @@ def render_prompt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each template's severity, likely root cause, impact and relations, ranked within its batch."""
-    return stages.rank_within_batches(stages.analyze(_batches(spark, data_dir), Caller(load_model(spark))).results)
+    return stages.rank_within_batches(stages.analyze(_batches(spark, data_dir), caller_for(load_model(spark))).results)
 
 
 def discover_issue_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main issues in each batch of templates, with examples and questions."""
-    return stages.list_patterns(stages.find_patterns(_batches(spark, data_dir), Caller(load_model(spark))).results)
+    return stages.list_patterns(stages.find_patterns(_batches(spark, data_dir), caller_for(load_model(spark))).results)
 
 
 def plan_remediations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prioritised plan for every template that has a verdict."""
     analyses = current_verdicts(spark, data_dir).select("template", "level", "line_count", "possible_root_cause")
-    return stages.plan_actions(make_batches(analyses, ["level", "template"]), Caller(load_model(spark))).results
+    return stages.plan_actions(make_batches(analyses, ["level", "template"]), caller_for(load_model(spark))).results
 
 
 def staged_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
