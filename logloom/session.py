@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.sources.folders import Location, OwnFolder
+
 
 def get_session(name: str = "logloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, sizing and ``spark.checkpoint.dir`` come from ``spark-submit``."""
@@ -81,3 +83,49 @@ def materialize_counted(rows: DataFrame, in_loop: bool = False) -> tuple[DataFra
     """Materialize ``rows`` and count them in the same pass."""
     stored, measured = materialize_measured(rows, in_loop, rows_stored=F.count("*"))
     return stored, measured["rows_stored"]
+
+
+class Scratch:
+    """Tables that are needed only inside one ``with`` block, at whose end their folder is removed.
+
+    They lie in the shared folder, so they outlive any executor. Whatever is used after the block must be
+    materialized or written before it ends.
+
+    Iterations need them too. A checkpoint inherits the estimated size of its plan, every join multiplies that
+    estimate, and after some twenty steps planning stalls. The size of a table is taken from its files.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = OwnFolder(Location(spark, shared_folder(spark)), f"steps-{uuid.uuid4().hex}")
+        self._tables = 0
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once. The shuffle files that led to them are released at once."""
+        spark = rows.sparkSession
+        self._tables += 1
+        path = f"{self._folder}/{self._tables}"
+        with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Store ``rows`` and take aggregates of them in the same pass."""
+        observation = Observation()
+        observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+        return self.store(observed), observation.get
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store ``rows`` and count them in the same pass."""
+        stored, measured = self.store_measured(rows, rows_stored=F.count("*"))
+        return stored, measured["rows_stored"]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
