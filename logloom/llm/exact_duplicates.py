@@ -5,8 +5,10 @@ are combined last. Every stage compares whole texts, so a digest only decides wh
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,9 @@ def exact_duplicates(
     rows = documents.select(
         F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")
     )
-    local = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts))).mapInArrow(
-        _collapse_locally, "salt bigint, text string, ids array<bigint>"
-    )
-    salted = _merge_salt(local.withColumn("digest", digest(F.col("text"))))
+    # Keys that cannot be null draw no filter from the join below, so all three uses of ``salted`` share one shuffle.
+    local = rows.mapInArrow(partial(_collapse_locally, salts), "salt bigint NOT NULL, text string, ids array<bigint>")
+    salted = _merge_salt(local.withColumn("digest", F.coalesce(digest(F.col("text")), F.lit(""))))
 
     # A digest under a single salt is settled. Only the winners of the others travel a second time.
     winners = salted.where("wins")
@@ -71,11 +72,16 @@ def drop_exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_
     return keep_winners(documents, verdicts, F.col(id_column), sha256(F.coalesce(text_column, F.lit(""))))
 
 
-def _collapse_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per salt and text of a batch. The batch bounds the lists of ids."""
+def _collapse_locally(salts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text of a batch, which bounds the list of ids.
+
+    The salt is that of the partition, so a repeated task sends every id the same way, however its batches fall.
+    """
+    salt = TaskContext.get().partitionId() % salts
     for batch in sliced(batches, _LOCAL_BYTES):
-        grouped = pa.table(batch).group_by(["salt", "text"], use_threads=False).aggregate([("doc_id", "list")])
-        yield from grouped.select(["salt", "text", "doc_id_list"]).rename_columns(["salt", "text", "ids"]).to_batches()
+        grouped = pa.table(batch).group_by("text", use_threads=False).aggregate([("doc_id", "list")])
+        columns = {"salt": pa.repeat(salt, len(grouped)), "text": grouped["text"], "ids": grouped["doc_id_list"]}
+        yield from pa.table(columns).to_batches()
 
 
 def _merge_salt(local: DataFrame) -> DataFrame:
