@@ -76,8 +76,9 @@ def write_archives(
     """Write a chunk table as ``.warc.gz`` files in a new folder, and return each file's ``path`` and ``records``.
 
     Of records with equal payloads of at least ``min_revisit_bytes``, the one with the largest page id is a response
-    and the others revisit it; a null id loses, and ties go to the largest record id. A repeated page gets a record
-    each time. A null URL is written as ``about:blank``, and spaces and control characters in URLs are percent-encoded.
+    and the others revisit it; a null id loses, and ties go to the largest record id. A row that is repeated in all
+    its values gets a revisit for each repeat, whatever its size. A null URL is written as ``about:blank``, and spaces
+    and control characters in URLs are percent-encoded.
 
     Records are dealt to files by id, so copies of one page do not gather. A file gets its name only when it is
     complete, and a repeated task writes the same bytes again.

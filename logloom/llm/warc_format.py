@@ -92,7 +92,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".lstrip()
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip(" \t")
