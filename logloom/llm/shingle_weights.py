@@ -21,8 +21,8 @@ from logloom.session import Scratch, shuffle_partitions
 
 COMMON_TEXTS = 1024
 
-_TEXT_BYTES_PER_PART = 12 << 20
-_SLICE_BYTES = 8 << 20
+_TEXT_BYTES_PER_PART = 6 << 20
+_SLICE_BYTES = 2 << 20
 _SIGHTINGS_OF_COMMON = 8
 _MAX_COMMON = 1 << 20
 _TOTAL = 0
