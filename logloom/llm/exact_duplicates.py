@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from logloom.llm.selection import keep_winners
 from logloom.llm.texts import sliced
-from logloom.operators.core.joins import join_on
+from logloom.operators.core.joins import join_on, sized_for_join
+from logloom.session import Scratch, materialize
 
 SALTS = 1024
 _LOCAL_BYTES = 16 << 20
@@ -40,30 +41,17 @@ def exact_duplicates(
     rows = documents.select(
         F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")
     )
-    # Keys that cannot be null draw no filter from the join below, so all three uses of ``salted`` share one shuffle.
-    local = rows.mapInArrow(partial(_collapse_locally, salts), "salt bigint NOT NULL, text string, ids array<bigint>")
-    salted = _merge_salt(local.withColumn("digest", F.coalesce(digest(F.col("text")), F.lit(""))))
-
-    # A digest under a single salt is settled. Only the winners of the others travel a second time.
-    winners = salted.where("wins")
-    salts_seen = F.count("*").over(Window.partitionBy("digest"))
-    contested = winners.drop("text", "ids").withColumn("rivals", salts_seen).where("rivals > 1")
-    same_text = Window.partitionBy("digest", "text")
-    combined = winners.join(contested.hint("merge"), ["digest", "salt"], "left_semi").select(
-        "digest",
-        "salt",
-        "variant",
-        F.max("salt_winner").over(same_text).alias("winner"),
-        F.sum("salt_size").over(same_text).alias("size"),
-    )
-    members = join_on(salted.drop("text"), combined, ["digest", "salt", "variant"], "left").select(
-        F.explode_outer("ids").alias("doc_id"),
-        F.coalesce("winner", "salt_winner").alias("keep_id"),
-        F.coalesce("size", "salt_size").alias("group_size"),
-        "digest",
-    )
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
+    local = rows.mapInArrow(partial(_collapse_locally, salts), "salt bigint, text string, ids array<bigint>")
+    with Scratch(documents.sparkSession) as scratch:
+        salted = scratch.store(_merge_salt(local.withColumn("digest", digest(F.col("text")))))
+        members = join_on(salted.drop("text"), _combine_winners(salted), ["digest", "salt", "variant"], "left").select(
+            F.explode("ids").alias("doc_id"),
+            F.coalesce("winner", "salt_winner").alias("keep_id"),
+            F.coalesce("size", "salt_size").alias("group_size"),
+            "digest",
+        )
+        kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+        return materialize(members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"))
 
 
 def drop_exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -85,10 +73,10 @@ def _collapse_locally(salts: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _merge_salt(local: DataFrame) -> DataFrame:
-    """Number the different texts of each digest and salt, total their copies, and mark one row of each."""
+    """Number the different texts of each digest and salt, and total their copies. One row of each keeps the text."""
     by_text = Window.partitionBy("digest", "salt").orderBy("text")
     equal_texts = by_text.rangeBetween(Window.currentRow, Window.currentRow)
-    return local.withColumns(
+    merged = local.withColumns(
         {
             "variant": F.dense_rank().over(by_text),
             "wins": F.rank().over(by_text) == F.row_number().over(by_text),
@@ -96,3 +84,20 @@ def _merge_salt(local: DataFrame) -> DataFrame:
             "salt_size": F.sum(F.size("ids")).over(equal_texts),
         }
     )
+    return merged.withColumn("text", F.when(F.col("wins"), F.col("text")))
+
+
+def _combine_winners(salted: DataFrame) -> DataFrame:
+    """The overall ``winner`` and ``size`` of each text, from at most one row per salt.
+
+    A digest with a single winner is settled already, and while the others are few it is not shuffled again.
+    """
+    winners, same_text = salted.where("wins"), Window.partitionBy("digest", "text")
+    contested, _ = sized_for_join(winners.groupBy("digest").count().where("count > 1").select("digest"))
+    return winners.join(contested, "digest", "left_semi").select(
+        "digest",
+        "salt",
+        "variant",
+        F.max("salt_winner").over(same_text).alias("winner"),
+        F.sum("salt_size").over(same_text).alias("size"),
+    )

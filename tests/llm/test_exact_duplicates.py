@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, sha256
 from logloom.llm.queries import COPY_GROUPS_SQL, copy_groups
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_corpus_sql
 
 LONG = prose(1, 200_000)
@@ -37,8 +37,16 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_the_sample_corpus_equals_its_sql_and_is_read_once(spark, medium_data):
-    found = copy_groups(spark, medium_data)
-    assert_same_rows(found, run_corpus_sql(COPY_GROUPS_SQL, medium_data))
-    found.collect()
-    assert plan_of(found).partition("Initial Plan")[0].count("MapInArrow") == 1
+def test_the_input_is_read_once(spark):
+    rows, rows_read = documents(spark, ROWS), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert len(exact_duplicates(rows.mapInArrow(counting, rows.schema)).collect()) == rows_read.value == len(ROWS)
+
+
+def test_the_sample_corpus_equals_its_sql(spark, medium_data):
+    assert_same_rows(copy_groups(spark, medium_data), run_corpus_sql(COPY_GROUPS_SQL, medium_data))
