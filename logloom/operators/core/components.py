@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.core.joins import join_on
-from logloom.session import materialize, materialize_counted
+from logloom.session import Scratch, materialize, materialize_counted
 
 EDGES_PER_TASK = 500_000
 
@@ -19,11 +19,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     order (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     Each such step removes a constant share of the nodes, however long the chains are.
     """
-    return _components(edges.select("a", "b"), edges_per_task, step=0)
+    with Scratch(edges.sparkSession) as scratch:
+        return _components(edges.select("a", "b"), edges_per_task, scratch, step=0)
 
 
-def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
-    edges, size = materialize_counted(edges.where(F.col("a") != F.col("b")), in_loop=step > 0)
+def _components(edges: DataFrame, edges_per_task: int, scratch: Scratch, step: int) -> DataFrame:
+    store_counted = scratch.store_counted if step else materialize_counted
+    edges, size = store_counted(edges.where(F.col("a") != F.col("b")))
     if size <= edges_per_task:
         return edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
 
@@ -33,7 +35,7 @@ def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
     for end in "ab":
         edges = join_on(edges, merges.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
     contracted = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    above = _components(contracted, edges_per_task, step + 1).toDF("into", "component")
+    above = _components(contracted, edges_per_task, scratch, step + 1).toDF("into", "component")
     return materialize(
         join_on(merges, above, ["into"], "left").select("node", F.coalesce("component", "into").alias("component"))
     )

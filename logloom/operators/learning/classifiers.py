@@ -1,21 +1,23 @@
 """Learn a language model's past decisions, so that new templates can be rated without calling it.
 
-Both classifiers are naive Bayes over *terms*. It trains in one pass of integer counts, so it scales with the
-labels and gives the same model under any partitioning.
+Both classifiers are naive Bayes over *terms*. The model is a table of counts that is applied by a join, so every
+term is learnt however many there are. Scores are summed in fixed point, and are the same under any partitioning.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.levels import LOG_LEVELS, rank_in
-from logloom.functions.tokens import words_of
+from logloom.functions.tokens import fingerprint, words_of
+from logloom.operators.core.joins import join_on, sized_for_join
 from logloom.operators.verdicts import daily_labels
 
-VOCABULARY_SIZE = 20_000
-_MIN_TEMPLATES_PER_TERM = 3
+MODEL_SCHEMA = "term string, label string, count bigint"
+
+_SMOOTHING = 0.3
+_ONE = 1 << 24
 
 
 def with_split(rows: DataFrame, key: str) -> DataFrame:
@@ -62,28 +64,38 @@ def triage_examples(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return with_split(triage_terms(rows).join(latest, "template_id", "left"), "template_id")
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit on the train split. The model adds ``predicted`` to rows with ``terms``; without train rows it is None."""
-    examples = examples.where(F.col("split") == "train")
-    classes = sorted(label for (label,) in examples.select("label").distinct().collect())
-    if not classes:
-        return None
-    commonest = (
-        examples.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= _MIN_TEMPLATES_PER_TERM)
-        .orderBy(F.desc("count"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    vocabulary = [row.term for row in commonest] or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    vectors = vectorizer.transform(examples).withColumn("class", rank_in(classes, F.col("label")) - 1)
-    classifier = NaiveBayes(labelCol="class", smoothing=0.3).fit(vectors)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    return PipelineModel([vectorizer, classifier, namer])
+def train(examples: DataFrame) -> DataFrame:
+    """How many examples of the train split have each ``term`` and ``label``. The null term counts all of them."""
+    terms = F.array_append(F.array_distinct("terms"), F.lit(None).cast("string"))
+    seen = examples.where(F.col("split") == "train").select(F.explode(terms).alias("term"), "label")
+    return seen.groupBy("term", "label").count()
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Replace ``terms`` with the ``predicted`` class."""
-    return model.transform(rows).select(*rows.drop("terms").columns, "predicted")
+def predict(model: DataFrame, rows: DataFrame, default: str) -> DataFrame:
+    """Replace ``terms`` with the ``predicted`` label, which is ``default`` if the model has seen no example."""
+    is_term = F.col("term").isNotNull()
+    per_label = model.groupBy("label").agg(
+        F.sum(F.when(~is_term, F.col("count"))), F.sum(F.when(is_term, F.col("count")).otherwise(0))
+    )
+    if not (classes := sorted(per_label.collect())):
+        return rows.drop("terms").withColumn("predicted", F.lit(default))
+    vocabulary = model.where(is_term).select("term").distinct().count()
+
+    def evidence(label: str, total: int) -> Column:
+        seen = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
+        return (F.log((seen + _SMOOTHING) / (total + _SMOOTHING * vocabulary)) * _ONE).cast("bigint")
+
+    per_term = F.array(*(evidence(label, total) for label, _, total in classes)).alias("evidence")
+    weights, _ = sized_for_join(model.where(is_term).groupBy("term").agg(per_term))
+    scores = (
+        F.struct(
+            (F.coalesce(F.sum(F.col("evidence")[place]), F.lit(0)) + int(math.log(examples) * _ONE)).alias("score"),
+            F.lit(label).alias("label"),
+        )
+        for place, (label, examples, _) in enumerate(classes)
+    )
+    keyed = rows.withColumn("_terms", fingerprint(F.to_json("terms")))
+    terms = keyed.select("_terms", "terms").distinct().select("_terms", F.explode_outer("terms").alias("term"))
+    best = F.array_max(F.array(*scores))["label"].alias("predicted")
+    predictions = join_on(terms, weights, ["term"], "left").groupBy("_terms").agg(best)
+    return join_on(keyed, predictions, ["_terms"]).drop("terms", "_terms")

@@ -1,9 +1,8 @@
 """Score each hour by how far its mix of templates lies from the usual mixes.
 
 This is the principal-component detector of Xu, Huang, Fox, Patterson and Jordan (SOSP 2009). There can be
-millions of templates, but the calendar bounds the hours. So the components are taken from the hour-by-hour
-Gram matrix, to which every template adds its share on the executors; the hour-by-template matrix is never
-gathered anywhere.
+millions of templates, but far fewer hours. So the components are those of the hour-by-hour Gram matrix. It is
+never formed: the executors multiply it, template by template, with sixteen columns at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,29 +16,33 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import HOUR, slot_start, time_slot
 from logloom.operators.trends import timed_rows
-from logloom.session import materialize
+from logloom.session import materialize, materialize_counted
 
-HOURS_IN_ONE_PASS = 2048
+MAX_HOURS = 200_000
 _BLOCK = 16
 _LARGEST_BASIS = 12 * _BLOCK
 _MOST_PASSES = 500
 _CELLS_PER_CHUNK = 1 << 20
 
 
-def score_hours(rows: DataFrame, components: int = 3, hours_in_one_pass: int = HOURS_IN_ONE_PASS) -> DataFrame:
-    """``hour_start``, ``line_count`` and ``score``: the squared residual of the hour's centred log counts."""
+def score_hours(rows: DataFrame, components: int = 3, max_hours: int = MAX_HOURS) -> DataFrame:
+    """``hour_start``, ``line_count`` and ``score``: the squared residual of the hour's centred log counts.
+
+    Each hour with rows takes 3 KB in the calling process, so more than ``max_hours`` (22 years) are an error.
+    """
     cells = materialize(timed_rows(rows).groupBy("template_id", time_slot(F.col("ts"), HOUR).alias("hour")).count())
     value = F.log1p("count")
-    per_hour = materialize(
+    per_hour, hour_count = materialize_counted(
         cells.groupBy("hour").agg(F.sum("count").alias("line_count"), F.sum(value * value).alias("square"))
     )
+    if hour_count > max_hours:
+        raise ValueError(f"The rows fall into {hour_count} hours. Remove those with wrong clocks, or raise max_hours.")
     hours = np.sort(per_hour.select("hour").toArrow()["hour"].to_numpy())
     explained = np.zeros(len(hours))
     if len(hours):
         series = cells.groupBy("template_id").agg(F.collect_list(F.struct("hour", value.alias("value"))).alias("cells"))
-        in_one_pass = len(hours) <= hours_in_one_pass
-        series = series.select("cells") if in_one_pass else materialize(series.select("cells"))
-        start = np.eye(len(hours)) if in_one_pass else np.random.default_rng(0).normal(size=(len(hours), _BLOCK))
+        series = materialize(series.select("cells"))
+        start = np.random.default_rng(0).normal(size=(len(hours), _BLOCK))
         explained = _explained(lambda block: _gram_times(series, hours, block), start, components)
 
     fit = rows.sparkSession.createDataFrame(pa.table({"hour": hours, "explained": explained}))
@@ -85,10 +88,13 @@ def _gram_times(series: DataFrame, hours: np.ndarray, block: np.ndarray) -> np.n
             dense = np.zeros((len(chunk), len(present)))
             dense[np.repeat(np.arange(len(chunk)), chunk.value_lengths().to_numpy()), column] = value
             product[present] += dense.T @ (dense @ block[present])
-        yield pa.record_batch({"row": np.arange(len(hours)), "sums": list(product)})
+        touched = np.flatnonzero(product.any(axis=1))
+        yield pa.record_batch({"row": touched, "sums": pa.array(list(product[touched]), pa.list_(pa.float64()))})
 
     total = vector_to_array(Summarizer.sum(array_to_vector("sums")))
     per_task = series.mapInArrow(multiply, "row bigint, sums array<double>")
     summed = per_task.groupBy("row").agg(total.alias("sums")).toArrow()
     shared.unpersist()
-    return np.stack(summed.sort_by("row")["sums"].to_numpy())
+    product = np.zeros(block.shape)
+    product[summed["row"].to_numpy()] = summed["sums"].combine_chunks().flatten().to_numpy().reshape(-1, block.shape[1])
+    return product

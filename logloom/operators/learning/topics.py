@@ -4,22 +4,21 @@ The vocabulary grows with the logs, so the centres are a table with one row per
 Sums are taken in fixed point, which makes the result the same under any partitioning.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.tokens import fingerprint, words_of
 from logloom.operators.core.joins import BROADCAST_BYTES, join_on
-from logloom.session import materialize, materialize_measured
+from logloom.session import Scratch, materialize, materialize_measured
 
 _ONE = 1 << 28
 
 
-def cluster_topics(templates: DataFrame, topics: int = 16, unsettled: float = 0.03, max_steps: int = 100) -> DataFrame:
+def cluster_topics(templates: DataFrame, topics: int = 16, unsettled: float = 0.03) -> DataFrame:
     """``template`` and its ``topic``, which is null for a template without words.
 
-    Stops once all but an ``unsettled`` share of the templates are nearest to the centre of their own topic.
+    Runs until all but an ``unsettled`` share of the templates are nearest to the centre of their own topic. That
+    point is always reached, as every step lowers the templates' total distance to their centres.
     """
     words = F.array_sort(F.array_distinct(words_of(F.col("template"), shortest=3)))
     word_set = fingerprint(F.array_join("words", " "))
@@ -29,24 +28,24 @@ def cluster_topics(templates: DataFrame, topics: int = 16, unsettled: float = 0.
         .groupBy("word_set", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
         .agg(F.count("*").alias("weight"), F.lit(None).cast("int").alias("topic"), F.lit(0.0).alias("misfit"))
     )
+    with Scratch(templates.sparkSession) as scratch:
+        settled = materialize(_settle(sets, topics, unsettled, scratch).select("word_set", "topic"))
+    return join_on(worded, settled, ["word_set"], "left").select("template", "topic")
+
+
+def _settle(sets: DataFrame, topics: int, unsettled: float, scratch: Scratch) -> DataFrame:
     sizes = [0] * topics
-    for _ in range(max_steps):
+    while True:
         if not all(sizes):
             sets, sizes = _seed_empty_topics(sets, sizes)
         stays = F.col("nearest").eqNullSafe(F.col("topic"))
-        judged, measured = materialize_measured(
-            _with_nearest(sets, sizes),
-            in_loop=True,
-            sizes=_sizes("nearest", topics),
-            moving=F.sum(F.when(~stays, F.col("weight"))),
+        judged, measured = scratch.store_measured(
+            _with_nearest(sets, sizes), sizes=_sizes("nearest", topics), moving=F.sum(F.when(~stays, F.col("weight")))
         )
         all_placed = sum(sizes) == sum(measured["sizes"])
         if all_placed and (measured["moving"] or 0) <= unsettled * sum(sizes):
-            break
+            return sets
         sets, sizes = judged.drop("topic").withColumnRenamed("nearest", "topic"), measured["sizes"]
-    else:
-        logging.getLogger(__name__).warning("Topics had not settled after %d steps", max_steps)
-    return join_on(worded, sets.select("word_set", "topic"), ["word_set"], "left").select("template", "topic")
 
 
 def _sizes(column: str, topics: int) -> Column:

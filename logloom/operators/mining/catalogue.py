@@ -1,6 +1,7 @@
 """Mine one catalogue of finished templates from all lines together, and carry it from run to run."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +45,7 @@ def mine_templates(
     smallest = [F.min(name).alias(name) for name in examples]
     patterns = with_pattern(lines, column, settings)
     items = _bucketed(_distinct_patterns(patterns, by, order, settings, *smallest), by, settings)
-    totals = {"line_count": F.sum} | dict.fromkeys(examples, F.min)
+    totals = {"line_count": "sum"} | dict.fromkeys(examples, "min")
     return Clusterer(by, settings, bytes_per_group).summarize(items, totals).select(*by, "template", *totals)
 
 
@@ -62,7 +63,7 @@ def label_final(
     needed = dict.fromkeys([*keep, *by, *order, "pattern"])
     patterns = materialize(with_pattern(lines, column, settings).select(*needed))
     items = _bucketed(_distinct_patterns(patterns, by, order, settings), by, settings).drop("line_count")
-    assigned = Clusterer(by, settings, bytes_per_group).assign(items)
+    assigned = Clusterer(by, settings, bytes_per_group).assign(_with_digest(items))
     return _attach_templates(patterns, assigned, by).select(*keep, "template")
 
 
@@ -84,27 +85,33 @@ def label_known(
 
 
 def extend_catalogue(
-    catalogue: DataFrame | None, lines: DataFrame, order: Sequence[str] = LINE_ORDER, settings: Settings = DEFAULTS
+    catalogue: DataFrame | None,
+    lines: DataFrame,
+    order: Sequence[str] = LINE_ORDER,
+    settings: Settings = DEFAULTS,
+    column: str = "raw",
 ) -> Extension:
     """Take new lines into the catalogue that an earlier call returned, or into an empty one.
 
-    The catalogue records each template's bucket, so heads that had a bucket of their own keep it.
+    The catalogue records each template's bucket, so heads that had a bucket of their own keep it. A line that a
+    saved template already covers is counted there, and changes nothing.
     """
-    patterns = materialize(with_pattern(lines, "raw", settings))
+    patterns = materialize(with_pattern(lines, column, settings))
     items = _distinct_patterns(patterns, (), order, settings)
     if catalogue is not None:
         before_any_line = F.struct(*(F.lit(None).alias(name) for name in order))
         saved = catalogue.withColumnRenamed("template", "pattern")
         items = items.unionByName(saved.withColumns({"seed": F.lit(0), "first_line": before_any_line}))
-    assigned = materialize(Clusterer(settings=settings).assign(_bucketed(items, (), settings)))
-    is_saved = F.col("seed").isNotNull()
+    old_template = F.when(F.col("seed").isNotNull(), F.col("pattern"))
+    items = _with_digest(_bucketed(items, (), settings)).withColumn("old_template", old_template)
+    assign = Clusterer(settings=settings).assign if catalogue is None else partial(_assign_uncovered, settings=settings)
+    assigned = materialize(assign(items))
+    is_saved = F.col("old_template").isNotNull()
     return Extension(
         catalogue=assigned.groupBy("token_count", "head", "template").agg(F.sum("line_count").alias("line_count")),
         labelled=_attach_templates(patterns, assigned.where(~is_saved), ()).select(*lines.columns, "template"),
         counts=assigned.where(~is_saved).groupBy("template").agg(F.sum("line_count").alias("count")),
-        changes=assigned.where(is_saved & (F.col("pattern") != F.col("template"))).select(
-            F.col("pattern").alias("old_template"), "template"
-        ),
+        changes=assigned.where(F.col("old_template") != F.col("template")).select("old_template", "template"),
     )
 
 
@@ -121,15 +128,12 @@ def update_catalogue(
     counted = with_pattern(lines, "raw", settings).groupBy("pattern").agg(F.count("*").alias("added"))
     fresh = with_route(counted, settings)
 
-    # With the head as an extra, constant token, a template covers only lines of its own bucket.
-    headed = F.concat(F.lit("head="), F.translate("head", " ", "\t"), F.lit(" "), "pattern")
-    matcher = narrowest_first(seeds.select(headed.alias("template"), "seed"), "seed", settings)
-    covered = materialize(matcher.match(fresh.withColumn("headed", headed), "headed").drop("headed", "template"))
+    covered = _with_cover(fresh, seeds, "seed", settings)
     taken = covered.where(F.col("seed").isNotNull()).groupBy("seed").agg(F.sum("added").alias("added"))
     items = covered.where(F.col("seed").isNull()).unionByName(seeds.join(taken, "seed", "left").fillna({"added": 0}))
 
     clusterer = Clusterer(settings=settings, bytes_per_group=bytes_per_group)
-    clusters, ids = materialize_measured(clusterer.summarize(items, {"added": F.sum}), last=F.max("cluster"))
+    clusters, ids = materialize_measured(clusterer.summarize(items, {"added": "sum"}), last=F.max("cluster"))
     new = number_rows(clusters.where(F.col("cluster").isNull()), ["template", "head"], "cluster")
     numbered = new.withColumn("cluster", F.col("cluster") + (ids["last"] or 0))
     before = saved.select("cluster_id", F.col("template").alias("old_template"), "line_count")
@@ -143,6 +147,27 @@ def update_catalogue(
     )
 
 
+def _with_cover(items: DataFrame, seeds: DataFrame, name: str, settings: Settings) -> DataFrame:
+    """Add column ``name`` of the narrowest seed that covers each item.
+
+    With the head as an extra, constant token, a template covers only lines of its own bucket.
+    """
+    headed = F.concat(F.lit("head="), F.translate("head", " ", "\t"), F.lit(" "), "pattern")
+    matcher = narrowest_first(seeds.select(headed.alias("template"), name), name, settings)
+    return materialize(matcher.match(items.withColumn("headed", headed), "headed").drop("headed", "template"))
+
+
+def _assign_uncovered(items: DataFrame, settings: Settings) -> DataFrame:
+    """Mine only the seeds and the items that none of them covers. The others get what their seed becomes."""
+    seeds = items.where(F.col("seed").isNotNull())
+    new = _with_cover(items.where(F.col("seed").isNull()).drop("old_template"), seeds, "old_template", settings)
+    is_covered = F.col("old_template").isNotNull()
+    mined = materialize(Clusterer(settings=settings).assign(seeds.unionByName(new.where(~is_covered))))
+    outcomes = mined.where(is_covered).select("old_template", "template", "cluster")
+    covered = join_on(new.where(is_covered), outcomes, ["old_template"]).withColumn("old_template", F.lit(None))
+    return mined.union(covered.select(*mined.columns))
+
+
 def _distinct_patterns(
     patterns: DataFrame, by: Sequence[str], order: Sequence[str], settings: Settings, *extra: Column
 ) -> DataFrame:
@@ -158,7 +183,10 @@ def _bucketed(items: DataFrame, by: Sequence[str], settings: Settings) -> DataFr
     return limit_heads(materialize(items), by, settings).drop("first_line")
 
 
+def _with_digest(patterns: DataFrame) -> DataFrame:
+    return patterns.withColumn("_digest", fingerprint(F.col("pattern")))
+
+
 def _attach_templates(patterns: DataFrame, assigned: DataFrame, by: Sequence[str]) -> DataFrame:
-    digest = fingerprint(F.col("pattern"))
-    templates = assigned.select(*by, digest.alias("_digest"), "template")
-    return join_on(patterns.withColumn("_digest", digest), templates, [*by, "_digest"], "left").drop("_digest")
+    keys = [*by, "_digest"]
+    return join_on(_with_digest(patterns), assigned.select(*keys, "template"), keys, "left").drop("_digest")

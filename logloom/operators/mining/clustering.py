@@ -1,197 +1,196 @@
 """Cluster the distinct patterns of a whole table, however large a single bucket is.
 
-One greedy pass over a group of patterns leaves templates that keep the threshold's share of constant tokens
-and are pairwise dissimilar. Templates can be mined again like patterns, and widening a template never makes
-it more similar to another. So a bucket that is too large for one task is reduced level by level:
+The result is defined by one pass over each bucket in the order of a content hash: a pattern joins the first cluster
+that it is similar to and widens its template, or else starts a cluster. That leaves templates that keep the
+threshold's share of constants and are pairwise dissimilar. Sizes decide only how this one result is computed.
 
-1. It is cut into shards by content hash, and each shard is mined. This repeats while it halves the bucket.
-2. What then remains is mostly one-off lines. These are compared only where they share a rare token, and
-   the merges found are applied, until none is left or the bucket fits one task.
+A bucket that fits a task is simply passed through. A larger one is worked off in generations:
 
-Every choice depends on content alone, so the result is the same under any row order and partitioning.
+1. Its earliest patterns, as many as fit a task, start the generation's clusters.
+2. All later patterns are held against those in parallel. One that is similar to none waits for the next generation.
+   One that its first similar cluster already covers stays there, whatever happens in between, and changes nothing.
+3. The few others might widen a template. The earliest of them are applied in order, and the rest judged again.
+
+Where generations stop halving a bucket, it is mostly one-off lines. It is then split into parts such that similar
+patterns are always in the same part, and the parts go on as buckets of their own.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.functions.tokens import fingerprint
+from logloom.operators.core.components import connected_components
 from logloom.operators.core.groups import map_sorted_groups
 from logloom.operators.core.joins import join_on, sized_for_join
-from logloom.operators.mining.scoring import Bucket, Template
-from logloom.session import materialize, materialize_counted, materialize_measured
+from logloom.operators.mining.first_fit import Clusters
+from logloom.session import Scratch, materialize
 from logloom.settings import DEFAULTS, Settings
 
 BYTES_PER_GROUP = 16 << 20
 _OVERHEAD_PER_TOKEN = 16
 _MOST_TASKS = 100_000
 
-Totals = Mapping[str, Callable[[str], Column]]
+_ORDER = ["_rank", "seed", "pattern"]
+_WORKING = ["pattern", "seed", "_part", "_rank"]
+_VERDICT = "_state string, _founder binary, template string"
+_TOTALS = {"sum": sum, "min": min, "max": max}
 
 
 @dataclass(frozen=True)
 class Clusterer:
     """Clusters *items*: distinct rows of the ``by`` columns, ``token_count``, ``head``, ``pattern`` and ``seed``.
 
-    An item with a non-null ``seed`` is a template from an earlier run. It can take other items and widen,
-    but never joins another seed.
+    An item with a non-null ``seed`` is a template from an earlier run. Seeds come first, and each starts a cluster.
+    ``bytes_per_group`` bounds what a task is given, and has no influence on the result.
     """
 
     by: Sequence[str] = ()
     settings: Settings = DEFAULTS
     bytes_per_group: int = BYTES_PER_GROUP
 
-    @property
-    def _bucket(self) -> list[str]:
-        return [*self.by, "token_count", "head"]
-
     def assign(self, items: DataFrame) -> DataFrame:
-        """Add the finished ``template`` of each item's cluster, and the seed of that cluster as ``cluster``."""
-        return self._level(items, by_overlap=False, fold=lambda mined: mined)
-
-    def summarize(self, items: DataFrame, totals: Totals) -> DataFrame:
-        """One row per cluster, with the columns in ``totals`` combined by ``F.sum``, ``F.min`` or ``F.max``."""
-
-        def fold(mined: DataFrame) -> DataFrame:
-            cluster = [name for name in mined.columns if name not in ("pattern", "seed", *totals)]
-            return mined.groupBy(*cluster).agg(*(combine(name).alias(name) for name, combine in totals.items()))
-
-        return fold(self._level(items, by_overlap=False, fold=fold))
-
-    def _level(self, items: DataFrame, by_overlap: bool, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Mine every bucket that fits one task to the end, shrink the others, and finish those on the next level."""
-        is_oversize = F.col("_bytes") > self.bytes_per_group
-        sizes, measured = materialize_measured(
-            items.groupBy(*self._bucket).agg(F.count("*").alias("_items"), F.sum(_weight()).alias("_bytes")),
-            groups=self._shards(F.col("_bytes")),
-            oversize_items=F.sum(F.when(is_oversize, F.col("_items"))),
-        )
-        tasks = max(items.sparkSession.sparkContext.defaultParallelism, min(measured["groups"] or 0, _MOST_TASKS))
-        if not measured["oversize_items"]:
-            return self._mine(items.withColumn("_group", F.lit(0)), tasks)
-
-        shards = F.ceil(F.col("_bytes") / self.bytes_per_group).alias("_shards")
-        oversize, _ = sized_for_join(sizes.where(is_oversize).select(*self._bucket, shards))
-        sized = join_on(items, oversize, self._bucket, "left").fillna({"_shards": 1})
-        mined = materialize(fold(self._mine_overlaps(sized, tasks) if by_overlap else self._mine_shards(sized, tasks)))
-        identity = [*self._bucket, "template", "cluster"]
-        still_open = mined.where("_open").select(*identity).distinct().toDF(*self._bucket, "pattern", "seed")
-        survivors, survivor_count = materialize_counted(still_open, in_loop=True)
-        if not survivor_count:
-            return mined.drop("_open")
-
-        stalled = by_overlap or 2 * survivor_count > measured["oversize_items"]
-        above = self._level(survivors, stalled, lambda rows: rows)
-        finished, _ = sized_for_join(
-            above.select(*survivors.columns, "template", "cluster").toDF(*identity, "_template", "_cluster")
-        )
-        return (
-            join_on(mined, finished, identity, "left")
-            .withColumns({name: F.coalesce(f"_{name}", name) for name in ("template", "cluster")})
-            .drop("_open", "_template", "_cluster")
-        )
-
-    def _mine_shards(self, sized: DataFrame, tasks: int) -> DataFrame:
-        shard = F.pmod(F.xxhash64("pattern", "seed"), F.col("_shards"))
-        return self._mine(sized.withColumns({"_group": shard, "_open": F.col("_shards") > 1}).drop("_shards"), tasks)
-
-    def _mine_overlaps(self, sized: DataFrame, tasks: int) -> DataFrame:
-        """Put each item into the largest cluster proposed for it; any part of a proposal is a valid cluster."""
-        large = sized.where(F.col("_shards") > 1).withColumn(
-            "_item", fingerprint(F.to_json(F.struct(*self._bucket, "pattern", "seed")))
-        )
-        choices = self._propose(large).groupBy("_item").agg(F.max(F.struct("members", "tile", "serial")).alias("_best"))
-        chosen = materialize(
-            large.join(choices, "_item", "left")
-            .withColumn("_group", F.when(F.col("_best.members") > 1, F.xxhash64("_best")))
-            .withColumn("_open", F.col("_best").isNotNull())
-            .drop("_item", "_best", "_shards")
-        )
-        alone = chosen.where(F.col("_group").isNull()).drop("_group")
-        return (
-            self._mine_shards(sized.where(F.col("_shards") <= 1), tasks)
-            .unionByName(self._mine(chosen.where(F.col("_group").isNotNull()), tasks))
-            .unionByName(alone.withColumns({"template": F.col("pattern"), "cluster": F.col("seed")}))
+        """Replace ``pattern`` with the finished ``template``, and ``seed`` with that of the ``cluster``."""
+        return self._cluster(items, {})
+
+    def summarize(self, items: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+        """One row per cluster, with each column in ``totals`` combined by its "sum", "min" or "max"."""
+        return self._cluster(items, totals)
+
+    def _cluster(self, items: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+        bucket = F.to_json(F.struct(*self.by, "token_count", "head"))
+        rank = F.shiftrightunsigned(F.xxhash64("pattern", "seed"), 12) / 2**52 - F.col("seed").isNotNull().cast("int")
+        carried = items.drop("pattern", "seed").columns
+        items = items.withColumns({"_part": bucket, "_rank": rank}).select(*_WORKING, *carried)
+        tasks, large_count = self._measure(items)
+        if not large_count:
+            return self._pass_through(items, totals, tasks)
+
+        with Scratch(items.sparkSession) as scratch:
+            finished, stalls, split_due = [], 0, False
+            while large_count:
+                oversize, _ = sized_for_join(self._sizes(items).where("_shards > 1").select("_part"))
+                small, large = (items.join(oversize, "_part", how) for how in ("left_anti", "left_semi"))
+                finished.append(self._pass_through(small.select(*items.columns), totals, tasks))
+                if split_due:
+                    waiting = self._split(large, scratch)
+                else:
+                    taken, waiting = self._generation(large.select(*items.columns), scratch)
+                    finished.append(_fold(taken, totals))
+                items, count_before = scratch.store(waiting.select(*items.columns)), large_count
+                tasks, large_count = self._measure(items)
+                stalled = not split_due and 2 * large_count > count_before
+                stalls += stalled
+                split_due = stalled and stalls.bit_count() == 1
+            finished.append(self._pass_through(items, totals, tasks))
+            return materialize(reduce(DataFrame.unionByName, finished))
+
+    def _sizes(self, items: DataFrame) -> DataFrame:
+        """Per part: its ``_items``, the tasks that it fills as ``_shards``, and the rank ``_cut`` that fills one."""
+        seeds, total = F.sum(F.when(F.col("seed").isNotNull(), _weight()).otherwise(0)), F.sum(_weight())
+        first = F.min("_rank")
+        first_new = F.greatest(first, F.lit(0.0))
+        cut = (
+            F.when(total <= self.bytes_per_group, 1.0)
+            .when(seeds >= self.bytes_per_group, first - first * self.bytes_per_group / seeds)
+            .otherwise(first_new + (1 - first_new) * (self.bytes_per_group - seeds) / (total - seeds))
         )
+        shards = F.ceil(total / self.bytes_per_group)
+        return items.groupBy("_part").agg(F.count("*").alias("_items"), shards.alias("_shards"), cut.alias("_cut"))
+
+    def _measure(self, items: DataFrame) -> tuple[int, int]:
+        """The number of tasks for the parts that fit one, and the number of items in the other parts."""
+        sizes = items.groupBy("_part").agg(F.count("*").alias("items"), F.sum(_weight()).alias("bytes"))
+        fits = F.col("bytes") <= self.bytes_per_group
+        small_bytes, large_count = sizes.agg(
+            F.sum(F.when(fits, F.col("bytes"))), F.sum(F.when(~fits, F.col("items")))
+        ).first()
+        tasks = min((small_bytes or 0) // self.bytes_per_group, _MOST_TASKS)
+        return max(items.sparkSession.sparkContext.defaultParallelism, tasks) if small_bytes else 1, large_count or 0
+
+    def _pass_through(self, items: DataFrame, totals: Mapping[str, str], tasks: int) -> DataFrame:
+        """Mine each part in one task. Patterns do not travel back, and with ``totals`` only clusters do."""
+        settings, carried = self.settings, items.drop(*_WORKING).schema
+        combiners = [_TOTALS.get(totals.get(name)) for name in carried.names]
 
-    def _propose(self, large: DataFrame) -> DataFrame:
-        """Mine overlapping tiles on trial. A tile without a merge proves its items dissimilar, and reports nothing."""
-        settings = self.settings
-
-        def trial(rows: Iterator[tuple]) -> Iterator[tuple]:
-            tile = list(rows)
-            templates = _greedy_pass(tile, settings)
-            members = Counter(templates)
-            if len(members) < len(tile):
-                for (_, _, item, tile_id, *_), template in zip(tile, templates):
-                    yield item, members[template], tile_id, template.serial
-
-        # Tile (i, j) of a block holds the i-th share of its new items and the j-th share of all its items.
-        block, draw, zero = F.col("_block"), F.xxhash64("_item"), F.lit(0).cast("bigint")
-        own_row, own_column = F.pmod(draw, block["rows"]), F.pmod(draw, block["columns"])
-        down = F.transform(F.sequence(zero, block["rows"] - 1), lambda i: F.xxhash64(block["feature"], i, own_column))
-        along = F.transform(F.sequence(zero, block["columns"] - 1), lambda j: F.xxhash64(block["feature"], own_row, j))
-        tile_ids = F.when(F.col("seed").isNull(), F.array_union(down, along)).otherwise(down)
-        copies = self._blocks(large).withColumn("_tile", F.explode(tile_ids))
-        tiled = copies.select("pattern", "seed", "_item", "_tile", *self._bucket)
-        schema = "_item binary, members int, tile bigint, serial int"
-        return map_sorted_groups(tiled, ["_tile", *self._bucket], _seeds_first(), trial, schema)
-
-    def _blocks(self, large: DataFrame) -> DataFrame:
-        """Copy items into blocks so that any two similar ones, not both seeds, share a block.
-
-        Two items with k features in common share one outside the k - 1 commonest of each (prefix filtering).
+        def mine(rows: Iterator[tuple]) -> Iterator[tuple]:
+            clusters, members = Clusters(settings), {}
+            for row in rows:
+                tokens = (row[0] or "").split(" ")
+                if row[1] is None and (number := clusters.first_similar(tokens)) is not None:
+                    clusters.widen(number, tokens)
+                    members[number].append(row)
+                else:
+                    members[clusters.start(tokens)] = [row]
+            outcomes = defaultdict(list)
+            for number, own in members.items():
+                pattern, seed = own[0][:2]
+                template = None if pattern is None else clusters.template(number)
+                outcomes[template, seed] += (row[len(_WORKING) :] for row in own)
+            for outcome, values in outcomes.items():
+                yield from ((*row, *outcome) for row in ([_combine(values, combiners)] if totals else values))
+
+        schema = StructType([*carried, *StructType.fromDDL("template string, cluster bigint")])
+        return map_sorted_groups(items, ["_part"], _ORDER, mine, schema, tasks)
+
+    def _generation(self, items: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The items that the next clusters of each part take, with ``template`` and ``cluster``, and the others."""
+        blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(_VERDICT)]
+        own_id = fingerprint(F.to_json(F.struct("_part", "pattern", "seed")))
+        undecided = items.select(*blank, "*").withColumn("_founder", own_id)
+        columns, founders, settled, is_first = undecided.columns, undecided.limit(0), [], True
+        while True:
+            sizes, part_count = sized_for_join(self._sizes(undecided))
+            if not part_count:
+                break
+            placed, is_early = undecided.join(sizes, "_part"), F.col("_rank") <= F.col("_cut")
+            apply = partial(_judge, self.settings, may_start=is_first, may_widen=True)
+            early = founders.unionByName(placed.where(is_early).select(*columns))
+            applied = scratch.store(map_sorted_groups(early, ["_part"], _ORDER, apply, early.schema))
+            founders = applied.where("_state = 'founder'")
+
+            every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+            copies = founders.join(sizes, "_part").select(*columns, every_shard.alias("_shard"))
+            later = placed.where(~is_early).select(*columns, F.pmod(F.xxhash64("_rank"), "_shards").alias("_shard"))
+            sift = partial(_judge, self.settings, may_start=False, may_widen=False)
+            sifted = map_sorted_groups(copies.union(later), ["_part", "_shard"], _ORDER, sift, later.schema)
+            sifted = scratch.store(sifted.drop("_shard").where("_state != 'founder'"))
+            settled += [applied.where("_state != 'founder'"), sifted]
+            undecided, is_first = sifted.where("_state = 'undecided'"), False
+
+        judged = reduce(DataFrame.union, settled)
+        members = judged.where("_state = 'member'").union(founders).drop("_state", "template", *_WORKING)
+        templates = founders.select("_founder", "template", F.col("seed").alias("cluster"))
+        return join_on(members, templates, ["_founder"]).drop("_founder"), judged.where("_state = 'waiting'")
+
+    def _split(self, items: DataFrame, scratch: Scratch) -> DataFrame:
+        """Divide parts where no similar pair crosses.
+
+        Two items with k features in common share one outside the k - 1 commonest of each (prefix filtering). Items
+        are connected through those rarer features, and an item without any is a part of its own.
         """
-        tokens = F.split("pattern", " ")
-        if self.settings.similarity == "jaccard":
+        by_position, tokens = self.settings.similarity == "position", F.split("pattern", " ")
+        if not by_position:
             tokens = F.array_remove(F.array_distinct(tokens), self.settings.wildcard)
-        place = ["pos"] if self.settings.similarity == "position" else []
+        needed = F.ceil(F.array_size(tokens) * self.settings.threshold - 1e-9).cast("int")
+        named = items.withColumn("node", F.xxhash64("_part", "pattern", "seed"))
         features = (
-            large.withColumns({"weight": _weight(), "bucket": F.xxhash64(*self._bucket)})
-            .select("_item", "seed", "weight", "bucket", F.posexplode(tokens))
+            named.select("node", "_part", needed.alias("needed"), F.posexplode(tokens))
             .where(F.col("col") != self.settings.wildcard)
-            .select("_item", "seed", "weight", F.xxhash64("bucket", *place, "col").alias("feature"))
-        )
-        common = features.groupBy("feature").agg(
-            F.count("*").alias("holders"),
-            self._shards(F.when(F.col("seed").isNull(), F.col("weight"))).alias("rows"),
-            self._shards(F.col("weight")).alias("columns"),
+            .select("node", "needed", F.xxhash64("_part", *["pos"] * by_position, "col").alias("feature"))
         )
-        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "feature", "rows", "columns")))
-        shared = (
-            join_on(features, common.where((F.col("holders") > 1) & (F.col("rows") > 0)), ["feature"])
-            .groupBy("_item")
-            .agg(rarest_first.alias("_shared"))
-        )
-        spare = F.array_size("_shared") - F.ceil(F.array_size(tokens) * self.settings.threshold - 1e-9).cast("int")
-        # A bucket of few, long lines needs fewer copies as one block than as a block per token.
-        whole = F.struct(*(F.col("_shards").alias(name) for name in ("holders", "feature", "rows", "columns")))
-        blocks = F.when(4 * F.col("_shards") <= F.col("token_count"), F.array(whole))
-        return (
-            large.join(shared, "_item")
-            .where(spare >= 0)
-            .withColumn("_block", F.explode(blocks.otherwise(F.slice("_shared", 1, spare + 1))))
-        )
-
-    def _mine(self, grouped: DataFrame, tasks: int) -> DataFrame:
-        """One greedy pass per bucket and ``_group``; the callers bound the size of a group."""
-        settings = self.settings
-        ordered = grouped.select("pattern", "seed", *grouped.drop("pattern", "seed").columns)
-
-        def mine(rows: Iterator[tuple]) -> Iterator[tuple]:
-            group = list(rows)
-            for row, template in zip(group, _greedy_pass(group, settings)):
-                yield *row, None if row[0] is None else template.text, group[template.serial][1]
-
-        schema = StructType([*ordered.schema, *StructType.fromDDL("template string, cluster bigint")])
-        return map_sorted_groups(ordered, ["_group", *self._bucket], _seeds_first(), mine, schema, tasks).drop("_group")
-
-    def _shards(self, weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / self.bytes_per_group)
+        shared = features.groupBy("feature").agg(F.count("*").alias("holders")).where("holders > 1")
+        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "feature")))["feature"].alias("features")
+        ranked = join_on(features, shared, ["feature"]).groupBy("node", "needed").agg(rarest_first)
+        rare = F.slice("features", 1, F.greatest(F.array_size("features") - F.col("needed") + 1, F.lit(0)))
+        parts = scratch.store(connected_components(ranked.select(F.col("node").alias("a"), F.explode(rare).alias("b"))))
+        part = F.md5(F.concat_ws(" ", "_part", F.coalesce("component", "node")))
+        return named.join(parts, "node", "left").withColumn("_part", part)
 
 
 def _weight() -> Column:
@@ -199,15 +198,34 @@ def _weight() -> Column:
     return F.octet_length("pattern") + _OVERHEAD_PER_TOKEN * (F.col("token_count") + 1)
 
 
-def _seeds_first() -> list[Column]:
-    return [F.asc_nulls_last("seed"), F.asc("pattern")]
-
-
-def _greedy_pass(rows: list[tuple], settings: Settings) -> list[Template]:
-    """The cluster of each ``(pattern, seed, ...)`` row; a template's serial is the row that started it."""
-    bucket, templates = Bucket(settings), []
-    for serial, row in enumerate(rows):
-        tokens = (row[0] or "").split(" ")
-        template = bucket.absorb(tokens) if row[1] is None else None
-        templates.append(template or bucket.start(tokens, serial))
-    return templates
+def _judge(settings: Settings, rows: Iterator[tuple], may_start: bool, may_widen: bool) -> Iterator[tuple]:
+    """Give ordered rows their state: founder, member, waiting or undecided. Earlier founders bring their clusters."""
+    clusters, founders = Clusters(settings), []
+    for state, own_id, template, pattern, seed, *rest in rows:
+        tokens = pattern.split(" ")
+        number = clusters.first_similar(tokens) if state != "founder" and seed is None else None
+        if number is None and (may_start or state == "founder"):
+            clusters.widen(clusters.start(tokens), (template or pattern).split(" "))
+            founders.append((own_id, pattern, seed, *rest))
+        elif number is None:
+            yield "waiting", own_id, None, pattern, seed, *rest
+        elif may_widen or clusters.covers(number, tokens):
+            clusters.widen(number, tokens)
+            yield "member", founders[number][0], None, None, seed, *rest
+        else:
+            yield "undecided", own_id, None, pattern, seed, *rest
+    for number, (own_id, *rest) in enumerate(founders):
+        yield "founder", own_id, clusters.template(number), *rest
+
+
+def _combine(rows: list[tuple], combiners: list) -> Iterator:
+    for values, combine in zip(zip(*rows), combiners):
+        present = [value for value in values if value is not None] if combine else None
+        yield combine(present) if present else values[0]
+
+
+def _fold(members: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    if not totals:
+        return members
+    combined = (F.call_function(kind, F.col(name)).alias(name) for name, kind in totals.items())
+    return members.groupBy(*members.drop(*totals).columns).agg(*combined)

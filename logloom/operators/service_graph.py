@@ -12,7 +12,7 @@ from logloom.functions.times import HOUR, slot_start, time_slot
 from logloom.operators.core.groups import map_sorted_groups
 from logloom.operators.core.joins import join_on, sized_for_join, with_group_totals
 from logloom.operators.events import parse_events
-from logloom.session import materialize, materialize_counted, materialize_measured
+from logloom.session import Scratch, materialize, materialize_counted, materialize_measured
 
 EDGES_PER_TASK = 1_000_000
 
@@ -96,20 +96,21 @@ def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFr
     )
     nodes = edges.select("hour", F.explode(F.array(*_EDGE)).alias("service")).distinct()
     scores = materialize(with_group_totals(nodes, ["hour"], nodes=F.count("*")).withColumn("score", 1 / F.col("nodes")))
-    for _ in range(_steps_needed(damping, tolerance)):
-        flows = join_on(links, scores, node).select(
-            "hour", F.col("target_service").alias("service"), (F.col("score") * F.col("share")).alias("flow")
-        )
-        received = flows.groupBy(*node).agg(F.sum("flow").alias("received"))
-        undirected = received.groupBy("hour").agg((1 - F.sum("received")).alias("undirected"))
-        score = F.coalesce("received", F.lit(0.0)) + F.col("undirected") / F.col("nodes")
-        scores, measured = materialize_measured(
-            join_on(scores.join(received, node, "left"), undirected, ["hour"]).select(
-                *node, "nodes", F.abs(score - F.col("score")).alias("moved"), score.alias("score")
-            ),
-            in_loop=True,
-            moved=F.sum("moved"),
-        )
-        if measured["moved"] < tolerance:
-            break
-    return scores.select(*node, "score")
+    with Scratch(edges.sparkSession) as scratch:
+        for _ in range(_steps_needed(damping, tolerance)):
+            scores, measured = scratch.store_measured(_next_scores(links, scores, node), moved=F.sum("moved"))
+            if measured["moved"] < tolerance:
+                break
+        return materialize(scores.select(*node, "score"))
+
+
+def _next_scores(links: DataFrame, scores: DataFrame, node: list[str]) -> DataFrame:
+    flows = join_on(links, scores, node).select(
+        "hour", F.col("target_service").alias("service"), (F.col("score") * F.col("share")).alias("flow")
+    )
+    received = flows.groupBy(*node).agg(F.sum("flow").alias("received"))
+    undirected = received.groupBy("hour").agg((1 - F.sum("received")).alias("undirected"))
+    score = F.coalesce("received", F.lit(0.0)) + F.col("undirected") / F.col("nodes")
+    return join_on(scores.join(received, node, "left"), undirected, ["hour"]).select(
+        *node, "nodes", F.abs(score - F.col("score")).alias("moved"), score.alias("score")
+    )

@@ -2,11 +2,11 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.times import HOUR, end_of, in_days_up_to, slot_start, time_slot, utc_date
-from logloom.operators.core.joins import join_on
+from logloom.operators.core.joins import join_on, sized_for_join
 from logloom.operators.core.ordering import top_per_group
 from logloom.operators.statistics import WEEK
 from logloom.session import materialize
@@ -114,22 +114,34 @@ def spikes(
 def sample_per_template(rows: DataFrame, size: int = 10, seed: int = 1) -> DataFrame:
     """Draw ``size`` rows per ``template_id``, uniformly and without replacement, with the ``weight`` of each.
 
-    Every row gets an exponential waiting time hashed from its content, and the shortest waits win, so the draw
-    is independent of row order and task retries. Of n equal rows only the first ``size`` arrivals are
-    generated: the gap before the next one is exponential with the number of rows still waiting as its rate.
+    A template's n rows are ordered by a hash of their content and cut into about √n slots. Distinct places among
+    the n are drawn, and the slots' sizes tell where they lie, so only the rows of those few slots are shuffled.
+    The draw is independent of row order and task retries, and equal rows take separate places.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    key, slot = ["template_id"], ["template_id", "_slot"]
     content = F.xxhash64(F.lit(seed), *rows.columns, *(F.col(name).isNull() for name in rows.columns))
-
-    def add_gap(waited, turn):
-        uniform = (F.shiftrightunsigned(F.xxhash64("_content", turn), 11) + 1) / 2**53
-        return waited - F.log(uniform) / (F.col("_copies") - turn)
-
-    arrivals = (
-        copies.withColumn("_content", content)
-        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
-        .withColumn("_wait", F.aggregate(F.sequence(F.lit(0), "_turn"), F.lit(0.0), add_gap))
+    totals, _ = sized_for_join(rows.groupBy(*key).agg(F.count("*").alias("_total")))
+    slotted = join_on(rows, totals, key).withColumns(
+        {"_content": content, "_slot": F.pmod(content, F.ceil(F.sqrt("_total")))}
     )
-    drawn = top_per_group(arrivals, ["template_id"], ["_wait", "_content"], size, "_place")
-    weights = rows.groupBy("template_id").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    return join_on(drawn, weights, ["template_id"]).select(*rows.columns, "weight")
+
+    def draw(places: Column, last: Column) -> Column:
+        """Floyd's step: a place up to ``last``, or ``last`` itself if that place is taken."""
+        place = F.pmod(F.xxhash64(F.lit(seed), "template_id", last), last + 1)
+        return F.array_append(places, F.when(F.array_contains(places, place), last).otherwise(place))
+
+    def own_places(counted: DataFrame, places: Column, within: list[str], order: str) -> DataFrame:
+        """Lay the runs of ``count`` rows end to end, and keep the ``_places`` in each, counted from its start."""
+        start = F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+        shifted = F.transform(places, lambda place: place - F.col("_start"))
+        inside = F.filter(shifted, lambda place: (place >= 0) & (place < F.col("count")))
+        return counted.withColumn("_start", start).withColumn("_places", inside).where(F.size("_places") > 0)
+
+    steps = F.sequence(F.greatest(F.col("_total") - size, F.lit(0)), F.col("_total") - 1)
+    drawn = F.aggregate(steps, F.array().cast("array<bigint>"), draw)
+    hit_slots = own_places(slotted.groupBy(*slot, "_total").count(), drawn, key, "_slot")
+    wanted, _ = sized_for_join(hit_slots.select(*slot, "_places"))
+    candidates = join_on(slotted, wanted, slot).withColumn("_row", F.struct("_content", *rows.columns))
+    copies = candidates.groupBy(*slot, "_total", "_places", "_row").count()
+    chosen = own_places(copies, F.col("_places"), slot, "_row").withColumn("_place", F.explode("_places"))
+    return chosen.select("_row.*", F.greatest(F.col("_total") / size, F.lit(1.0)).alias("weight")).drop("_content")

@@ -1,6 +1,5 @@
 """Train and save the severity and triage classifiers, and apply saved ones."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +23,21 @@ def train_triage(rows: DataFrame, labels: DataFrame, model_path: str) -> DataFra
 def predict_severity(templates: DataFrame, model_path: str) -> DataFrame:
     """Add the ``predicted`` severity of each ``template``."""
     worded = templates.withColumn("terms", classifiers.text_terms(F.col("template")))
-    return classifiers.predict(PipelineModel.load(model_path), worded)
+    return _predict(worded, model_path, SEVERITIES[0])
 
 
 def predict_triage(rows: DataFrame, model_path: str) -> DataFrame:
     """The ``predicted`` label of each ``template_id`` in the log table."""
-    return classifiers.predict(PipelineModel.load(model_path), classifiers.triage_terms(rows))
+    return _predict(materialize(classifiers.triage_terms(rows)), model_path, TRIAGE_LABELS[0])
 
 
 def _train(examples: DataFrame, model_path: str, default: str) -> DataFrame:
-    """Without any train row there is no model to save, and every prediction is ``default``."""
+    """Without any train row the model is empty, and every prediction is ``default``."""
     examples = materialize(examples)
-    model = classifiers.train(examples)
-    if model is None:
-        return examples.withColumn("predicted", F.lit(default))
-    model.save(model_path)
-    return classifiers.predict(model, examples)
+    classifiers.train(examples).write.parquet(model_path)
+    return _predict(examples, model_path, default)
+
+
+def _predict(rows: DataFrame, model_path: str, default: str) -> DataFrame:
+    model = rows.sparkSession.read.schema(classifiers.MODEL_SCHEMA).parquet(model_path)
+    return classifiers.predict(model, rows, default)

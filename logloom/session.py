@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -56,32 +56,20 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, in_loop: bool = False) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor.
-
-    A checkpoint inherits the estimated size of its plan, and every join multiplies that estimate. After some
-    twenty steps of an iteration the number has millions of digits, and planning stalls. So what feeds the
-    next step ``in_loop`` is written as a table instead, whose size Spark takes from its files.
-    """
-    spark = rows.sparkSession
-    if not in_loop:
-        shared_folder(spark)
-        return rows.checkpoint()
-    folder = new_workspace(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, in_loop: bool = False, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and take aggregates of them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, in_loop), observation.get
+    return _measured(materialize, rows, measures)
 
 
-def materialize_counted(rows: DataFrame, in_loop: bool = False) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
-    stored, measured = materialize_measured(rows, in_loop, rows_stored=F.count("*"))
+    stored, measured = materialize_measured(rows, rows_stored=F.count("*"))
     return stored, measured["rows_stored"]
 
 
@@ -116,9 +104,7 @@ class Scratch:
 
     def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Store ``rows`` and take aggregates of them in the same pass."""
-        observation = Observation()
-        observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        return self.store(observed), observation.get
+        return _measured(self.store, rows, measures)
 
     def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Store ``rows`` and count them in the same pass."""
@@ -129,3 +115,11 @@ class Scratch:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return store(observed), observation.get

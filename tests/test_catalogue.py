@@ -1,4 +1,6 @@
 from collections import Counter, defaultdict
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,6 +10,7 @@ from logloom.operators.mining.evaluation import agreement_with_known
 from logloom.queries import lines as line_queries
 from logloom.queries import mining
 from logloom.settings import Settings
+from logloom.sources.tables import read_table
 from tests.awkward_tables import read_rows
 from tests.brute_force import WILDCARD, assert_dissimilar, assert_lawful, covers, fill_in, head, split, tokenize
 from tests.comparing import assert_same_rows
@@ -80,8 +83,19 @@ def test_a_bucket_too_large_for_one_task_is_still_lawful(spark, many_partitions,
     labelled = label_final(frame(spark, texts), bytes_per_group=bytes_per_group).orderBy("line_id").collect()
     assert [row.raw for row in labelled] == texts
     assert_lawful([(row.raw, row.template) for row in labelled])
-    reshuffled = mine_templates(frame(spark, texts[::-1]).repartition(5), bytes_per_group=bytes_per_group)
-    assert_same_rows(reshuffled, Counter(row.template for row in labelled).items())
+    for other_budget in (3 * bytes_per_group, 10**9):
+        reshuffled = mine_templates(frame(spark, texts[::-1]).repartition(5), bytes_per_group=other_budget)
+        assert_same_rows(reshuffled, Counter(row.template for row in labelled).items())
+
+
+@pytest.mark.parametrize(
+    ("similarity", "bytes_per_group"), [("position", 160_000), ("position", 40_000), ("jaccard", 160_000)]
+)
+def test_the_size_of_a_task_does_not_change_the_templates(spark, medium_data, similarity, bytes_per_group):
+    mine = partial(mine_templates, read_table(spark, medium_data, "raw_lines"), example="line_id")
+    settings, shared = Settings(similarity=similarity), Path(spark.conf.get("spark.checkpoint.dir"))
+    assert_same_rows(mine(settings=settings, bytes_per_group=bytes_per_group), mine(settings=settings))
+    assert not list(shared.glob("step*"))
 
 
 def test_late_heads_share_a_bucket(spark):
@@ -158,7 +172,9 @@ def test_update_of_a_bucket_with_more_saved_templates_than_fit_a_task(spark, man
     table = spark.createDataFrame(
         [(key, *rest) for key, rest in saved.items()], "cluster_id bigint, template string, line_count bigint"
     )
-    assert_lawful_update(saved, texts, update_catalogue(table, frame(spark, texts), bytes_per_group=4000).collect())
+    updated = update_catalogue(table, frame(spark, texts), bytes_per_group=4000).collect()
+    assert_lawful_update(saved, texts, updated)
+    assert_same_rows(update_catalogue(table, frame(spark, texts)), updated)
 
 
 def test_extending_keeps_heads_and_reports_widened_templates(spark):

@@ -11,7 +11,7 @@ from logloom.operators.core.components import connected_components
 from logloom.operators.core.groups import map_sorted_groups
 from logloom.operators.core.joins import join_on, sized_for_join, tiled_join
 from logloom.operators.core.ordering import exact_quantiles, look_back, number_rows
-from logloom.session import materialize
+from logloom.session import Scratch
 from tests.comparing import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -70,9 +70,10 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
 
 def test_size_estimates_do_not_snowball_in_a_loop(spark, capsys):
     rows = spark.range(3)
-    for _ in range(6):
-        rows = materialize(rows.join(rows, "id"), in_loop=True)
-    rows.explain("cost")
+    with Scratch(spark) as scratch:
+        for _ in range(6):
+            rows = scratch.store(rows.join(rows, "id"))
+        rows.explain("cost")
     assert re.search(r"sizeInBytes=[0-9.]+ (B|KiB)", capsys.readouterr().out)
 
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.operators.learning.hours import HOURS_IN_ONE_PASS, score_hours
+from logloom.operators.learning import classifiers
+from logloom.operators.learning.hours import score_hours
 from logloom.operators.learning.topics import cluster_topics
 from logloom.plans import training
 from logloom.queries import learning
@@ -86,9 +87,8 @@ def test_topics_do_not_depend_on_partitioning(spark, small_data, configure):
     assert_same_rows(cluster_topics(templates.repartition(5), topics=4), expected)
 
 
-@pytest.mark.parametrize("hours_in_one_pass", [HOURS_IN_ONE_PASS, 1], ids=["one pass", "iterated"])
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
-def test_hour_scores_equal_a_dense_decomposition(spark, request, tables, hours_in_one_pass):
+def test_hour_scores_equal_a_dense_decomposition(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = [row for row in read_rows(data_dir, "past_rows") if row["ts"] and row["template_id"] is not None]
     counts = Counter((row["ts"].replace(minute=0, second=0, microsecond=0), row["template_id"]) for row in rows)
@@ -97,10 +97,25 @@ def test_hour_scores_equal_a_dense_decomposition(spark, request, tables, hours_i
     centred = np.log1p(matrix) - np.log1p(matrix).mean(axis=0)
     leading = np.linalg.svd(centred, full_matrices=False)[2][:3]
     scores = ((centred - centred @ leading.T @ leading) ** 2).sum(axis=1)
-    scored = score_hours(read_table(spark, data_dir, "past_rows"), hours_in_one_pass=hours_in_one_pass)
+    scored = score_hours(read_table(spark, data_dir, "past_rows"))
     assert_same_rows(scored, zip(hours, matrix.sum(axis=1).tolist(), scores.tolist()))
 
 
 def test_a_single_hour_is_its_own_normal(spark):
     rows = spark.sql("SELECT 't' AS template_id, timestamp_seconds(5) AS ts")
     assert score_hours(rows).first().score == pytest.approx(0)
+
+
+def test_too_many_hours_are_refused_before_they_are_gathered(spark):
+    rows = spark.range(11).selectExpr("'t' AS template_id", "timestamp_seconds(3600 * id) AS ts")
+    with pytest.raises(ValueError, match="11 hours"):
+        score_hours(rows, max_hours=10)
+
+
+def test_a_rare_term_decides_among_any_number_of_common_ones(spark):
+    common = [f"word{number}" for number in range(25_000)]
+    rows = [(label, "train", common) for label in ("INFO", "ERROR") * 3]
+    rows += [("ERROR", "train", ["meltdown"]), ("INFO", "train", ["fine"])]
+    model = classifiers.train(spark.createDataFrame(rows, "label string, split string, terms array<string>"))
+    asked = spark.createDataFrame([(1, ["meltdown", "word1"]), (2, ["fine", "unseen"])], "id int, terms array<string>")
+    assert_same_rows(classifiers.predict(model, asked, "INFO"), [(1, "ERROR"), (2, "INFO")])

@@ -50,6 +50,11 @@ def test_a_week_is_pushed_to_the_scan_and_a_top_list_is_cut_before_the_shuffle(t
     assert "10, Partial" in plan
 
 
+def test_sampling_picks_its_slots_before_any_row_is_shuffled(table):
+    plan = plan_of(trends.sample_per_template(table("past_rows")))
+    assert plan.rpartition("Exchange hashpartitioning")[2].count("BroadcastHashJoin") == 2
+
+
 def test_a_merge_reads_only_the_partitions_it_touches(spark, table, tmp_path):
     backfill_stats(table("past_rows"), str(tmp_path), date(2026, 2, 12))
     touched = stats_table(spark, str(tmp_path)).read_partitions_of(spark.sql("SELECT '2026-02-11' AS date"))
