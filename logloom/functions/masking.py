@@ -1,8 +1,11 @@
-"""Masking as column expressions."""
+"""Masking as column expressions. A rule runs in one engine for all texts: the JVM, unless it is unsafe there."""
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 
+import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +14,31 @@ from logloom.settings import DEFAULTS, MaskRule, Settings
 
 def apply_rule(text: Column, rule: MaskRule, settings: Settings = DEFAULTS) -> Column:
     """Replace the matches of one rule; its name is literal text, also where it holds ``$`` or a backslash."""
-    replacement = re.sub(r"[\\$]", r"\\\g<0>", settings.placeholder(rule.name))
-    # With (?d) only LF ends a line, so "." means the same here as in Python, where parameters are extracted.
-    return F.regexp_replace(text, f"(?d){rule.pattern}", replacement)
+    if rule.expression.java is None:
+        return apply_in_python(text, [rule], settings)["masked"]
+    return F.regexp_replace(text, rule.expression.java, re.sub(r"[\\$]", r"\\\g<0>", settings.placeholder(rule.name)))
+
+
+def apply_in_python(text: Column, rules: Sequence[MaskRule], settings: Settings = DEFAULTS) -> Column:
+    """Apply any number of rules in one step. Gives a struct of the ``masked`` text and the number of ``rules_hit``."""
+    sources = [(rule.expression.python, settings.placeholder(rule.name).replace("\\", r"\\")) for rule in rules]
+
+    @F.pandas_udf("masked string, rules_hit int")
+    def apply_all(texts: pd.Series) -> pd.DataFrame:
+        steps = [(regex.compile(source).subn, replacement) for source, replacement in sources]
+
+        def apply(value: str | None) -> tuple[str | None, int]:
+            hits = 0
+            for replace, replacement in () if value is None else steps:
+                value, matches = replace(replacement, value)
+                hits += matches > 0
+            return value, hits
+
+        return pd.DataFrame(map(apply, texts), columns=["masked", "rules_hit"])
+
+    return apply_all(text)
 
 
 def mask(text: Column, settings: Settings = DEFAULTS) -> Column:
-    """Apply all rules in order. For whole tables, ``operators.patterns.with_masked`` is about twice as fast."""
+    """Apply a short rule list in order. For whole tables, ``operators.patterns.with_masked`` is about twice as fast."""
     return reduce(lambda masked, rule: apply_rule(masked, rule, settings), settings.rules, text)

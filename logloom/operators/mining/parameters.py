@@ -1,29 +1,78 @@
 """Recover the original text behind the placeholders of a line's template.
 
-Masks sit inside tokens, span several of them and swallow one another, so the values cannot be read off by
-comparing tokens. The rules are replayed instead, keeping track of where each character came from. Spark's
-regular expression functions do not report such offsets, which makes this a small, map-only Python step.
+In most lines every value can be read off, from left to right, by its form; that is done in the JVM. But masks can
+also span several tokens and swallow one another. For such lines the rules are replayed, keeping track of where each
+character came from. Spark's regular expression functions do not report such offsets, so that is a Python step.
 """
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.tokens import to_pattern
+from logloom.operators.core.projection import with_columns_once
 from logloom.settings import DEFAULTS, Settings
 
 # Python's \S also stops at four control characters that are not Unicode white space.
 _TOKEN = re.compile(r"[\S\x1c-\x1f]+")
 _TEMPLATES_REMEMBERED = 10_000
 
+# Reading off copies the rest of the line for each value, so it is the faster way only up to some length.
+_LONGEST_READ_OFF = 2000
+_PLACEHOLDER = r"<:(\*|ID|IP|SEQ|HEX|NUM|CMD):>"
+# A placeholder's name followed by the text at its place, of which the group is its value.
+_NAMED_VALUE = (
+    r"^(?:\*|NUM|IP|HEX|ID)((?<=\*)[^ ]++|(?<=NUM)[-+]?[0-9]++|(?<=IP)[0-9]++(?:\.[0-9]++){3}"
+    r"|(?<=HEX)0x[0-9a-fA-F]++|(?<=ID)[0-9a-f]++(?::[0-9a-f]{2,}+(?![A-Za-z0-9]))++)"
+)
+
 
 def with_parameters(
     rows: DataFrame, column: str = "raw", template: str = "template", settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add ``parameters``, one value per placeholder from left to right; the template must cover the line."""
+    line, known = F.col(column), F.col("parameters")
+    masks = {name: getattr(DEFAULTS, name) for name in ("rules", "prefix", "suffix", "delimiters")}
+    if settings != replace(settings, **masks):
+        return rows.withColumn("parameters", replayed_parameters(line, F.col(template), settings))
+    rows = with_columns_once(rows, {"parameters": plain_parameters(line, F.col(template))})
+    others = (F.when(known.isNull(), F.col(name)) for name in (column, template))
+    return rows.withColumn("parameters", F.coalesce(known, replayed_parameters(*others, settings)))
+
+
+def plain_parameters(line: Column, template: Column) -> Column:
+    """The values under the standard masks, or null for a line with a hex sequence, a command or other oddities."""
+
+    def read(state: Column, slot: Column) -> Column:
+        def take(value: Column) -> Column:
+            rest = F.when(value != "", F.substr(state["rest"], slot["skip"] + F.length(value) + 1))
+            return F.struct(rest.alias("rest"), F.array_append(state["values"], value).alias("values"))
+
+        value = F.regexp_extract(F.concat(slot["name"], F.substr(state["rest"], slot["skip"] + 1)), _NAMED_VALUE, 1)
+        return F.transform(F.array(value), take)[0]
+
+    constants, names = F.split(template, _PLACEHOLDER), F.regexp_extract_all(template, F.lit(_PLACEHOLDER))
+    slots = F.zip_with(constants, names, lambda text, name: F.struct(F.length(text).alias("skip"), name.alias("name")))
+    values = F.aggregate(
+        F.filter(slots, lambda slot: slot["name"].isNotNull()),
+        F.struct(to_pattern(line).alias("rest"), F.array().cast("array<string>").alias("values")),
+        read,
+        lambda state: F.when(state["rest"] == F.element_at(constants, -1), state["values"]),
+    )
+    # A hex sequence can swallow the space after it, which leaves no trace if another separator follows.
+    hides_space = line.rlike(r"(?U) (?<=[0-9A-Fa-f]{4} )(?:[\s_]|\z)")
+    is_plain = (F.octet_length(line) <= _LONGEST_READ_OFF) & ~line.contains(DEFAULTS.wildcard) & ~hides_space
+    return F.when(is_plain, values)
+
+
+def replayed_parameters(line: Column, template: Column, settings: Settings = DEFAULTS) -> Column:
+    """The values under any masks."""
 
     @F.pandas_udf("array<string>")
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -31,14 +80,14 @@ def with_parameters(
         for lines, templates in batches:
             yield pd.Series(map(extractor.values, lines, templates), dtype=object)
 
-    return rows.withColumn("parameters", extract(column, template))
+    return extract(line, template)
 
 
 class _Extractor:
     def __init__(self, settings: Settings):
         self._settings = settings
         self._rules = [
-            (re.compile(rule.hint or ""), re.compile(rule.pattern, re.ASCII), settings.placeholder(rule.name))
+            (re.compile(rule.hint or ""), regex.compile(rule.expression.python), settings.placeholder(rule.name))
             for rule in settings.rules
         ]
         placeholders = [settings.wildcard, *(placeholder for _, _, placeholder in self._rules)]

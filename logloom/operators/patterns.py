@@ -1,46 +1,27 @@
 """Mask the variable values in a text column and reduce it to the pattern that mining compares."""
 
-import re
+from itertools import groupby
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.masking import apply_rule
+from logloom.functions.masking import apply_in_python, apply_rule
 from logloom.functions.tokens import count_tokens, head_of, split_tokens, to_pattern
 from logloom.operators.core.projection import with_columns_once
 from logloom.settings import DEFAULTS, MaskRule, Settings
 
-MAX_RULES = 1000
-
-# The JVM recurses once per repetition of a group such as (ab|c)+, and a stack overflow ends the executor.
-_REPEATED_GROUP = re.compile(r"(?<!\\)\)(?:[*+]|\{\d+,\})(?!\+)")
-_LONGEST_TEXT_FOR_RECURSION = 1000
+# Each rule in the JVM makes the plan one level deeper. Later rules share one Python step, with the same meaning.
+_RULES_IN_PLAN = 48
 
 
 def with_masked(rows: DataFrame, column: str = "raw", settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``masked``: the text after all rules in order, whatever its length."""
-    rows, text = rows.withColumn("masked", F.col(column)), F.col("masked")
-    for rule in settings.rules:
-        replaced = _replace(text, rule, settings)
-        if rule.hint:
-            replaced = F.when(text.rlike(rule.hint), replaced).otherwise(text)
-        rows = rows.withColumn("masked", replaced)
-    return rows
+    return _apply_rules(rows.withColumn("masked", F.col(column)), settings, count_hits=False)
 
 
 def with_rule_hits(rows: DataFrame, column: str = "raw", settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``masked`` and ``rules_hit``, the number of rules that matched at their turn."""
-    rows, text = rows.withColumns({"masked": F.col(column), "rules_hit": F.lit(0)}), F.col("masked")
-    for rule in settings.rules:
-        # A match can leave the text as it was only where the rule's placeholder already stands.
-        in_place = text.contains(settings.placeholder(rule.name))
-        other_name = MaskRule(rule.name + "'", rule.pattern)
-        hit = (F.col("_next") != text) | (in_place & (_replace(F.when(in_place, text), other_name, settings) != text))
-        rows = rows.withColumn("_next", _replace(text, rule, settings)).withColumns(
-            {"rules_hit": F.col("rules_hit") + hit.cast("int"), "masked": F.col("_next")}
-        )
-    return rows.drop("_next")
+    return _apply_rules(rows.withColumns({"masked": F.col(column), "rules_hit": F.lit(0)}), settings, count_hits=True)
 
 
 def with_pattern(rows: DataFrame, column: str = "raw", settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,21 +44,35 @@ def with_tokens(rows: DataFrame, column: str = "raw", settings: Settings = DEFAU
 
 def rules_from_table(rules: DataFrame) -> tuple[MaskRule, ...]:
     """Turn rows of ``rule_no``, ``regex_pattern`` and ``mask_with`` into rules, which become part of the plan."""
-    listed = rules.orderBy("rule_no").take(MAX_RULES + 1)
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"A rule list may hold at most {MAX_RULES} rules.")
-    return tuple(MaskRule(row.mask_with, row.regex_pattern) for row in listed)
+    return tuple(MaskRule(row.mask_with, row.regex_pattern) for row in rules.orderBy("rule_no").collect())
+
+
+def _apply_rules(rows: DataFrame, settings: Settings, count_hits: bool) -> DataFrame:
+    def runs_in_jvm(place: int) -> bool:
+        return place < _RULES_IN_PLAN and settings.rules[place].expression.java is not None
+
+    for in_jvm, places in groupby(range(len(settings.rules)), runs_in_jvm):
+        rules = [settings.rules[place] for place in places]
+        if in_jvm:
+            for rule in rules:
+                rows = _count_and_apply(rows, rule, settings) if count_hits else _apply(rows, rule, settings)
+        else:
+            done = apply_in_python(F.col("masked"), rules, settings)
+            hits = {"rules_hit": F.col("rules_hit") + done["rules_hit"]} if count_hits else {}
+            rows = rows.withColumns({"masked": done["masked"]} | hits)
+    return rows
 
 
-def _replace(text: Column, rule: MaskRule, settings: Settings) -> Column:
-    """Apply a rule in the JVM, but hand long texts to Python if the rule could exhaust the stack on them."""
-    if not _REPEATED_GROUP.search(rule.pattern):
-        return apply_rule(text, rule, settings)
-    compiled, placeholder = re.compile(rule.pattern, re.ASCII), settings.placeholder(rule.name)
+def _apply(rows: DataFrame, rule: MaskRule, settings: Settings) -> DataFrame:
+    text = F.col("masked")
+    replaced = apply_rule(text, rule, settings)
+    return rows.withColumn("masked", F.when(text.rlike(rule.hint), replaced).otherwise(text) if rule.hint else replaced)
 
-    @F.pandas_udf("string")
-    def replace_long(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: compiled.sub(lambda _: placeholder, value), na_action="ignore")
 
-    is_long = F.octet_length(text) > _LONGEST_TEXT_FOR_RECURSION
-    return F.when(is_long, replace_long(F.when(is_long, text))).otherwise(apply_rule(text, rule, settings))
+def _count_and_apply(rows: DataFrame, rule: MaskRule, settings: Settings) -> DataFrame:
+    # A match can leave the text as it was only where the rule's placeholder already stands.
+    text = F.col("masked")
+    in_place = text.contains(settings.placeholder(rule.name)) & text.rlike(rule.expression.java)
+    hit = F.when((F.col("_next") != text) | in_place, 1).otherwise(0)
+    rows = rows.withColumn("_next", apply_rule(text, rule, settings))
+    return rows.withColumns({"rules_hit": F.col("rules_hit") + hit, "masked": F.col("_next")}).drop("_next")

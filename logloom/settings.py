@@ -2,27 +2,35 @@
 
 import configparser
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from importlib import resources
 from pathlib import Path
 
+from logloom.dialect import Expression, translate
+from logloom.sources.folders import arrow_path
+
 
 @dataclass(frozen=True)
 class MaskRule:
     """Replace every match of ``pattern`` with the placeholder ``name``.
 
-    ``hint`` is an optional, cheaper expression that occurs in every text the rule can change.
+    The pattern must keep to :mod:`logloom.dialect`, which is checked at once. ``hint`` is an optional, cheaper
+    expression that occurs in every text the rule can change.
     """
 
     name: str
     pattern: str
     hint: str | None = None
+    expression: Expression = field(init=False, repr=False, compare=False)
+
+    def __post_init__(self):
+        object.__setattr__(self, "expression", translate(self.pattern))
 
 
 _START = "(?<![A-Za-z0-9])"
 _END = "(?![A-Za-z0-9])"
-# The same test as _START, placed after a match's first character so that it runs far less often.
-_STARTED = "(?<![A-Za-z0-9].)"
+# The same test as _START, placed after a match's first sign or digit so that it runs far less often.
+_STARTED = "(?<![A-Za-z0-9][+-9])"
 _LOWER_WORD = "[0-9a-f]{6,}+" + _END
 _UPPER_WORD = "(?:[0-9A-F]{4})++" + _END
 
@@ -98,12 +106,19 @@ DEFAULTS = Settings()
 
 
 def load_settings(path: str | None = None) -> Settings:
-    """Read a settings file, by default the packaged ``mining.ini``. Section names are free."""
-    source = Path(path) if path else resources.files(__package__) / "mining.ini"
+    """Read a settings file by path or URI, by default the packaged ``mining.ini``. Section names are free."""
     parser = configparser.ConfigParser(interpolation=None)
-    parser.read_string(source.read_text(encoding="utf-8"))
+    parser.read_string(_read_file(path).decode())
     given = {key: value for section in parser.values() for key, value in section.items()}
-    return Settings(**{field: convert(given[key]) for key, (field, convert) in _FILE_KEYS.items() if key in given})
+    return Settings(**{name: convert(given[key]) for key, (name, convert) in _FILE_KEYS.items() if key in given})
+
+
+def _read_file(path: str | None) -> bytes:
+    if not path or ":/" not in path:
+        return (Path(path) if path else resources.files(__package__) / "mining.ini").read_bytes()
+    system, inner_path = arrow_path(path)
+    with system.open_input_stream(inner_path) as stream:
+        return stream.read()
 
 
 def _parse_rules(text: str) -> tuple[MaskRule, ...]:

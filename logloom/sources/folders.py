@@ -1,5 +1,9 @@
 """Paths on any file system that Spark can read."""
 
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -61,3 +65,8 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """How a Python worker, which has no Hadoop client, reaches the URI of a ``Location``."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))

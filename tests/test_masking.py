@@ -1,4 +1,5 @@
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -6,11 +7,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logloom.functions.masking import mask
-from logloom.operators.patterns import with_masked, with_rule_hits, with_tokens
+from logloom.functions.masking import apply_in_python, apply_rule, mask
+from logloom.operators.mining.parameters import with_parameters
+from logloom.operators.patterns import rules_from_table, with_masked, with_rule_hits, with_tokens
 from logloom.settings import DEFAULTS, OPTIONAL_RULES, MaskRule, Settings, load_settings
 from tests import brute_force
 from tests.awkward_tables import TEXTS
+from tests.comparing import assert_same_rows
 
 EXAMPLES = {
     "nic 0a:1b:2c:3d:4e:5f up": "nic <:ID:> up",
@@ -28,7 +31,7 @@ EXAMPLES = {
     "r-00ab r-0012 p99 try_3 ٣": "r-00ab r-<:NUM:> p99 try_<:NUM:> ٣",
     "2024-01-02T03:04:05.678Z": "<:NUM:>-<:NUM:>-02T03:<:NUM:>:<:NUM:>.678Z",
     'executed cmd "sleep 5" ok': "executed cmd <:CMD:> ok",
-    'executed cmd "a b"': "executed cmd <:CMD:>",
+    'executed cmd "a\u2028b"': "executed cmd <:CMD:>",
     None: None,
 }
 
@@ -72,8 +75,58 @@ def test_a_users_repeated_group_survives_a_long_line(spark):
     assert [row[1:] for row in masked.collect()] == [("<:$X\\:>!", 1), ("<:$X\\:>!", 1), ("!", 0)]
 
 
+@pytest.mark.parametrize(
+    ("pattern", "unit", "masked", "values"),
+    [
+        ("([a-z&&[^b]]x)+", "axcx bx ", "<:M:> bx ", ["axcx"]),
+        (r"(\p{L}+-)+", "é-ß-7 ", "<:M:>7 ", ["é-ß-"]),
+        (r"\p{L}+", "éß7 ", "<:M:>7 ", ["éß"]),
+        (r"(?i)(k\d)+\b", "K1k2é k٣ ", "<:M:>é k٣ ", ["K1k2"]),
+        (r"(?<=a+)b", "aab b ", "aa<:M:> b ", ["b"]),
+    ],
+)
+def test_a_rule_means_the_same_at_every_length(spark, pattern, unit, masked, values):
+    settings, repeats = Settings(rules=(MaskRule("M", pattern),)), (1, 60_000 // len(unit))
+    lines = with_masked(frame(spark, [unit * count for count in repeats]), settings=settings)
+    found = with_parameters(lines.withColumn("template", F.trim("masked")), settings=settings)
+    assert_same_rows(found.select("masked", "parameters"), [(masked * count, values * count) for count in repeats])
+
+
+@pytest.mark.parametrize(("pattern", "unit"), [("(ab|c){1,50000}", "abc"), (".{1,50000}", "a😀")])
+def test_a_counted_repeat_spares_the_stack(spark, pattern, unit):
+    settings = Settings(rules=(MaskRule("M", pattern),))
+    assert with_masked(frame(spark, [unit * 20_000]), settings=settings).first().masked == "<:M:>"
+
+
+def test_an_empty_match_cuts_no_character_in_two(spark):
+    settings = Settings(rules=(MaskRule("M", "b*"),))
+    assert with_masked(frame(spark, ["😀"]), settings=settings).first().masked == "<:M:>😀<:M:>"
+
+
+def test_both_engines_agree(spark):
+    patterns = [r"\w+\b", r"[^\W\d]\B", r"\s|.$", r"[]a-c[x-z]]+?", r"(?i)[é-ûK]", r"\P{Lu}{2}", r"\x41|\u00e9"]
+    texts = ["".join(signs) for signs in product("aAbKkÉé1٣_ ]\r\n\x1c\u212a😀", repeat=3)]
+    rules, text = [MaskRule("$\\1", pattern) for pattern in patterns], F.col("raw")
+    differ = [apply_rule(text, rule) != apply_in_python(text, [rule])["masked"] for rule in rules]
+    assert all(rule.expression.java for rule in [*rules, *DEFAULTS.rules])
+    assert frame(spark, texts).where(F.greatest(*differ)).collect() == []
+
+
+@pytest.mark.parametrize("pattern", [r"(a)\1", "(?P<x>a)", "[[:alpha:]]", r"\Qa\E", "a{,2}", "(a", "[a", r"(?i)\p{L}"])
+def test_a_pattern_outside_the_dialect_is_refused_at_once(pattern):
+    with pytest.raises(ValueError):
+        MaskRule("M", pattern)
+
+
+def test_any_number_of_rules_applies(spark):
+    rows = [(number, f"w{number}x", f"R{number}") for number in range(1001)]
+    rules = rules_from_table(spark.createDataFrame(rows, "rule_no bigint, regex_pattern string, mask_with string"))
+    masked = with_rule_hits(frame(spark, ["w0x w500x w1000x w1001x"]), settings=Settings(rules=rules))
+    assert masked.first()[1:] == ("<:R0:> <:R500:> <:R1000:> w1001x", 3)
+
+
 def test_tokens_and_heads(spark):
-    for row in with_tokens(frame(spark, [*TEXTS, "a\x1cb\x85c​d", "p99 x"])).collect():
+    for row in with_tokens(frame(spark, [*TEXTS, "a\x1cb\x85c\u200bd", "p99 x"])).collect():
         tokens = brute_force.tokenize(row.raw)
         assert (tuple(row.tokens), row.token_count, row.head) == (tokens, len(tokens), brute_force.head(tokens))
 

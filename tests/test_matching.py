@@ -1,14 +1,18 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from logloom.functions.tokens import split_tokens
 from logloom.operators.mining.matching import BROADCAST_CATALOGUE_BYTES, TemplateMatcher
-from logloom.operators.mining.parameters import with_parameters
+from logloom.operators.mining.parameters import plain_parameters, replayed_parameters, with_parameters
+from logloom.operators.patterns import with_pattern
 from logloom.queries import mining
 from logloom.settings import MaskRule, Settings
 from tests.awkward_tables import read_rows
 from tests.brute_force import WILDCARD, covers, fill_in, split
 from tests.comparing import assert_same_rows
+from tests.test_masking import PIECES
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_CATALOGUE_BYTES], ids=["by joins", "by broadcast"])
@@ -51,6 +55,22 @@ def test_parameters_are_the_original_text(spark):
     assert_same_rows(with_parameters(rows), expected)
 
 
+def test_ordinary_lines_need_no_python_and_get_the_same_values(spark, medium_data):
+    random = Random(1)
+    pieces = [*PIECES, "1.2.3.4", "0x1F", "aa:bb:cc:dd", "abcdef " * 3, "ABCD " * 4, "<:NUM:>", "<:*:>", "é😀"]
+    tricky = [("".join(random.choices(pieces, k=random.randint(0, 8))), False) for _ in range(30_000)]
+    lines = [(row["raw"], True) for row in read_rows(medium_data, "raw_lines")] + tricky
+    patterns = with_pattern(spark.createDataFrame(lines, "raw string, ordinary boolean"))
+
+    def sometimes_free(token, place):
+        return F.when(F.hash("raw", place) % 3 == 0, WILDCARD).otherwise(token)
+
+    given = F.col("raw"), F.array_join(F.transform(split_tokens(F.col("pattern")), sometimes_free), " ")
+    rows = patterns.select("raw", "ordinary", plain_parameters(*given), replayed_parameters(*given)).collect()
+    assert [row for row in rows if row[2] is not None and row[2] != row[3]] == []
+    assert sum(row[2] is None for row in rows if row.ordinary) < 0.1 * sum(row.ordinary for row in rows)
+
+
 def test_a_rule_may_swallow_an_earlier_placeholder(spark):
     settings = Settings(rules=(MaskRule("N", "[0-9]+"), MaskRule("PEER", "peer <:N:>")))
     rows = spark.createDataFrame([("to peer 77 port 8", "to <:PEER:> port <:N:>")], "raw string, template string")
