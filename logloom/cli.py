@@ -1,4 +1,7 @@
-"""The command line: one sub-command per job. Missing or invalid arguments end it with exit code 1."""
+"""The command line: one sub-command per job.
+
+Missing or invalid arguments end it with exit code 1, and an analysis that leaves templates unanswered with code 2.
+"""
 
 import argparse
 import json
@@ -10,19 +13,34 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.enrichment.calls import Caller, CallPolicy, caller_for
+from logloom.operators.enrichment.calls import Caller, CallPolicy
 from logloom.operators.enrichment.models import MODEL_SETTING, load_model
 from logloom.operators.verdicts import current_verdicts
-from logloom.plans import analysis, chain, export, housekeeping, mining, statistics, structured_rows, triage
+from logloom.plans import (
+    analysis,
+    chain,
+    compaction,
+    export,
+    housekeeping,
+    mining,
+    nightly,
+    statistics,
+    structured_rows,
+    triage,
+)
 from logloom.session import get_session
 from logloom.settings import load_settings
+from logloom.sources.folders import Location
 from logloom.sources.log_files import read_summary_files
+from logloom.sources.runs import Run
 from logloom.sources.streams import read_stream
-from logloom.streaming import alerts, counts, error_feed, landing, resends, sessions, volume
+from logloom.streaming import alerts, counts, error_feed, labelling, landing, resends, sessions, volume
 from logloom.streaming import mining as continuous_mining
 
 Arguments = argparse.Namespace
-Handler = Callable[[SparkSession, Arguments], object]
+Handler = Callable[[SparkSession, Arguments], int | None]
+
+_UNANSWERED = 2
 
 
 def _instant(text: str) -> datetime:
@@ -40,12 +58,15 @@ _OPTIONS = {
     "rows": {"help": "the structured log table, as Parquet"},
     "analyses": {"help": "past analyses, as Parquet"},
     "labels": {"help": "triage labels, as Parquet"},
+    "landed": {"help": "the folder of landed log files"},
     "statement": {"help": "SQL with :name parameters"},
     "--parameters": {"type": json.loads, "default": {}, "help": "the values of the parameters, as a JSON object"},
     "--view": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "PARQUET_FOLDER")},
     "--settings": {"help": "a file with masks and miner settings"},
     "--run-time": {"type": _instant, "help": "names the run (default: now); repeat it to finish a run that stopped"},
     "--finished-templates": {"action": "store_true", "help": "mine all files together instead of each alone"},
+    "--disjoint-runs": {"action": "store_true", "help": "add up the runs of mine-new-files instead of taking the last"},
+    "--file-bytes": {"type": int, "default": landing.TEXT_BYTES_PER_FILE, "help": "the text per file, uncompressed"},
     "--skip-errors": {"action": "store_true", "help": "leave out the errors/ folder"},
     "--model": {"help": f"package.module:factory of the language model (default: {MODEL_SETTING})"},
     "--concurrency": {"type": int, "default": CallPolicy.concurrency, "help": "model calls in flight"},
@@ -73,6 +94,12 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     _run_stream(landing.start_landing, read_stream(spark, args.input), args)
 
 
+@_command("compact", "input", "output", "--file-bytes")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Copy the landed files into few full-sized ones, keeping every line and its order."""
+    compaction.run_compaction(spark, args.input, args.output, args.file_bytes)
+
+
 @_command("mine", *_RUN, "--settings", "--finished-templates", "--skip-errors")
 def _mine(spark: SparkSession, args: Arguments) -> None:
     """Give every landed line a template, and count lines per template."""
@@ -90,10 +117,19 @@ def _mine_new_files(spark: SparkSession, args: Arguments) -> None:
     ).awaitTermination()
 
 
-@_command("analyze", *_RUN, *_MODEL)
-def _analyze(spark: SparkSession, args: Arguments) -> None:
+@_command("analyze", *_RUN, *_MODEL, "--disjoint-runs")
+def _analyze(spark: SparkSession, args: Arguments) -> int:
     """Have a language model rate the templates of all summaries."""
-    analysis.run_analysis(spark, args.input, args.output, args.run_time, _caller(spark, args)).show()
+    caller = _caller(spark, args)
+    analysis.run_analysis(spark, args.input, args.output, args.run_time, caller, args.disjoint_runs).show()
+    return _exit_code(spark, Run(spark, args.output, args.run_time).folder("log-analysis"))
+
+
+@_command("resubmit", "input", "output", *_MODEL)
+def _resubmit(spark: SparkSession, args: Arguments) -> int:
+    """Send again the templates of a Parquet call log that never got a usable analysis."""
+    analysis.run_resubmission(spark.read.parquet(args.input), args.output, _caller(spark, args)).show()
+    return _exit_code(spark, f"{args.output}/analyses")
 
 
 @_command("analyze-new-templates", "input", "state", *_MODEL)
@@ -103,30 +139,44 @@ def _analyze_new_templates(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command("enrich", *_RUN, *_MODEL)
-def _enrich(spark: SparkSession, args: Arguments) -> None:
+def _enrich(spark: SparkSession, args: Arguments) -> int:
     """Find patterns, analyse templates and plan remediation, in three model stages."""
     lines = read_summary_files(spark, args.input)
     analysis.run_staged_enrichment(lines, args.output, args.run_time, _caller(spark, args)).show()
+    return _exit_code(spark, Run(spark, args.output, args.run_time).folder("actions"))
 
 
 @_command("land-mine-analyze", *_RUN, *_MODEL, "--settings")
-def _land_mine_analyze(spark: SparkSession, args: Arguments) -> None:
+def _land_mine_analyze(spark: SparkSession, args: Arguments) -> int:
     """Run landing, mining and analysis as one chain."""
     records, settings = read_stream(spark, args.input), load_settings(args.settings)
     chain.run_chain(records, args.output, args.run_time, _caller(spark, args), settings).show()
+    if not Run(spark, f"{args.output}/processed", args.run_time).has("template-summary"):
+        return 0
+    return _exit_code(spark, Run(spark, f"{args.output}/enriched", args.run_time).folder("log-analysis"))
+
+
+@_command("nightly", "input", "output", "state", "date", *_MODEL, "--settings")
+def _nightly(spark: SparkSession, args: Arguments) -> None:
+    """Add new files to the structured log table, then write the date's statistics and triage labels."""
+    caller, settings = _caller(spark, args), load_settings(args.settings)
+    nightly.run_night(spark, args.input, args.output, args.state, args.date, caller, settings)
 
 
 @_command("structure", *_RUN, "--settings")
 def _structure(spark: SparkSession, args: Arguments) -> None:
-    """Add landed lines to the structured log table."""
-    lines = structured_rows.numbered_lines(spark, args.input)
-    structured_rows.load_processed_rows(lines, args.output, args.run_time, load_settings(args.settings))
+    """Add the lines of new files to the structured log table."""
+    structured_rows.load_new_files(spark, args.input, args.output, args.run_time, load_settings(args.settings))
 
 
 @_command("stats", "rows", "output", "date")
 def _stats(spark: SparkSession, args: Arguments) -> None:
     """Write one date of the template statistics."""
-    statistics.run_daily_stats(spark.read.parquet(args.rows), args.output, args.date)
+    if structured_rows.LoadState(spark, args.rows).first_sightings.exists():
+        rows = structured_rows.rows_for_statistics(spark, args.rows, args.date)
+    else:
+        rows = spark.read.parquet(args.rows)
+    statistics.run_daily_stats(rows, args.output, args.date)
 
 
 @_command("backfill-stats", "rows", "output", "date")
@@ -171,8 +221,13 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-mining", *_STREAM, "--settings")
 def _stream_mining(spark: SparkSession, args: Arguments) -> None:
     """Mine the record stream with one lasting miner per sender."""
-    settings = load_settings(args.settings)
-    _run_stream(continuous_mining.start_online_mining, read_stream(spark, args.input), args, settings=settings)
+    _run_stream(continuous_mining.start_online_mining, read_stream(spark, args.input), args)
+
+
+@_command("stream-labelling", *_STREAM, "landed", "--settings")
+def _stream_labelling(spark: SparkSession, args: Arguments) -> None:
+    """Mine the landed files once, and label the record stream with their templates."""
+    _run_stream(labelling.start_live_labelling, read_stream(spark, args.input), args, landed=args.landed)
 
 
 @_command("stream-volume", *_STREAM)
@@ -187,7 +242,7 @@ def _stream_drop_resends(spark: SparkSession, args: Arguments) -> None:
     _run_stream(resends.start_dropping_resends, read_stream(spark, args.input), args)
 
 
-@_command("stream-pattern-counts", *_STREAM)
+@_command("stream-pattern-counts", *_STREAM, "--settings")
 def _stream_pattern_counts(spark: SparkSession, args: Arguments) -> None:
     """Count message patterns in five-minute windows."""
     _run_stream(counts.start_pattern_counts, read_stream(spark, args.input), args)
@@ -217,14 +272,14 @@ def _stream_sessions(spark: SparkSession, args: Arguments) -> None:
     _run_stream(sessions.start_request_sessions, read_stream(spark, args.input), args)
 
 
-@_command("stream-unknown-messages", *_STREAM, "rows")
+@_command("stream-unknown-messages", *_STREAM, "rows", "--settings")
 def _stream_unknown_messages(spark: SparkSession, args: Arguments) -> None:
     """Announce messages that no template of the structured log table explains."""
     known = spark.read.parquet(args.rows).select(F.col("template_text").alias("template"))
     _run_stream(alerts.start_unknown_messages, read_stream(spark, args.input), args, known=known)
 
 
-@_command("stream-critical-alerts", *_STREAM, "analyses")
+@_command("stream-critical-alerts", *_STREAM, "analyses", "--settings")
 def _stream_critical_alerts(spark: SparkSession, args: Arguments) -> None:
     """Alert on events that match a template rated CRITICAL."""
     verdicts = current_verdicts(spark.read.parquet(args.analyses))
@@ -232,10 +287,16 @@ def _stream_critical_alerts(spark: SparkSession, args: Arguments) -> None:
 
 
 def _caller(spark: SparkSession, args: Arguments) -> Caller:
-    return caller_for(load_model(spark, args.model), CallPolicy(concurrency=args.concurrency))
+    return Caller(load_model(spark, args.model), CallPolicy(concurrency=args.concurrency))
+
+
+def _exit_code(spark: SparkSession, folder: str) -> int:
+    return 0 if Location(spark, folder).is_complete() else _UNANSWERED
 
 
 def _run_stream(start: Callable, stream: DataFrame, args: Arguments, **extra: object) -> None:
+    if "settings" in args:
+        extra["settings"] = load_settings(args.settings)
     start(stream, output=args.output, progress=args.progress, interval=args.interval, **extra).awaitTermination()
 
 
@@ -257,5 +318,4 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.handler(SparkSession.getActiveSession() or get_session(f"logloom {args.command}"), args)
-    return 0
+    return args.handler(SparkSession.getActiveSession() or get_session(f"logloom {args.command}"), args) or 0

@@ -1,26 +1,27 @@
 """Call a model from the executors: in parallel, with backoff, and without paying twice for an answer."""
 
-import math
-import sys
+import hashlib
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logloom.functions.tokens import fingerprint
 from logloom.operators.core.groups import map_sorted_groups, python_values
 from logloom.operators.core.ordering import top_per_group
-from logloom.operators.enrichment.models import Model, keyword_model
-from logloom.operators.enrichment.replies import THROTTLED, with_elements
-from logloom.session import materialize, materialize_counted
-from logloom.sources.folders import Location
+from logloom.operators.enrichment.models import Model
+from logloom.operators.enrichment.replies import THROTTLED
+from logloom.session import materialize
+from logloom.sources.folders import Location, arrow_path
 
 _RESULT_SCHEMA = "outcome string, attempts int, backoff_seconds int, reply string, error_text string"
 
@@ -71,7 +72,7 @@ class Caller:
     """Sends each row's ``prompt`` to a model.
 
     A call costs money and may answer differently next time, so replies are stored before anything reads them.
-    With a ``log`` folder they are also kept for later attempts, which skip every prompt that has a usable reply.
+    With a ``log`` folder, each task also saves its replies there as it goes, for later attempts at the task or job.
     """
 
     model: Model
@@ -79,51 +80,64 @@ class Caller:
     log: str | None = None
 
     def ask(self, prompts: DataFrame) -> DataFrame:
-        """Replace ``prompt`` with the fields of ``CallResult``; a failed call costs only its own row."""
-        if self.log is None:
-            return materialize(self._complete(prompts))
-        spark = prompts.sparkSession
-        prompts, open_count = materialize_counted(prompts.withColumn("prompt_key", fingerprint(F.col("prompt"))))
-        still_open, resumed = prompts, Location(spark, self.log).exists()
-        schema = StructType([*prompts.drop("prompt").schema, *StructType.fromDDL(f"{_RESULT_SCHEMA}, reason string")])
-        if resumed:
-            answered = spark.read.schema(schema).parquet(self.log).where(F.col("reason").isNull())
-            still_open, open_count = materialize_counted(prompts.join(answered, "prompt_key", "left_anti"))
-
-        saves = max(1, math.ceil(open_count / self.policy.calls_per_save))
-        for save in range(saves):
-            share = still_open.where(F.pmod(F.xxhash64("prompt_key"), F.lit(saves)) == save)
-            with_elements(self._complete(share)).drop("elements").write.mode("append").parquet(self.log)
-
-        logged = spark.read.schema(schema).parquet(self.log)
-        if resumed:
-            usable_first = top_per_group(logged, ["prompt_key"], ["reason", "reply", "error_text"], 1)
-            logged = prompts.drop("prompt").join(usable_first.select("prompt_key", *CallResult._fields), "prompt_key")
-        return logged.drop("prompt_key", "reason")
-
-    def logging_to(self, folder: str) -> "Caller":
-        return replace(self, log=folder)
-
-    def _complete(self, prompts: DataFrame) -> DataFrame:
-        model, policy = self.model, self.policy
-        results = StructType.fromDDL(_RESULT_SCHEMA)
-        result_fields = to_arrow_schema(results)
+        """Replace ``prompt`` with the fields of ``CallResult``, in one pass; a failed call costs only its own row."""
+        model, policy, results = self.model, self.policy, StructType.fromDDL(_RESULT_SCHEMA)
+        log = self.log and _TaskLog(str(Location(prompts.sparkSession, self.log)), uuid.uuid4().hex)
+        result_fields, step = to_arrow_schema(results), max(1, policy.calls_per_save // policy.concurrency)
 
         def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                done = [call_with_backoff(partial(model, prompt), policy) for prompt in python_values(batch["prompt"])]
-                for place, field in enumerate(result_fields):
-                    values = [_storable(result[place]) for result in done]
-                    batch = batch.append_column(field, pa.array(values, field.type))
-                yield batch.drop_columns("prompt")
+            saved = log.of_earlier_attempts() if log else {}
+            for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+                texts, rows = python_values(rows["prompt"]), rows.drop_columns("prompt")
+                keys = [hashlib.sha256(text.encode()).digest() for text in texts]
+                calls = (partial(model, text) for text in texts)
+                done = [saved.get(key) or call_with_backoff(call, policy) for key, call in zip(keys, calls)]
+                for field, values in zip(result_fields, zip(*done)):
+                    rows = rows.append_column(field, pa.array(map(_storable, values), field.type))
+                if log:
+                    log.save(rows.append_column("prompt_key", pa.array(keys)))
+                yield rows
 
         schema = StructType([*prompts.drop("prompt").schema, *results])
-        return prompts.repartition(policy.concurrency, "prompt").mapInArrow(complete, schema)
+        return materialize(prompts.repartition(policy.concurrency, "prompt").mapInArrow(complete, schema))
 
+    def earlier_calls(self, batches: DataFrame) -> DataFrame | None:
+        """The logged calls about batches like these, or None if there are none."""
+        spark = batches.sparkSession
+        if self.log is None or not Location(spark, self.log).exists():
+            return None
+        fields = [*batches.select("batch_id", "sent").schema, *StructType.fromDDL(f"task string, {_RESULT_SCHEMA}")]
+        return spark.read.schema(StructType(fields)).parquet(self.log)
 
-def caller_for(model: Model, policy: CallPolicy = CallPolicy()) -> Caller:
-    """A caller under ``policy``, except that the offline model's replies cost nothing and are saved in one go."""
-    return Caller(model, replace(policy, calls_per_save=sys.maxsize) if model is keyword_model else policy)
+    def logging_to(self, folder: str) -> "Caller":
+        return replace(self, log=folder)
+
+
+@dataclass(frozen=True)
+class _TaskLog:
+    """The Parquet files that the tasks of one pass add to the log. A file gets its name only when it is whole."""
+
+    uri: str
+    pass_id: str
+
+    def save(self, calls: pa.RecordBatch) -> None:
+        (system, folder), name = arrow_path(self.uri), f"{self._prefix()}{uuid.uuid4().hex}.parquet"
+        system.create_dir(folder)
+        pq.write_table(pa.table(calls), f"{folder}/.{name}", filesystem=system)
+        system.move(f"{folder}/.{name}", f"{folder}/{name}")
+
+    def of_earlier_attempts(self) -> dict[bytes, CallResult]:
+        """What this task had saved before its executor was lost, by the digest of the prompt."""
+        if not TaskContext.get().attemptNumber():
+            return {}
+        system, folder = arrow_path(self.uri)
+        files = system.get_file_info(FileSelector(folder, allow_not_found=True))
+        own = (file.path for file in files if file.base_name.startswith(self._prefix()))
+        tables = (pq.read_table(path, columns=["prompt_key", *CallResult._fields], filesystem=system) for path in own)
+        return {row.pop("prompt_key"): CallResult(**row) for table in tables for row in table.to_pylist()}
+
+    def _prefix(self) -> str:
+        return f"{self.pass_id}-{TaskContext.get().partitionId()}-"
 
 
 def replay_recorded(calls: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:

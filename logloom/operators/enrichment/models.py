@@ -39,6 +39,11 @@ def load_model(spark: SparkSession, name: str | None = None) -> Model:
     return keyword_model
 
 
+def model_name(spark: SparkSession) -> str:
+    """What ``load_model`` loads without being given a name, to be shown beside its answers."""
+    return spark.conf.get(MODEL_SETTING, None) or "offline keyword stand-in"
+
+
 @dataclass(frozen=True)
 class MessagesEndpoint:
     """A hosted model that takes chat messages over HTTP and answers with text at ``content[0].text``.

@@ -59,7 +59,11 @@ def with_reply(calls: DataFrame) -> DataFrame:
 
 
 def with_elements(calls: DataFrame) -> DataFrame:
-    """Add ``elements``, the reply's array of variants, or else the ``reason`` why the call gave nothing usable."""
+    """Add ``elements``, the reply's array of variants, or else the ``reason`` why the call gave nothing usable.
+
+    A model may repeat a key, and the last value then counts. Spark has only a session setting for that.
+    """
+    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     reply, value, error = F.col("reply"), F.col("_value"), F.col("error_text")
     parsed = calls.withColumn("_value", parse_sealed_value(reply)).withColumn("_value", unseal_value(value, reply))
     array = value
@@ -126,6 +130,16 @@ def validate_analyses(calls: DataFrame) -> DataFrame:
     return about_it.select("call_id", "template", answer_count.alias("answer_count"), problem.alias("problem"))
 
 
+def last_valid_analyses(calls: DataFrame) -> DataFrame:
+    """Every ``template`` sent for analysis, its greatest ``count``, and its last valid verdict, if there is one."""
+    sent = calls.where(F.col("task") == "analysis").select(F.inline("sent")).dropna(subset="template")
+    valid = flatten_answers(calls, "analysis").where(was_sent(F.col("template")) & F.col("level").isin(*SEVERITIES))
+    verdict = F.struct(*(name for name in ANSWER_FIELDS["analysis"] if name not in ("template", "count")))
+    last = valid.groupBy("template").agg(F.max_by(verdict, F.struct("called_at", "call_id", "item_no")).alias("last"))
+    counts = sent.groupBy("template").agg(F.max("count").alias("count"))
+    return counts.join(last, "template", "left").select("template", "count", "last.*")
+
+
 def usage_report(calls: DataFrame) -> DataFrame:
     """Calls, batches, throttling, errors and tokens per day and task."""
     throttled = F.col("error_text").contains(THROTTLED)

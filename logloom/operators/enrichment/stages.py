@@ -1,15 +1,21 @@
-"""The enrichment stages. Each takes the batches of ``make_batches``, and accounts for every item in them."""
+"""The enrichment stages. Each takes the batches of ``make_batches``, and accounts for every item in them.
 
-from collections.abc import Callable
+If the caller keeps a log, whatever has a valid answer there is not asked about again.
+"""
+
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.levels import SEVERITIES, TRIAGE_LABELS, rank_in
+from logloom.operators.core.joins import join_on
 from logloom.operators.enrichment.calls import Caller
 from logloom.operators.enrichment.prompts import with_prompt
 from logloom.operators.enrichment.replies import count_invented, with_answers
+from logloom.session import materialize, materialize_counted
+from logloom.sources.staging import appending
 
 ANALYSIS_SCHEMA = (
     "template string, count bigint, level string, patternName string, possibleRootCause string, impact string,"
@@ -17,6 +23,14 @@ ANALYSIS_SCHEMA = (
 )
 
 _PATTERNS_LEAD = "Issues already found in this batch: "
+_ERRORS_SHOWN = 10
+
+# Per task, the field that ties an answer to its item, and what makes the answer valid.
+_ACCEPTED = {
+    "analysis": ("template", lambda answer: answer["level"].isin(*SEVERITIES)),
+    "actions": ("template", lambda answer: answer["priority"].try_cast("int") > 0),
+    "triage": ("template_id", lambda answer: answer["label"].isin(*TRIAGE_LABELS)),
+}
 
 
 class Stage(NamedTuple):
@@ -28,10 +42,15 @@ class Stage(NamedTuple):
 
 def find_patterns(batches: DataFrame, caller: Caller) -> Stage:
     """Name the main issues of each batch. The results are the batches with ``patterns``, ready for ``analyze``."""
+    usable, reused = F.col("reason").isNull(), None
+    if (earlier := caller.earlier_calls(batches)) is not None:
+        known = with_answers(earlier, "patterns").where(usable).groupBy("sent").agg(F.min("answers").alias("patterns"))
+        joined = materialize(join_on(batches, known, ["sent"], "left"))
+        reused, batches = joined.dropna(subset="patterns"), joined.where("patterns IS NULL").drop("patterns")
     calls = with_answers(caller.ask(with_prompt(batches, "patterns")), "patterns")
-    failed = calls.where(F.col("reason").isNotNull()).withColumn("item", F.explode("sent"))
-    found = calls.where(F.col("reason").isNull()).select("batch_id", "sent", F.col("answers").alias("patterns"))
-    return Stage(found, _unanswered(failed))
+    found = calls.where(usable).select("batch_id", "sent", F.col("answers").alias("patterns"))
+    failed = calls.where(~usable).withColumn("item", F.explode("sent"))
+    return Stage(found if reused is None else found.unionByName(reused), _unanswered(failed))
 
 
 def list_patterns(batches: DataFrame) -> DataFrame:
@@ -43,8 +62,7 @@ def list_patterns(batches: DataFrame) -> DataFrame:
 def analyze(batches: DataFrame, caller: Caller) -> Stage:
     """Rate each ``template``. Its text and ``count`` come from the data, never from the model's echo."""
     context = F.concat(F.lit(_PATTERNS_LEAD), F.to_json("patterns")) if "patterns" in batches.columns else None
-    calls = caller.ask(with_prompt(batches, "analysis", context).drop("patterns"))
-    answered, unanswered = _accept_analyses(calls)
+    answered, unanswered = _ask_about_items(batches, caller, "analysis", context)
     verdict = [f"answer.{name}" for name in ("level", "patternName", "possibleRootCause", "impact", "relationships")]
     return Stage(answered.select("batch_id", "item.template", "item.count", *verdict), unanswered)
 
@@ -63,8 +81,7 @@ def rebatch(analyses: DataFrame) -> DataFrame:
 
 def plan_actions(batches: DataFrame, caller: Caller) -> Stage:
     """Plan the remediation of each analysis, which must have at least ``template`` and ``level``."""
-    calls = caller.ask(with_prompt(batches, "actions"))
-    answered, unanswered = _accept(calls, "actions", "template", lambda answer: answer["priority"].try_cast("int") > 0)
+    answered, unanswered = _ask_about_items(batches, caller, "actions")
     free_text = ("patternName", "immediateActions", "longTermFixes", "resources", "successCriteria")
     plan = [f"answer.{name}" for name in free_text]
     priority = F.col("answer.priority").cast("int").alias("priority")
@@ -73,23 +90,45 @@ def plan_actions(batches: DataFrame, caller: Caller) -> Stage:
 
 def triage(batches: DataFrame, caller: Caller) -> Stage:
     """Label each ``template_id`` from its statistics."""
-    calls = caller.ask(with_prompt(batches, "triage"))
-    answered, unanswered = _accept(calls, "triage", "template_id", lambda answer: answer["label"].isin(*TRIAGE_LABELS))
+    answered, unanswered = _ask_about_items(batches, caller, "triage")
     return Stage(answered.select("item.template_id", "answer.label"), unanswered)
 
 
 def accepted_levels(calls: DataFrame) -> DataFrame:
     """``template`` and ``level`` of every valid answer in stored analysis calls."""
-    answered, _ = _accept_analyses(calls)
+    answered, _ = _accept(calls, "analysis")
     return answered.select("item.template", "answer.level")
 
 
-def _accept_analyses(calls: DataFrame) -> Stage:
-    return _accept(calls, "analysis", "template", lambda answer: answer["level"].isin(*SEVERITIES))
-
-
-def _accept(calls: DataFrame, task: str, key: str, is_valid: Callable[[Column], Column]) -> Stage:
+def report_unanswered(unanswered: DataFrame, folder: str) -> int:
+    """Add the unanswered items to ``folder`` with the time, log their commonest errors, and return their number."""
+    unanswered, count = materialize_counted(unanswered)
+    if count:
+        appending(unanswered.withColumn("noted_at", F.current_timestamp()).write).json(folder)
+        errors, log = unanswered.groupBy("task", "reason", "error_text").count(), logging.getLogger(__name__)
+        for task, reason, error_text, items in errors.orderBy(F.desc("count"), "error_text").take(_ERRORS_SHOWN):
+            log.error("%s: %s for %d templates: %s", task, reason, items, error_text or "the call raised no error")
+        log.error("%d templates are still unanswered, and are listed in %s; run the job again", count, folder)
+    return count
+
+
+def _ask_about_items(batches: DataFrame, caller: Caller, task: str, context: Column | None = None) -> Stage:
+    """The ``batch_id``, ``item`` and ``answer`` of every item that is validly answered, now or in the caller's log."""
+    columns, reused = ["batch_id", "item", "answer"], None
+    if (earlier := caller.earlier_calls(batches)) is not None:
+        known = _accept(earlier, task).results.groupBy("item").agg(F.min("answer").alias("answer"))
+        items = batches.select("*", F.posexplode("sent").alias("slot", "item")).drop("sent")
+        items = materialize(join_on(items, known, ["item"], "left"))
+        reused, still_open = items.where("answer IS NOT NULL").select(*columns), items.where("answer IS NULL")
+        sent = F.sort_array(F.collect_list(F.struct("slot", "item")))["item"].alias("sent")
+        batches = still_open.groupBy(*batches.drop("sent").columns).agg(sent)
+    answered, unanswered = _accept(caller.ask(with_prompt(batches, task, context).drop("patterns")), task)
+    return Stage(answered if reused is None else answered.select(*columns).union(reused), unanswered)
+
+
+def _accept(calls: DataFrame, task: str) -> Stage:
     """Pair each ``item`` sent with the first valid ``answer`` about it; answers about anything else are ignored."""
+    key, is_valid = _ACCEPTED[task]
     about_item = F.filter("answers", lambda answer: (answer[key] == F.col("item")[key]) & is_valid(answer))
     items = with_answers(calls, task).withColumn("item", F.explode("sent")).withColumn("answer", F.get(about_item, 0))
     missing = F.col("answer").isNull()

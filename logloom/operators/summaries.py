@@ -8,6 +8,7 @@ from logloom.functions.tokens import template_id
 from logloom.operators.core.joins import sized_for_join
 from logloom.operators.core.ordering import look_back
 from logloom.operators.events import with_object
+from logloom.operators.mining.lineage import with_latest_template
 from logloom.session import materialize, materialize_measured
 from logloom.sources.log_files import SUMMARY_MARKER
 
@@ -63,6 +64,12 @@ def distinct_templates(parsed: DataFrame) -> DataFrame:
     )
 
 
+def summed_templates(parsed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``count`` of every template over runs that saw different lines, counted under what it has since become."""
+    counts = parsed.dropna(subset="template").groupBy("template").agg(F.sum("count").alias("count"))
+    return with_latest_template(counts, changes).groupBy("template").agg(F.sum("count").alias("count"))
+
+
 def rank_templates(counts: DataFrame) -> DataFrame:
     """Each counted template's ``place`` by frequency, its ``share`` of all lines and the ``cumulative_share``."""
     count = F.col("count").cast("decimal(28, 0)")

@@ -10,12 +10,14 @@ from logloom.functions.levels import SEVERITIES, rank_in
 from logloom.operators.enrichment import stages
 from logloom.operators.enrichment.calls import Caller
 from logloom.operators.enrichment.prompts import make_batches
-from logloom.operators.summaries import bad_summary_lines, distinct_templates, parse_summaries
+from logloom.operators.enrichment.replies import last_valid_analyses, with_reply
+from logloom.operators.summaries import bad_summary_lines, distinct_templates, parse_summaries, summed_templates
 from logloom.session import materialize
 from logloom.sources.folders import Location
 from logloom.sources.log_files import SUMMARY_MARKER, list_files, read_summary_files, report_files
 from logloom.sources.partitioned import PartitionedTable
-from logloom.sources.runs import Run
+from logloom.sources.runs import Run, add_missing, read_json_lines, read_template_changes
+from logloom.sources.tables import empty_table
 
 ACTIONS_SCHEMA = (
     "template string, level string, priority int, patternName string, immediateActions array<string>,"
@@ -28,21 +30,30 @@ _LOGGED_ANALYSIS_SCHEMA = (
 
 
 def run_analysis(
-    spark: SparkSession, input_root: str, output_root: str, started_at: datetime, caller: Caller
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    started_at: datetime,
+    caller: Caller,
+    disjoint_runs: bool = False,
 ) -> DataFrame:
     """Rate every template of the summaries under ``input_root``, and return the run's ``-log-analysis`` folder.
 
-    Bad summary lines go to ``-quarantine``, templates without a valid answer to ``-unanswered``, and
-    replies to ``-analysis-calls``, where a second attempt at the run finds them.
+    A template's count is that of its last run. With ``disjoint_runs``, as recurring mining writes them, counts are
+    added up instead, each under the template that its own has since become.
+
+    Bad summary lines go to ``-quarantine``, templates without a valid answer to ``-unanswered``, and replies to
+    ``-analysis-calls``. While a template is unanswered the run is not complete, and another attempt adds the rest.
     """
     run = Run(spark, output_root, started_at)
-    if not run.has("log-analysis"):
-        report_files(list_files(spark, input_root).where(F.col("file_path").contains(SUMMARY_MARKER)))
-        batches = _batches_of(read_summary_files(spark, input_root), run)
-        analyses = stages.analyze(batches, caller.logging_to(run.folder("analysis-calls")))
-        run.write("unanswered", analyses.unanswered)
-        run.write("log-analysis", analyses.results.drop("batch_id"))
-    return run.read("log-analysis", stages.ANALYSIS_SCHEMA)
+    if run.has("log-analysis"):
+        return run.read("log-analysis", stages.ANALYSIS_SCHEMA)
+    report_files(list_files(spark, input_root).where(F.col("file_path").contains(SUMMARY_MARKER)))
+    changes = read_template_changes(spark, input_root) if disjoint_runs else None
+    batches = _batches_of(read_summary_files(spark, input_root), run, changes)
+    analyses = stages.analyze(batches, caller.logging_to(run.folder("analysis-calls")))
+    complete = not stages.report_unanswered(analyses.unanswered, run.folder("unanswered"))
+    return add_missing(run.folder("log-analysis"), analyses.results.drop("batch_id"), "template", complete)
 
 
 def run_staged_enrichment(
@@ -50,18 +61,37 @@ def run_staged_enrichment(
 ) -> DataFrame:
     """Find patterns, analyse with their help, then plan actions; returns the run's ``-actions`` folder.
 
-    A batch whose stage fails goes no further, and is listed in ``-unanswered``.
+    A batch whose stage fails goes no further, and is listed in ``-unanswered``. Another attempt takes it up there.
     """
     run = Run(summary_lines.sparkSession, output_root, started_at)
-    if not run.has("actions"):
-        patterns = stages.find_patterns(_batches_of(summary_lines, run), caller.logging_to(run.folder("pattern-calls")))
-        analyses = stages.analyze(patterns.results, caller.logging_to(run.folder("analysis-calls")))
-        actions = stages.plan_actions(stages.rebatch(analyses.results), caller.logging_to(run.folder("action-calls")))
-        run.write("unanswered", patterns.unanswered.union(analyses.unanswered).union(actions.unanswered))
-        run.write("patterns", stages.list_patterns(patterns.results))
-        run.write("log-analysis", analyses.results.drop("batch_id"))
-        run.write("actions", actions.results)
-    return run.read("actions", ACTIONS_SCHEMA)
+    if run.has("actions"):
+        return run.read("actions", ACTIONS_SCHEMA)
+    patterns = stages.find_patterns(_batches_of(summary_lines, run), caller.logging_to(run.folder("pattern-calls")))
+    analyses = stages.analyze(patterns.results, caller.logging_to(run.folder("analysis-calls")))
+    actions = stages.plan_actions(stages.rebatch(analyses.results), caller.logging_to(run.folder("action-calls")))
+    unanswered = patterns.unanswered.union(analyses.unanswered).union(actions.unanswered)
+    complete = not stages.report_unanswered(unanswered, run.folder("unanswered"))
+    add_missing(run.folder("patterns"), stages.list_patterns(patterns.results), "batch_id", complete)
+    add_missing(run.folder("log-analysis"), analyses.results.drop("batch_id"), "template", complete)
+    return add_missing(run.folder("actions"), actions.results, "template", complete)
+
+
+def run_resubmission(recorded_calls: DataFrame, output: str, caller: Caller) -> DataFrame:
+    """Give every template of the recorded analysis calls a verdict in ``output/analyses``, and return that folder.
+
+    A template takes its last valid recorded answer, with ``origin`` recorded. The others are sent again, with the
+    greatest count they were ever sent with. The folder is complete only when none is left; until then, run it again.
+    """
+    spark, folder = recorded_calls.sparkSession, f"{output}/analyses"
+    if Location(spark, folder).is_complete():
+        return read_json_lines(spark, folder, f"{stages.ANALYSIS_SCHEMA}, origin string")
+    templates = materialize(last_valid_analyses(with_reply(recorded_calls)))
+    batches = make_batches(templates.where("level IS NULL").select("template", "count"), ["template"])
+    analyses = stages.analyze(batches, caller.logging_to(f"{output}/calls"))
+    complete = not stages.report_unanswered(analyses.unanswered, f"{output}/unanswered")
+    resubmitted = analyses.results.drop("batch_id").withColumn("origin", F.lit("resubmitted"))
+    recorded = templates.dropna(subset="level").withColumn("origin", F.lit("recorded"))
+    return add_missing(folder, resubmitted.unionByName(recorded), "template", complete)
 
 
 def verdict_table(spark: SparkSession, state: str) -> PartitionedTable:
@@ -85,8 +115,9 @@ def run_incremental_analysis(
     unrated = merged.where(F.col("level").isNull()).select("template", "count")
 
     replies = Location(spark, state) / "calls"
-    to_send = unrated.join(_levels_in(spark, replies), "template", "left_anti") if replies.exists() else unrated
-    stages.analyze(make_batches(to_send, ["template"]), caller.logging_to(str(replies / uuid.uuid4().hex)))
+    to_send = make_batches(unrated.join(_levels_in(spark, replies), "template", "left_anti"), ["template"])
+    analyses = stages.analyze(to_send, caller.logging_to(str(replies / uuid.uuid4().hex)))
+    stages.report_unanswered(analyses.unanswered, f"{state}/unanswered")
 
     added = unrated.join(_levels_in(spark, replies), "template").select("template", "level", "count", F.lit("added"))
     origin = F.when(F.col("last_run").isNull(), "kept").otherwise("refreshed")
@@ -95,13 +126,16 @@ def run_incremental_analysis(
     return table.read()
 
 
-def _batches_of(summary_lines: DataFrame, run: Run) -> DataFrame:
+def _batches_of(summary_lines: DataFrame, run: Run, changes: DataFrame | None = None) -> DataFrame:
     parsed = parse_summaries(summary_lines)
     run.write("quarantine", bad_summary_lines(parsed))
-    return make_batches(distinct_templates(parsed).select("template", "count"), ["template"])
+    counts = distinct_templates(parsed) if changes is None else summed_templates(parsed, changes)
+    return make_batches(counts.select("template", "count"), ["template"])
 
 
 def _levels_in(spark: SparkSession, replies: Location) -> DataFrame:
+    if not replies.exists():
+        return empty_table(spark, "template string, level string")
     calls = spark.read.schema(_LOGGED_ANALYSIS_SCHEMA).option("recursiveFileLookup", True).parquet(str(replies))
     most_severe = F.max_by("level", rank_in(SEVERITIES, F.col("level")))
     return stages.accepted_levels(calls).groupBy("template").agg(most_severe.alias("level"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.times import end_of
 from logloom.operators.core.joins import join_on
 from logloom.operators.statistics import STATS_COLUMNS, daily_counts, daily_counts_in, stats_of_day, trailing_stats
-from logloom.session import materialize
+from logloom.session import materialize, materialize_measured
 from logloom.sources.partitioned import PartitionedTable
 from logloom.sources.tables import empty_table
 
@@ -31,20 +31,27 @@ def stats_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def run_daily_stats(rows: DataFrame, path: str, day: date) -> DataFrame:
     """Write the statistics of ``day``, replacing that date alone, and return them."""
-    return _store(stats_of_day(rows, day), path).where(F.col("date") == day.isoformat())
+    table = stats_table(rows.sparkSession, path)
+    table.replace_partition(day.isoformat(), stats_of_day(rows, day))
+    table.register(TABLE_NAME)
+    return table.read().where(F.col("date") == day.isoformat())
 
 
 def backfill_stats(rows: DataFrame, path: str, through: date) -> DataFrame:
     """Write the statistics of every date up to ``through`` from one pass over the rows, and return the table."""
-    return _store(trailing_stats(daily_counts(rows), through), path)
+    table = stats_table(rows.sparkSession, path)
+    table.replace_partitions(trailing_stats(daily_counts(rows), through))
+    table.register(TABLE_NAME)
+    return table.read()
 
 
 def merge_late_rows(rows: DataFrame, path: str, run_at: datetime, stored_through: date, through: date) -> DataFrame:
     """Bring a table that covers the runs before ``run_at``, up to ``stored_through``, forward by that run.
 
     Of the log table, only that run's rows and the newly opened dates are read; the history comes from the
-    stored statistics. Dates that come out the same are not rewritten. Returns the rows that were inserted
-    or whose ``cnt_7d`` changed, which is none if the run was merged before.
+    stored statistics. Dates before the earliest of those rows are not worked out again, and dates that come out
+    the same are not rewritten. Returns the rows that were inserted or whose ``cnt_7d`` changed, which is none if
+    the run was merged before.
     """
     table, step = stats_table(rows.sparkSession, path), f"run-{run_at.astimezone(UTC):%Y%m%dT%H%M%S%f}"
     if table.has_merged(step):
@@ -52,8 +59,11 @@ def merge_late_rows(rows: DataFrame, path: str, run_at: datetime, stored_through
 
     newly_opened = (F.col("run_at") < run_at) & (F.col("ts") >= end_of(stored_through))
     unmerged = daily_counts(rows.where((F.col("run_at") == run_at) | newly_opened))
-    stored = table.read()
-    merged = trailing_stats(daily_counts_in(stored).unionByName(unmerged), through)
+    earliest = F.greatest(F.least(F.min("day"), F.lit(through)).cast("string"), F.lit(date.min.isoformat()))
+    unmerged, touched = materialize_measured(unmerged, since=earliest)
+    history = daily_counts_in(table.read()).unionByName(unmerged)
+    merged = trailing_stats(history, through, date.fromisoformat(touched["since"]))
+    stored = table.read().where(F.col("date") >= touched["since"])
     compared = materialize(join_on(merged, stored.select(*_KEY, F.struct(*_VALUES).alias("before")), _KEY, "left"))
     changed_dates = compared.where(~F.struct(*_VALUES).eqNullSafe(F.col("before"))).select("date").distinct()
     table.merge_once(step, lambda: compared.join(changed_dates, "date", "left_semi"))
@@ -63,10 +73,3 @@ def merge_late_rows(rows: DataFrame, path: str, run_at: datetime, stored_through
     change = F.when(before.isNull(), "inserted").otherwise("updated").alias("change")
     recounted = compared.where(~F.col("cnt_7d").eqNullSafe(before))
     return recounted.select(*_KEY, change, "cnt_24h", "cnt_7d", before.alias("cnt_7d_before"))
-
-
-def _store(stats: DataFrame, path: str) -> DataFrame:
-    table = stats_table(stats.sparkSession, path)
-    table.replace_partitions(stats)
-    table.register(TABLE_NAME)
-    return table.read()

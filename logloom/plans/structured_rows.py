@@ -1,27 +1,32 @@
-"""Build ``processed_rows``, the structured log table: one row per line, stored by the day of its event."""
+"""Build ``processed_rows``, the structured log table: one row per line, stored by the day of its event.
 
-from datetime import datetime
+A row keeps the template that its cluster had when it was loaded. Later loads may widen that template; they record
+what it became, and :func:`current_rows` and :func:`rows_for_statistics` follow those records.
+"""
+
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.times import utc_date
+from logloom.functions.times import end_of, utc_date
 from logloom.functions.tokens import template_id
-from logloom.operators.core.joins import sized_for_join
+from logloom.operators.core.joins import join_on, sized_for_join
 from logloom.operators.events import parse_events
 from logloom.operators.mining.buckets import LINE_ORDER
-from logloom.operators.mining.catalogue import label_final
-from logloom.operators.mining.matching import widest_first
+from logloom.operators.mining.catalogue import Extension, extend_catalogue
+from logloom.operators.mining.lineage import with_latest_template
 from logloom.operators.mining.parameters import with_parameters
-from logloom.operators.patterns import with_pattern
+from logloom.operators.statistics import WEEK
 from logloom.session import materialize
 from logloom.settings import DEFAULTS, Settings
-from logloom.sources.log_files import read_logs, with_position
+from logloom.sources.log_files import list_files, read_log_files, with_position
 from logloom.sources.partitioned import PartitionedTable
 
 TABLE_NAME = "processed_rows"
 
 _PARTITIONS = {"year": "yyyy", "month": "MM", "day": "dd"}
+_ENVELOPE = ["ts", "service", "level", "message"]
 _SCHEMA = (
     "line_id bigint, template_id string, template_text string, ts timestamp, service string, level string,"
     " message string, parameters array<string>, file_path string, run_at timestamp,"
@@ -29,14 +34,51 @@ _SCHEMA = (
 )
 
 
+class LoadState:
+    """What loads remember, so that none needs the stored rows. It lies in the table's ``_state`` unless told otherwise.
+
+    Its tables only grow by what a load adds, and they are written before the rows, so a load can always be repeated.
+    A file has a null size from the time that its load begins, and a second row with its size once it has ended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, state: str | None = None):
+        def table(name: str, schema: str) -> PartitionedTable:
+            return PartitionedTable(spark, f"{state or f'{path}/_state'}/{name}", schema, [])
+
+        self.files = table("files", "file_path string, file_size bigint")
+        self.first_sightings = table("first_sightings", "template_text string, service string, ts timestamp")
+        self.templates = table(
+            "templates",
+            "token_count int, head string, template string, template_id string, old_template string, old_id string",
+        )
+
+    def catalogue(self) -> DataFrame | None:
+        """The templates that nothing has replaced."""
+        if not self.templates.exists():
+            return None
+        every = self.templates.read()
+        current = every.join(every.select(F.col("old_template").alias("template")), "template", "left_anti")
+        return materialize(current.select("token_count", "head", "template", F.lit(0).alias("line_count")).distinct())
+
+    def remember(self, grown: Extension) -> None:
+        """Add the new and widened templates, each with the one that it replaces, and any earlier first sightings."""
+        new = grown.catalogue.join(self.templates.read(), "template", "left_anti")
+        ids = {"template_id": template_id(F.col("template")), "old_id": template_id(F.col("old_template"))}
+        self.templates.append(new.join(grown.changes, "template", "left").withColumns(ids))
+
+        pair = ["template_text", "service"]
+        seen = grown.labelled.withColumnRenamed("template", "template_text").groupBy(*pair).agg(F.min("ts").alias("ts"))
+        known = self.first_sightings.read().groupBy(*pair).agg(F.min("ts").alias("known"))
+        self.first_sightings.append(join_on(seen, known, pair, "left").where("NOT least(ts, known) <=> known"))
+
+
 def processed_rows_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _SCHEMA, list(_PARTITIONS))
 
 
-def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the files under ``root``, numbered within each file as ``line_id``, without sorting them."""
-    lines = materialize(with_position(read_logs(spark, root)))
-    lines = lines.select("file_path", "position.*", "raw")
+def numbered_lines(scanned: DataFrame) -> DataFrame:
+    """Number freshly scanned lines within each file as ``line_id``, without sorting them."""
+    lines = materialize(with_position(scanned)).select("file_path", "position.*", "raw")
     splits = lines.groupBy("file_path", "split_start").agg(F.count("*").alias("size"), F.max("turn").alias("last_turn"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts, _ = sized_for_join(splits.withColumn("shift", lines_so_far - F.col("last_turn")))
@@ -44,37 +86,64 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.join(shifts, ["file_path", "split_start"]).select("file_path", line_id, "raw")
 
 
-def structure_lines(lines: DataFrame, known: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Parse each line, mine all messages together, and split each message into its template and parameters.
+def load_new_files(
+    spark: SparkSession, root: str, path: str, run_at: datetime, settings: Settings = DEFAULTS, state: str | None = None
+) -> DataFrame:
+    """Load the files under ``root`` that are new or have grown. The others are not opened.
 
-    A message that a ``template`` of ``known`` covers takes the widest such one, so that ids last from load to load.
+    The names of those files are collected, as Spark's reader lists the files of a scan in this process anyway.
     """
-    envelope = ["ts", "service", "level", "message"]
-    events = parse_events(lines, envelope).select(*LINE_ORDER, *envelope)
-    if known is None:
-        labelled = label_final(events, "message", settings=settings)
-    else:
-        patterns = with_pattern(events, "message", settings).withColumn("pattern", F.nullif("pattern", F.lit("")))
-        matched = materialize(widest_first(known, settings).match(patterns).drop("pattern"))
-        unknown = matched.where(F.col("template").isNull()).drop("template")
-        labelled = matched.dropna(subset="template").unionByName(label_final(unknown, "message", settings=settings))
-    event_date = utc_date(F.col("ts"))
-    return (
-        with_parameters(labelled, "message", settings=settings)
-        .withColumn("template_id", template_id(F.col("template")))
-        .withColumnRenamed("template", "template_text")
-        .withColumns({name: F.date_format(event_date, form) for name, form in _PARTITIONS.items()})
-    )
-
-
-def load_processed_rows(lines: DataFrame, path: str, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the lines that the table lacks, known by ``file_path`` and ``line_id``, and register it for SQL."""
-    table, known = processed_rows_table(lines.sparkSession, path), None
+    files = LoadState(spark, path, state).files
+    new = materialize(list_files(spark, root).join(files.read(), files.schema.names, "left_anti"))
+    if names := new.toArrow()["file_path"].to_pylist():
+        load_processed_rows(numbered_lines(read_log_files(spark, root, names)), path, run_at, settings, state)
+        files.append(new)
+    return processed_rows_table(spark, path).read()
+
+
+def load_processed_rows(
+    lines: DataFrame, path: str, run_at: datetime, settings: Settings = DEFAULTS, state: str | None = None
+) -> DataFrame:
+    """Add the lines that the table lacks, known by ``file_path`` and ``line_id``, and register it for SQL.
+
+    Each message is split into its template and parameters. Stored rows are read only for files that were begun before.
+    """
+    table, memory = processed_rows_table(lines.sparkSession, path), LoadState(lines.sparkSession, path, state)
+    files = lines.select("file_path").distinct()
     if table.exists():
-        files, _ = sized_for_join(lines.select("file_path").distinct())
-        same_files = table.read().join(files, "file_path", "left_semi")
-        lines = lines.join(same_files, list(LINE_ORDER), "left_anti")
-        known = table.read().select(F.col("template_text").alias("template")).distinct()
-    table.append(structure_lines(lines, known, settings).withColumn("run_at", F.lit(run_at)))
+        begun = files.join(memory.files.read(), "file_path", "left_semi") if memory.files.exists() else files
+        begun, begun_count = sized_for_join(begun)
+        if begun_count:
+            lines = lines.join(table.read().join(begun, "file_path", "left_semi"), list(LINE_ORDER), "left_anti")
+    memory.files.append(files.withColumn("file_size", F.lit(None)))
+
+    events = parse_events(lines, _ENVELOPE).select(*LINE_ORDER, *_ENVELOPE)
+    grown = extend_catalogue(memory.catalogue(), events, settings=settings, column="message")
+    memory.remember(grown)
+    event_date = {name: F.date_format(utc_date(F.col("ts")), form) for name, form in _PARTITIONS.items()}
+    rows = _split_messages(grown.labelled.withColumnRenamed("template", "template_text"), settings)
+    table.append(rows.withColumns(event_date | {"run_at": F.lit(run_at)}))
     table.register(TABLE_NAME)
     return table.read()
+
+
+def current_rows(spark: SparkSession, path: str, settings: Settings = DEFAULTS, state: str | None = None) -> DataFrame:
+    """The table as if every row had been loaded with its cluster's latest template."""
+    stored = processed_rows_table(spark, path).read()
+    rows = with_latest_template(stored, LoadState(spark, path, state).templates.read(), "template_text")
+    return rows.where("NOT widened").unionByName(_split_messages(rows.where("widened"), settings)).drop("widened")
+
+
+def rows_for_statistics(spark: SparkSession, path: str, day: date, state: str | None = None) -> DataFrame:
+    """What the statistics of ``day`` need, under the latest templates: a week of rows, and older first sightings."""
+    memory, before = LoadState(spark, path, state), day - timedelta(days=WEEK)
+    stored_on = F.concat_ws("-", *_PARTITIONS)
+    week = processed_rows_table(spark, path).read().where((stored_on > str(before)) & (stored_on <= str(day)))
+    older = memory.first_sightings.read().where(F.col("ts") < end_of(before))
+    rows = with_latest_template(older.union(week.select(*older.columns)), memory.templates.read(), "template_text")
+    return rows.withColumn("template_id", template_id(F.col("template_text")))
+
+
+def _split_messages(rows: DataFrame, settings: Settings) -> DataFrame:
+    split = with_parameters(rows, "message", "template_text", settings)
+    return split.withColumn("template_id", template_id(F.col("template_text")))

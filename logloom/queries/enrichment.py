@@ -2,16 +2,19 @@
 
 The ``*_job`` queries use the offline keyword model, so that their results are repeatable. The others call the
 model named in ``spark.logloom.model``, and fall back to the offline one, with a warning, if none is named.
+Their rows say which it was in ``answered_by``. A template without a valid answer still has a row, with the
+``failure`` and any ``error_text``; replies and failures are also stored in the shared folder.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.enrichment import stages
-from logloom.operators.enrichment.calls import caller_for
-from logloom.operators.enrichment.models import keyword_model, load_model
+from logloom.operators.enrichment.calls import Caller
+from logloom.operators.enrichment.models import keyword_model, load_model, model_name
 from logloom.operators.enrichment.prompts import make_batches, with_prompt
 from logloom.plans.analysis import run_incremental_analysis, run_staged_enrichment
 from logloom.plans.statistics import run_daily_stats
@@ -24,7 +27,7 @@ from logloom.queries.verdicts import CURRENT_VERDICTS_SQL, current_verdicts
 from logloom.session import new_workspace
 from logloom.sources.tables import read_table, read_text_table
 
-_OFFLINE = caller_for(keyword_model)
+_OFFLINE = Caller(keyword_model)
 
 
 def render_prompt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,18 +38,18 @@ def render_prompt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each template's severity, likely root cause, impact and relations, ranked within its batch."""
-    return stages.rank_within_batches(stages.analyze(_batches(spark, data_dir), caller_for(load_model(spark))).results)
+    return _consult(stages.analyze, _batches(spark, data_dir), stages.rank_within_batches)
 
 
 def discover_issue_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main issues in each batch of templates, with examples and questions."""
-    return stages.list_patterns(stages.find_patterns(_batches(spark, data_dir), caller_for(load_model(spark))).results)
+    return _consult(stages.find_patterns, _batches(spark, data_dir), stages.list_patterns)
 
 
 def plan_remediations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prioritised plan for every template that has a verdict."""
     analyses = current_verdicts(spark, data_dir).select("template", "level", "line_count", "possible_root_cause")
-    return stages.plan_actions(make_batches(analyses, ["level", "template"]), caller_for(load_model(spark))).results
+    return _consult(stages.plan_actions, make_batches(analyses, ["level", "template"]))
 
 
 def staged_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +90,18 @@ TRIAGE_LABELS_SQL = f"""
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_batches(latest_counts(spark, data_dir), ["template"])
+
+
+def _consult(
+    stage: Callable[[DataFrame, Caller], stages.Stage],
+    batches: DataFrame,
+    present: Callable[[DataFrame], DataFrame] = lambda results: results,
+) -> DataFrame:
+    spark = batches.sparkSession
+    folder = new_workspace(spark, "model")
+    results, unanswered = stage(batches, Caller(load_model(spark), log=f"{folder}/calls"))
+    stages.report_unanswered(unanswered, f"{folder}/unanswered")
+    template = F.from_json("item", "template string")["template"].alias("template")
+    failures = unanswered.select(template, F.col("reason").alias("failure"), "error_text")
+    everything = present(results).unionByName(failures, allowMissingColumns=True)
+    return everything.withColumn("answered_by", F.lit(model_name(spark)))

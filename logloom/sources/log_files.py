@@ -1,6 +1,8 @@
 """Text files in nested folders, plain or compressed, as one row per line."""
 
 import logging
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +12,30 @@ from logloom.sources.folders import Location
 SUMMARY_MARKER = "-template-summary"
 ERRORS_FOLDER = "errors"
 
+_HIDDEN_LOGS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/_*.*"
+
 
 def read_logs(spark: SparkSession, root: str, include_errors: bool = True) -> DataFrame:
     """Each line under ``root``, at any depth: ``raw``, relative ``file_path``, ``file_size`` and ``split_start``.
 
-    Files that a filter on ``file_path`` or ``file_size`` rules out are never opened.
+    Files that a filter on ``file_path`` or ``file_size`` rules out are never opened. Spark cannot read a file whose
+    name begins with an underscore, so a log file of such a name in a date folder is an error, not a silent loss.
     """
+    _refuse_hidden_logs(spark, root)
     lines = _as_lines(spark.read.option("recursiveFileLookup", True).text(root), root)
     return lines if include_errors else without_errors(lines)
 
 
+def read_log_files(spark: SparkSession, root: str, file_paths: Sequence[str]) -> DataFrame:
+    """Like ``read_logs``, for just these files under ``root``."""
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file_path) for file_path in file_paths)
+    scan = spark.read.option("recursiveFileLookup", True).text([f"{root}/{file_path}" for file_path in literal])
+    return _as_lines(scan, root)
+
+
 def read_log_stream(spark: SparkSession, root: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Like ``read_logs``, for files as they appear."""
+    _refuse_hidden_logs(spark, root)
     limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
     return _as_lines(spark.readStream.options(recursiveFileLookup=True, **limit).text(root), root)
 
@@ -33,6 +47,7 @@ def read_summary_files(spark: SparkSession, root: str) -> DataFrame:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``file_size`` of the non-empty files that a scan would read, without opening them."""
+    _refuse_hidden_logs(spark, root)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return listing.select(_relative_path(spark, root).alias("file_path"), F.col("length").alias("file_size"))
 
@@ -57,6 +72,17 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", position.alias("position"), "raw")
 
 
+def folder_of(file_path: Column) -> Column:
+    """A relative path without its file name and the slash before that."""
+    return F.regexp_replace(file_path, r"/?[^/]++\z", "")
+
+
+def _refuse_hidden_logs(spark: SparkSession, root: str) -> None:
+    folder = Location(spark, root)
+    if hidden := folder.glob(_HIDDEN_LOGS) + folder.glob(f"{ERRORS_FOLDER}/*/{_HIDDEN_LOGS}"):
+        raise ValueError(f"Spark would skip these files; rename them: {', '.join(map(str, hidden))}")
+
+
 def _as_lines(scan: DataFrame, root: str) -> DataFrame:
     return scan.select(
         _relative_path(scan.sparkSession, root).alias("file_path"),

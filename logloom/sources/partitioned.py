@@ -44,6 +44,14 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` fall into, and keep all others."""
         self._replace(self._clustered(rows))
 
+    def replace_partition(self, value: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partition named ``value``, also if there are none."""
+        folder = Location(self.spark, self.path) / f"{self.by[0]}={value}"
+        if folder.exists() and rows.isEmpty():
+            rows.to(self.schema).drop(*self.by).write.save(str(folder), self.file_format, mode="overwrite")
+        else:
+            self.replace_partitions(rows)
+
     def merge_once(self, step: str, merged_partitions: Callable[[], DataFrame]) -> bool:
         """Replace partitions with content derived from their old content, once per ``step``.
 

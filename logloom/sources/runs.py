@@ -4,9 +4,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.sources.folders import Location
+from logloom.sources.log_files import read_logs
 from logloom.sources.staging import appending
 from logloom.sources.tables import empty_table
 
@@ -16,6 +18,22 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | N
     return spark.read.json(path, schema)
 
 
+def read_template_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which ``old_template`` became which ``template``, in all runs under ``root``."""
+    lines = read_logs(spark, root).where(F.col("file_path").contains("-template-changes"))
+    return lines.select(F.inline(F.array(F.from_json("raw", "old_template string, template string"))))
+
+
+def add_missing(folder: str, rows: DataFrame, key: str, complete: bool) -> DataFrame:
+    """Append the rows whose ``key`` the folder lacks, and return all it holds. Only a ``complete`` one is marked so."""
+    spark = rows.sparkSession
+    missing = rows
+    if Location(spark, folder).glob("part-*"):
+        missing = rows.join(read_json_lines(spark, folder, rows.schema), key, "left_anti").select(*rows.columns)
+    appending(missing.write).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete).json(folder)
+    return read_json_lines(spark, folder, rows.schema)
+
+
 @dataclass(frozen=True)
 class Run:
     """A run is named by its start time; a time without a zone is taken as UTC."""

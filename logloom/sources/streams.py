@@ -21,18 +21,14 @@ def read_stream(spark: SparkSession, folder: str, table: str = "stream_records",
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    progress: str,
-    interval: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch: every ``interval``, or, without one, until the backlog is done.
 
     After a restart Spark repeats the last unfinished batch, with the same rows and the same number.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
+    writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 

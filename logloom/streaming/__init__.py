@@ -5,5 +5,6 @@ running query. With an ``interval`` it runs until stopped; without one it works
 
 Events can be days late, and none may be dropped. A watermark would drop them, and state without a watermark
 would grow for ever. So jobs over event time keep their state in the table they maintain, and a micro-batch
-rewrites only the partitions that it touches. A batch that Spark repeats after a stop is applied once.
+adds its own summary or rewrites only the partitions that it touches. A batch that Spark repeats after a stop is
+applied once.
 """

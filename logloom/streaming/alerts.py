@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,10 @@ def start_unknown_messages(
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
-    """Store the patterns that no ``template`` of ``known`` covers; a pattern's first sighting is ``announced``."""
+    """Store the patterns that no ``template`` of ``known`` covers; a pattern's first sighting is announced.
+
+    Announcements lie apart from later sightings, so a batch reads one row per pattern of what came before.
+    """
     matcher = TemplateMatcher(known.select("template").distinct(), settings=settings)
     sightings = _sightings(records.sparkSession, output)
 
@@ -35,8 +38,8 @@ def start_unknown_messages(
             F.count("*").alias("record_count"), F.min(F.struct("arrived_at", "record_id", "service")).alias("first")
         )
         unknown = matcher.match(patterns).where(F.col("template").isNull())
-        earlier = sightings.read().where(F.col("announced") & (F.col("batch") < batch_id)).select("pattern", "batch")
-        marks = {"announced": F.col("batch").isNull(), "batch": F.lit(batch_id)}
+        earlier = sightings.read().where(_is_announcement() & (F.col("batch") < batch_id)).select("pattern", "batch")
+        marks = {"kind": F.when(F.col("batch").isNull(), "announced").otherwise("repeated"), "batch": F.lit(batch_id)}
         sightings.replace_partitions(unknown.join(earlier, "pattern", "left").withColumns(marks))
 
     return start_batches(records, handle, progress, interval)
@@ -44,7 +47,7 @@ def start_unknown_messages(
 
 def read_announcements(spark: SparkSession, output: str) -> DataFrame:
     """Every unknown pattern once, with the ``batch`` and the record in which it was first read."""
-    return _sightings(spark, output).read().where("announced").select("batch", "pattern", "first.*")
+    return _sightings(spark, output).read().where(_is_announcement()).select("batch", "pattern", "first.*")
 
 
 def read_unknown_messages(spark: SparkSession, output: str) -> DataFrame:
@@ -115,9 +118,13 @@ def _event_patterns(batch: DataFrame, settings: Settings) -> DataFrame:
     return patterns.select("record_id", "arrived_at", "service", "pattern")
 
 
+def _is_announcement() -> Column:
+    return F.col("kind") == "announced"
+
+
 def _sightings(spark: SparkSession, path: str) -> PartitionedTable:
     schema = (
         "pattern string, record_count bigint, first struct<arrived_at timestamp, record_id bigint, service string>,"
-        " announced boolean, batch bigint"
+        " kind string, batch bigint"
     )
-    return PartitionedTable(spark, path, schema, ["batch"])
+    return PartitionedTable(spark, path, schema, ["kind", "batch"])

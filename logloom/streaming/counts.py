@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.functions.times import utc_date
+from logloom.functions.times import HOUR, time_slot, utc_date
 from logloom.operators.events import parse_events
 from logloom.operators.patterns import with_pattern
 from logloom.operators.trends import timed_rows
 from logloom.settings import DEFAULTS, Settings
 from logloom.sources.partitioned import PartitionedTable
-from logloom.streaming.merging import start_merging
+from logloom.streaming.merging import SummedTable, start_merging
 
 
-def pattern_counts_table(spark: SparkSession, path: str) -> PartitionedTable:
+def pattern_counts_table(spark: SparkSession, path: str) -> SummedTable:
     schema = "window_start timestamp, service string, pattern string, record_count bigint, event_date date"
-    return PartitionedTable(spark, path, schema, ["event_date"])
+    return SummedTable(spark, path, schema, ["event_date"], _add_up_patterns)
 
 
 def start_pattern_counts(
@@ -28,26 +28,22 @@ def start_pattern_counts(
 ) -> StreamingQuery:
     """Count message patterns per window and service; a record without a time of its own counts at its arrival."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        keys = ["event_date", "window_start", "service", "pattern"]
-        return counts.groupBy(*keys).agg(F.sum("record_count").alias("record_count"))
-
     def summarize(batch: DataFrame) -> DataFrame:
         events = parse_events(batch, ["ts", "service", "message"], column="payload")
         patterns = with_pattern(events, "message", settings).where(F.col("pattern") != "")
         timed = patterns.withColumn("ts", F.coalesce("ts", "arrived_at"))
-        return add_up(_in_windows(timed, window, window).withColumn("record_count", F.lit(1)))
+        single = {"event_date": utc_date(F.col("window_start")), "record_count": F.lit(1)}
+        return _add_up_patterns(_in_windows(timed, window, window).withColumns(single))
 
-    table = pattern_counts_table(records.sparkSession, output)
-    return start_merging(records, table, progress, interval, summarize, add_up)
+    return pattern_counts_table(records.sparkSession, output).start(records, summarize, progress, interval)
 
 
 def error_rates_table(spark: SparkSession, path: str) -> PartitionedTable:
     schema = (
         "window_start timestamp, service string, event_count bigint, error_count bigint, error_rate double,"
-        " flagged boolean, event_date date"
+        " flagged boolean, hour bigint"
     )
-    return PartitionedTable(spark, path, schema, ["event_date"])
+    return PartitionedTable(spark, path, schema, ["hour"])
 
 
 def start_error_rates(
@@ -60,14 +56,16 @@ def start_error_rates(
 ) -> StreamingQuery:
     """Keep each service's error rate per sliding quarter of an hour, ``flagged`` where it is high.
 
-    Windows that are not flagged are stored too, as a late event can raise or withdraw a flag.
+    Windows that are not flagged are stored too, as a late event can raise or withdraw a flag. The table is divided
+    by hour, so a batch rewrites twelve rows per service for each hour that it touches.
     """
 
     def add_up(counts: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("event_count", "error_count"))
         rate = F.col("error_count") / F.col("event_count")
         flagged = (F.col("error_count") >= min_errors) & (rate >= min_rate)
-        windows = counts.groupBy("event_date", "window_start", "service").agg(*totals)
+        hour = time_slot(F.col("window_start"), HOUR).alias("hour")
+        windows = counts.groupBy(hour, "window_start", "service").agg(*totals)
         return windows.withColumns({"error_rate": rate, "flagged": flagged})
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def start_error_rates(
 
 
 def read_flagged_windows(spark: SparkSession, output: str) -> DataFrame:
-    return error_rates_table(spark, output).read().where("flagged").drop("flagged", "event_date")
+    return error_rates_table(spark, output).read().where("flagged").drop("flagged", "hour")
 
 
 def daily_counts_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -111,6 +109,10 @@ def start_daily_counts(rows: DataFrame, output: str, progress: str, interval: st
     return start_merging(rows, table, progress, interval, summarize, add_up)
 
 
+def _add_up_patterns(counts: DataFrame) -> DataFrame:
+    keys = ["event_date", "window_start", "service", "pattern"]
+    return counts.groupBy(*keys).agg(F.sum("record_count").alias("record_count"))
+
+
 def _in_windows(events: DataFrame, length: str, slide: str) -> DataFrame:
-    windowed = events.withColumn("window_start", F.window("ts", length, slide)["start"])
-    return windowed.withColumn("event_date", utc_date(F.col("window_start")))
+    return events.withColumn("window_start", F.window("ts", length, slide)["start"])

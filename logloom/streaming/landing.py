@@ -1,7 +1,6 @@
 """Land the record stream as gzip text files in date folders."""
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,8 @@ from logloom.operators.core.joins import sized_for_join
 from logloom.operators.events import parse_events
 from logloom.operators.quality import BUFFER_SECONDS, MAX_RECORD_LENGTH
 from logloom.sources.folders import Location
-from logloom.sources.log_files import ERRORS_FOLDER, read_logs
+from logloom.sources.line_files import move_line_files, stage_line_files
+from logloom.sources.log_files import ERRORS_FOLDER, folder_of, read_logs
 from logloom.sources.staging import stage_and_publish
 from logloom.sources.streams import start_batches, step_name
 from logloom.sources.tables import empty_table
@@ -63,17 +63,11 @@ def start_landing(
         files_per_folder, _ = sized_for_join(routed.groupBy("folder").agg(files))
         part = F.pmod(F.xxhash64("record_id"), F.col("files"))
         dealt = routed.join(files_per_folder, "folder").withColumn("part", part)
-        ordered = dealt.repartition("folder", "part").sortWithinPartitions("folder", "part", "arrived_at", "record_id")
-        ordered.select("folder", "part", "text").write.partitionBy("folder", "part").text(staging, compression="gzip")
-
-    def move_files(staging: Location) -> None:
-        for file in staging.glob("folder=*/part=*/part-*.gz"):
-            folder, part = (unquote(name.partition("=")[2]) for name in str(file).split("/")[-3:-1])
-            file.move_to(root / f"{folder}/{staging.name.rpartition('.')[0]}-{part}.gz")
+        stage_line_files(dealt, ["arrived_at", "record_id"], staging)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_records(batch, max_length, require_json)
-        stage_and_publish(root / "_landing", step_name(batch, batch_id), partial(write_files, routed), move_files)
+        stage = partial(write_files, route_records(batch, max_length, require_json))
+        stage_and_publish(root / "_landing", step_name(batch, batch_id), stage, partial(move_line_files, root))
 
     return start_batches(records, handle, progress, interval)
 
@@ -82,4 +76,4 @@ def read_landed(spark: SparkSession, output: str) -> DataFrame:
     """``folder`` and ``raw`` of every landed line."""
     if not Location(spark, output).exists():
         return empty_table(spark, "folder string, raw string")
-    return read_logs(spark, output).select(F.regexp_replace("file_path", r"/[^/]*+\z", "").alias("folder"), "raw")
+    return read_logs(spark, output).select(folder_of(F.col("file_path")).alias("folder"), "raw")

@@ -1,8 +1,9 @@
-"""The common shape of jobs that fold each micro-batch into a partitioned table."""
+"""The two ways in which a job folds each micro-batch into a partitioned table: by adding to it, or by merging."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.session import materialize
@@ -12,6 +13,30 @@ from logloom.sources.streams import start_batches, step_name
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class SummedTable:
+    """A table that keeps each micro-batch's summary in folders of its own, and combines the summaries when it is read.
+
+    A batch then costs what it holds, however large the partitions are that it adds to. A filter on the partition
+    columns still limits what is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: Sequence[str], combine: Transform):
+        self._summaries = PartitionedTable(spark, path, f"{schema}, batch string", [*by, "batch"])
+        self._combine = combine
+
+    def read(self) -> DataFrame:
+        summaries = self._summaries.read().drop("batch")
+        return self._combine(summaries).select(*summaries.columns)
+
+    def start(self, stream: DataFrame, summarize: Transform, progress: str, interval: str | None) -> StreamingQuery:
+        """Add the summary of every batch; a repeated batch replaces its own."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._summaries.replace_partitions(summarize(batch).withColumn("batch", F.lit(step_name(batch, batch_id))))
+
+        return start_batches(stream, handle, progress, interval)
+
+
 def start_merging(
     stream: DataFrame,
     table: PartitionedTable,
@@ -20,7 +45,6 @@ def start_merging(
     summarize: Transform,
     combine: Transform,
     reach: Transform = lambda summary: summary,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """``summarize`` each batch, and ``combine`` the summary with the stored partitions within its ``reach``."""
 
@@ -31,9 +55,6 @@ def start_merging(
         return combine(table.read_partitions_of(reach(summary)).select(*summary.columns).union(summary))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = table.merge_once(step_name(batch, batch_id), lambda: merged_partitions(batch))
-        if not merged and output_mode == "update":
-            # An aggregating stream saves its state only when the batch is run.
-            batch.write.format("noop").mode("append").save()
+        table.merge_once(step_name(batch, batch_id), lambda: merged_partitions(batch))
 
-    return start_batches(stream, handle, progress, interval, output_mode)
+    return start_batches(stream, handle, progress, interval)

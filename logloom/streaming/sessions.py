@@ -1,34 +1,28 @@
 """Assemble requests into sessions as their events trickle in out of order."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.functions.times import HOUR, time_slot
+from logloom.functions.times import time_slot, utc_date
 from logloom.operators.episodes import number_episodes
 from logloom.operators.events import parse_events
-from logloom.sources.partitioned import PartitionedTable
-from logloom.streaming.merging import start_merging
+from logloom.streaming.merging import SummedTable
 
 GAP_SECONDS = 300
-PERIOD_SECONDS = 6 * HOUR
 
 _SCHEMA = (
     "request_id string, started_at timestamp, ended_at timestamp, event_count bigint, error_count bigint,"
-    " last_event struct<ts timestamp, record_id bigint, is_error boolean>, period bigint"
+    " last_event struct<ts timestamp, record_id bigint, is_error boolean>, event_date date"
 )
 
 
 def start_request_sessions(
-    records: DataFrame, output: str, progress: str, interval: str | None = None, period_seconds: int = PERIOD_SECONDS
+    records: DataFrame, output: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the sessions of each request; a late event can extend a session or join two.
 
-    The table is divided into periods of event time, and a session that crosses into the next period is stored
-    as one piece in each. So a batch only ever rewrites the periods of its own events.
+    A batch adds the pieces of sessions that it holds, and rewrites nothing. Reading joins the pieces.
     """
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -36,7 +30,7 @@ def start_request_sessions(
         events = parsed.dropna(subset=["ts", "request_id"])
         ts, is_error = F.col("ts"), F.col("level").eqNullSafe("ERROR")
         single = {
-            "period": time_slot(ts, period_seconds),
+            "event_date": utc_date(ts),
             "started_at": ts,
             "ended_at": ts,
             "event_count": F.lit(1),
@@ -44,19 +38,14 @@ def start_request_sessions(
             "last_event": F.struct(ts, "record_id", is_error.alias("is_error")),
         }
         slot = time_slot(ts, GAP_SECONDS).alias("slot")
-        return events.withColumns(single).groupBy("period", "request_id", slot).agg(*_totals()).drop("slot")
+        return events.withColumns(single).groupBy("event_date", "request_id", slot).agg(*_totals()).drop("slot")
 
-    table = PartitionedTable(records.sparkSession, output, _SCHEMA, ["period"])
-    combine = partial(_join, keys=["period", "request_id"])
-    return start_merging(records, table, progress, interval, summarize, combine)
+    return _pieces(records.sparkSession, output).start(records, summarize, progress, interval)
 
 
-def read_sessions(spark: SparkSession, output: str, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
-    """Whole sessions with their ``outcome``; only the pieces near the edge of a period need a shuffle."""
-    pieces = PartitionedTable(spark, output, _SCHEMA, ["period"]).read().drop("period")
-    gap = F.make_dt_interval(secs=F.lit(GAP_SECONDS))
-    inside = time_slot(F.col("started_at") - gap, period_seconds) == time_slot(F.col("ended_at") + gap, period_seconds)
-    sessions = pieces.where(inside).unionByName(_join(pieces.where(~inside), ["request_id"]))
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """Whole sessions with their ``outcome``."""
+    sessions = _pieces(spark, output).read().drop("event_date")
     ends_badly = F.col("last_event.is_error")
     outcome = F.when(F.col("error_count") == 0, "ok").when(ends_badly, "failed").otherwise("recovered")
     return sessions.withColumn("outcome", outcome).drop("last_event")
@@ -67,5 +56,10 @@ def _totals() -> list[Column]:
     return [total(name).alias(name) for name, total in combine.items()]
 
 
-def _join(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return number_episodes(spans, keys, GAP_SECONDS).groupBy(*keys, "episode").agg(*_totals()).drop("episode")
+def _pieces(spark: SparkSession, output: str) -> SummedTable:
+    return SummedTable(spark, output, _SCHEMA, ["event_date"], _join)
+
+
+def _join(spans: DataFrame) -> DataFrame:
+    sessions = number_episodes(spans, ["request_id"], GAP_SECONDS).groupBy("request_id", "episode").agg(*_totals())
+    return sessions.withColumn("event_date", utc_date(F.col("started_at")))

@@ -5,51 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.times import utc_date
-from logloom.session import temporary_setting
-from logloom.sources.partitioned import PartitionedTable
 from logloom.streaming.landing import BUFFER_INTERVAL, failure_of
-from logloom.streaming.merging import start_merging
+from logloom.streaming.merging import SummedTable
 
+_MEASURES = ("record_count", "payload_bytes", "failed_count")
 
-def volume_table(spark: SparkSession, path: str) -> PartitionedTable:
+
+def volume_table(spark: SparkSession, path: str) -> SummedTable:
     schema = (
         "window_start timestamp, sender string, record_count bigint, payload_bytes bigint, failed_count bigint,"
         " arrival_date date"
     )
-    return PartitionedTable(spark, path, schema, ["arrival_date"])
-
-
-def start_arrival_volume(
-    records: DataFrame,
-    output: str,
-    progress: str,
-    interval: str | None = None,
-    disorder: str = "1 hour",
-    state_partitions: int = 4,
-) -> StreamingQuery:
-    """Keep records, bytes and failures per sender and window of arrival.
-
-    The stream stamps arrival times itself, so unlike event times they are in order, give or take ``disorder``
-    between its partitions. Here a watermark loses nothing, and lets Spark hold only the open windows. Those
-    are one small row per sender, and every batch saves every state partition, so a few partitions are best.
-    """
-    measures = {
-        "record_count": F.count("*"),
-        "payload_bytes": F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)),
-        "failed_count": F.count(failure_of(F.col("payload"))),
-    }
-    start = F.col("window.start")
-    windows = (
-        records.withWatermark("arrived_at", disorder)
-        .groupBy(F.window("arrived_at", BUFFER_INTERVAL), "sender")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select(utc_date(start).alias("arrival_date"), start.alias("window_start"), "sender", *measures)
-    )
+    return SummedTable(spark, path, schema, ["arrival_date"], _add_up)
+
+
+def start_arrival_volume(records: DataFrame, output: str, progress: str, interval: str | None = None) -> StreamingQuery:
+    """Keep records, bytes and failures per sender and window of arrival. A backlog counts however late it comes."""
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        single = {
+            "arrival_date": utc_date(F.col("arrived_at")),
+            "window_start": F.window("arrived_at", BUFFER_INTERVAL)["start"],
+            "record_count": F.lit(1),
+            "payload_bytes": F.coalesce(F.octet_length("payload"), F.lit(0)),
+            "failed_count": failure_of(F.col("payload")).isNotNull().cast("int"),
+        }
+        return _add_up(batch.withColumns(single))
+
+    return volume_table(records.sparkSession, output).start(records, summarize, progress, interval)
 
-    def newest(versions: DataFrame) -> DataFrame:
-        grown = (F.max(name).alias(name) for name in measures)
-        return versions.groupBy("arrival_date", "window_start", "sender").agg(*grown)
 
-    table = volume_table(records.sparkSession, output)
-    with temporary_setting(records.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
-        return start_merging(windows, table, progress, interval, lambda updates: updates, newest, output_mode="update")
+def _add_up(counts: DataFrame) -> DataFrame:
+    windows = counts.groupBy("arrival_date", "window_start", "sender")
+    return windows.agg(*(F.sum(name).alias(name) for name in _MEASURES))

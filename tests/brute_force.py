@@ -81,7 +81,8 @@ def parse_event(line: str) -> dict:
 class SequentialMiner:
     """Online mining with one list of templates, least recently used first."""
 
-    def __init__(self, threshold=Fraction(2, 5), max_templates=1024, max_heads=100, jaccard=False):
+    def __init__(self, threshold=Fraction(2, 5), max_templates=1024, max_heads=100, jaccard=False, mask=mask):
+        self.mask = mask
         self.threshold, self.max_templates, self.max_heads, self.jaccard = threshold, max_templates, max_heads, jaccard
         self.templates, self.heads, self.started = [], defaultdict(list), 0
 
@@ -94,7 +95,7 @@ class SequentialMiner:
     def add(self, line: str | None) -> str | None:
         if line is None:
             return None
-        tokens = tokenize(line)
+        tokens = split(self.mask(line))
         if not tokens:
             return ""
         known = self.heads[len(tokens)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logloom.operators.quality import file_manifest
 from logloom.plans import analysis, housekeeping, mining, statistics, structured_rows, triage
 from logloom.plans.export import export_query, read_export
+from logloom.plans.structured_rows import numbered_lines
 from logloom.queries.statistics import ALL_STATS_SQL
 from logloom.sources.log_files import list_files, read_logs, read_summary_files
 from logloom.sources.partitioned import PartitionedTable
@@ -68,7 +69,7 @@ def test_mining_inside_the_scan_and_across_file_splits_keeps_line_order(spark, l
     configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"})
     assert_same_rows(mining.label_files(read_logs(spark, landed), in_place_bytes=10**6), sequentially_labelled())
     numbered = [(name, *line) for name, lines in FILES.items() for line in enumerate(lines, start=1)]
-    assert_same_rows(structured_rows.numbered_lines(spark, landed), numbered)
+    assert_same_rows(numbered_lines(read_logs(spark, landed)), numbered)
 
 
 def test_an_input_without_lines_writes_nothing(spark, tmp_path):
@@ -152,9 +153,9 @@ def test_incremental_analysis_asks_about_each_template_once(spark, tmp_path, mon
 
 def test_loading_lines_again_adds_only_new_ones(spark, landed, tmp_path):
     path, total = str(tmp_path / "table"), sum(map(len, FILES.values()))
-    structured_rows.load_processed_rows(structured_rows.numbered_lines(spark, landed), path, STARTED_AT)
+    structured_rows.load_processed_rows(numbered_lines(read_logs(spark, landed)), path, STARTED_AT)
     write_lines(tmp_path / "raw zone", {"new.gz": ['{"ts": "2026-03-01T02:00:00+05:30", "event": "job k done by me"}']})
-    table = structured_rows.load_processed_rows(structured_rows.numbered_lines(spark, landed), path, STARTED_AT)
+    table = structured_rows.load_processed_rows(numbered_lines(read_logs(spark, landed)), path, STARTED_AT)
     assert table.count() == total + 1
     days = spark.sql("SELECT year, month, day, count(*) FROM processed_rows GROUP BY ALL")
     assert_same_rows(days, [(None, None, None, total), ("2026", "02", "28", 1)])

@@ -1,6 +1,9 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from logloom.cli import main
+from logloom.streaming.counts import pattern_counts_table
 from tests.awkward_tables import read_rows, write_table
 from tests.files import json_lines_in, write_lines
 
@@ -65,3 +68,11 @@ def test_a_stream_can_work_off_its_backlog_and_stop(spark, awkward_data, tmp_pat
     extras = [f"{awkward_data}/{name}.parquet" for name in extra_tables]
     run(command, tmp_path / "in", tmp_path / "out", tmp_path / "progress", *extras, "--once")
     assert any(path.suffix in (".gz", ".parquet") for path in (tmp_path / "out").rglob("*"))
+
+
+def test_live_events_are_masked_by_the_settings_file(spark, tmp_path):
+    write_table(tmp_path / "in/1.parquet", "stream_records", [(1, datetime(2026, 3, 19, tzinfo=UTC), "h", "step 12")])
+    (tmp_path / "own.ini").write_text('[masks]\nmasking = [{"regex_pattern": "[0-9]", "mask_with": "D"}]')
+    places = (tmp_path / name for name in ("in", "out", "progress"))
+    run("stream-pattern-counts", *places, "--once", "--settings", (tmp_path / "own.ini").as_uri())
+    assert pattern_counts_table(spark, str(tmp_path / "out")).read().first().pattern == "step <:D:><:D:>"

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logloom.plans.chain import run_chain
+from logloom.settings import MaskRule, Settings
 from logloom.sources.folders import Location
 from logloom.sources.partitioned import PartitionedTable
 from logloom.sources.streams import read_stream
-from logloom.streaming import alerts, counts, error_feed, landing, mining, resends, sessions, volume
+from logloom.streaming import alerts, counts, error_feed, labelling, landing, mining, resends, sessions, volume
 from tests.awkward_tables import read_rows, write_table
 from tests.brute_force import SequentialMiner
 from tests.comparing import assert_same_rows
@@ -111,6 +112,49 @@ def test_arrival_volume_adds_up_a_window_across_batches(rig):
     )
 
 
+def test_a_leading_byte_order_mark_is_landed_in_any_batch(rig):
+    waves = [[(number, at(number), "h", f"\ufeff{number}") for number in wave] for wave in ((1, 2), (3,))]
+    landed = landing.read_landed(*rig.feed(landing.start_landing, *waves))
+    assert_same_rows(landed.select("raw"), [(f"\ufeff{number}",) for number in (1, 2, 3)])
+
+
+def test_a_record_delivered_a_day_late_adds_to_the_volume(rig):
+    waves = [[(number, at(seconds), "h", "x")] for number, seconds in enumerate((0, 86_400, 1))]
+    table = volume.volume_table(*rig.feed(volume.start_arrival_volume, *waves))
+    assert_same_rows(table.read().select("window_start", "record_count"), [(at(0), 2), (at(86_400), 1)])
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        counts.start_pattern_counts,
+        counts.start_error_rates,
+        volume.start_arrival_volume,
+        sessions.start_request_sessions,
+    ],
+)
+def test_equal_batches_write_about_equally_much(rig, start):
+    written = []
+    for wave in range(6):
+        moment, names = 3600 * wave + 1800, [f"w{wave}n{number}x" for number in range(300)]
+        records = [(0, at(moment), name, event(moment, event=name, service=name, request_id=name)) for name in names]
+        write_table(rig.root / f"input/{wave}.parquet", "stream_records", records)
+        before = files_under(rig.root / "output")
+        rig.run(start)
+        written.append(sum(path.stat().st_size for path in files_under(rig.root / "output").keys() - before.keys()))
+    assert 0 < max(written) < 1.2 * min(written)
+
+
+def test_live_records_get_the_templates_mined_at_the_first_start(rig):
+    landed = write_lines(rig.root / "raw", {"a.gz": ["", "order 7 paid", "order 8 lost"]})
+    start = partial(labelling.start_live_labelling, landed=landed, settings=Settings(rules=(MaskRule("D", "[0-9]"),)))
+    rig.feed(start, [(1, at(0), "h", "order 1\npaid\n"), (2, at(0), "h", None), (3, at(0), "h", " _")])
+    write_lines(rig.root / "raw", {"b.gz": ["order 11 paid"]})
+    stored = rig.feed(start, [(4, at(1), "h", "order 2 sent"), (5, at(1), "h", "order 11 paid")])
+    expected = [(1, "order <:D:> paid"), (2, None), (3, None), (4, "order <:D:> <:*:>"), (5, None)]
+    assert_same_rows(labelling.read_labelled_records(*stored), expected)
+
+
 def test_late_events_are_counted_in_their_own_window(rig):
     first = [(1, at(0), "h", event(-1)), (2, at(0), "h", event(0)), (3, at(301), "h", "plain 7"), (4, at(0), "h", "__")]
     table = counts.pattern_counts_table(
