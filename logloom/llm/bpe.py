@@ -118,9 +118,7 @@ class PrefixTables:
     def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         words, text_offsets = _cut_words(texts)
-        pieces = list(map(regex.compile(SPLIT_PATTERN).findall, words.dictionary.to_numpy(zero_copy_only=False)))
-        word_offsets = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        pieces = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+        pieces, word_offsets = _cut_pieces(words.dictionary)
         self._nesting = [(pieces.indices, word_offsets), (words.indices, text_offsets)]
         data, self._offsets = flat_bytes(pieces.dictionary)
         self._table = _fill_tables(vocabulary, data, self._offsets)
@@ -149,7 +147,9 @@ class PrefixTables:
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut wherever a space or line feed follows a sign that is no white space. No piece crosses such a cut."""
+    """Cut where no piece can cross: before a space or line feed that follows no white space, and between an ASCII
+    letter and an ASCII sign that is no letter.
+    """
     data, offsets = flat_bytes(texts)
     spaces = [sign.encode() for sign in regex.findall(r"\s", "".join(map(chr, range(0x3001))))]
     may_end_space = np.zeros((256, 256), bool)
@@ -158,11 +158,24 @@ def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut = np.append((data == ord(" ")) | (data == ord("\n")), False)
     places = np.flatnonzero(is_cut)
     is_cut[places] = ~may_end_space[data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")]
+    is_letter = (data | 32) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return text_column(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
+def _cut_pieces(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of the words, and the words' offsets. Most words are all letters, and so one piece as they stand."""
+    is_mixed = ~pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    matches = list(map(regex.compile(SPLIT_PATTERN).findall, words.filter(is_mixed).to_numpy(zero_copy_only=False)))
+    counts = np.ones(len(words), np.int64)
+    counts[is_mixed] = list(map(len, matches))
+    slots = words.take(np.arange(len(words)).repeat(counts))
+    pieces = pc.replace_with_mask(slots, is_mixed.repeat(counts), pa.array(chain.from_iterable(matches), pa.string()))
+    return pieces.dictionary_encode(), offsets_of(counts)
+
+
 def _extend(vocabulary: Vocabulary, table: list[int], more: bytes) -> list[int]:
     """Add an entry to the table of one piece for each byte of ``more``.
 
