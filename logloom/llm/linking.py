@@ -44,7 +44,8 @@ def link_groups(
     placed = scratch.store(_place(items, block_items).join(items.select("node", "payload"), "node"))
     guests = placed.select("tile", F.col("pivot").alias("node"))
     seats = placed.select("tile", "node").union(guests).distinct()
-    seats = seats.withColumns({"side": F.lit(None).cast("bigint"), "component": F.col("node")})
+    nothing = F.lit(None).cast("bigint")
+    seats = seats.withColumns({"side": nothing, "met": nothing, "component": F.col("node")})
     links = scratch.store(_search_tiles(seats, placed, compare))
     components = scratch.store(connected_components(links))
 
@@ -86,7 +87,8 @@ def _unsettled(placed: DataFrame, components: DataFrame) -> DataFrame:
     spans = (F.min("component") != F.max("component")) & (F.min("tile") != F.max("tile"))
     spanning = members.groupBy("bucket").agg(spans.alias("spans")).where("spans")
     unsettled = join_on(members, spanning, ["bucket"], "left_semi")
-    return unsettled.groupBy("node", "load", "home", "component").agg(F.collect_list("bucket").alias("buckets"))
+    by_item = unsettled.groupBy("node", "load", "home", "component", F.col("tile").alias("met"))
+    return by_item.agg(F.collect_list("bucket").alias("buckets"))
 
 
 def _into_blocks(items: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def _into_blocks(items: DataFrame) -> DataFrame:
     crowded = sized.withColumn("crowd", crowd)
     crowded = join_on(crowded, crowded.groupBy("crowd").agg(F.sum("load").alias("crowd_load")), ["crowd"])
     block = F.xxhash64("crowd", _share_of("crowd_load"))
-    return crowded.select("node", "component", "buckets", "crowd", block.alias("block"))
+    return crowded.select("node", "component", "met", "buckets", "crowd", block.alias("block"))
 
 
 def _meetings(blocked: DataFrame) -> DataFrame:
@@ -114,19 +116,23 @@ def _meetings(blocked: DataFrame) -> DataFrame:
         F.xxhash64(F.least("block", "theirs"), F.greatest("block", "theirs")).alias("tile"),
         "node",
         F.nullif("block", "theirs").alias("side"),
+        "met",
         "component",
     ).distinct()
 
 
 def _search_tiles(seats: DataFrame, placed: DataFrame, compare: Callable[[Sequence[bytes]], Comparison]) -> DataFrame:
-    """Links ``a``-``b`` between components, fewer per tile than it has items. Items of one ``side`` are not compared."""
+    """Links between components, fewer per tile than it has items.
+
+    Items of one ``side`` are not compared, nor those that ``met`` in an earlier tile. Null rules out nothing.
+    """
 
     def search(tile: Iterator[tuple]) -> Iterator[tuple]:
-        _, sides, components, buckets, payloads = zip(*tile)
+        _, sides, met, components, buckets, payloads = zip(*tile)
         groups = _numbered(components)
         if not groups.any():
             return
-        sides = np.arange(len(sides)) if None in sides else _numbered(sides)
+        sides, met = _numbered(sides), _numbered(met)
         earlier, comparison = defaultdict(int), compare(payloads)
         for item, own_buckets in enumerate(buckets):
             mates = 0
@@ -134,21 +140,23 @@ def _search_tiles(seats: DataFrame, placed: DataFrame, compare: Callable[[Sequen
                 mates |= earlier[bucket]
                 earlier[bucket] |= 1 << item
             others = _set_bits(mates)
-            others = others[(groups[others] != groups[item]) & (sides[others] != sides[item])]
+            for labels in (groups, sides, met):
+                others = others[labels[others] != labels[item]]
             for other in comparison.similar(item, others, groups[others]) if len(others) else ():
                 if groups[other] != groups[item]:
                     groups[groups == groups[item]] = groups[other]
                     yield components[item], components[other]
 
     seated = join_on(seats, placed.select("node", "buckets", "payload"), ["node"])
-    seated = seated.select("tile", "side", "component", "buckets", "payload")
+    seated = seated.select("tile", "side", "met", "component", "buckets", "payload")
     schema = seats.select(F.col("node").alias("a"), F.col("node").alias("b")).schema
     return map_sorted_groups(seated, ["tile"], [], search, schema, shuffle_partitions(seats.sparkSession))
 
 
 def _numbered(values: Sequence) -> np.ndarray:
-    numbers = {}
-    return np.array([numbers.setdefault(value, len(numbers)) for value in values])
+    """The place where each value first occurs; a null equals no other."""
+    firsts = {}
+    return np.array([place if value is None else firsts.setdefault(value, place) for place, value in enumerate(values)])
 
 
 def _set_bits(bits: int) -> np.ndarray:
