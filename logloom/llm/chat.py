@@ -45,7 +45,8 @@ def format_windows(
     """
     if not 0 <= history_tokens < max_tokens:
         raise ValueError("The history must be shorter than a window.")
-    segments = _segments(_placed_turns(turns, count_tokens, hot_rows), max_tokens * _WINDOWS_PER_SEGMENT, history_tokens)
+    placed = _placed_turns(turns, count_tokens, hot_rows)
+    segments = _segments(placed, max_tokens * _WINDOWS_PER_SEGMENT, history_tokens)
     spans = segments.select("conv_id", "turns", "system", F.explode(_spans(max_tokens, history_tokens)).alias("span"))
 
     def belongs(turn: Column) -> Column:
@@ -83,7 +84,8 @@ def new_turns(text: Column, repeated_turns: Column) -> Column:
 
 def loss_texts(text: Column, loss_spans: Column) -> Column:
     """The unescaped texts under a window's loss mask."""
-    return F.transform(loss_spans, lambda span: _unescape(F.substr(text, span["start"] + 1, span["length"]), _TEXT_ESCAPES))
+    targets = F.transform(loss_spans, lambda span: F.substr(text, span["start"] + 1, span["length"]))
+    return F.transform(targets, lambda target: _unescape(target, _TEXT_ESCAPES))
 
 
 def _escape(text: Column, escapes: dict[str, str]) -> Column:
@@ -143,7 +145,7 @@ def _segments(placed: DataFrame, segment_tokens: int, history_tokens: int) -> Da
 
 
 def _spans(max_tokens: int, history_tokens: int) -> Column:
-    """A segment's windows as token positions: of the ``system`` turn, the ``history``, the ``start`` and the ``limit``."""
+    """A segment's windows, each as the token positions of its ``system``, ``history``, ``start`` and ``limit``."""
 
     def opened_at(turn: Column) -> Column:
         start, end = turn["own"]["before"], turn["own"]["after"]

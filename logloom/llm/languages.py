@@ -81,7 +81,7 @@ def language_mixture(text: Column, model: LanguageModel, penalty: float = 4.0, w
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.4, text_column: str = "text"
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """The rows whose main language has a score of at least ``min_score``; texts without a letter always go.
 

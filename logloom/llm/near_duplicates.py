@@ -45,7 +45,7 @@ def near_duplicates(
     block_items: int = BLOCK_ITEMS,
     common_texts: int = COMMON_TEXTS,
 ) -> DataFrame:
-    """Per row: ``doc_id``, the smallest id of its connected group as ``class_id``, ``group_size``, ``kept``, ``text_key``.
+    """Per row: ``doc_id``, its group's smallest id as ``class_id``, ``group_size``, ``kept`` and ``text_key``.
 
     Case and punctuation are ignored. Identical texts, told by their 64-bit ``text_key``, are always in one group
     and count once towards document frequencies, so removing exact copies first changes no link. A text of fewer

@@ -126,7 +126,8 @@ def _search_wave(
         return pa.table(list(np.concatenate(found, axis=1)), ["query", "vec_id", "score"])
 
     left = queries.select("*", F.pmod(F.hash("query"), F.lit(blocks)).alias("block"), each_of(wave).alias("bucket"))
-    right = vectors.where(F.col("bucket").between(wave.start, wave.stop - 1)).withColumn("block", each_of(range(blocks)))
+    in_wave = vectors.where(F.col("bucket").between(wave.start, wave.stop - 1))
+    right = in_wave.withColumn("block", each_of(range(blocks)))
     return left.groupBy("bucket", "block").cogroup(right.groupBy("bucket", "block")).applyInArrow(search, _SCORES)
 
 

@@ -16,7 +16,7 @@ def keep_winners(documents: DataFrame, verdicts: DataFrame, doc_id: Column, text
     """
     grouped = verdicts.where("group_size > 1").groupBy(*_KEYS, "kept").agg(F.count("*").alias("rows"))
     exceptions, _ = sized_for_join(grouped.where("rows > 1 OR NOT kept").drop("rows"))
-    keyed = documents.select(doc_id.cast("bigint").alias("doc_id"), text_key.alias("text_key"), F.struct("*").alias("row"))
+    keyed = documents.select(doc_id.cast("bigint"), text_key, F.struct("*")).toDF(*_KEYS, "row")
     winners = join_on(keyed, exceptions, _KEYS, "left_anti")
     if not (repeated := exceptions.where("kept")).isEmpty():
         winners = winners.unionByName(join_on(keyed, repeated, _KEYS, "left_semi").dropDuplicates(_KEYS))

@@ -29,6 +29,8 @@ _TOTAL = 0
 _COUNTED_LATER = 0
 _TYPES = {"node": np.int64, "shingle": np.int64, "frequency": np.float64, "texts": np.int64}
 _POSTINGS = "part bigint, node binary, shingle binary, frequency binary"
+_GATHERED = "node bigint, shingle binary, frequency binary, texts binary"
+_TALLY = "shingle bigint, texts bigint"
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,8 @@ def count_shingles(
         return pa.table(_deal(postings | {"texts": holders[shared]}, postings["node"] % parts))
 
     counted = texts.mapInArrow(post, _POSTINGS).groupBy("part").applyInArrow(count, f"{_POSTINGS}, texts binary")
-    gathered = counted.groupBy("part").applyInArrow(_gather, "node bigint, shingle binary, frequency binary, texts binary")
-    stored = scratch.store(gathered)
-    partial = stored.select("shingle", "texts").mapInArrow(_count_spread, "shingle bigint, texts bigint")
+    stored = scratch.store(counted.groupBy("part").applyInArrow(_gather, _GATHERED))
+    partial = stored.select("shingle", "texts").mapInArrow(_count_spread, _TALLY)
     totals = partial.groupBy("shingle").agg(F.sum("texts").alias("texts")).toArrow()
     return stored, ShingleWeights(text_count, pd.Series(totals["texts"].to_numpy(), totals["shingle"].to_numpy()))
 
@@ -93,7 +94,7 @@ def _common_shingles(texts: DataFrame, width: int, common_texts: int) -> np.ndar
             yield _tally(_postings(batch, width)["shingle"])
 
     sample = texts.where(F.pmod("node", F.lit(max(1, common_texts // _SIGHTINGS_OF_COMMON))) == 0)
-    seen = sample.mapInArrow(sightings, "shingle bigint, texts bigint").groupBy("shingle").agg(F.sum("texts").alias("seen"))
+    seen = sample.mapInArrow(sightings, _TALLY).groupBy("shingle").agg(F.sum("texts").alias("seen"))
     commonest = seen.where(F.col("seen") >= _SIGHTINGS_OF_COMMON).orderBy(F.desc("seen")).limit(_MAX_COMMON)
     return commonest.toArrow()["shingle"].to_numpy()
 

@@ -17,7 +17,6 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 from logloom.llm.warc_format import Chunk, chunks_of, http_head, read_records, verified, write_record
 from logloom.operators.core.joins import join_on
 from logloom.session import Scratch, materialize, shuffle_partitions
-from logloom.sources.folders import Location
+from logloom.sources.folders import Location, arrow_path
 
 CHUNK_BYTES = 32 << 10
 ARCHIVE_BYTES = 1 << 30
@@ -117,7 +116,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (path,) in chain.from_iterable(map(_tuples, batches)):
-            system, inner_path = _file_system(path)
+            system, inner_path = arrow_path(path)
             with io.BufferedReader(system.open_input_stream(inner_path, compression=None), 1 << 20) as stored:
                 stream = io.BufferedReader(gzip.GzipFile(fileobj=stored)) if path.endswith(".gz") else stored
                 try:
@@ -133,7 +132,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
 
 def page_records(chunks: DataFrame) -> DataFrame:
-    """Per response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``.
+    """Per page: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and ``url``.
 
     A revisit gets the page id, size and digest of the response that it names, as measured on the bytes read. They
     are null if that response is not among the chunks.
@@ -181,7 +180,7 @@ class _ArchiveWriter:
 
     def write_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in groupby(chain.from_iterable(map(_tuples, batches)), itemgetter(0)):
-            system, folder = _file_system(self._folder)
+            system, folder = arrow_path(self._folder)
             name, unfinished = f"pages-{number:06}.warc.gz", f"{folder}/.{uuid.uuid4().hex}.open"
             system.create_dir(folder)
             with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
@@ -222,11 +221,6 @@ def _target(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), url or "about:blank")
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
-    """Arrow's access to a path as Hadoop spells it."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
-
-
 def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 

@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "12 345",
     "a",
     "It's   they're\tI'll \r\n end  ",
-    "naïve café Straße    \u0085 next　\nline  x",
+    "naïve café Straße\u00a0 \u2003 \u0085 next\u3000\nline\u2028 x",
     "中文字符。日本語のテキスト",
-    "😀👩‍👩‍👧 é \0 \x1c ﻿",
+    "😀👩\u200d👩\u200d👧 e\u0301 \0 \x1c \ufeff",
     "<|endoftext|> twice <|endoftext|>",
     "a" * 3000,
     " " * 500 + "=" * 700 + "ab" * 400,

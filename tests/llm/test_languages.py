@@ -45,7 +45,7 @@ def test_a_stray_foreign_word_does_not_earn_its_penalty(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    texts = [*ODD_TEXTS, "́", "a", "a"]
+    texts = [*ODD_TEXTS, "\u0301", "a", "a"]
     assert model.languages == tuple(ALPHABETS)
     for text, found in zip(texts, identify(spark, model, texts), strict=True):
         if any(map(str.isalpha, text or "")):

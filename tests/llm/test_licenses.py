@@ -14,8 +14,8 @@ def trigrams(text):
 
 def test_every_notice_is_found_at_every_alignment_and_under_its_own_name(spark):
     cases = [(name, text, lead) for name, texts in NOTICES.items() for text in texts for lead in range(0, 140, 9)]
-    rows = [(key, f"{prose(key, lead)}\n{text.upper()}\n{prose(-key, key % 50)}") for key, (_, text, lead) in enumerate(cases)]
-    scanned = scan_licenses(documents(spark, rows))
+    texts = [f"{prose(1, lead)}\n{text.upper()}\n{prose(2, key % 50)}" for key, (_, text, lead) in enumerate(cases)]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
     assert "Exchange" not in plan_of(scanned)
     found = [row.matches for row in scanned.orderBy("doc_id").collect()]
     assert found == [[(name, 1.0, lead, len(words_of(text)))] for name, text, lead in cases]
