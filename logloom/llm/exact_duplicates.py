@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.selection import keep_winners
-from logloom.llm.texts import sliced
+from logloom.llm.texts import limit_batches, sliced
 from logloom.operators.core.joins import join_on, sized_for_join
 from logloom.session import Scratch, materialize
 
@@ -38,6 +38,7 @@ def exact_duplicates(
     Texts are copies if they are identical; null counts as empty. Every input row gives one row and counts towards
     its group. A null id loses to any other, and repeats of the winning row are all marked ``kept``.
     """
+    limit_batches(documents.sparkSession)
     rows = documents.select(
         F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")
     )

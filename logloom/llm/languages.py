@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import flat_bytes, list_column, offsets_of
-from logloom.llm.texts import SLICE_BYTES, readable, slice_bounds, sliced, split_words
+from logloom.llm.texts import SLICE_BYTES, limit_batches, readable, slice_bounds, sliced, split_words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -44,6 +44,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     Rows with a null language or without a word teach nothing, and a repeated row counts each time. Tasks send only
     their totals. More than ``MAX_LANGUAGES`` labels are an error, which bounds the size of the model.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col(language_column).alias("lang"), readable(F.col(text_column)).alias("text"))
     rows = rows.where(F.col("lang").isNotNull())
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:

@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import flat_bytes, mix, offsets_of, ranges, text_column
 
 SLICE_BYTES = 4 << 20
 _SPACE = ord(" ")
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ROOM_FOR_LAST_ROW = 256 << 10
 
 
 class Words(NamedTuple):
@@ -29,8 +31,18 @@ def readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has a size of its own.
+
+    At the default of 64 MB, the batches in flight on both sides take more memory than the work on them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES - _ROOM_FOR_LAST_ROW)
+
+
 def id_and_text(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Only ``doc_id`` and a readable ``text``."""
+    """Only ``doc_id`` and a readable ``text``, ready for a Python step."""
+    limit_batches(documents.sparkSession)
     return documents.select(
         F.col(id_column).cast("bigint").alias("doc_id"), readable(F.col(text_column)).alias("text")
     )
