@@ -1,14 +1,17 @@
 """Write lines as gzip files in plain folders. Files are finished in a staging folder and then moved into place."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.sources.folders import Location
+from logloom.sources.tables import empty_table
 
 BYTE_ORDER_MARK = "\ufeff"
+_MOVES_AT_ONCE = 16
 
 
 def stage_line_files(lines: DataFrame, order: Sequence[str], staging: str) -> None:
@@ -28,12 +31,18 @@ def stage_line_files(lines: DataFrame, order: Sequence[str], staging: str) -> No
 
 def count_staged_lines(spark: SparkSession, staging: str) -> DataFrame:
     """The ``count`` of lines per ``folder``, as read back from the staged files."""
-    staged = spark.read.schema("value string, folder string, part bigint").text(staging)
+    staged = spark.read.text(staging)
+    if "folder" not in staged.columns:
+        return empty_table(spark, "folder string, count bigint")
     return staged.groupBy(F.substr("folder", F.lit(2)).alias("folder")).count()
 
 
 def move_line_files(root: Location, staging: Location) -> None:
     """Move staged files to their folders under ``root``, named after their step so that parts sort in order."""
-    for file in staging.glob("folder=*/part=*/part-*.gz"):
+
+    def move(file: Location) -> None:
         folder, part = (unquote(name.partition("=")[2]) for name in str(file).split("/")[-3:-1])
         file.move_to(root / f"{folder}/{staging.name.rpartition('.')[0]}-{int(part):08}.gz")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, staging.glob("folder=*/part=*/part-*.gz")))
