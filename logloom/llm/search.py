@@ -26,8 +26,7 @@ BLOCK_ROWS = 4096
 
 _CLASS_RATIO = 1.01
 _WAVE_GROWTH = 4
-_LONGEST = 3e9
-_EXACT_IN_FLOATS = 2.0**52
+_LARGEST_SCORE = 2**63 - 1
 _SLACK = 1e-6
 _FOCUS_COORDINATES = 3
 _COST_OF_SCATTERED_ROW = 8
@@ -57,8 +56,8 @@ def top_inner_products(
     """Per query, its ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Vectors are arrays of integers, and ties go to the smaller id. A shorter vector is filled up with zeros. A row
-    takes no part if its id, its vector or a component is null, or if the vector's length is 3e9 or more, where
-    scores would overflow. A repeated row is a query or candidate each time. The last two arguments only shape the plan.
+    takes no part if its id, its vector or a component is null. A score beyond 64 bits counts as the nearest one
+    within. A repeated row is a query or candidate each time. The last two arguments only shape the plan.
     """
     spark = queries.sparkSession
     with Scratch(spark) as scratch:
@@ -83,13 +82,13 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         F.col(id_column).cast("bigint").alias("vec_id"), F.col(vector_column).cast("array<bigint>").alias("vector")
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value.cast("double")))
-    return vectors.withColumn("length", length).where(F.col("vec_id").isNotNull() & (F.col("length") < _LONGEST))
+    return vectors.withColumn("length", length).dropna()
 
 
 def _into_buckets(vectors: DataFrame, bucket_rows: int) -> tuple[DataFrame, list[float]]:
     """Add a ``bucket`` of about ``bucket_rows`` vectors, longest first, and give each bucket's greatest length.
 
-    Lengths within 1% form a class, so there are at most 2,200 classes. They are laid end to end, and a vector
+    Lengths within 1% form a class, so there are only some thousand classes. They are laid end to end, and a vector
     takes a hashed place within its class. Any number of equal vectors is thus spread evenly.
     """
     classed = vectors.withColumn("class", F.floor(F.log1p("length") / math.log(_CLASS_RATIO)))
@@ -160,15 +159,18 @@ class Bucket:
     def products(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per query: its number, and the places and exact scores of all vectors that reach its floor."""
         lengths = np.maximum(np.linalg.norm(queries, axis=1), 1)
-        needed = floors / lengths * (1 - _SLACK)
+        needed = np.maximum(floors, 0) / lengths * (1 - _SLACK)
         long_enough = np.searchsorted(-self._lengths, -needed, "right")
         cosines = needed / max(self._lengths[0], 1)
-        exact_type = np.float64 if lengths.max() * self._lengths[0] < _EXACT_IN_FLOATS else np.int64
+        bound = lengths.max() * self._lengths[0]
+        exact_type = np.float64 if bound < 2**52 else np.int64 if bound < 2**62 else object
         vectors = self._vectors.astype(exact_type)
 
         def verify(rows: np.ndarray | list[int], survivors: np.ndarray | slice) -> Iterator[tuple]:
             places, scores = self._places[survivors], queries[rows].astype(exact_type) @ vectors[survivors].T
             self.products_computed += scores.size
+            if exact_type is object:
+                scores = scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE)
             for row, own in zip(rows, scores.astype(np.int64)):
                 reached = np.flatnonzero(own >= floors[row])
                 yield row, places[reached], own[reached]

@@ -17,7 +17,8 @@ def table(spark, rows):
 
 def best_by_brute_force(queries, candidates, k):
     for own, query in queries:
-        ranked = sorted((-sum(map(mul, query, vector)), key) for key, vector in candidates if key != own)
+        scores = ((sum(map(mul, query, vector)), key) for key, vector in candidates if key != own)
+        ranked = sorted((min(max(-score, 1 - 2**63), 2**63 - 1), key) for score, key in scores)
         yield from ((own, rank, key, -score) for rank, (score, key) in enumerate(ranked[:k], start=1))
 
 
@@ -50,8 +51,8 @@ def test_pruning_spares_most_products_and_loses_none(width, spread):
 def test_odd_vectors(spark, k):
     huge = 2_000_000_001
     usable = [(1, [1, 2]), (2, [1, 2]), (2, [1, 2]), (3, [0, 0]), (4, []), (5, [-7]), (6, [-1, -2, 9])]
-    usable += [(7, [huge, 1]), (8, [huge, 0]), (9, [huge, 2])]
-    rows = table(spark, [*usable, (None, [5, 5]), (10, None), (11, [1, None]), (12, [2**63 - 1, 0])])
+    usable += [(7, [huge, 1]), (8, [huge, 0]), (9, [huge, 2]), (12, [2**63 - 1, 0]), (13, [-(2**63), 5])]
+    rows = table(spark, [*usable, (None, [5, 5]), (10, None), (11, [1, None])])
     assert_same_rows(top_inner_products(rows, rows, k, bucket_rows=3), best_by_brute_force(usable, usable, k))
 
 
