@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import flat_bytes, list_column, offsets_of
-from logloom.llm.texts import SLICE_BYTES, limit_batches, readable, slice_bounds, sliced, split_words
+from logloom.llm.texts import limit_batches, readable, slice_bounds, sliced, split_words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+_SLICE_BYTES = 2 << 20
 _ORDERS = 4
 _BUCKET_BITS = 17
 _BACKGROUND_SHARE = 0.01
@@ -71,7 +72,7 @@ def language_mixture(text: Column, model: LanguageModel, penalty: float = 4.0, w
     Ties go to the first language in alphabetical order. A text that is null or has no letter is ``und``, with score
     0 and an empty mixture; so is every text if the model knows no language.
     """
-    slice_bytes = 4 * SLICE_BYTES // max(4, len(model.languages))
+    slice_bytes = 4 * _SLICE_BYTES // max(4, len(model.languages))
 
     @F.arrow_udf(_RESULT)
     def mixture(texts: pa.Array) -> pa.Array:
@@ -113,7 +114,7 @@ def _ngram_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS))
-    for batch in sliced(batches, 2 * SLICE_BYTES):
+    for batch in sliced(batches, 2 * _SLICE_BYTES):
         for language in batch["lang"].unique():
             words = split_words(batch["text"].filter(pc.equal(batch["lang"], language)), keep_digits=False)
             orders, offsets = _ngram_buckets(words.distinct)

@@ -9,6 +9,7 @@ from the rows alone, so the result does not depend on how the input is partition
 from collections import deque
 from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.arrays import offsets_of
 from logloom.llm.bpe import PrefixTables
-from logloom.llm.texts import id_and_text
+from logloom.llm.texts import id_and_text, slice_bounds
 from logloom.llm.vocabulary import Vocabulary
 from logloom.operators.core.groups import map_sorted_groups
 
@@ -26,6 +28,7 @@ BLOCK_BYTES = 8 << 20
 _MARKS_PER_RANGE = 16
 _MAX_MARKS = 1 << 20
 _ROW_BYTES = 32
+_ENCODED_AT_ONCE = 2 << 20
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
@@ -176,28 +179,33 @@ def _pack_block(
     rules: PackingRules,
 ) -> Generator[tuple, None, int]:
     """Yield the pieces of a block, and return its number of sequences."""
-    encoded = PrefixTables(pa.array(texts, pa.string()), vocabulary).ids()
-    text_ends = encoded.offsets.to_numpy()
-    ids = np.insert(encoded.values.to_numpy(), text_ends[1:], rules.end_id)
-    edges = text_ends + np.arange(len(text_ends))
-
-    stops = sentence_ends.positions(encoded.values.to_numpy())
-    boundaries = np.union1d(stops + np.searchsorted(text_ends[1:], stops, "right"), edges[1:])
-    penalties = np.full(len(boundaries), rules.split_penalty)
-    penalties[np.searchsorted(boundaries, edges[1:])] = 0
-    offers = zip(boundaries.tolist(), penalties.tolist())
-    cuts = np.array([0, *choose_cuts(offers, rules.sequence_length, rules.truncation_penalty)])
+    ids, stops = zip(*_encode(pa.array(texts, pa.string()), vocabulary, sentence_ends, rules.end_id))
+    edges = offsets_of(list(map(len, ids)))
 
+    def boundaries() -> Iterator[tuple[int, int]]:
+        for own, (start, end) in zip(stops, pairwise(edges.tolist())):
+            yield from zip((start + own).tolist(), repeat(rules.split_penalty))
+            yield end, 0
+
+    cuts = np.array([0, *choose_cuts(boundaries(), rules.sequence_length, rules.truncation_penalty)])
     limits = np.union1d(cuts, edges)
     begins = limits[:-1]
     document, sequence = (np.searchsorted(starts, begins, "right") - 1 for starts in (edges, cuts))
-    yield from zip(
-        (doc_ids[number] for number in document),
-        (begins - edges[document]).tolist(),
-        np.diff(limits).tolist(),
-        np.diff(edges)[document].tolist(),
-        (first_sequence_id + sequence).tolist(),
-        (begins - cuts[sequence]).tolist(),
-        (piece.tobytes() for piece in np.split(ids.astype("<u4"), begins[1:])),
-    )
+    columns = document, begins - edges[document], np.diff(limits), first_sequence_id + sequence, begins - cuts[sequence]
+    for number, start, length, sequence_id, offset in zip(*(column.tolist() for column in columns)):
+        own = ids[number]
+        yield doc_ids[number], start, length, len(own), sequence_id, offset, own[start : start + length].tobytes()
     return len(cuts) - 1
+
+
+def _encode(
+    texts: pa.Array, vocabulary: Vocabulary, sentence_ends: _SentenceEnds, end_id: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, its ids with the end id, and the places in them where a sentence ends and the text goes on."""
+    for run in slice_bounds(texts, _ENCODED_AT_ONCE):
+        encoded = PrefixTables(texts[run], vocabulary).ids()
+        offsets, stops = encoded.offsets.to_numpy(), sentence_ends.positions(encoded.values.to_numpy())
+        firsts, lasts = np.searchsorted(stops, offsets[:-1], "right"), np.searchsorted(stops, offsets[1:])
+        for own, start, first, last in zip(encoded, offsets, firsts, lasts):
+            yield np.append(own.values.to_numpy(), end_id).astype("<u4"), stops[first:last] - start
+        pa.default_memory_pool().release_unused()
