@@ -149,7 +149,7 @@ class Clusterer:
             if not part_count:
                 break
             placed, is_early = undecided.join(sizes, "_part"), F.col("_rank") <= F.col("_cut")
-            apply = partial(_judge, self.settings, may_start=is_first, may_widen=True)
+            apply = partial(_decide, self.settings, may_start=is_first, may_widen=True)
             early = founders.unionByName(placed.where(is_early).select(*columns))
             applied = scratch.store(map_sorted_groups(early, ["_part"], _ORDER, apply, early.schema))
             founders = applied.where("_state = 'founder'")
@@ -157,7 +157,7 @@ class Clusterer:
             every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
             copies = founders.join(sizes, "_part").select(*columns, every_shard.alias("_shard"))
             later = placed.where(~is_early).select(*columns, F.pmod(F.xxhash64("_rank"), "_shards").alias("_shard"))
-            sift = partial(_judge, self.settings, may_start=False, may_widen=False)
+            sift = partial(_decide, self.settings, may_start=False, may_widen=False)
             sifted = map_sorted_groups(copies.union(later), ["_part", "_shard"], _ORDER, sift, later.schema)
             sifted = scratch.store(sifted.drop("_shard").where("_state != 'founder'"))
             settled += [applied.where("_state != 'founder'"), sifted]
@@ -198,7 +198,7 @@ def _weight() -> Column:
     return F.octet_length("pattern") + _OVERHEAD_PER_TOKEN * (F.col("token_count") + 1)
 
 
-def _judge(settings: Settings, rows: Iterator[tuple], may_start: bool, may_widen: bool) -> Iterator[tuple]:
+def _decide(settings: Settings, rows: Iterator[tuple], may_start: bool, may_widen: bool) -> Iterator[tuple]:
     """Give ordered rows their state: founder, member, waiting or undecided. Earlier founders bring their clusters."""
     clusters, founders = Clusters(settings), []
     for state, own_id, template, pattern, seed, *rest in rows:
