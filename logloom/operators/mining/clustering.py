@@ -29,7 +29,7 @@ from logloom.operators.core.components import connected_components
 from logloom.operators.core.groups import map_sorted_groups
 from logloom.operators.core.joins import join_on, sized_for_join
 from logloom.operators.mining.first_fit import Clusters
-from logloom.session import Scratch, materialize
+from logloom.session import Scratch, materialize, shuffle_partitions
 from logloom.settings import DEFAULTS, Settings
 
 BYTES_PER_GROUP = 16 << 20
@@ -142,7 +142,7 @@ class Clusterer:
         """The items that the next clusters of each part take, with ``template`` and ``cluster``, and the others."""
         blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(_VERDICT)]
         own_id = fingerprint(F.to_json(F.struct("_part", "pattern", "seed")))
-        undecided = items.select(*blank, "*").withColumn("_founder", own_id)
+        undecided, tasks = items.select(*blank, "*"), shuffle_partitions(items.sparkSession)
         columns, founders, settled, is_first = undecided.columns, undecided.limit(0), [], True
         while True:
             sizes, part_count = sized_for_join(self._sizes(undecided))
@@ -150,15 +150,15 @@ class Clusterer:
                 break
             placed, is_early = undecided.join(sizes, "_part"), F.col("_rank") <= F.col("_cut")
             apply = partial(_decide, self.settings, may_start=is_first, may_widen=True)
-            early = founders.unionByName(placed.where(is_early).select(*columns))
-            applied = scratch.store(map_sorted_groups(early, ["_part"], _ORDER, apply, early.schema))
+            early = founders.unionByName(placed.where(is_early).withColumn("_founder", own_id).select(*columns))
+            applied = scratch.store(map_sorted_groups(early, ["_part"], _ORDER, apply, early.schema, tasks))
             founders = applied.where("_state = 'founder'")
 
             every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
             copies = founders.join(sizes, "_part").select(*columns, every_shard.alias("_shard"))
             later = placed.where(~is_early).select(*columns, F.pmod(F.xxhash64("_rank"), "_shards").alias("_shard"))
             sift = partial(_decide, self.settings, may_start=False, may_widen=False)
-            sifted = map_sorted_groups(copies.union(later), ["_part", "_shard"], _ORDER, sift, later.schema)
+            sifted = map_sorted_groups(copies.union(later), ["_part", "_shard"], _ORDER, sift, later.schema, tasks)
             sifted = scratch.store(sifted.drop("_shard").where("_state != 'founder'"))
             settled += [applied.where("_state != 'founder'"), sifted]
             undecided, is_first = sifted.where("_state = 'undecided'"), False
@@ -210,7 +210,8 @@ def _decide(settings: Settings, rows: Iterator[tuple], may_start: bool, may_wide
         elif number is None:
             yield "waiting", own_id, None, pattern, seed, *rest
         elif may_widen or clusters.covers(number, tokens):
-            clusters.widen(number, tokens)
+            if may_widen:
+                clusters.widen(number, tokens)
             yield "member", founders[number][0], None, None, seed, *rest
         else:
             yield "undecided", own_id, None, pattern, seed, *rest
