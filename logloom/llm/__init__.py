@@ -1,6 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
 Nothing else in the library imports this package. Every operator reads only the columns that it is told to read
-and returns columns of its own, so other columns of the input may have any name. Ids are integers. Operators on
-texts lower ``spark.sql.execution.arrow.maxBytesPerBatch`` in a session that has not set it.
+and returns columns of its own, so other columns of the input may have any name. Ids are integers. Texts of any
+length are processed whole, and an empty input gives an empty result with the usual columns.
+
+Operators on texts lower ``spark.sql.execution.arrow.maxBytesPerBatch`` in a session that has not set it.
 """

@@ -20,6 +20,7 @@ from logloom.llm.texts import id_and_text, readable, sliced
 from logloom.llm.vocabulary import NO_TOKEN, Vocabulary
 
 # The pieces within which tokens are merged: contractions, letters, numbers, other signs and white space.
+# What is a letter follows the Unicode version of ``regex``, which can be newer than that of another tokenizer.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SLICE_BYTES = 8 << 20

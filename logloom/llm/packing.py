@@ -62,8 +62,8 @@ def pack(
     sequence. ``ids`` holds them as little-endian unsigned 32-bit integers. ``sequence_id`` rises along the stream,
     with gaps between blocks. The texts are shuffled once.
 
-    A null or empty text is the end id alone. Every row is packed, a repeated one each time. Null ids come first,
-    and rows of one id are ordered by a hash of their text.
+    A null or empty text is the end id alone, and the name of a special token is ordinary text. Every row is packed,
+    a repeated one each time. Null ids come first, and rows of one id are ordered by a hash of their text.
     """
     rows = id_and_text(documents, id_column, text_column).withColumns(
         {"place": F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min)), "tie": F.xxhash64("text")}

@@ -1,5 +1,8 @@
 """Ready-made corpus queries of the form ``query(spark, data_dir)``, over a folder of Parquet tables.
 
+The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding)
+and ``conversations`` (conv_id, turn, role, text).
+
 Bulky results are reported as digests, so that runs can be compared cheaply. The operators return the data itself.
 """
 
@@ -21,13 +24,6 @@ from logloom.llm.vocabulary import Vocabulary, tokenizer_file
 from logloom.session import new_workspace
 from logloom.sources.tables import spread
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 COPY_GROUPS_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -52,7 +48,7 @@ QUALIFY rank <= 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, with whatever other columns it has."""
+    """One of the corpus tables, with whatever other columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

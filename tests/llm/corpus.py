@@ -7,8 +7,6 @@ import pyarrow.parquet as pq
 import regex
 from pyspark.sql import functions as F
 
-from logloom.llm.queries import SCHEMAS
-
 ODD_TEXTS = [
     None,
     "",
@@ -74,6 +72,6 @@ def stored_rows(data_dir, name):
 
 def run_corpus_sql(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in ("documents", "embeddings", "conversations"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()

@@ -1,7 +1,6 @@
 import pytest
 
 import corpus_pipeline
-from logloom.llm.queries import SCHEMAS
 from tests.llm.corpus import prose, reworded, with_clashing_columns
 
 FIRST, SECOND = prose(1, 300, "abcdefgh"), prose(2, 300, "ijklmnop")
@@ -20,7 +19,7 @@ ROWS = [
 
 
 def corpus(spark, rows):
-    return with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMAS["documents"]))
+    return with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
