@@ -8,6 +8,7 @@ the second trip. The others all weigh the same, and follow from the text's total
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from logloom.session import Scratch, shuffle_partitions
 COMMON_TEXTS = 1024
 
 _TEXT_BYTES_PER_PART = 6 << 20
+_PARTS_IN_ONE_PASS = 512
 _SLICE_BYTES = 2 << 20
 _SIGHTINGS_OF_COMMON = 8
 _MAX_COMMON = 1 << 20
@@ -63,15 +65,19 @@ def count_shingles(
 
     A shingle in roughly ``common_texts`` texts or more would overload its part. It is spread by text instead, and
     counted by partial sums. A sample finds those shingles; it decides the route and never the result.
+
+    With many parts, a text's key hardly repeats within one and no longer compresses. The parts are then counted in
+    two passes, so that only half of the shingles lie on disk at a time.
     """
     parts = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_PART))
     spread = np.append(_common_shingles(texts, width, common_texts), _TOTAL)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post(passes: int, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _SLICE_BYTES):
             postings = _postings(batch, width)
             address = np.where(pd.Index(postings["shingle"]).isin(spread), postings["node"], postings["shingle"])
-            yield _deal(postings, address % parts)
+            due = np.flatnonzero(address % parts % passes == turn) if passes > 1 else slice(None)
+            yield _deal({name: values[due] for name, values in postings.items()}, address[due] % parts)
 
     def count(part: pa.Table) -> pa.Table:
         hashes = _unpack(part, "shingle")
@@ -81,10 +87,17 @@ def count_shingles(
         postings = {name: _unpack(part, name)[shared] for name in ("node", "shingle", "frequency")}
         return pa.table(_deal(postings | {"texts": holders[shared]}, postings["node"] % parts))
 
-    counted = texts.mapInArrow(post, _POSTINGS).groupBy("part").applyInArrow(count, f"{_POSTINGS}, texts binary")
+    def counted_in(passes: int, turn: int) -> DataFrame:
+        posted = texts.mapInArrow(partial(post, passes, turn), _POSTINGS)
+        return posted.groupBy("part").applyInArrow(count, f"{_POSTINGS}, texts binary")
+
+    if parts <= _PARTS_IN_ONE_PASS:
+        counted = counted_in(1, 0)
+    else:
+        counted = scratch.store(counted_in(2, 0)).union(scratch.store(counted_in(2, 1)))
     stored = scratch.store(counted.groupBy("part").applyInArrow(_gather, _GATHERED))
-    partial = stored.select("shingle", "texts").mapInArrow(_count_spread, _TALLY)
-    totals = partial.groupBy("shingle").agg(F.sum("texts").alias("texts")).toArrow()
+    tallies = stored.select("shingle", "texts").mapInArrow(_count_spread, _TALLY)
+    totals = tallies.groupBy("shingle").agg(F.sum("texts").alias("texts")).toArrow()
     return stored, ShingleWeights(text_count, pd.Series(totals["texts"].to_numpy(), totals["shingle"].to_numpy()))
 
 

@@ -51,7 +51,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(scale):
 
 
 @pytest.mark.parametrize("plan", [{}, {"block_items": 6, "common_texts": 16}], ids=["roomy", "everything is hot"])
-def test_groups_equal_brute_force(spark, many_partitions, plan):
+def test_groups_equal_brute_force(spark, many_partitions, monkeypatch, plan):
+    if plan:
+        monkeypatch.setattr("logloom.llm.shingle_weights._PARTS_IN_ONE_PASS", 1)
     base, boilerplate, long, chain = prose(1, 200), prose(2, 400), prose(3, 60_000), [prose(4, 300)]
     for step in range(12):
         chain.append(reworded(chain[-1], step, 3))
