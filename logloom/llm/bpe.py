@@ -14,15 +14,18 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from logloom.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, text_column
 from logloom.llm.texts import id_and_text, readable, sliced
 from logloom.llm.vocabulary import NO_TOKEN, Vocabulary
 
 # The pieces within which tokens are merged: contractions, letters, numbers, other signs and white space.
-# What is a letter follows the Unicode version of ``regex``, which can be newer than that of another tokenizer.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_FAST_SPLITTER = regex.compile(SPLIT_PATTERN)
+_TOKENIZER_SPLITTER = Split(Regex(SPLIT_PATTERN), "isolated")
 _SLICE_BYTES = 8 << 20
 _LONG_PIECE_BYTES = 96
 _ROWS_PER_DECODE = 512
@@ -169,7 +172,7 @@ def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def _cut_pieces(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of the words, and the words' offsets. Most words are all letters, and so one piece as they stand."""
     is_mixed = ~pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, words.filter(is_mixed).to_numpy(zero_copy_only=False)))
+    matches = list(map(_split, words.filter(is_mixed).to_numpy(zero_copy_only=False)))
     counts = np.ones(len(words), np.int64)
     counts[is_mixed] = list(map(len, matches))
     slots = words.take(np.arange(len(words)).repeat(counts))
@@ -177,6 +180,17 @@ def _cut_pieces(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pieces.dictionary_encode(), offsets_of(counts)
 
 
+def _split(text: str) -> list[str]:
+    """The matches of the split pattern.
+
+    ``regex`` knows recent letters that tokenizers still take for signs. Python does not count those as printable,
+    so a text that may hold one is left to a tokenizer's own, slower engine.
+    """
+    if text.isascii() or text.lstrip().isprintable():
+        return _FAST_SPLITTER.findall(text)
+    return [piece for piece, _ in _TOKENIZER_SPLITTER.pre_tokenize_str(text)]
+
+
 def _extend(vocabulary: Vocabulary, table: list[int], more: bytes) -> list[int]:
     """Add an entry to the table of one piece for each byte of ``more``.
 
@@ -241,12 +255,12 @@ def _edit(
     right = tail[: after.start() + 1] if after else tail
     first = len(head.encode()) - len(left.encode())
     old_tables, place = {}, first
-    for piece in regex.findall(SPLIT_PATTERN, left + text[start : start + removed] + right):
+    for piece in _split(left + text[start : start + removed] + right):
         end = place + len(piece.encode())
         old_tables[place] = table[place : min(end, first + len(left.encode()))].tolist()
         place = end
     middle = []
-    for piece in map(str.encode, regex.findall(SPLIT_PATTERN, left + inserted + right)):
+    for piece in map(str.encode, _split(left + inserted + right)):
         still_valid = old_tables.get(first + len(middle), [])[: len(piece)]
         middle += _extend(vocabulary, still_valid, piece[len(still_valid) :])
     return head + inserted + tail, np.concatenate([table[:first], np.array(middle, np.int32), table[place:]])
