@@ -47,23 +47,24 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id``, its group's smallest id as ``class_id``, ``group_size``, ``kept`` and ``text_key``.
 
-    Case and punctuation are ignored. Identical texts, told by their 64-bit ``text_key``, are always in one group
-    and count once towards document frequencies, so removing exact copies first changes no link. A text of fewer
-    words than a shingle is one shingle. A text without words is grouped only with its copies; null counts as empty.
+    Case and punctuation are ignored. Identical texts, told by their 64-bit ``text_key`` and a checksum, are always
+    in one group and count once towards document frequencies, so removing exact copies first changes no link. A text
+    of fewer words than a shingle is one shingle. A text without words is grouped only with its copies; null counts
+    as empty.
 
     Every input row gives one row and counts towards its group. A null id loses to any other, and of several texts
     under the winning id, the one with the smallest key is kept. The last two arguments only shape the plan.
     """
-    texts = id_and_text(documents, id_column, text_column).withColumn("node", _text_key(F.col("text")))
+    texts = id_and_text(documents, id_column, text_column).withColumns(
+        {"node": _text_key(F.col("text")), "checksum": F.crc32("text"), "bytes": F.octet_length("text")}
+    )
     with Scratch(documents.sparkSession) as scratch:
-        rows = scratch.store(texts.select("doc_id", "node", F.octet_length("text").alias("bytes")))
-        copies, corpus = scratch.store_measured(
-            rows.groupBy("node").agg(
-                F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.max("bytes").alias("bytes")
-            ),
-            texts=F.count("*"),
-            bytes=F.coalesce(F.sum("bytes"), F.lit(0)),
-        )
+        rows = scratch.store(texts.drop("text")).withColumn("text_key", F.col("node"))
+        copies, corpus = _count_copies(rows, scratch)
+        while corpus["clashes"]:
+            clashing, _ = sized_for_join(copies.where("clashes").select("node", "clashes"))
+            texts, rows = _tell_apart(texts, clashing), _tell_apart(rows, clashing)
+            copies, corpus = _count_copies(rows, scratch)
         distinct = _once_each(texts.select("node", "text"), copies)
         counted, weights = count_shingles(
             distinct, corpus["texts"], corpus["bytes"], similarity.shingle_words, scratch, common_texts
@@ -137,6 +138,25 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def _count_copies(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
+    """Store a row per node, which ``clashes`` if different texts have it, and total the corpus."""
+    copies = rows.groupBy("node").agg(
+        F.count("*").alias("copies"),
+        F.min("doc_id").alias("first_id"),
+        F.max("bytes").alias("bytes"),
+        (F.min("checksum") != F.max("checksum")).alias("clashes"),
+    )
+    return scratch.store_measured(
+        copies, texts=F.count("*"), bytes=F.coalesce(F.sum("bytes"), F.lit(0)), clashes=F.count_if("clashes")
+    )
+
+
+def _tell_apart(rows: DataFrame, clashing: DataFrame) -> DataFrame:
+    """Among billions of texts, a few unrelated ones share their 64-bit node. Each of those gets a new one."""
+    node = F.when(F.col("clashes"), F.xxhash64("node", "checksum")).otherwise(F.col("node"))
+    return rows.join(clashing, "node", "left").withColumn("node", node).drop("clashes")
+
+
 def _once_each(texts: DataFrame, copies: DataFrame) -> DataFrame:
     """Every text once. Only those that have copies are grouped, so the others need no shuffle."""
     repeated, count = sized_for_join(copies.where("copies > 1").select("node"))
@@ -175,9 +195,5 @@ def _verdicts(rows: DataFrame, copies: DataFrame, components: DataFrame) -> Data
     judged = join_on(rows, join_on(texts.select("node", "component"), groups, ["component"]), ["node"])
     kept = F.col("doc_id").eqNullSafe(F.col("winner.first_id")) & (F.col("node") == F.col("winner.node"))
     return judged.select(
-        "doc_id",
-        F.col("winner.first_id").alias("class_id"),
-        "group_size",
-        kept.alias("kept"),
-        F.col("node").alias("text_key"),
+        "doc_id", F.col("winner.first_id").alias("class_id"), "group_size", kept.alias("kept"), "text_key"
     )

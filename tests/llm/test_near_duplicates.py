@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.llm.linking import link_groups
 from logloom.llm.near_duplicates import drop_near_duplicates, near_duplicates, weighted_samples
@@ -121,3 +122,12 @@ def test_tiles_lose_no_link(spark, many_partitions):
 def test_a_flood_of_near_copies_takes_linear_work(spark):
     groups, shipped = linked(spark, [([1, 2, 3], 7)] * 5000 + [([1], 100)], block_items=16)
     assert groups == {frozenset(range(5000))} and shipped < 3 * 5000
+
+
+def test_unrelated_texts_with_the_same_key_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr("logloom.llm.near_duplicates._text_key", lambda text: F.xxhash64(text) % 2)
+    originals = [prose(seed, 300) for seed in range(8)]
+    corpus = documents(spark, enumerate([*originals, originals[0], reworded(originals[1], 1, 1), None, "?!"]))
+    expected = [(key, {8: 0, 9: 1}.get(key, key)) for key in range(12)]
+    assert_same_rows(near_duplicates(corpus).select("doc_id", "class_id"), expected)
+    assert_same_rows(drop_near_duplicates(corpus), corpus.where("doc_id NOT IN (8, 9)"))
