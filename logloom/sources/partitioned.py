@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logloom.operators.core.joins import join_on
 from logloom.sources.folders import Location
 from logloom.sources.staging import appending, recover, stage_and_publish
 from logloom.sources.tables import empty_table
 
+_NAMES_IN_FILTER = 10_000
+
 
 class PartitionedTable:
     """A stored table with a declared schema. It reads as empty until something is written."""
@@ -29,13 +32,20 @@ class PartitionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.load(self.path, self.file_format, self.schema).select(*self.schema.names)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall into; only their names are collected."""
+    def read_partitions_of(self, rows: DataFrame, names_in_filter: int = _NAMES_IN_FILTER) -> DataFrame:
+        """The stored rows of just those partitions that ``rows`` fall into.
+
+        Up to ``names_in_filter`` partitions are named in a filter, so that no other is opened. Wrong clocks can touch
+        any number; those are matched by a join instead.
+        """
         if not self.exists():
             return self.read()
         partition = F.to_json(F.struct(*self.by))
-        touched = rows.select(*self.by).distinct().select(partition).collect()
-        return self.read().where(partition.isin([name for (name,) in touched]))
+        touched = rows.select(*self.by).distinct()
+        names = [name for (name,) in touched.select(partition).take(names_in_filter + 1)]
+        if len(names) > names_in_filter:
+            return join_on(self.read(), touched, self.by, "left_semi")
+        return self.read().where(partition.isin(names))
 
     def append(self, rows: DataFrame) -> None:
         appending(self._writer(self._clustered(rows))).save(self.path)

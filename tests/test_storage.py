@@ -8,6 +8,7 @@ from logloom.sources.folders import Location, OwnFolder
 from logloom.sources.partitioned import PartitionedTable
 from logloom.sources.runs import Run
 from logloom.sources.snapshots import Snapshots
+from tests.comparing import assert_same_rows
 from tests.files import write_lines
 
 
@@ -47,6 +48,15 @@ def test_a_resumed_run_neither_adopts_nor_doubles_leftovers(spark, tmp_path):
         run.write("torn", spark.range(3))
 
 
+@pytest.mark.parametrize("names_in_filter", [2, 3])
+def test_touched_partitions_are_found_however_many_they_are(spark, tmp_path, names_in_filter):
+    schema, rows = "id bigint, day int", [(0, None), (1, 1), (2, 1), (3, 2)]
+    table = PartitionedTable(spark, str(tmp_path), schema, ["day"])
+    table.append(spark.createDataFrame(rows, schema))
+    touching = spark.createDataFrame([(None,), (1,), (1,), (9,)], "day int")
+    assert_same_rows(table.read_partitions_of(touching, names_in_filter), rows[:3])
+
+
 def test_registering_never_replaces_a_managed_table(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="managed"):
