@@ -59,9 +59,7 @@ def test_a_saved_triage_model_predicts_the_same(spark, medium_data, tmp_path):
     assert_same_rows(training.predict_triage(rows, str(tmp_path / "model")), trained.select("template_id", "predicted"))
 
 
-@pytest.mark.parametrize("tables", ["large_data", "awkward_data"])
-def test_templates_are_nearest_to_their_own_topic(spark, request, tables):
-    rows = learning.cluster_template_topics(spark, request.getfixturevalue(tables)).collect()
+def assert_settled(rows, share, topic_count, least_used):
     word_sets = [
         frozenset(map(str.lower, re.findall("[A-Za-z]{3,}", re.sub(r"<:[A-Z*]+:>", " ", row.template)))) for row in rows
     ]
@@ -76,8 +74,19 @@ def test_templates_are_nearest_to_their_own_topic(spark, request, tables):
     used, own = np.unique(topics, return_inverse=True)
     centres = np.stack([vectors[topics == topic].mean(axis=0) for topic in used])
     distances = (centres**2).sum(axis=1) - 2 * vectors @ centres.T
-    assert np.mean(distances[np.arange(len(own)), own] <= distances.min(axis=1) + 1e-9) >= 0.95
-    assert set(used) <= set(range(16)) and len(used) >= min(12, len(dict(members)))
+    assert np.mean(distances[np.arange(len(own)), own] <= distances.min(axis=1) + 1e-9) >= share
+    assert set(used) <= set(range(topic_count)) and len(used) >= min(least_used, len(dict(members)))
+
+
+@pytest.mark.parametrize("tables", ["large_data", "awkward_data"])
+def test_templates_are_nearest_to_their_own_topic(spark, request, tables):
+    rows = learning.cluster_template_topics(spark, request.getfixturevalue(tables)).collect()
+    assert_settled(rows, share=0.95, topic_count=16, least_used=12)
+
+
+def test_topics_run_on_until_every_template_is_settled_if_asked_to(spark, small_data):
+    rows = cluster_topics(latest_counts(spark, small_data), topics=4, unsettled=0).collect()
+    assert_settled(rows, share=1, topic_count=4, least_used=4)
 
 
 def test_topics_do_not_depend_on_partitioning(spark, small_data, configure):
