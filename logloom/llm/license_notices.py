@@ -1,8 +1,22 @@
 """The notices that a license scan looks for unless it is given others."""
 
+_BSD_TWO_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this"
+    " list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above"
+    " copyright notice, this list of conditions and the following disclaimer in the documentation and/or other"
+    " materials provided with the distribution."
+)
+
 # Short statements and standard passages of common licenses, by SPDX identifier.
 NOTICES = {
-    "AGPL-3.0": ["under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0"],
+    "AGPL-3.0": [
+        "under the GNU Affero General Public License, version 3",
+        "SPDX-License-Identifier: AGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as"
+        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later"
+        " version.",
+    ],
     "Apache-2.0": [
         "under the Apache License, Version 2.0",
         "SPDX-License-Identifier: Apache-2.0",
@@ -10,12 +24,17 @@ NOTICES = {
         ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'
         " See the License for the specific language governing permissions and limitations under the License.",
     ],
-    "BSD-2-Clause": ["under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
+    "BSD-2-Clause": ["under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause", _BSD_TWO_CLAUSES],
     "BSD-3-Clause": [
         "under the BSD 3-Clause License",
         "SPDX-License-Identifier: BSD-3-Clause",
         "nor the names of its contributors may be used to endorse or promote products derived from this software"
         " without specific prior written permission.",
+        # The whole conditions outrank the first two, which would otherwise be reported as BSD-2-Clause.
+        f"{_BSD_TWO_CLAUSES} 3. Neither the name of the copyright holder nor the names of its contributors may be used"
+        " to endorse or promote products derived from this software without specific prior written permission.",
+        f"{_BSD_TWO_CLAUSES} 3. The name of the author may not be used to endorse or promote products derived from"
+        " this software without specific prior written permission.",
     ],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],

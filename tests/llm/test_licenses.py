@@ -21,6 +21,35 @@ def test_every_notice_is_found_at_every_alignment_and_under_its_own_name(spark):
     assert found == [[(name, 1.0, lead, len(words_of(text)))] for name, text, lead in cases]
 
 
+def test_standard_notices_are_told_from_those_of_related_licenses(spark):
+    # The notices are the standard ones; the holder "Example Works" is made up for the test.
+    gnu = """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU {0}General Public License as published by the Free Software Foundation, either version 3 of the License,
+        or (at your option) any later version. See the GNU {0}General Public License for more details."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met:
+        {} Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer.
+        {} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution.
+        {}
+        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+    use = "be used to endorse or promote products derived from this software without specific prior written permission."
+    neither = f"Neither the name of Example Works nor the names of its contributors may {use}"
+    cases = [
+        (gnu.format("Affero "), "AGPL-3.0"),
+        (gnu.format(""), "GPL-3.0"),
+        (gnu.format("Lesser "), "LGPL-3.0"),
+        (bsd.format("1.", "2.", ""), "BSD-2-Clause"),
+        (bsd.format("*", "*", ""), "BSD-2-Clause"),
+        (bsd.format("1.", "2.", f"3. {neither}"), "BSD-3-Clause"),
+        (bsd.format("*", "*", f"* {neither}"), "BSD-3-Clause"),
+        (bsd.format("1.", "2.", f"3. The name of the author may not {use}"), "BSD-3-Clause"),
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert [row.licenses for row in scanned.orderBy("doc_id").collect()] == [[name] for _, name in cases]
+
+
 def test_altered_notices_match_exactly_when_enough_of_them_is_left(spark):
     notices = {f"own-{size}": [prose(size, size)] for size in (20, 45, 300)}
     rows = [
