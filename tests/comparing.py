@@ -64,3 +64,10 @@ def _same(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
     return ours == theirs
+
+
+def shuffled_columns(rows):
+    """The names of the columns that enter any shuffle of the plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = (step.partition("\n")[0].partition(": [")[2] for step in plan.split(") Exchange\n")[1:])
+    return {column.partition("#")[0] for columns in inputs for column in columns.split(", ")}
