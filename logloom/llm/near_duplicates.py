@@ -1,8 +1,9 @@
 """Near copies by weighted Jaccard similarity of TF-IDF shingles.
 
-Rare shingles weigh more, so texts are not taken for copies because of boilerplate that many share. Candidates come
-from bands of improved consistent weighted samples (Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1
-Sketching", 2010), and every link is verified on the full weighted sets.
+Rare passages weigh more, so texts are not taken for copies because of boilerplate that many share. Small edits weigh
+like the words around them, however many near copies a text has. Candidates come from bands of improved consistent
+weighted samples (Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching", 2010), and every link is
+verified on the full weighted sets.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.arrays import band_keys, binary_column, list_column, mix, offsets_of, ranges, seeds
+from logloom.llm.arrays import band_keys, list_column, mix, offsets_of, ranges, seeds
 from logloom.llm.linking import BLOCK_ITEMS, link_groups
 from logloom.llm.selection import keep_winners
 from logloom.llm.shingle_weights import COMMON_TEXTS, ShingleWeights, count_shingles
-from logloom.llm.texts import id_and_text, readable, slice_bounds
+from logloom.llm.texts import id_and_text, readable, slice_bounds, sliced
 from logloom.operators.core.joins import join_on, sized_for_join
-from logloom.session import Scratch, materialize
+from logloom.session import Scratch, materialize, shuffle_partitions
 
 _WEIGHTED = np.dtype([("feature", np.int64), ("weight", np.float64)])
 _FEATURES_AT_ONCE = 512
@@ -69,8 +70,9 @@ def near_duplicates(
         counted, weights = count_shingles(
             distinct, corpus["texts"], corpus["bytes"], similarity.shingle_words, scratch, common_texts
         )
+        hopeful = _hopeful(counted, distinct, weights, similarity.threshold)
         sketch = partial(_sketch, weights=weights, similarity=similarity)
-        items = scratch.store(counted.mapInArrow(sketch, "node bigint, buckets array<bigint>, payload binary"))
+        items = scratch.store(hopeful.mapInArrow(sketch, "node bigint, buckets array<bigint>, payload binary"))
         components = link_groups(items, partial(_WeightedSets, similarity.threshold), scratch, block_items)
         return materialize(_verdicts(rows, copies, components))
 
@@ -166,26 +168,40 @@ def _once_each(texts: DataFrame, copies: DataFrame) -> DataFrame:
     return singles.unionByName(others.dropDuplicates(["node"]))
 
 
+def _hopeful(counted: DataFrame, texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
+    """The counted rows that may share enough for a link, each with its ``text``."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[run] for whole in batches for run in slice_bounds(whole["shingle"])):
+            yield batch.select(["node"]).filter(weights.most_shared(batch) >= threshold - _ROUNDING)
+
+    nodes, _ = sized_for_join(counted.mapInArrow(sift, "node bigint"))
+    tasks = shuffle_partitions(texts.sparkSession)
+    counted, texts = (side.join(nodes, "node", "left_semi").repartition(tasks, "node") for side in (counted, texts))
+    return counted.join(texts, "node")
+
+
 def _sketch(
     batches: Iterator[pa.RecordBatch], weights: ShingleWeights, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     """Band keys and weighted sets. A text that shares too little of its weight with all others together has no link."""
     count = similarity.bands * similarity.band_rows
-    for batch in (whole[run] for whole in batches for run in slice_bounds(whole["shingle"])):
-        features, values, offsets, private = weights.of(batch)
-        shared_part = 1 - values[private] / np.add.reduceat(values, offsets[:-1])
-        hopeful = np.flatnonzero(shared_part >= similarity.threshold - _ROUNDING)
-        signatures = np.empty((len(hopeful), count), np.uint64)
-        for row, (start, end) in enumerate(zip(offsets[hopeful], offsets[hopeful + 1])):
-            signatures[row] = weighted_samples(features[start:end], values[start:end], count)
-        keys = band_keys(signatures, similarity.band_rows).view(np.int64).ravel()
-        yield pa.record_batch(
-            {
-                "node": batch["node"].take(hopeful),
-                "buckets": list_column(keys, similarity.bands * np.arange(len(hopeful) + 1)),
-                "payload": binary_column(np.rec.fromarrays([features, values], _WEIGHTED), offsets).take(hopeful),
-            }
-        )
+    for batch in sliced(batches):
+        rows, signatures, payloads = [], [], []
+        for row, (features, values) in enumerate(weights.of(batch)):
+            if 1 - values[-1] / values.sum() >= similarity.threshold - _ROUNDING:
+                rows.append(row)
+                signatures.append(weighted_samples(features, values, count))
+                payloads.append(np.rec.fromarrays([features, values], _WEIGHTED).tobytes())
+        if rows:
+            keys = band_keys(np.stack(signatures), similarity.band_rows).view(np.int64).ravel()
+            yield pa.record_batch(
+                {
+                    "node": batch["node"].take(rows),
+                    "buckets": list_column(keys, similarity.bands * np.arange(len(rows) + 1)),
+                    "payload": pa.array(payloads, pa.binary()),
+                }
+            )
 
 
 def _verdicts(rows: DataFrame, copies: DataFrame, components: DataFrame) -> DataFrame:

@@ -2,7 +2,12 @@
 
 A corpus has about as many shingles as words, far too many for a row each. They travel as packed arrays: first to
 the part of the hash space that counts them, then back to their text. Only shingles that several texts share make
-the second trip. The others all weigh the same, and follow from the text's total.
+the second trip. How many others there are follows from the text's total.
+
+Changing one word of a text that has many near copies puts rare shingles among common ones. By their own frequencies
+they would outweigh the rest, the more so the more copies there are. So a shingle counts as rare only within a whole
+*passage* that is as rare. A small edit then weighs like the words around it, and a text's own passages still outweigh
+boilerplate.
 """
 
 import math
@@ -13,6 +18,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +28,7 @@ from logloom.session import Scratch, shuffle_partitions
 
 COMMON_TEXTS = 1024
 
+_PASSAGE_WIDTHS = 4
 _TEXT_BYTES_PER_PART = 6 << 20
 _PARTS_IN_ONE_PASS = 512
 _SLICE_BYTES = 2 << 20
@@ -41,21 +48,45 @@ class ShingleWeights:
 
     text_count: int
     common: pd.Series
+    width: int
+
+    def most_shared(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Per text, an upper bound on the part of its weight that other texts hold too. It needs no ``text``."""
+        features, frequencies, holders, offsets = self._counted(batch)
+        shared, starts = np.where(features == _TOTAL, 0, frequencies), offsets[:-1]
+        private = frequencies[features == _TOTAL] - np.add.reduceat(shared, starts)
+        heaviest = np.add.reduceat(shared * self._rarity(holders), starts)
+        return heaviest / (heaviest + private * self._rarity(np.maximum.reduceat(holders, starts)))
 
-    def of(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Features, their weights, the offsets of the texts, and the place of each text's private feature.
+    def of(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The features and their weights for each row, which must have its ``text``. The last feature is private.
 
-        A shingle weighs ``(1 + ln occurrences) * (1 + ln((1 + texts) / (1 + texts that hold it)))``. The private
+        A shingle weighs ``(1 + ln occurrences) * (1 + ln((1 + texts) / (1 + holders)))``. A passage has as many holders
+        as its commonest shingle, and a shingle counts as many as the rarest passage that it lies in. The private
         feature stands for all shingles that no other text holds, which changes no weighted Jaccard similarity.
         """
-        features, frequencies, holders = (_unpack(batch, name).copy() for name in ("shingle", "frequency", "texts"))
-        offsets = flat_bytes(batch["shingle"])[1] // features.itemsize
-        private = np.flatnonzero(features == _TOTAL)
-        frequencies[private] = np.maximum(2 * frequencies[private] - np.add.reduceat(frequencies, offsets[:-1]), 1e-12)
-        features[private], holders[private] = mix(batch["node"].to_numpy().view(np.uint64)).view(np.int64), 1
-        later = np.flatnonzero(holders == _COUNTED_LATER)
+        features, _, holders, offsets = self._counted(batch)
+        hashes, bounds = _shingle_keys(batch["text"], self.width)
+        for row, private in enumerate(mix(batch["node"].to_numpy().view(np.uint64)).view(np.int64)):
+            listed = offsets[row] + np.flatnonzero(features[offsets[row] : offsets[row + 1]] != _TOTAL)
+            distinct, codes = np.unique(hashes[bounds[row] : bounds[row + 1]], return_inverse=True)
+            shared = np.searchsorted(distinct, features[listed])
+            alone, in_passage = np.ones_like(distinct), np.full_like(distinct, self.text_count)
+            alone[shared] = holders[listed]
+            np.minimum.at(in_passage, codes, _passage_holders(alone[codes], _PASSAGE_WIDTHS * self.width))
+            weights = (1 + np.log(np.bincount(codes))) * self._rarity(in_passage)
+            rest = max(np.delete(weights, shared).sum(), 1e-12)
+            yield np.append(features[listed], private), np.append(weights[shared], rest)
+
+    def _counted(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Shingles, their damped frequencies, the texts that hold them, and the offsets of the rows."""
+        features, frequencies, holders = (_unpack(batch, name) for name in ("shingle", "frequency", "texts"))
+        later = np.flatnonzero((holders == _COUNTED_LATER) & (features != _TOTAL))
         holders[later] = self.common.to_numpy()[self.common.index.get_indexer(features[later])]
-        return features, frequencies * (1 + np.log((1 + self.text_count) / (1 + holders))), offsets, private
+        return features, frequencies, holders, flat_bytes(batch["shingle"])[1] // features.itemsize
+
+    def _rarity(self, holders: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + self.text_count) / (1 + holders))
 
 
 def count_shingles(
@@ -98,7 +129,21 @@ def count_shingles(
     stored = scratch.store(counted.groupBy("part").applyInArrow(_gather, _GATHERED))
     tallies = stored.select("shingle", "texts").mapInArrow(_count_spread, _TALLY)
     totals = tallies.groupBy("shingle").agg(F.sum("texts").alias("texts")).toArrow()
-    return stored, ShingleWeights(text_count, pd.Series(totals["texts"].to_numpy(), totals["shingle"].to_numpy()))
+    common = pd.Series(totals["texts"].to_numpy(), totals["shingle"].to_numpy())
+    return stored, ShingleWeights(text_count, common, width)
+
+
+def _passage_holders(holders: np.ndarray, length: int) -> np.ndarray:
+    """Place by place, the holders of the rarest passage of ``length`` shingles there. A shorter text is one passage."""
+    length = min(length, len(holders))
+    passages = sliding_window_view(holders, length).max(axis=1)
+    return sliding_window_view(np.pad(passages, length - 1, "edge"), length).min(axis=1)
+
+
+def _shingle_keys(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles in order, as signed numbers other than ``_TOTAL``, and the offsets of the texts."""
+    hashes, offsets = shingles(texts, width)
+    return np.maximum(hashes, _TOTAL + 1).view(np.int64), offsets
 
 
 def _common_shingles(texts: DataFrame, width: int, common_texts: int) -> np.ndarray:
@@ -114,10 +159,9 @@ def _common_shingles(texts: DataFrame, width: int, common_texts: int) -> np.ndar
 
 def _postings(batch: pa.RecordBatch, width: int) -> dict[str, np.ndarray]:
     """Each text's distinct shingles with their damped frequencies, and the sum of those under ``_TOTAL``."""
-    hashes, offsets = shingles(batch["text"], width)
+    hashes, offsets = _shingle_keys(batch["text"], width)
     has_words = np.diff(offsets) > 0
     nodes, starts = batch["node"].to_numpy()[has_words], offsets[:-1][has_words]
-    hashes = np.maximum(hashes, _TOTAL + 1).view(np.int64)
     for own in np.split(hashes, starts[1:]):
         own.sort()
     is_first = np.diff(hashes, prepend=_TOTAL) != 0

@@ -17,17 +17,25 @@ from tests.llm.corpus import ODD_TEXTS, documents, groups_of, prose, reworded, s
 
 def groups_by_brute_force(rows):
     """``doc_id``, ``class_id`` and ``group_size`` from the similarity of all texts that share a shingle."""
-    bags, holders = {}, defaultdict(list)
+    shingles, bags, holders = {}, {}, defaultdict(list)
     for text in {text or "" for _, text in rows}:
         words = words_of(text)
-        bags[text] = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
+        shingles[text] = [tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))]
+        bags[text] = Counter(shingles[text])
         for shingle in bags[text]:
             holders[shingle].append(text)
 
-    def weight(shingle, count):
-        return (1 + math.log(count)) * (1 + math.log((1 + len(bags)) / (1 + len(holders[shingle]))))
-
-    weights = {text: {shingle: weight(shingle, count) for shingle, count in bag.items()} for text, bag in bags.items()}
+    def weigh(text):
+        alone, fewest = [len(holders[shingle]) for shingle in shingles[text]], {}
+        passages = [max(alone[start : start + 20]) for start in range(max(len(alone) - 19, bool(alone)))]
+        for place, shingle in enumerate(shingles[text]):
+            fewest[shingle] = min(fewest.get(shingle, math.inf), *passages[max(place - 19, 0) : place + 1])
+        return {
+            shingle: (1 + math.log(count)) * (1 + math.log((1 + len(bags)) / (1 + fewest[shingle])))
+            for shingle, count in bags[text].items()
+        }
+
+    weights = {text: weigh(text) for text in bags}
     totals = {text: sum(own.values()) for text, own in weights.items()}
 
     def similar(a, b):
@@ -68,6 +76,13 @@ def test_groups_equal_brute_force(spark, many_partitions, monkeypatch, plan):
     assert_same_rows(found.select("doc_id", "class_id", "group_size"), expected)
 
 
+def test_small_edits_make_a_near_copy_however_large_the_family_is(spark):
+    families = [(prose(1, 300), 1), (prose(2, 300), 400)]
+    texts = [reworded(text, seed, 5 if seed else 0) for text, copies in families for seed in range(copies + 1)]
+    found = near_duplicates(documents(spark, enumerate(texts))).select("doc_id", "class_id")
+    assert_same_rows(found, [(key, 0 if key < 2 else 2) for key in range(len(texts))])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = prose(1, 300), prose(2, 300)
     rows = [(5, reworded(text, 1, 1)), (3, text), (3, text), (None, text), (5, other), (7, None), (8, "")]
