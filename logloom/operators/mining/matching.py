@@ -6,18 +6,20 @@ A template *covers* a pattern if both have equally many tokens and agree whereve
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.functions.tokens import fingerprint
 from logloom.operators.core.groups import python_values
-from logloom.operators.core.joins import join_on, sized_for_join
-from logloom.session import materialize, materialize_measured
+from logloom.operators.core.joins import Sieve, join_on, sized_for_join
+from logloom.operators.core.projection import with_columns_once
+from logloom.session import materialize_measured, tasks_for
 from logloom.settings import DEFAULTS, Settings
 
 BROADCAST_CATALOGUE_BYTES = 8 << 20
 _OVERHEAD_PER_TEMPLATE = 32
+_OVERHEAD_PER_ROW = 64
 
 
 class TemplateMatcher:
@@ -43,13 +45,16 @@ class TemplateMatcher:
         self._catalogue, measured = materialize_measured(
             catalogue.dropna(subset="template").withColumns(orders),
             size=F.sum(F.octet_length("template") + _OVERHEAD_PER_TEMPLATE),
+            count=F.count("*"),
         )
-        self._ranked = self._anchors = None
+        self._ranked = None
         if (measured["size"] or 0) <= broadcast_bytes:
             ranked = self._catalogue.toArrow().sort_by([(name, "ascending") for name in prefer])
             self._ranked = catalogue.sparkSession.sparkContext.broadcast(ranked.select(self._fields.names))
         else:
-            self._anchors = self._find_anchors()
+            self._anchors, anchor_count = sized_for_join(self._find_anchors(), otherwise="shuffle_hash")
+            self._anchor_sieve = Sieve(self._anchors, "anchor", anchor_count)
+            self._template_sieve = Sieve(self._catalogue, "template", measured["count"])
 
     def match(self, rows: DataFrame, column: str = "pattern") -> DataFrame:
         """Add the catalogue's columns to every row; they are null where no template covers ``column``."""
@@ -72,33 +77,40 @@ class TemplateMatcher:
 
     def _find_anchors(self) -> DataFrame:
         """Pair each template's rarest constant, its *anchor*, with its *shape*: the places of its wildcards."""
-        tokens = F.split("template", " ")
         templates = self._catalogue.select("template").distinct().withColumn("digest", fingerprint(F.col("template")))
-        constants = _features(templates, "template", self._wildcard)
+        constants = _features(templates, "template", self._wildcard).select("digest", "anchor")
         holders = constants.groupBy("anchor").agg(F.count("*").alias("holders"))
-        rarest = F.min(F.struct("holders", "anchor"))["anchor"].alias("anchor")
-        anchored = join_on(constants, holders, ["anchor"]).groupBy("digest").agg(rarest).join(templates, "digest")
-        shape = F.transform(tokens, lambda token: token == self._wildcard).alias("shape")
-        return sized_for_join(anchored.select("anchor", shape).distinct())[0]
+        held = join_on(constants, holders.hint("shuffle_hash"), ["anchor"])
+        rarest = held.groupBy("digest").agg(F.min_by("anchor", "holders").alias("anchor"))
+        signs = F.transform(F.split("template", " "), lambda token: F.when(token == self._wildcard, "*").otherwise("."))
+        shaped = templates.select("digest", F.array_join(signs, "").cast("binary").alias("shape"))
+        return shaped.join(rarest.hint("shuffle_hash"), "digest").select("anchor", "shape").distinct()
 
     def _match_by_joins(self, rows: DataFrame, column: str) -> DataFrame:
-        """A pattern tries only the shapes whose anchors it holds, and each try is one exact look-up."""
-        rows = materialize(rows.withColumn("digest", fingerprint(F.col(column))))
-        patterns = rows.select("digest", column).distinct()
-        shapes = join_on(_features(patterns, column, self._wildcard), self._anchors, ["anchor"])
-        blanked = F.zip_with(
-            F.split(column, " "), "shape", lambda token, free: F.when(free, self._wildcard).otherwise(token)
-        )
-        tries = (
-            shapes.select("digest", "shape")
-            .distinct()
-            .join(patterns, "digest")
-            .select("digest", F.array_join(blanked, " ").alias("template"))
+        """A pattern tries only the shapes whose anchors it holds, and each try is one exact look-up.
+
+        Tokens that are no anchor and tries that find nothing are sifted out where they arise. The others stream past
+        the catalogue's side of each join, so no task has to hold the rows of a frequent anchor or template.
+        """
+        numbered, measured = materialize_measured(
+            rows.withColumn("_row", F.monotonically_increasing_id()),
+            size=F.sum(F.octet_length(column) + _OVERHEAD_PER_ROW),
         )
+        features = _features(numbered.select("_row", F.col(column).alias("pattern")), "pattern", self._wildcard)
+        shapes = self._anchor_sieve.sift(features).join(self._anchors, "anchor")
+
+        def blank(token: Column, place: Column) -> Column:
+            return F.when(F.substr("shape", place + 1, F.lit(1)) == F.lit(b"*"), self._wildcard).otherwise(token)
+
+        blanked = F.array_join(F.transform(F.split("pattern", " "), blank), " ")
+        tries = self._template_sieve.sift(with_columns_once(shapes, {"template": blanked}).select("_row", "template"))
         ranked_entry = F.struct(F.struct(*self._prefer), F.struct(*self._fields.names).alias("entry"))
         per_text = self._catalogue.groupBy("template").agg(F.min(ranked_entry).alias("_best"))
-        best = join_on(tries, per_text, ["template"]).groupBy("digest").agg(F.min("_best").alias("_best"))
-        return join_on(rows, best, ["digest"], "left").select(*rows.drop("digest").columns, "_best.entry.*")
+        covers = join_on(tries, per_text.hint("shuffle_hash"), ["template"]).select("_row", "_best")
+        tasks = tasks_for(rows.sparkSession, measured["size"])
+        best = covers.repartition(tasks, "_row").groupBy("_row").agg(F.min("_best").alias("_best"))
+        matched = numbered.repartition(tasks, "_row").join(best.hint("shuffle_hash"), "_row", "left")
+        return matched.select(*rows.columns, "_best.entry.*")
 
 
 def narrowest_first(catalogue: DataFrame, tie_break: str, settings: Settings = DEFAULTS) -> TemplateMatcher:
@@ -112,13 +124,13 @@ def widest_first(catalogue: DataFrame, settings: Settings = DEFAULTS) -> Templat
 
 
 def _features(texts: DataFrame, column: str, wildcard: str) -> DataFrame:
-    """Per ``digest``, a hash of every constant token with its place and the token count, and one of the count alone."""
-    tokens = F.split(column, " ")
+    """Repeat each row per ``anchor``: a hash of the token count and a constant with its place, or of the count only."""
+    split = with_columns_once(texts, {"tokens": F.split(F.concat(column, F.lit(" ")), " ")})
     return (
-        texts.select("digest", F.array_size(tokens).alias("size"), F.array_append(tokens, "").alias("tokens"))
-        .select("digest", "size", F.posexplode_outer("tokens"))
+        split.withColumn("size", F.array_size("tokens"))
+        .select(*texts.columns, "size", F.posexplode_outer("tokens"))
         .where(F.col("col") != wildcard)
-        .select("digest", F.xxhash64("size", "pos", "col").alias("anchor"))
+        .select(*texts.columns, F.xxhash64("size", "pos", "col").alias("anchor"))
     )
 
 

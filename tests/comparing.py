@@ -1,7 +1,8 @@
 """Compare Spark results with expected rows or with DuckDB SQL."""
 
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -71,3 +72,18 @@ def shuffled_columns(rows):
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     inputs = (step.partition("\n")[0].partition(": [")[2] for step in plan.split(") Exchange\n")[1:])
     return {column.partition("#")[0] for columns in inputs for column in columns.split(", ")}
+
+
+@contextmanager
+def rows_shuffled(spark):
+    """A list that, after the block, has the number of rows that each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += (store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
