@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.core.joins import sized_for_join
 from logloom.operators.mining import catalogue, matching
+from logloom.operators.mining.parameters import with_parameters
 from tests.comparing import assert_same_rows, rows_shuffled
 
 FILLER = " ".join(["word"] * 60)
@@ -36,3 +37,11 @@ def test_an_update_shuffles_lines_and_not_their_tokens(spark, saved, lines):
         updated = catalogue.update_catalogue(saved, lines.where("line_id % 2 = 0"))
         assert_same_rows(updated.select("cluster_id", "added", "line_count"), [(1, 199, 204), (2, 1, 2), (3, 0, 7)])
     assert 200 <= max(shuffled) < 2 * 200
+
+
+def test_parameters_are_found_without_shuffling_tokens(spark, saved, lines):
+    expected = [(key, [] if key == 4 else [f"u{key}"]) for key in range(0, 400, 2)]
+    with rows_shuffled(spark) as shuffled:
+        known = catalogue.label_known(lines, saved).dropna(subset="cluster_id")
+        assert_same_rows(with_parameters(known).select("line_id", "parameters"), expected)
+    assert 200 <= max(shuffled) < 2 * 400
