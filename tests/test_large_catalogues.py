@@ -45,3 +45,11 @@ def test_parameters_are_found_without_shuffling_tokens(spark, saved, lines):
         known = catalogue.label_known(lines, saved).dropna(subset="cluster_id")
         assert_same_rows(with_parameters(known).select("line_id", "parameters"), expected)
     assert 200 <= max(shuffled) < 2 * 400
+
+
+def test_repeated_and_unknown_lines_are_labelled_without_shuffling_tokens(spark, saved, lines):
+    expected = [(key, None if key % 2 else 1 + (key == 4)) for key in range(400)]
+    with rows_shuffled(spark) as shuffled:
+        labelled = catalogue.label_known(lines.union(lines), saved, keep=["line_id"])
+        assert_same_rows(labelled.drop("template"), 2 * expected)
+    assert 400 <= max(shuffled) < 2 * 800
