@@ -49,13 +49,13 @@ class Run:
     def has(self, kind: str) -> bool:
         return Location(self.spark, self.folder(kind)).is_complete()
 
-    def write(self, kind: str, rows: DataFrame) -> None:
+    def write(self, kind: str, rows: DataFrame, compression: str | None = None) -> None:
         """Append ``rows`` to the run's folder, unless an earlier attempt at this run has completed that folder."""
         if self.has(kind):
             return
         if Location(self.spark, self.folder(kind)).glob("part-*"):
             raise FileExistsError(f"{self.folder(kind)} was left half committed; start a run with a new time")
-        appending(rows.write).json(self.folder(kind))
+        appending(rows.write).json(self.folder(kind), compression=compression)
 
     def read(self, kind: str, schema: str | StructType | None = None) -> DataFrame:
         """The folder's rows; with a schema, a folder that was never written reads as empty."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.operators.mining.catalogue import extend_catalogue
 from logloom.operators.mining.online import resume_online
 from logloom.operators.summaries import top_templates
+from logloom.session import materialize_measured
 from logloom.settings import DEFAULTS, Settings
 from logloom.sources.log_files import read_log_stream, with_position
 from logloom.sources.partitioned import PartitionedTable
@@ -17,6 +18,8 @@ from logloom.sources.snapshots import Snapshots
 from logloom.sources.streams import start_batches
 from logloom.sources.tables import spread
 
+_MOST_UNCOMPRESSED_LINES = 100_000
+
 
 def start_online_mining(
     records: DataFrame, output: str, progress: str, interval: str | None = None, settings: Settings = DEFAULTS
@@ -54,7 +57,8 @@ def start_incremental_mining(
     """Take the files that no earlier run has read into the catalogue saved under ``state``.
 
     Each batch is a run with its own ``-logs``, ``-template-summary`` and ``-template-changes`` folders. The last
-    tells which earlier template became which, so that statistics can follow a template as it widens.
+    tells which earlier template became which, so that statistics can follow a template as it widens. The first
+    holds each line twice over, so a run of more than 100,000 lines writes it with gzip.
     """
     catalogues = _catalogues(spark, state)
 
@@ -64,9 +68,11 @@ def start_incremental_mining(
         lines = spread(with_position(batch))
         grown = extend_catalogue(catalogues.latest(before=batch_id), lines, ["file_path", "position"], settings)
         run = Run(spark, output_root, datetime.fromtimestamp(first.batch_time, UTC))
-        run.write(f"{batch_id:06d}-logs", grown.labelled.select("raw", "template"))
+        counts, measured = materialize_measured(grown.counts, lines=F.sum("count"))
+        compression = "gzip" if measured["lines"] > _MOST_UNCOMPRESSED_LINES else None
+        run.write(f"{batch_id:06d}-logs", grown.labelled.select("raw", "template"), compression)
         run.write(f"{batch_id:06d}-template-changes", grown.changes)
-        run.write(f"{batch_id:06d}-template-summary", top_templates(grown.counts))
+        run.write(f"{batch_id:06d}-template-summary", top_templates(counts))
         catalogues.save(batch_id, grown.catalogue)
 
     # In a stream this is the time at which the batch was planned, so a repeated batch writes to the same folders.

@@ -117,3 +117,12 @@ def test_compaction_keeps_every_line_in_order_and_survives_a_stop(spark, tmp_pat
     assert files_under(output) == written and files_under(tmp_path / "raw") == before
     with pytest.raises(FileExistsError):
         run_compaction(spark, write_lines(tmp_path / "raw", {"new.gz": ["x"]}), str(output))
+
+
+def test_a_large_run_compresses_its_templated_lines(spark, tmp_path):
+    raw = write_lines(tmp_path / "raw", {"a.gz": ["job a failed"] * 100_001})
+    start_incremental_mining(spark, raw, str(tmp_path / "mined"), str(tmp_path / "state")).awaitTermination()
+    (logs,) = tmp_path.glob("mined/*/*/*/*-logs")
+    assert sum(part.stat().st_size for part in logs.glob("part-*")) < 100_000
+    written = spark.read.json(str(logs)).groupBy("raw", "template").count()
+    assert_same_rows(written, [("job a failed", "job a failed", 100_001)])
