@@ -126,3 +126,14 @@ def test_a_large_run_compresses_its_templated_lines(spark, tmp_path):
     assert sum(part.stat().st_size for part in logs.glob("part-*")) < 100_000
     written = spark.read.json(str(logs)).groupBy("raw", "template").count()
     assert_same_rows(written, [("job a failed", "job a failed", 100_001)])
+
+
+def test_compressed_and_plain_runs_are_analysed_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logloom.streaming.mining._MOST_UNCOMPRESSED_LINES", 2)
+    raw, mined = str(tmp_path / "raw"), str(tmp_path / "mined")
+    for wave, lines in enumerate([["job a failed"] * 5, ["job b failed"]]):
+        write_lines(tmp_path / "raw", {f"{wave}.gz": lines})
+        start_incremental_mining(spark, raw, mined, str(tmp_path / "state")).awaitTermination()
+    assert {part.suffix for part in tmp_path.glob("mined/*/*/*/*-logs/part-*")} == {".gz", ".json"}
+    rated = run_analysis(spark, mined, str(tmp_path / "out"), noon(1), impatient(keyword_model), disjoint_runs=True)
+    assert_same_rows(rated.select("template", "count"), [("job <:*:> failed", 6)])
