@@ -24,11 +24,12 @@ from logloom.operators.core.ordering import HOT_GROUP_ROWS, hot_keys
 from logloom.operators.mining.buckets import shared_head
 from logloom.operators.mining.scoring import Bucket
 from logloom.operators.patterns import with_pattern
-from logloom.session import materialize
+from logloom.session import materialize, tasks_for
 from logloom.settings import DEFAULTS, Settings
 
 _LINES_PER_TALLY = 20_000
 _ALL_TRIALS = -1
+_OVERHEAD_PER_LINE = 128
 
 
 class OnlineMiner:
@@ -169,7 +170,7 @@ def sweep_settings(
     """Compare thresholds and template limits by the templates they start, forget and hand out.
 
     Lines are masked once. Most are also shuffled once and meet all settings in one task; a very long file
-    gets a task per setting instead.
+    gets a task per setting instead. The number of tasks grows with the text, so that each holds little of it.
     """
     trials = [(percent, limit) for percent in threshold_percents for limit in template_limits]
 
@@ -188,12 +189,15 @@ def sweep_settings(
 
     long_files = hot_keys(lines, [scope], hot_rows)[0].withColumn("trials", F.lit(list(range(len(trials)))))
     trial = F.explode(F.coalesce("trials", F.lit([_ALL_TRIALS]))).alias("trial")
-    patterns = join_on(_with_pattern_and_head(lines, "raw", settings), long_files, [scope], "left")
+    marked = join_on(lines, long_files, [scope], "left")
+    load = (F.octet_length("raw") + _OVERHEAD_PER_LINE).cast("bigint") * F.coalesce(F.array_size("trials"), F.lit(1))
+    tasks = tasks_for(lines.sparkSession, marked.agg(F.sum(load)).first()[0])
     schema = "threshold_pct int, max_templates int, template string, lines bigint, started bigint, forgotten bigint"
-    dealt = patterns.select("pattern", "head", trial, scope, *order)
-    mined = map_sorted_groups(dealt, [scope, "trial"], order, mine, schema)
+    dealt = _with_pattern_and_head(marked, "raw", settings).select("pattern", "head", trial, scope, *order)
+    mined = map_sorted_groups(dealt, [scope, "trial"], order, mine, schema, tasks)
     nothing_yet = F.array(*(F.struct(*map(F.lit, (*each, None, 0, 0, 0))) for each in trials))
     tallies = mined.union(lines.sparkSession.range(0, 1, 1, 1).select(F.inline(nothing_yet)))
+    tallies = tallies.repartition(tasks, "threshold_pct", "max_templates", "template")
     tokens = split_tokens(F.col("template"))
     size, constants = F.array_size(tokens), F.array_size(F.array_remove(tokens, settings.wildcard))
     return tallies.groupBy("threshold_pct", "max_templates").agg(

@@ -1,5 +1,6 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from logloom.operators import trends
 from logloom.operators.enrichment import replies
 from logloom.operators.events import parse_events
 from logloom.operators.mining.catalogue import label_known
-from logloom.operators.mining.online import label_online
+from logloom.operators.mining.online import label_online, sweep_settings
 from logloom.operators.patterns import with_pattern
 from logloom.plans.statistics import backfill_stats, stats_table
 from logloom.sources.tables import read_table
@@ -38,6 +39,18 @@ def test_online_mining_shuffles_at_most_once(table):
     assert "Exchange" not in plan_of(label_online(table("raw_lines"), order=None))
 
 
+def test_a_sweep_mines_and_tallies_more_text_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("logloom.session._BYTES_PER_TASK", 1000)
+
+    def tasks(count):
+        lines = spark.range(count).selectExpr("id AS line_id", "string(id div 10) AS file_path", "'job done' AS raw")
+        plan = plan_of(sweep_settings(lines, [40], [64]))
+        return [int(number) for number in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+
+    few = tasks(2000)
+    assert len(few) == 2 and tasks(6000) == [3 * number for number in few]
+
+
 def test_matching_and_checking_replies_do_not_shuffle(table):
     assert "Exchange" not in plan_of(label_known(table("raw_lines"), table("template_snapshot")))
     assert "Exchange" not in plan_of(replies.validate_analyses(replies.with_reply(table("model_calls"))))
