@@ -18,13 +18,14 @@ from logloom.operators.mining.catalogue import Extension, extend_catalogue
 from logloom.operators.mining.lineage import with_latest_template
 from logloom.operators.mining.parameters import with_parameters
 from logloom.operators.statistics import WEEK
-from logloom.session import materialize
+from logloom.session import materialize, materialize_measured, tasks_for
 from logloom.settings import DEFAULTS, Settings
 from logloom.sources.log_files import list_files, read_log_files, with_position
 from logloom.sources.partitioned import PartitionedTable
 
 TABLE_NAME = "processed_rows"
 
+_LINES_DEALT_TOGETHER = 256
 _PARTITIONS = {"year": "yyyy", "month": "MM", "day": "dd"}
 _ENVELOPE = ["ts", "service", "level", "message"]
 _SCHEMA = (
@@ -77,13 +78,19 @@ def processed_rows_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def numbered_lines(scanned: DataFrame) -> DataFrame:
-    """Number freshly scanned lines within each file as ``line_id``, without sorting them."""
-    lines = materialize(with_position(scanned)).select("file_path", "position.*", "raw")
+    """Number freshly scanned lines within each file as ``line_id``, without sorting them, and deal them out evenly.
+
+    A scan packs the largest files into one task, which would then have to parse and mask much of the input alone.
+    """
+    lines, measured = materialize_measured(with_position(scanned), size=F.sum(F.octet_length("raw")))
+    lines = lines.select("file_path", "position.*", "raw")
     splits = lines.groupBy("file_path", "split_start").agg(F.count("*").alias("size"), F.max("turn").alias("last_turn"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts, _ = sized_for_join(splits.withColumn("shift", lines_so_far - F.col("last_turn")))
     line_id = (F.col("turn") + F.col("shift")).alias("line_id")
-    return lines.join(shifts, ["file_path", "split_start"]).select("file_path", line_id, "raw")
+    numbered = lines.join(shifts, ["file_path", "split_start"]).select("file_path", line_id, "raw")
+    tasks = tasks_for(scanned.sparkSession, measured["size"])
+    return numbered.repartition(tasks, "file_path", F.floor(F.col("line_id") / _LINES_DEALT_TOGETHER))
 
 
 def load_new_files(

@@ -137,3 +137,12 @@ def test_compressed_and_plain_runs_are_analysed_together(spark, tmp_path, monkey
     assert {part.suffix for part in tmp_path.glob("mined/*/*/*/*-logs/part-*")} == {".gz", ".json"}
     rated = run_analysis(spark, mined, str(tmp_path / "out"), noon(1), impatient(keyword_model), disjoint_runs=True)
     assert_same_rows(rated.select("template", "count"), [("job <:*:> failed", 6)])
+
+
+def test_the_lines_of_a_long_file_are_dealt_out_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logloom.session._BYTES_PER_TASK", 20_000)
+    files = {"long.gz": [f"line {number}" for number in range(20_000)], "short.gz": ["alone"]}
+    numbered = structured_rows.numbered_lines(read_logs(spark, write_lines(tmp_path, files)))
+    assert_same_rows(numbered, [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)])
+    shares = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(share["count"] for share in shares) < 20_000 / 3
